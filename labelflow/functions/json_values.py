@@ -1,0 +1,53 @@
+"""Strict, typed reading of JSON held in a string column."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from labelflow.functions.common import let
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_whole(document: Column, schema: str) -> Column:
+    """Parse a document as ``schema``; null unless all of it is exactly one JSON value.
+
+    Spark's parser ignores whatever follows the first value and salvages the start of a cut one.
+    The document is therefore followed by its own digest, which it cannot contain: the parser
+    finds the digest in second place only if the document ends where it should.
+    """
+    seal = F.md5(document)
+    sealed = F.concat(F.lit('[{"value":['), document, F.lit(']},{"seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, f"array<struct<value: array<{schema}>, seal: string>>", _STRICT)
+
+    def unsealed(pair: Column) -> Column:
+        values = F.get(pair, 0)["value"]
+        return F.when((F.get(pair, 1)["seal"] == seal) & (F.size(values) == 1), F.get(values, 0))
+
+    return let(parsed, unsealed)
+
+
+def as_list(value: Column) -> Column:
+    """The elements of a variant that is a JSON list, else null."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def as_object(value: Column) -> Column:
+    """The members of a variant that is a JSON object, else null."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def as_string(value: Column) -> Column:
+    """The content of a variant that is a JSON string, else null; numbers are not converted."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def without_gaps(values: Column) -> Column:
+    """An array if none of its elements is null, else null."""
+    return let(values, lambda items: F.when(F.forall(items, lambda item: item.isNotNull()), items))
+
+
+def as_strings(value: Column) -> Column:
+    """The elements of a variant that is a JSON list of strings only, else null."""
+    return without_gaps(F.transform(as_list(value), as_string))

@@ -1,0 +1,69 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from labelflow.functions.common import sum_or_zero
+from labelflow.operators.sizing import Sized, stage
+
+BROADCAST_BYTES = 192 * 2**20
+MIN_HOT_GROUP_ROWS = 100_000
+
+_LOOKUP_SALTS = 32
+_HOT_GROUP_SALTS = 1024
+_MAX_HOT_GROUPS = 10_000
+
+
+def _salt_of(rows: DataFrame, salts: int) -> Column:
+    """A salt that depends on the row alone, so a task that runs again sends it the same way."""
+    return F.pmod(F.hash(*rows.columns), F.lit(salts))
+
+
+def lookup(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many rows to a much smaller table, such as labels, a lexicon or a vocabulary.
+
+    The table is broadcast if its size allows. Otherwise it is copied under several salts, so that
+    a frequent key is served by many tasks, which adaptive execution can split further.
+    """
+    if table.bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.frame), list(on), how)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1)))
+    salted = rows.withColumn("_salt", _salt_of(rows, _LOOKUP_SALTS))
+    return salted.join(table.frame.withColumn("_salt", salts), [*on, "_salt"], how).drop("_salt")
+
+
+def join_unique(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys that few rows share. The rows are not shuffled if the table can be broadcast."""
+    small = table.bytes <= BROADCAST_BYTES
+    return rows.join(F.broadcast(table.frame) if small else table.frame, list(on), how)
+
+
+def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null matches null. The keys are those of the left side."""
+    renamed = {key: f"_right_{key}" for key in on}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str) -> DataFrame:
+    """Give each row the columns of its group, or nulls if ``groups`` does not list it.
+
+    ``groups`` may be nearly as long as ``rows``; its column ``size`` counts each group's rows. If
+    it is too large to broadcast, the hot groups alone are salted. A group is hot only with at
+    least a fixed share of the rows, which bounds the list of hot keys that is broadcast.
+    """
+    staged = stage(groups, "groups", members=sum_or_zero(size))
+    if staged.bytes <= BROADCAST_BYTES:
+        return join_nulls_equal(rows, F.broadcast(staged.frame), on, "left")
+
+    is_hot = F.col(size) >= max(MIN_HOT_GROUP_ROWS, staged.figures["members"] / _MAX_HOT_GROUPS)
+    hot_keys = staged.frame.where(is_hot).select(*on, F.lit(True).alias("_hot"))
+    salt = F.when(F.col("_hot"), _salt_of(rows, _HOT_GROUP_SALTS)).otherwise(0)
+    salted = join_nulls_equal(rows, F.broadcast(hot_keys), on, "left").withColumn("_salt", salt)
+    last_salt = F.when(is_hot, _HOT_GROUP_SALTS - 1).otherwise(0)
+    copies = staged.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return join_nulls_equal(salted, copies, [*on, "_salt"], "left").drop("_hot", "_salt")

@@ -1,0 +1,74 @@
+"""Ranks and running totals that never put a large table, or a large group, into one task."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from labelflow.operators.joins import join_nulls_equal
+from labelflow.operators.sizing import Sized, stage
+
+ROWS_PER_RANGE = 100_000
+
+_MAX_RANGES = 20_000
+
+
+def _one_range(frame: DataFrame) -> DataFrame:
+    return frame.repartition(1).withColumn("_range", F.spark_partition_id())
+
+
+def with_running_totals(
+    table: Sized,
+    order: Sequence[Column | str],
+    values: Mapping[str, Column],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add, under each name in ``values``, its sum up to and including each row of its group.
+
+    ``order`` must be total within a group. A large table is cut into ranges that are summed
+    separately; then each range is raised by what the ranges before it hold of the same group.
+    """
+    names = list(values)
+    frame = table.frame.withColumns(dict(values))
+    in_range = Window.partitionBy("_range", *by).orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_totals = {name: F.sum(name).over(so_far) for name in names}
+    ranges = min(math.ceil(table.rows / ROWS_PER_RANGE), _MAX_RANGES)
+    if ranges <= 1:
+        return _one_range(frame).withColumns(local_totals).drop("_range")
+
+    # Range bounds come from a sample, so they are fixed by storing the rows before both uses.
+    ranged = frame.repartitionByRange(ranges, *by, *order)
+    ranged = stage(ranged.withColumn("_range", F.spark_partition_id()), "ranges").frame
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in names))
+    # Only the first group of a range can have begun earlier: at most one row per range remains.
+    offsets = (
+        ranged.groupBy("_range", *by)
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .select("_range", *by, carried.alias("_carried"))
+        .where(F.col("_carried")[names[0]].isNotNull())
+    )
+    raised = {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in names}
+    summed = ranged.withColumns(local_totals)
+    joined = join_nulls_equal(summed, F.broadcast(offsets), ["_range", *by], "left")
+    return joined.withColumns(raised).drop("_range", "_carried")
+
+
+def with_rank(
+    table: Sized, order: Sequence[Column | str], name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each group from 1 in the given total order."""
+    return with_running_totals(table, order, {name: F.lit(1)}, by)
+
+
+def with_total(table: Sized, name: str, value: Column) -> DataFrame:
+    """Add the sum of an integer ``value`` over the whole table to every row."""
+    if table.rows <= ROWS_PER_RANGE:
+        total = F.sum(value).over(Window.partitionBy("_range"))
+        return _one_range(table.frame).withColumn(name, total).drop("_range")
+    total = table.frame.agg(F.sum(value)).first()[0]
+    return table.frame.withColumn(name, F.lit(total).cast("long"))

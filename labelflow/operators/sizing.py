@@ -1,0 +1,74 @@
+"""Tables of known size, so that joins and sorts can pick a strategy that is safe for them."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
+
+from labelflow.functions.common import sum_or_zero
+from labelflow.sources.files import scratch_path
+
+_BYTES_PER_ROW = 48
+_BYTES_PER_VALUE = 8
+
+
+@dataclass(frozen=True)
+class Sized:
+    """A frame with upper bounds on its rows and its bytes in memory, and any figures taken of it."""
+
+    frame: DataFrame
+    rows: int
+    bytes: int
+    figures: Mapping[str, Any] = field(default_factory=dict)
+
+    def derived(self, frame: DataFrame, growth: int = 1) -> Sized:
+        """The bounds for a frame that has up to ``growth`` similar rows for each of these."""
+        return replace(self, frame=frame, rows=self.rows * growth, bytes=self.bytes * growth)
+
+
+def _measures(frame: DataFrame, figures: Mapping[str, Column]) -> list[Column]:
+    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(frame.columns)).cast("long")
+    for position, column in enumerate(frame.schema):
+        if isinstance(column.dataType, (StringType, BinaryType)):
+            row_bytes += F.coalesce(F.octet_length(frame[position]), F.lit(0))
+        elif isinstance(column.dataType, ArrayType):
+            row_bytes += F.coalesce(F.array_size(frame[position]), F.lit(0)) * _BYTES_PER_VALUE
+    measures = {"rows": F.count(F.lit(1)), "bytes": sum_or_zero(row_bytes), **figures}
+    return [measure.alias(name) for name, measure in measures.items()]
+
+
+def _sized(frame: DataFrame, measured: dict[str, Any]) -> Sized:
+    return Sized(frame, measured.pop("rows"), measured.pop("bytes"), measured)
+
+
+def measure(frame: DataFrame, **figures: Column) -> Sized:
+    """Take the size of a frame that is cheap to read again, and any further aggregates."""
+    return _sized(frame, frame.agg(*_measures(frame, figures)).first().asDict())
+
+
+def store(frame: DataFrame, path: str, **figures: Column) -> Sized:
+    """Write a frame as Parquet and go on from the files, measuring it in the same pass."""
+    observation = Observation()
+    frame.observe(observation, *_measures(frame, figures)).write.parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _sized(stored, dict(observation.get))
+
+
+def stage(frame: DataFrame, name: str, **figures: Column) -> Sized:
+    """Store an intermediate result in the shared scratch folder.
+
+    This cuts the lineage in a way that survives the loss of executors, and later steps read only
+    the columns they need.
+    """
+    return store(frame, scratch_path(frame.sparkSession, name), **figures)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan with too few splits. Larger scans are left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

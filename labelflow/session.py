@@ -1,0 +1,34 @@
+"""Starting a Spark session and running independent actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session for the jobs. The library also works with any session made elsewhere."""
+    builder = SparkSession.builder.appName("labelflow").config(map={**_DEFAULTS, **(conf or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
+) -> list[T]:
+    """Submit independent Spark actions concurrently, so small ones fill cores that are idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

@@ -1,0 +1,104 @@
+"""Paths on the cluster's file system.
+
+Nothing is ever overwritten. A result is written under a hidden name and then renamed, so readers
+see all of it or none, and a job that is stopped half way can simply be run again.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Callable
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from labelflow.errors import SettingsError
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER = f"labelflow-{uuid4().hex}"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, folder: str, write: Callable[[str], object]) -> bool:
+    """Make ``folder`` appear at once with what ``write`` puts into the path it is given.
+
+    Returns False, and leaves the folder as it is, if it exists or another writer gets there first.
+    """
+    file_system, target = _locate(spark, folder)
+    if file_system.exists(target):
+        return False
+    draft_name = f"_draft-{uuid4().hex}"
+    draft_path = f"{target.getParent().toString()}/{draft_name}"
+    write(draft_path)
+    _, draft = _locate(spark, draft_path)
+    if not file_system.exists(target) and file_system.rename(draft, target):
+        # A rename onto a folder that has just appeared puts the draft inside it.
+        _, draft = _locate(spark, f"{folder}/{draft_name}")
+        if not file_system.exists(draft):
+            return True
+    if not file_system.exists(target):
+        raise OSError(f"could not rename {draft_path} to {folder}")
+    file_system.delete(draft, True)
+    return False
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise SettingsError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="labelflow-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path for intermediate results, under the shared ``spark.checkpoint.dir``.
+
+    It lies in a folder that this process makes for itself and removes when it exits.
+    """
+    own_folder = f"{_shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+    file_system, location = _locate(spark, own_folder)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return f"{own_folder}/{name}-{uuid4().hex[:12]}"

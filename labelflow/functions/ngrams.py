@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -136,6 +136,17 @@ def ngrams(texts: pa.Array, analyzer: str, shortest: int, longest: int) -> Itera
     return _padded_word_runs(lowered, shortest, longest)
 
 
+def only_known(lengths: Iterable[Occurrences], vocabulary: pa.Array) -> Occurrences:
+    """The occurrences of all lengths whose term is in a vocabulary, coded by their place in it."""
+    lengths = list(lengths)
+    terms = pa.concat_arrays([found.terms for found in lengths])
+    places = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
+    firsts = np.cumsum([0, *(len(found.terms) for found in lengths)])
+    codes = np.concatenate([places[first:][found.codes] for first, found in zip(firsts, lengths)])
+    rows = np.concatenate([found.rows for found in lengths])
+    return Occurrences(vocabulary, codes[codes >= 0], rows[codes >= 0])
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into a few megabytes of ``text`` each, which bounds a task's memory."""
     for batch in batches:

@@ -3,43 +3,68 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.common import names_that_apply
 from labelflow.operators.duplicates import with_copies
 from labelflow.operators.profile import is_too_long, is_too_short
 from labelflow.settings import ValidationRules
+from labelflow.sources.tables import small_frame
 
 SAMPLE_ROWS = 2000
 
 
+def _own_faults(rules: ValidationRules) -> dict[str, Column]:
+    """The faults that a described row has whatever the other rows are."""
+    missing = F.col("digest").isNull()
+    return {
+        "missing_text": missing,
+        "empty_text": ~missing & (F.col("token_count") == 0),
+        "missing_label": F.col("label").isNull(),
+        "too_short": is_too_short(rules),
+        "too_long": is_too_long(rules),
+    }
+
+
 def bad_rows(described: DataFrame, rules: ValidationRules) -> DataFrame:
     """The described rows that have at least one fault, with all their ``reasons``."""
-    missing = F.col("digest").isNull()
-    reasons = names_that_apply(
-        {
-            "missing_text": missing,
-            "empty_text": ~missing & (F.col("token_count") == 0),
-            "missing_label": F.col("label").isNull(),
-            "too_short": is_too_short(rules),
-            "too_long": is_too_long(rules),
-            "duplicate_text": F.col("text_copies") > 1,
-        }
-    )
+    reasons = names_that_apply({**_own_faults(rules), "duplicate_text": F.col("text_copies") > 1})
     judged = with_copies(described, ["digest"], "text_copies").withColumn("reasons", reasons)
     return judged.where(F.size("reasons") > 0).drop("digest", "text_copies")
 
 
+def first_bad_keys(described: DataFrame, order: Sequence[str], rules: ValidationRules) -> DataFrame:
+    """The order columns of the earliest bad rows, in order.
+
+    A copy can only be among them if the first row with its text is too. So of all repeated texts
+    just as many as the sample has rows are needed, and those are few enough to broadcast.
+    """
+    earliest_repeated = (
+        described.groupBy("digest")
+        .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .orderBy("first")
+        .limit(SAMPLE_ROWS)
+    )
+    is_bad = reduce(or_, _own_faults(rules).values(), F.col("copies").isNotNull())
+    marked = described.join(F.broadcast(earliest_repeated), "digest", "left")
+    return marked.where(is_bad).select(*order).orderBy(*order).limit(SAMPLE_ROWS)
+
+
 def first_bad_rows(
     rows: DataFrame, described: DataFrame, order: Sequence[str], rules: ValidationRules
 ) -> DataFrame:
     """The earliest bad rows with all their columns and their ``position`` in the sample.
 
-    They are picked from ``described``, which needs no text; only the picked rows are fetched.
+    They are picked from ``described``, which needs no text, and fetched with a filter that lets
+    the scan skip everything after the last of them.
     """
-    first = bad_rows(described, rules).select(*order).orderBy(*order).limit(SAMPLE_ROWS)
-    listed = first.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("keys"))
-    picked = listed.select(F.posexplode("keys")).select("col.*", (F.col("pos") + 1).alias("position"))
-    return rows.join(F.broadcast(picked), list(order))
+    keys = first_bad_keys(described, order, rules)
+    picked = [{**key.asDict(), "position": at} for at, key in enumerate(keys.collect(), start=1)]
+    numbered = small_frame(rows.sparkSession, picked, f"{keys.schema.toDDL()}, position int")
+    last = picked[-1][order[0]] if picked else None
+    return rows.where(F.col(order[0]) <= F.lit(last)).join(F.broadcast(numbered), list(order))

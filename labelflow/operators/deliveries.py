@@ -15,7 +15,6 @@ from labelflow.operators.sizing import stage
 from labelflow.settings import ValidationRules
 
 RECORD_ORDER = ("file_id", "record_no")
-RECORD_COLUMNS = (*RECORD_ORDER, "text", "label")
 
 _FILE_FACTS = (
     "file_name",
@@ -115,6 +114,16 @@ def stage_deliveries(csv_files: DataFrame, all_fields: bool = False) -> Deliveri
     return Deliveries(files, _records(staged))
 
 
+def ledger(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """Add to each file its number of landed records, and of those without text or label."""
+    counts = landed.groupBy("file_id").agg(
+        F.count("*").alias("landed_rows"),
+        F.count_if(F.col("text").isNull()).alias("missing_text"),
+        F.count_if(F.col("label").isNull()).alias("missing_label"),
+    )
+    return files.join(counts, "file_id", "left").fillna(0, counts.columns)
+
+
 def column_mapping(deliveries: Deliveries) -> DataFrame:
     """The position and name of each file's text and label column; nulls unless it is mapped."""
 

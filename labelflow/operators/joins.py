@@ -18,6 +18,11 @@ _HOT_GROUP_SALTS = 1024
 _MAX_HOT_GROUPS = 10_000
 
 
+def fits_broadcast(table: Sized) -> bool:
+    """Whether a table is known to be small enough to send to every executor."""
+    return table.bytes <= BROADCAST_BYTES
+
+
 def _salt_of(rows: DataFrame, salts: int) -> Column:
     """A salt that depends on the row alone, so a task that runs again sends it the same way."""
     return F.pmod(F.hash(*rows.columns), F.lit(salts))
@@ -29,7 +34,7 @@ def lookup(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner")
     The table is broadcast if its size allows. Otherwise it is copied under several salts, so that
     a frequent key is served by many tasks, which adaptive execution can split further.
     """
-    if table.bytes <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(on), how)
     salts = F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1)))
     salted = rows.withColumn("_salt", _salt_of(rows, _LOOKUP_SALTS))
@@ -38,7 +43,7 @@ def lookup(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner")
 
 def join_unique(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys that few rows share. The rows are not shuffled if the table can be broadcast."""
-    small = table.bytes <= BROADCAST_BYTES
+    small = fits_broadcast(table)
     return rows.join(F.broadcast(table.frame) if small else table.frame, list(on), how)
 
 
@@ -57,7 +62,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str
     least a fixed share of the rows, which bounds the list of hot keys that is broadcast.
     """
     staged = stage(groups, "groups", members=sum_or_zero(size))
-    if staged.bytes <= BROADCAST_BYTES:
+    if fits_broadcast(staged):
         return join_nulls_equal(rows, F.broadcast(staged.frame), on, "left")
 
     is_hot = F.col(size) >= max(MIN_HOT_GROUP_ROWS, staged.figures["members"] / _MAX_HOT_GROUPS)

@@ -20,6 +20,13 @@ def _one_range(frame: DataFrame) -> DataFrame:
     return frame.repartition(1).withColumn("_range", F.spark_partition_id())
 
 
+def in_order(table: Sized, *order: Column | str) -> DataFrame:
+    """Sort a table. A small one is spared the extra pass that samples range bounds."""
+    if table.rows <= ROWS_PER_RANGE:
+        return table.frame.repartition(1).sortWithinPartitions(*order)
+    return table.frame.orderBy(*order)
+
+
 def with_running_totals(
     table: Sized,
     order: Sequence[Column | str],

@@ -100,8 +100,8 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
     facts = [*keys, "emphasis", "mixed_case", "first_but"]
     tokens = (
         sentiment.tokenized(texts, keys, F.filter(pieces, lambda piece: F.length(piece) > 1))
-        .select(*facts, F.posexplode_outer(windows).alias("position", "window"))
-        .select(*facts, "position", "window.*")
+        .select(*facts, F.posexplode_outer(windows).alias("token_place", "window"))
+        .select(*facts, "token_place", "window.*")
     )
     value, emphasis = F.col("value"), F.col("emphasis")
     sums = _token_values(tokens, lexicon).groupBy(*keys).agg(

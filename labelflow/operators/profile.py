@@ -23,6 +23,13 @@ from labelflow.settings import ValidationRules
 MIN_CLASSES = 5
 IMBALANCED_SHARE = 0.60
 
+PROFILE_SCHEMA = (
+    "num_rows bigint, num_cols int, missing_text bigint, missing_label bigint, "
+    "empty_after_strip bigint, nunique_labels bigint, duplicate_text_rows bigint, "
+    "duplicate_text_label_rows bigint, too_short_text_rows bigint, too_long_text_rows bigint, "
+    "majority_class_proportion double, anomalies array<string>, validation_status string"
+)
+
 # The figures of a profile that are logged as the metrics of a validation run.
 PROFILE_METRICS = (
     "num_rows",

@@ -99,7 +99,7 @@ def stressed(strength: Column, token: Column) -> Column:
 
 def contrast() -> Column:
     """The factor for a token before or after the text's first 'but'."""
-    position, first_but = F.col("position"), F.col("first_but")
+    position, first_but = F.col("token_place"), F.col("first_but")
     return F.when(position < first_but, BEFORE_BUT).when(position > first_but, AFTER_BUT).otherwise(1.0)
 
 
@@ -117,8 +117,8 @@ def compound_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
     facts = [*keys, "emphasis", "mixed_case", "first_but"]
     tokens = (
         tokenized(texts, keys, split_tokens(or_empty(F.col("text"))))
-        .select(*facts, F.posexplode(windows).alias("position", "window"))
-        .select(*facts, "position", "window.*")
+        .select(*facts, F.posexplode(windows).alias("token_place", "window"))
+        .select(*facts, "token_place", "window.*")
     )
     hits = with_modifiers(lookup(tokens, valences(lexicon), ["word"]), lexicon)
     hits = hits.withColumn("value", stressed(F.col("valence"), F.col("token")))

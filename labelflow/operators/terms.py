@@ -31,8 +31,11 @@ def term_counts(texts: DataFrame, keys: Sequence[str], settings: TermSettings) -
     return texts.select(*keys, "text").mapInArrow(count, schema.add("occurrences", "long"))
 
 
-def partial_term_stats(texts: DataFrame, settings: TermSettings) -> DataFrame:
-    """``total_count`` and ``doc_count`` of each term within each batch of texts, to be added up."""
+def partial_term_stats(texts: DataFrame, settings: TermSettings, min_share: float = 0) -> DataFrame:
+    """``total_count`` and ``doc_count`` of each term within each batch of texts, to be added up.
+
+    Terms with less than ``min_share`` of a batch's occurrences are pooled under a null term.
+    """
     kind = (settings.analyzer, settings.ngram_min, settings.ngram_max)
 
     def count(batches: Batches) -> Batches:
@@ -41,7 +44,10 @@ def partial_term_stats(texts: DataFrame, settings: TermSettings) -> DataFrame:
                 total = np.bincount(found.codes, minlength=len(found.terms))
                 docs = np.bincount(found.per_text()[1], minlength=len(found.terms))
                 stats = pa.record_batch([found.terms, total, docs], ["term", "total_count", "doc_count"])
-                yield stats.filter(total > 0)
+                listed = total >= max(1, min_share * len(found.codes))
+                yield stats.filter(listed)
+                if rest := total[~listed].sum():
+                    yield pa.record_batch([[None], [rest], [None]], schema=stats.schema)
 
     return texts.select("text").mapInArrow(count, "term string, total_count long, doc_count long")
 
@@ -52,6 +58,8 @@ def term_stats(texts: DataFrame, settings: TermSettings) -> DataFrame:
     return partial_term_stats(texts, settings).groupBy("term").agg(*sums)
 
 
-def words_in_term(term: Column) -> Column:
-    """The number of words in a word n-gram."""
+def term_length(term: Column, analyzer: str = "word") -> Column:
+    """The n of an n-gram: its words or its characters."""
+    if analyzer != "word":
+        return F.length(term)
     return F.octet_length(term) - F.octet_length(F.replace(term, F.lit(" "), F.lit(""))) + 1

@@ -1,17 +1,23 @@
-"""Sublinear TF-IDF weights over a fitted vocabulary."""
+"""Sublinear TF-IDF weights over a fitted vocabulary of ``term``, ``term_index`` and ``idf``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from labelflow.operators.joins import lookup
+from labelflow.functions.ngrams import ngrams, only_known, slices
+from labelflow.operators.joins import fits_broadcast, lookup
 from labelflow.operators.sizing import Sized
-from labelflow.operators.terms import term_counts
+from labelflow.operators.terms import Batches, term_counts
 from labelflow.settings import TermSettings
 
+_VECTOR = "indices array<int>, weights array<double>"
+
 
 def known_terms(
     texts: DataFrame, keys: Sequence[str], vocabulary: Sized, settings: TermSettings
@@ -25,17 +31,67 @@ def raw_weight(idf: Column) -> Column:
     return (1 + F.log("occurrences")) * idf
 
 
-def tfidf_weights(
-    texts: DataFrame, keys: Sequence[str], vocabulary: Sized, settings: TermSettings
+def _vectors_in_place(rows: DataFrame, vocabulary: Sized, settings: TermSettings) -> DataFrame:
+    table = vocabulary.frame.toArrow().sort_by("term_index")
+    shared = rows.sparkSession.sparkContext.broadcast(table)
+    kind = (settings.analyzer, settings.ngram_min, settings.ngram_max)
+
+    def vectorize(batches: Batches) -> Batches:
+        terms, idf = shared.value["term"].combine_chunks(), shared.value["idf"].to_numpy()
+        for batch in slices(batches):
+            texts, indices, counts = only_known(ngrams(batch["text"], *kind), terms).per_text()
+            weights = (1 + np.log(counts)) * idf[indices]
+            weights /= np.sqrt(np.bincount(texts, weights**2))[texts]
+            starts = np.searchsorted(texts, np.arange(len(batch) + 1))
+            yield (
+                batch.drop_columns("text")
+                .append_column("indices", pa.ListArray.from_arrays(starts, indices.astype(np.int32)))
+                .append_column("weights", pa.ListArray.from_arrays(starts, weights))
+            )
+
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_VECTOR)])
+    return rows.mapInArrow(vectorize, schema)
+
+
+def _vectors_by_join(
+    rows: DataFrame, keys: Sequence[str], vocabulary: Sized, settings: TermSettings
+) -> DataFrame:
+    weight = raw_weight(F.col("idf"))
+    entries = F.sort_array(F.collect_list(F.struct("term_index", weight.alias("weight"))))
+    vectors = (
+        known_terms(rows, keys, vocabulary, settings)
+        .groupBy(*keys)
+        .agg(entries.alias("entries"), F.sqrt(F.sum(weight * weight)).alias("length"))
+    )
+    scaled = F.transform("entries.weight", lambda raw: raw / F.col("length"))
+    others = rows.drop("text")
+    return others.join(vectors, list(keys), "left").select(
+        *others.columns,
+        F.coalesce("entries.term_index", F.array()).alias("indices"),
+        F.coalesce(scaled, F.array()).alias("weights"),
+    )
+
+
+def term_vectors(
+    rows: DataFrame, keys: Sequence[str], vocabulary: Sized, settings: TermSettings
 ) -> DataFrame:
-    """One row per text and vocabulary term in it; each text's squared weights add up to 1.
+    """Replace each row's ``text`` by ascending ``indices`` and their ``weights`` of length 1.
 
-    A text has at most as many rows as the vocabulary, which bounds the window.
+    Both are empty without a vocabulary term. If the vocabulary is small enough to broadcast, the
+    vectors are made where the texts lie and nothing is shuffled; otherwise terms are joined to it.
     """
     terms = vocabulary.derived(vocabulary.frame.select("term", "term_index", "idf"))
-    raw = known_terms(texts, keys, terms, settings).select(
-        *keys, "term", "term_index", raw_weight(F.col("idf")).alias("weight")
-    )
-    weight = F.col("weight")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
-    return raw.withColumn("weight", weight / length)
+    if fits_broadcast(terms):
+        return _vectors_in_place(rows, terms, settings)
+    return _vectors_by_join(rows, keys, terms, settings)
+
+
+def tfidf_weights(
+    texts: DataFrame, keys: Sequence[str], vocabulary: Sized, settings: TermSettings
+) -> DataFrame:
+    """One row per text and vocabulary term in it; each text's squared weights add up to 1."""
+    entries = F.arrays_zip(F.col("indices").alias("term_index"), F.col("weights").alias("weight"))
+    vectors = term_vectors(texts.select(*keys, "text"), keys, vocabulary, settings)
+    spellings = vocabulary.derived(vocabulary.frame.select("term_index", "term"))
+    named = lookup(vectors.select(*keys, F.inline(entries)), spellings, ["term_index"])
+    return named.select(*keys, "term", "term_index", "weight")

@@ -35,7 +35,7 @@ def _cutoff(candidates: Sized, limit: int) -> tuple[int, int, int]:
     histogram = candidates.frame.groupBy("total_count").count()
     reached = F.sum("count").over(Window.orderBy(F.desc("total_count")))
     full = histogram.withColumn("reached", reached).where(F.col("reached") >= limit)
-    count, terms, reached = full.orderBy(F.desc("total_count")).first()
+    count, terms, reached = full.orderBy(F.desc("total_count")).first() or (0, 0, limit)
     return count, limit - (reached - terms), reached
 
 

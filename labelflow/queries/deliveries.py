@@ -53,7 +53,7 @@ def preprocess_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def merge_new_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the deduplicated data set, add the delivered texts that it lacks, and return it."""
-    data_set = jobs.GrowingDataSet(spark, f"{inputs.output_folder(spark, out_dir)}/data_set")
+    data_set = jobs.GrowingDataSet(spark, f"{inputs.state_folder(spark, out_dir)}/data_set")
     data_set.start_from(inputs.statements(spark, data_dir))
     data_set.merge(inputs.csv_files(spark, data_dir))
     return data_set.read()

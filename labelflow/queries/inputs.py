@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labelflow.operators.classifier import Classifier
 from labelflow.operators.prepare import Prepared, prepare
 from labelflow.operators.sizing import Sized, spread
-from labelflow.sources.files import scratch_path
+from labelflow.sources.files import dated_name, scratch_path
 from labelflow.sources.labelled import ROW_ID, LabelledData, read_parquet
 from labelflow.sources.models import read_lexicon
 from labelflow.sources.tables import read_table, table_path
@@ -61,14 +61,19 @@ def lexicon(spark: SparkSession, data_dir: str) -> Sized:
     return read_lexicon(spark, lexicon_path(data_dir))
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+def state_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The given folder, or a new one that lasts as long as the application."""
     return out_dir or scratch_path(spark, "output")
 
 
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """A new, dated folder for one call's reports, so that no call overwrites another's."""
+    return f"{state_folder(spark, out_dir)}/{dated_name()}"
+
+
 def workspace(spark: SparkSession, out_dir: str | None, catalog: str | None = None) -> Workspace:
     """A workspace in the output folder."""
-    return Workspace(spark, output_folder(spark, out_dir), catalog)
+    return Workspace(spark, state_folder(spark, out_dir), catalog)
 
 
 def staged_model(spark: SparkSession, data_dir: str) -> Classifier:

@@ -13,7 +13,7 @@ from labelflow.operators.fingerprints import table_version
 from labelflow.operators.sizing import Sized
 from labelflow.plans import preprocess as job
 from labelflow.queries import inputs
-from labelflow.settings import SplitSettings
+from labelflow.settings import PreprocessingSettings, SplitSettings
 from labelflow.sources.tables import small_frame
 
 
@@ -85,7 +85,7 @@ def preprocess_dataset(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def reload_processed_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the splits as CSV and read them back as training does, each row to 'fit' or to 'test'."""
-    settings = job.PreprocessingSettings(split_format="csv")
+    settings = PreprocessingSettings(split_format="csv")
     run = job.preprocess(inputs.workspace(spark, out_dir), inputs.statements_path(data_dir), settings)
     role = F.when(F.col("split") == "test", "test").otherwise("fit")
     return job.read_splits(spark, run).rows.select("text", "label_id", "label", role.alias("role"))
@@ -93,8 +93,8 @@ def reload_processed_splits(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def train_rows_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first 50 training rows with their label names, which preprocessing writes for inspection."""
-    rows = preprocess_dataset(spark, data_dir, out_dir)
-    return job.inspection_sample(rows, inputs.ROW_KEYS).drop("split")
+    run = job.preprocess(inputs.workspace(spark, out_dir), inputs.statements_path(data_dir))
+    return job.inspection_sample(job.read_splits(spark, run))
 
 
 def dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:

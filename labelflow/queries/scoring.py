@@ -27,8 +27,7 @@ def load_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def predict_with_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged model's prediction for each new text after the cleaning that training had."""
     model = inputs.staged_model(spark, data_dir)
-    cleaned = model_checks.stage_cleaned(inputs.new_texts(spark, data_dir), TEXT_KEYS)
-    return scoring.predict(cleaned, TEXT_KEYS, model).withColumnRenamed("text", "cleaned_text")
+    return scoring.predict_cleaned(inputs.new_texts(spark, data_dir), TEXT_KEYS, model).drop("text")
 
 
 def class_decision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,8 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_staged_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged model's precision, recall and F1 for each label of the prepared rows."""
     model, rows = inputs.staged_model(spark, data_dir), inputs.prepared(spark, data_dir).rows
-    return evaluation.label_scores(model_checks.count_outcomes(rows, inputs.ROW_KEYS, model))
+    outcomes = model_checks.outcomes(rows, inputs.ROW_KEYS, {SERVED_STAGE: model})
+    return evaluation.label_scores(evaluation.confusion_counts(outcomes))
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
             *(partial(load_model, spark, data_dir, model_id) for model_id in model_ids),
         ],
     )
-    scores = model_checks.compare_models(prepared.rows, inputs.ROW_KEYS, dict(zip(model_ids, models)), baseline)
+    outcomes = model_checks.outcomes(prepared.rows, inputs.ROW_KEYS, dict(zip(model_ids, models)))
+    scores = model_checks.compare_outcomes(outcomes, inputs.ROW_KEYS, baseline)
     return served.join(scores, "model_id").select(
         "version",
         "current_stage",

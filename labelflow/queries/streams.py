@@ -19,7 +19,7 @@ from labelflow.streaming.serving import DailyPredictionCounts, EndpointServer
 
 def _serve(spark: SparkSession, data_dir: str, out_dir: str | None, endpoint: str) -> DataFrame:
     model = inputs.staged_model(spark, data_dir)
-    job = EndpointServer(spark, inputs.output_folder(spark, out_dir), model, endpoint)
+    job = EndpointServer(spark, inputs.state_folder(spark, out_dir), model, endpoint)
     return job.catch_up(stream_table(spark, data_dir, "score_requests"))
 
 
@@ -41,36 +41,36 @@ def serve_invocations_stream(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_prediction_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the daily counts of served predictions over all endpoints."""
     model = inputs.staged_model(spark, data_dir)
-    job = DailyPredictionCounts(spark, inputs.output_folder(spark, out_dir), model)
+    job = DailyPredictionCounts(spark, inputs.state_folder(spark, out_dir), model)
     return job.catch_up(stream_table(spark, data_dir, "score_requests"))
 
 
 def stream_validate_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the validation profile and verdict of all labelled rows that have arrived."""
-    job = RunningValidation(spark, inputs.output_folder(spark, out_dir))
+    job = RunningValidation(spark, inputs.state_folder(spark, out_dir))
     return job.catch_up(stream_table(spark, data_dir, "statements"))
 
 
 def stream_dedup_keep_first(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the cleaned, deduplicated data set while labelled rows arrive in any order."""
-    job = RunningDeduplication(spark, inputs.output_folder(spark, out_dir))
+    job = RunningDeduplication(spark, inputs.state_folder(spark, out_dir))
     return job.catch_up(stream_table(spark, data_dir, "statements"))
 
 
 def stream_ingest_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each delivered file exactly once, and return the ledger of outcomes."""
-    job = RunningIngest(spark, inputs.output_folder(spark, out_dir))
+    job = RunningIngest(spark, inputs.state_folder(spark, out_dir))
     ledger = job.catch_up(stream_table(spark, data_dir, "csv_files"))
     return ledger.select("file_id", "outcome", "landed_rows", "missing_text", "missing_label")
 
 
 def stream_term_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the counts and inverse document frequencies of the terms of arriving texts."""
-    job = RunningTermStats(spark, inputs.output_folder(spark, out_dir))
+    job = RunningTermStats(spark, inputs.state_folder(spark, out_dir))
     return job.catch_up(stream_table(spark, data_dir, "new_texts"))
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each run's confusion counts and accuracy while its test outcomes arrive."""
-    job = RunningConfusion(spark, inputs.output_folder(spark, out_dir))
+    job = RunningConfusion(spark, inputs.state_folder(spark, out_dir))
     return job.catch_up(stream_table(spark, data_dir, "run_predictions"))

@@ -10,6 +10,7 @@ from labelflow.operators.sizing import stage
 from labelflow.plans.promote import promote
 from labelflow.queries import inputs
 from labelflow.settings import RELEASE_ALIAS, QualityGate
+from labelflow.sources.reports import write_json_lines
 from labelflow.sources.tables import read_table
 
 _PER_RUN = ["run_id"]
@@ -35,9 +36,8 @@ def classification_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Precision, recall, F1 and support per run and label, with averages; one JSON line per run."""
     scores = evaluation.label_scores(_confusion_counts(spark, data_dir), _PER_RUN)
     staged = stage(scores, "label-scores").frame
-    opened = F.regexp_replace(F.to_json(F.struct("run_id")), r"\}\z", ',"report":')
-    lines = evaluation.report_documents(staged, _PER_RUN).select(F.concat(opened, "report", F.lit("}")))
-    lines.write.text(f"{inputs.output_folder(spark, out_dir)}/classification_reports.jsonl")
+    path = f"{inputs.output_folder(spark, out_dir)}/classification_reports.jsonl"
+    write_json_lines(evaluation.report_documents(staged, _PER_RUN), path)
     return evaluation.classification_report(staged, _PER_RUN)
 
 
@@ -49,7 +49,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training run's latest logged test metrics, and whether they pass the gate."""
-    return _gated_runs(spark, data_dir).select("run_id", *runs.TEST_METRICS, "passed")
+    return _gated_runs(spark, data_dir).select("run_id", *evaluation.TEST_METRICS, "passed")
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

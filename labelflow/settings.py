@@ -18,9 +18,15 @@ EXPECTED_LABELS = (
 )
 
 SERVED_MODEL = "statement-classifier"
-SERVED_STAGE = "Staging"
 RELEASE_ALIAS = "champion"
 
+# The stages of a model version.
+NO_STAGE, SERVED_STAGE, PRODUCTION_STAGE = "None", "Staging", "Production"
+STAGES = (NO_STAGE, SERVED_STAGE, PRODUCTION_STAGE, "Archived")
+
+# The states of a run.
+RUNNING, FINISHED, FAILED = "RUNNING", "FINISHED", "FAILED"
+
 # The names under which the jobs appear in the run log.
 VALIDATION_JOB = "data_validation"
 PREPROCESSING_JOB = "data_preprocessing"
@@ -29,6 +35,8 @@ PROMOTION_JOB = "model_promotion"
 PREDICTION_JOB = "batch_prediction"
 
 ANALYZERS = ("word", "char", "char_wb")
+CLEANER_NAMES = ("strict", "light")
+FILE_FORMATS = ("parquet", "csv")
 
 
 def _require(condition: bool, message: str) -> None:
@@ -36,6 +44,10 @@ def _require(condition: bool, message: str) -> None:
         raise SettingsError(message)
 
 
+def _require_one_of(value: str, choices: tuple[str, ...], name: str) -> None:
+    _require(value in choices, f"{name} must be one of {', '.join(choices)}")
+
+
 @dataclass(frozen=True)
 class ValidationRules:
     """What a healthy data set looks like. Both token limits are inclusive."""
@@ -61,6 +73,19 @@ class SplitSettings:
         _require(0 < self.val_size < 1, "val_size must lie between 0 and 1")
 
 
+@dataclass(frozen=True)
+class PreprocessingSettings:
+    """How texts are cleaned, how rows are split, and the file format of the splits."""
+
+    split: SplitSettings = SplitSettings()
+    cleaner: str = "strict"
+    split_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        _require_one_of(self.cleaner, CLEANER_NAMES, "cleaner")
+        _require_one_of(self.split_format, FILE_FORMATS, "split_format")
+
+
 @dataclass(frozen=True)
 class TermSettings:
     """Which n-grams of a text are its terms, and which of them make the vocabulary.
@@ -76,7 +101,7 @@ class TermSettings:
     min_doc_count: int = 2
 
     def __post_init__(self) -> None:
-        _require(self.analyzer in ANALYZERS, f"analyzer must be one of {', '.join(ANALYZERS)}")
+        _require_one_of(self.analyzer, ANALYZERS, "analyzer")
         _require(1 <= self.ngram_min <= self.ngram_max, "need 1 <= ngram_min <= ngram_max")
         _require(self.max_features >= 1, "max_features must be positive")
 
@@ -99,3 +124,15 @@ class QualityGate:
 
     min_accuracy: float = 0.70
     min_macro_f1: float = 0.70
+
+
+@dataclass(frozen=True)
+class ReleaseSettings:
+    """The settings of every stage of a release, and the name and alias that it releases to."""
+
+    rules: ValidationRules = ValidationRules()
+    preprocessing: PreprocessingSettings = PreprocessingSettings()
+    training: TrainingSettings = TrainingSettings()
+    gate: QualityGate = QualityGate()
+    model_name: str = SERVED_MODEL
+    alias: str = RELEASE_ALIAS

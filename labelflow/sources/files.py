@@ -6,8 +6,10 @@ see all of it or none, and a job that is stopped half way can simply be run agai
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 from collections.abc import Callable
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,22 +31,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside a folder that match a glob; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, matching))
+
+
+def _draft_beside(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file, which must not exist yet."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    """Make a small file appear at once. It must not exist yet."""
+    file_system, target = _locate(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(path)
+    _, draft = _locate(spark, _draft_beside(path))
+    stream = file_system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if not file_system.rename(draft, target):
+        raise OSError(f"could not create {path}")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -65,13 +77,12 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], object]) ->
     file_system, target = _locate(spark, folder)
     if file_system.exists(target):
         return False
-    draft_name = f"_draft-{uuid4().hex}"
-    draft_path = f"{target.getParent().toString()}/{draft_name}"
+    draft_path = _draft_beside(folder)
     write(draft_path)
     _, draft = _locate(spark, draft_path)
     if not file_system.exists(target) and file_system.rename(draft, target):
         # A rename onto a folder that has just appeared puts the draft inside it.
-        _, draft = _locate(spark, f"{folder}/{draft_name}")
+        _, draft = _locate(spark, f"{folder}/{posixpath.basename(draft_path)}")
         if not file_system.exists(draft):
             return True
     if not file_system.exists(target):
@@ -80,6 +91,11 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], object]) ->
     return False
 
 
+def dated_name() -> str:
+    """A unique name that sorts by the time at which it was made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:6]}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

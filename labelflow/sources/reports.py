@@ -48,16 +48,20 @@ def json_object(key: Column, value: Column, *order: Column) -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct(*order, member)))["member"])
 
 
-def write_document(entries: DataFrame, at_most: int, document: Column, path: str) -> None:
+def write_document(
+    entries: DataFrame, at_most: int, document: Column, path: str, unless_empty: bool = False
+) -> None:
     """Aggregate up to ``at_most`` entries to a JSON document and write it on one line.
 
     Should they be too many for one document, the path becomes a folder with several documents of
     the same shape, which ``spark.read.json`` reads just the same.
     """
     text = F.to_json(document).alias("document")
-    pages = math.ceil(at_most / ENTRIES_PER_DOCUMENT)
-    if pages <= 1:
-        files.write_bytes(entries.sparkSession, path, entries.agg(text).first().document.encode())
-    else:
-        page = F.pmod(F.xxhash64(*entries.columns), F.lit(pages))
+    size = at_most if at_most <= ENTRIES_PER_DOCUMENT else entries.count()
+    if size > ENTRIES_PER_DOCUMENT:
+        page = F.pmod(F.xxhash64(*entries.columns), F.lit(math.ceil(size / ENTRIES_PER_DOCUMENT)))
         entries.groupBy(page).agg(text).select("document").write.text(path)
+        return
+    whole = entries.agg(text, F.count("*").alias("entries")).first()
+    if whole.entries or not unless_empty:
+        files.write_bytes(entries.sparkSession, path, whole.document.encode())

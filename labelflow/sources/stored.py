@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labelflow.sources import files
+from labelflow.sources.tables import small_frame
 
 _MERGE_FAN_IN = 8
 
@@ -34,6 +35,10 @@ class AppendTable:
         """The rows as of a part, by default the newest. Later writes do not affect the result."""
         return self._rows_at(self.last_part() if up_to is None else up_to)
 
+    def read_part(self, part: int) -> DataFrame:
+        """The rows that one part holds."""
+        return self._scan([part])
+
     def write(self, part: int, rows: DataFrame) -> bool:
         """Store rows as the given part, counted from 1. Returns False if the part exists."""
         content = self._content(part, rows.to(self.schema))
@@ -54,8 +59,7 @@ class AppendTable:
 
     def _scan(self, parts: Sequence[int]) -> DataFrame:
         if not parts:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*columns).limit(0)
+            return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
 
     def _rows_at(self, part: int) -> DataFrame:
@@ -66,9 +70,21 @@ class AppendTable:
 
 
 class SnapshotTable(AppendTable):
-    """A table of which every part is a whole new state."""
+    """A table of which every part is a whole new state. Before the first it reads as ``initial``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        initial: DataFrame | None = None,
+    ):
+        super().__init__(spark, path, schema)
+        self.initial = initial
 
     def _rows_at(self, part: int) -> DataFrame:
+        if part == 0 and self.initial is not None:
+            return self.initial
         return self._scan([part] if part else [])
 
 
@@ -90,10 +106,6 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema)
         self.merge = merge
 
-    def read_unmerged(self, up_to: int) -> DataFrame:
-        """The stored rows as of a part, possibly several per key: filter these, then merge."""
-        return self._scan(_covering_parts(up_to))
-
     def _rows_at(self, part: int) -> DataFrame:
         parts = _covering_parts(part)
         return self.merge(self._scan(parts)).to(self.schema) if parts[1:] else self._scan(parts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
@@ -26,9 +27,14 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def literal(value: object, data_type: str) -> Column:
+    """Lists and dictionaries of any size as one constant."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def string_array(values: Iterable[str]) -> Column:
     """A literal array of strings, which may be empty."""
-    return F.array(*map(F.lit, values)).cast("array<string>")
+    return literal(list(values), "array<string>")
 
 
 def names_that_apply(conditions: Mapping[str, Column]) -> Column:

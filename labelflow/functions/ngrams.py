@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 # Tasks get this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BYTES_PER_SLICE = 4 * 2**20
+_BYTES_PER_SLICE = 2 * 2**20
 
 
 class Occurrences(NamedTuple):
@@ -136,7 +136,7 @@ def ngrams(texts: pa.Array, analyzer: str, shortest: int, longest: int) -> Itera
     return _padded_word_runs(lowered, shortest, longest)
 
 
-def only_known(lengths: Iterable[Occurrences], vocabulary: pa.Array) -> Occurrences:
+def _only_known(lengths: Iterable[Occurrences], vocabulary: pa.Array) -> Occurrences:
     """The occurrences of all lengths whose term is in a vocabulary, coded by their place in it."""
     lengths = list(lengths)
     terms = pa.concat_arrays([found.terms for found in lengths])
@@ -147,10 +147,17 @@ def only_known(lengths: Iterable[Occurrences], vocabulary: pa.Array) -> Occurren
     return Occurrences(vocabulary, codes[codes >= 0], rows[codes >= 0])
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into a few megabytes of ``text`` each, which bounds a task's memory."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_PER_SLICE, prepend=-1))
-        for start, length in zip(starts, np.diff(starts, append=len(sizes))):
-            yield batch.slice(start, length)
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch between texts into a few megabytes each, which bounds a task's memory."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_PER_SLICE, prepend=-1))
+    return map(slice, starts, [*starts[1:], len(texts)])
+
+
+def unit_vectors(
+    texts: pa.Array, kind: tuple[str, int, int], vocabulary: pa.Array, idf: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sublinear TF-IDF vectors of length 1, as rows, places in the vocabulary and weights."""
+    rows, places, counts = _only_known(ngrams(texts, *kind), vocabulary).per_text()
+    weights = (1 + np.log(counts)) * idf[places]
+    return rows, places, weights / np.sqrt(np.bincount(rows, weights**2))[rows]

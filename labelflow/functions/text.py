@@ -62,7 +62,7 @@ def strip_space(text: Column) -> Column:
 
 def token_count(text: Column) -> Column:
     """The number of non-empty pieces between white space; 0 for null."""
-    return F.regexp_count(or_empty(text), F.lit(f"[^{SPACE}]+")).cast("long")
+    return F.size(F.array_remove(F.split(or_empty(text), f"[{SPACE}]"), "")).cast("long")
 
 
 def text_digest(text: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,13 @@ def fits_broadcast(table: Sized) -> bool:
     return table.bytes <= BROADCAST_BYTES
 
 
+def to_local(table: Sized) -> pa.Table:
+    """Fetch a table in order to broadcast it. Refuses one that is not known to be small enough."""
+    if not fits_broadcast(table):
+        raise ValueError(f"a table of up to {table.bytes} bytes is too large to broadcast")
+    return table.frame.toArrow()
+
+
 def _salt_of(rows: DataFrame, salts: int) -> Column:
     """A salt that depends on the row alone, so a task that runs again sends it the same way."""
     return F.pmod(F.hash(*rows.columns), F.lit(salts))

@@ -16,14 +16,14 @@ ROWS_PER_RANGE = 100_000
 _MAX_RANGES = 20_000
 
 
-def _one_range(frame: DataFrame) -> DataFrame:
-    return frame.repartition(1).withColumn("_range", F.spark_partition_id())
+def _one_range(table: Sized) -> DataFrame:
+    return table.in_one_partition().withColumn("_range", F.spark_partition_id())
 
 
 def in_order(table: Sized, *order: Column | str) -> DataFrame:
     """Sort a table. A small one is spared the extra pass that samples range bounds."""
     if table.rows <= ROWS_PER_RANGE:
-        return table.frame.repartition(1).sortWithinPartitions(*order)
+        return table.in_one_partition().sortWithinPartitions(*order)
     return table.frame.orderBy(*order)
 
 
@@ -45,7 +45,7 @@ def with_running_totals(
     local_totals = {name: F.sum(name).over(so_far) for name in names}
     ranges = min(math.ceil(table.rows / ROWS_PER_RANGE), _MAX_RANGES)
     if ranges <= 1:
-        return _one_range(frame).withColumns(local_totals).drop("_range")
+        return _one_range(table.derived(frame)).withColumns(local_totals).drop("_range")
 
     # Range bounds come from a sample, so they are fixed by storing the rows before both uses.
     ranged = frame.repartitionByRange(ranges, *by, *order)
@@ -76,6 +76,6 @@ def with_total(table: Sized, name: str, value: Column) -> DataFrame:
     """Add the sum of an integer ``value`` over the whole table to every row."""
     if table.rows <= ROWS_PER_RANGE:
         total = F.sum(value).over(Window.partitionBy("_range"))
-        return _one_range(table.frame).withColumn(name, total).drop("_range")
+        return _one_range(table).withColumn(name, total).drop("_range")
     total = table.frame.agg(F.sum(value)).first()[0]
     return table.frame.withColumn(name, F.lit(total).cast("long"))

@@ -89,7 +89,8 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
 
     The shares add up to 1, or are all 0 for a text without tokens.
     """
-    pieces = sentiment.split_tokens(or_empty(F.col("text")))
+    spaced = sentiment.spaced_tokens(F.col("text"))
+    longer_tokens = F.rtrim(F.regexp_replace(spaced, r"(?<![^ ])[^ ](?: |\z)", ""))
     windows = F.arrays_zip(
         F.col("tokens").alias("token"),
         F.col("words").alias("word"),
@@ -99,7 +100,7 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
     )
     facts = [*keys, "emphasis", "mixed_case", "first_but"]
     tokens = (
-        sentiment.tokenized(texts, keys, F.filter(pieces, lambda piece: F.length(piece) > 1))
+        sentiment.tokenized(texts, keys, longer_tokens)
         .select(*facts, F.posexplode_outer(windows).alias("token_place", "window"))
         .select(*facts, "token_place", "window.*")
     )

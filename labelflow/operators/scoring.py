@@ -1,49 +1,68 @@
-"""Scoring texts with a linear classifier.
+"""Scoring texts with a linear classifier. ``keys`` identify a row; a null text counts as empty.
 
-The terms of each text are joined to the model's coefficients and summed in the same task, so only
-one short row per text is shuffled. ``keys`` must identify a row; a null text counts as empty.
+A model that is small enough to broadcast is applied where the texts lie. A larger one is joined to
+their terms.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.functions.common import safe_ratio, string_array
+from labelflow.functions.common import literal, string_array
+from labelflow.functions.ngrams import unit_vectors
 from labelflow.functions.text import clean_strict
 from labelflow.operators.classifier import Classifier
-from labelflow.operators.sentiment import with_compound
+from labelflow.operators.joins import fits_broadcast
+from labelflow.operators.sentiment import add_compounds, compound_scores
+from labelflow.operators.terms import in_slices
 from labelflow.operators.tfidf import known_terms, raw_weight
 
 
-def _term_sums(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
-    """For each text with a known term, its vector's ``length`` and product with every class."""
-    weight = F.col("weight")
-    products = [F.sum(weight * F.col("coefs")[place]) for place in range(len(model.classes))]
-    return (
+def _products_in_place(texts: DataFrame, model: Classifier) -> DataFrame:
+    shared, kind, classes = model.shared_terms, model.term_settings.kind, len(model.classes)
+
+    def products(batch: pa.Array) -> pa.Array:
+        terms, idf, coefs = shared.value
+        rows, places, weights = unit_vectors(batch, kind, terms, idf)
+        sums = [np.bincount(rows, weights * of_class[places], len(batch)) for of_class in coefs]
+        by_text = np.array(sums, np.float64).T.ravel()
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * classes, by_text)
+
+    return texts.withColumn("products", in_slices(products, "array<double>"))
+
+
+def _products_by_join(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
+    sums = (f"sum(weight * coefs[{at}]) / sqrt(sum(weight * weight))" for at in range(len(model.classes)))
+    products = (
         known_terms(texts, keys, model.terms, model.term_settings)
         .withColumn("weight", raw_weight(F.col("idf")))
         .groupBy(*keys)
-        .agg(F.sqrt(F.sum(weight * weight)).alias("length"), F.array(*products).alias("products"))
+        .agg(F.array(*map(F.expr, sums)).alias("products"))
     )
+    return texts.join(products, list(keys), "left")
 
 
 def with_scores(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
     """Add ``scores``, which lists each text's score for every class in the model's order."""
+    if fits_broadcast(model.terms):
+        multiplied = _products_in_place(texts, model)
+    else:
+        multiplied = _products_by_join(texts, keys, model)
     sentiment = model.scaling.apply(F.col("compound"))
-    scores = [
-        entry.intercept
-        + entry.sentiment_coef * sentiment
-        + safe_ratio(F.col("products")[place], F.col("length"))
-        for place, entry in enumerate(model.classes)
-    ]
-    return (
-        with_compound(texts, keys, model.lexicon)
-        .join(_term_sums(texts, keys, model), list(keys), "left")
-        .select(*texts.columns, F.array(*scores).alias("scores"))
-    )
+
+    def score(entry: Column, place: Column) -> Column:
+        from_terms = F.coalesce(F.get("products", place), F.lit(0.0))
+        return entry["intercept"] + entry["sentiment_coef"] * sentiment + from_terms
+
+    entries = [entry._asdict() for entry in model.classes]
+    classes = literal(entries, "array<struct<intercept: double, sentiment_coef: double>>")
+    scored = add_compounds(multiplied, compound_scores(texts, keys, model.lexicon), keys)
+    return scored.select(*texts.columns, F.transform(classes, score).alias("scores"))
 
 
 def _label_at(model: Classifier, place: Column) -> Column:

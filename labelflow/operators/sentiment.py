@@ -29,8 +29,14 @@ NORMALIZING_CONSTANT = 15
 # A sum closer to zero than this is rounding noise, and has no sign to emphasise.
 NEUTRAL_BELOW = 1e-9
 
-_EDGE = "[^" + SPACE + "".join(f"\\{mark}" for mark in punctuation) + "]"
-_TOKEN = f"{_EDGE}(?:[^{SPACE}]*{_EDGE})?"
+_MARK = "".join(f"\\{mark}" for mark in punctuation)
+_BREAK = f"[{SPACE}{_MARK}]"
+# A run of white space and ASCII punctuation that separates tokens, unless it is just one space.
+# The first character decides quickly, and no run is entered twice, so matching takes linear time.
+_UNTIDY_GAP = (
+    f"{_BREAK}(?:(?<! )|(?={_BREAK}))(?<!{_BREAK}{_BREAK})"
+    f"(?:(?<=[{SPACE}])|[{_MARK}]*+[{SPACE}]){_BREAK}*+"
+)
 
 
 def in_capitals(token: Column) -> Column:
@@ -38,9 +44,10 @@ def in_capitals(token: Column) -> Column:
     return ~token.rlike(r"[\p{IsLowercase}\p{IsTitlecase}]") & token.rlike(r"\p{IsUppercase}")
 
 
-def split_tokens(text: Column) -> Column:
-    """The pieces between white space, stripped of ASCII punctuation; empty ones are dropped."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def spaced_tokens(text: Column) -> Column:
+    """The pieces between white space, stripped of ASCII punctuation and joined by single spaces."""
+    padded = F.concat_ws("", F.lit(" "), text, F.lit(" "))
+    return F.trim(F.regexp_replace(padded, _UNTIDY_GAP, " "))
 
 
 def _emphasis(text: Column) -> Column:
@@ -53,15 +60,24 @@ def _emphasis(text: Column) -> Column:
     return exclaiming + asking.otherwise(0.0)
 
 
-def tokenized(texts: DataFrame, keys: Sequence[str], tokens: Column) -> DataFrame:
+def tokenized(texts: DataFrame, keys: Sequence[str], spaced: Column) -> DataFrame:
     """Each text's ``tokens``, the same in lower case as ``words``, and what holds for all of them."""
-    return texts.select(
-        *keys, tokens.alias("tokens"), _emphasis(or_empty(F.col("text"))).alias("emphasis")
-    ).select(
-        "*",
-        F.transform("tokens", lambda token: F.lower(token)).alias("words"),
+    split = texts.withColumn("spaced", spaced).select(
+        *keys,
+        "text",
+        F.split("spaced", " ").alias("tokens"),
+        F.array_remove(F.split(F.lower("spaced"), " "), "").alias("words"),
+    )
+    # The lambda keeps this projection out of the generated loop over the tokens, in which these
+    # columns would be computed again for every token.
+    return split.select(
+        *keys,
+        "tokens",
+        "words",
+        _emphasis(or_empty(F.col("text"))).alias("emphasis"),
         F.exists("tokens", lambda token: ~in_capitals(token)).alias("mixed_case"),
-    ).withColumn("first_but", F.nullifzero(F.array_position("words", "but")) - 1)
+        (F.nullifzero(F.array_position("words", "but")) - 1).alias("first_but"),
+    )
 
 
 def shifted(array: str, places: int) -> Column:
@@ -116,7 +132,7 @@ def compound_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
     windows = F.arrays_zip(F.col("tokens").alias("token"), F.col("words").alias("word"), *earlier)
     facts = [*keys, "emphasis", "mixed_case", "first_but"]
     tokens = (
-        tokenized(texts, keys, split_tokens(or_empty(F.col("text"))))
+        tokenized(texts, keys, spaced_tokens(F.col("text")))
         .select(*facts, F.posexplode(windows).alias("token_place", "window"))
         .select(*facts, "token_place", "window.*")
     )
@@ -130,10 +146,18 @@ def compound_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
     return hits.groupBy(*keys).agg(compound.alias("compound"))
 
 
+def add_compounds(rows: DataFrame, scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every row its ``compound`` from :func:`compound_scores`.
+
+    The short scores are hashed, so that the rows, which may hold the texts, need no sorting.
+    """
+    joined = rows.join(scores.hint("shuffle_hash"), list(keys), "left")
+    return joined.fillna({"compound": 0.0})
+
+
 def with_compound(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> DataFrame:
     """Add every text's ``compound`` sentiment. The keys must identify a row."""
-    scores = compound_scores(texts, keys, lexicon)
-    return texts.join(scores, list(keys), "left").fillna({"compound": 0.0})
+    return add_compounds(texts, compound_scores(texts, keys, lexicon), keys)
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from labelflow.sources.files import scratch_path
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 8
+_ONE_TASK_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,10 @@ class Sized:
         """The bounds for a frame that has up to ``growth`` similar rows for each of these."""
         return replace(self, frame=frame, rows=self.rows * growth, bytes=self.bytes * growth)
 
+    def in_one_partition(self) -> DataFrame:
+        """The rows in one partition. Unless what they come from is tiny, many tasks read it."""
+        return self.frame.coalesce(1) if self.bytes <= _ONE_TASK_BYTES else self.frame.repartition(1)
+
 
 def _measures(frame: DataFrame, figures: Mapping[str, Column]) -> list[Column]:
     row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(frame.columns)).cast("long")
@@ -52,11 +57,15 @@ def measure(frame: DataFrame, **figures: Column) -> Sized:
 
 
 def store(frame: DataFrame, path: str, **figures: Column) -> Sized:
-    """Write a frame as Parquet and go on from the files, measuring it in the same pass."""
+    """Write a frame as Parquet and go on from the files, measuring it in the same pass.
+
+    A tiny table is read back as one partition, so that grouping or sorting it takes no shuffle.
+    """
     observation = Observation()
     frame.observe(observation, *_measures(frame, figures)).write.parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return _sized(stored, dict(observation.get))
+    measured = dict(observation.get)
+    return _sized(stored.coalesce(1) if measured["bytes"] <= _ONE_TASK_BYTES else stored, measured)
 
 
 def stage(frame: DataFrame, name: str, **figures: Column) -> Sized:

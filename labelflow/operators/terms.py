@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +16,26 @@ from labelflow.settings import TermSettings
 Batches = Iterator[pa.RecordBatch]
 
 
+def in_slices(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Apply a function from texts to one value each, a few megabytes of ``text`` at a time."""
+
+    @F.arrow_udf(result_type)
+    def sliced(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+
+    return sliced("text")
+
+
 def term_counts(texts: DataFrame, keys: Sequence[str], settings: TermSettings) -> DataFrame:
     """One row per text and distinct ``term`` in it, with its ``occurrences``. Needs no shuffle."""
-    keys, kind = list(keys), (settings.analyzer, settings.ngram_min, settings.ngram_max)
+    kind = settings.kind
 
     def count(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
             for found in ngrams(batch["text"], *kind):
                 rows, codes, counts = found.per_text()
-                columns = [*(batch[key].take(rows) for key in keys), found.terms.take(codes), counts]
-                yield pa.record_batch(columns, names=[*keys, "term", "occurrences"])
+                owners = {key: batch[key].take(rows) for key in keys}
+                yield pa.record_batch({**owners, "term": found.terms.take(codes), "occurrences": counts})
 
     schema = StructType([texts.schema[key] for key in keys]).add("term", "string")
     return texts.select(*keys, "text").mapInArrow(count, schema.add("occurrences", "long"))
@@ -36,14 +46,14 @@ def partial_term_stats(texts: DataFrame, settings: TermSettings, min_share: floa
 
     Terms with less than ``min_share`` of a batch's occurrences are pooled under a null term.
     """
-    kind = (settings.analyzer, settings.ngram_min, settings.ngram_max)
+    kind = settings.kind
 
     def count(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
             for found in ngrams(batch["text"], *kind):
                 total = np.bincount(found.codes, minlength=len(found.terms))
                 docs = np.bincount(found.per_text()[1], minlength=len(found.terms))
-                stats = pa.record_batch([found.terms, total, docs], ["term", "total_count", "doc_count"])
+                stats = pa.record_batch({"term": found.terms, "total_count": total, "doc_count": docs})
                 listed = total >= max(1, min_share * len(found.codes))
                 yield stats.filter(listed)
                 if rest := total[~listed].sum():

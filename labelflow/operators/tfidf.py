@@ -8,16 +8,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from labelflow.functions.ngrams import ngrams, only_known, slices
-from labelflow.operators.joins import fits_broadcast, lookup
+from labelflow.functions.ngrams import unit_vectors
+from labelflow.operators.joins import fits_broadcast, lookup, to_local
 from labelflow.operators.sizing import Sized
-from labelflow.operators.terms import Batches, term_counts
+from labelflow.operators.terms import in_slices, term_counts
 from labelflow.settings import TermSettings
 
-_VECTOR = "indices array<int>, weights array<double>"
-
 
 def known_terms(
     texts: DataFrame, keys: Sequence[str], vocabulary: Sized, settings: TermSettings
@@ -32,25 +29,18 @@ def raw_weight(idf: Column) -> Column:
 
 
 def _vectors_in_place(rows: DataFrame, vocabulary: Sized, settings: TermSettings) -> DataFrame:
-    table = vocabulary.frame.toArrow().sort_by("term_index")
-    shared = rows.sparkSession.sparkContext.broadcast(table)
-    kind = (settings.analyzer, settings.ngram_min, settings.ngram_max)
+    table = to_local(vocabulary).sort_by("term_index")
+    shared, kind = rows.sparkSession.sparkContext.broadcast(table), settings.kind
 
-    def vectorize(batches: Batches) -> Batches:
+    def vectors(texts: pa.Array) -> pa.Array:
         terms, idf = shared.value["term"].combine_chunks(), shared.value["idf"].to_numpy()
-        for batch in slices(batches):
-            texts, indices, counts = only_known(ngrams(batch["text"], *kind), terms).per_text()
-            weights = (1 + np.log(counts)) * idf[indices]
-            weights /= np.sqrt(np.bincount(texts, weights**2))[texts]
-            starts = np.searchsorted(texts, np.arange(len(batch) + 1))
-            yield (
-                batch.drop_columns("text")
-                .append_column("indices", pa.ListArray.from_arrays(starts, indices.astype(np.int32)))
-                .append_column("weights", pa.ListArray.from_arrays(starts, weights))
-            )
-
-    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_VECTOR)])
-    return rows.mapInArrow(vectorize, schema)
+        owners, indices, weights = unit_vectors(texts, kind, terms, idf)
+        starts = np.searchsorted(owners, np.arange(len(texts) + 1))
+        lists = [pa.ListArray.from_arrays(starts, x) for x in (indices.astype(np.int32), weights)]
+        return pa.StructArray.from_arrays(lists, ["indices", "weights"])
+
+    vector = in_slices(vectors, "struct<indices: array<int>, weights: array<double>>")
+    return rows.withColumn("text", vector).select("*", "text.*").drop("text")
 
 
 def _vectors_by_join(

@@ -105,6 +105,11 @@ class TermSettings:
         _require(1 <= self.ngram_min <= self.ngram_max, "need 1 <= ngram_min <= ngram_max")
         _require(self.max_features >= 1, "max_features must be positive")
 
+    @property
+    def kind(self) -> tuple[str, int, int]:
+        """The analyzer and the n-gram range, as plain values that can be sent to a task."""
+        return self.analyzer, self.ngram_min, self.ngram_max
+
 
 @dataclass(frozen=True)
 class TrainingSettings:

@@ -49,7 +49,9 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         writer = writer.foreachBatch(self._store_batch).trigger(**trigger)
-        with unless_set(stream.sparkSession, _STATE_ON_DISK):
+        # Streams with state run without adaptive execution, so the default of 200 never adapts.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with unless_set(stream.sparkSession, _STATE_ON_DISK | partitions):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Finding the n-grams of a batch of texts inside a task, with NumPy and Arrow.
 
-Units (words or characters) and n-grams are handled as integer codes, and a string is built only
-once per distinct n-gram of the batch. Spark's array functions build one per occurrence, which
-measured several times slower.
+Words, characters and n-grams are handled as integer codes, and a string is built only once per
+distinct n-gram of the batch. Spark's array functions build one per occurrence, which measured
+several times slower.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +20,11 @@ from pyspark import cloudpickle
 # Tasks get this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BYTES_PER_SLICE = 2 * 2**20
+_BYTES_PER_SLICE = 4 * 2**20
 
 
 class Occurrences(NamedTuple):
-    """Occurrence ``i`` is ``terms[codes[i]]`` in text ``rows[i]``; ``terms`` is sorted."""
+    """Occurrence ``i`` is ``terms[codes[i]]`` in text ``rows[i]``."""
 
     terms: pa.Array
     codes: np.ndarray
@@ -32,11 +32,24 @@ class Occurrences(NamedTuple):
 
     def per_text(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct pairs of text and term, in order, as rows, codes and counts."""
-        pairs = np.sort(self.rows << 32 | self.codes)
+        pairs = np.sort(self.rows.astype(np.int64) << 32 | self.codes)
         starts = np.flatnonzero(np.diff(pairs, prepend=-1))
         return pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
 
 
+def pieces(texts: pa.Array, stripped_of: str = "") -> Occurrences:
+    """The pieces between white space, without the given characters at their ends; none is empty."""
+    split = pc.utf8_split_whitespace(texts)
+    stripped = pc.ascii_trim(split.flatten(), stripped_of)
+    remains = pc.not_equal(stripped, "")
+    coded, rows = stripped.filter(remains).dictionary_encode(), split.value_parent_indices()
+    return Occurrences(coded.dictionary, coded.indices.to_numpy(), rows.filter(remains).to_numpy())
+
+
+def _lowered(texts: pa.Array) -> list[str]:
+    return [text.lower() if text else "" for text in texts.to_numpy(zero_copy_only=False)]
+
+
 def _code_points(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The code points of a text, and the distinct ones among them."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -52,22 +65,18 @@ def _words(texts: list[str]) -> Occurrences:
     is_word = np.zeros(sys.maxunicode + 1, bool)
     is_word[alphabet] = [chr(point).isalnum() or chr(point) == "_" for point in alphabet]
     edges = np.flatnonzero(np.diff(is_word[points], prepend=False)).reshape(-1, 2)
-    edges = edges[edges[:, 1] - edges[:, 0] >= 2]
+    edges = edges.compress(edges[:, 1] - edges[:, 0] >= 2, axis=0)
 
     utf8 = np.frombuffer(joined.encode(), np.uint8)
     character_starts = np.flatnonzero(utf8 & 0xC0 != 0x80)
     offsets = np.append(character_starts[edges.ravel()], len(utf8)).astype(np.int32)
-    words_and_gaps = pa.StringArray.from_buffers(edges.size, pa.py_buffer(offsets), pa.py_buffer(utf8))
-    words = words_and_gaps.take(np.arange(0, edges.size, 2)).dictionary_encode()
+    with_gaps = pa.StringArray.from_buffers(edges.size, pa.py_buffer(offsets), pa.py_buffer(utf8))
+    words = with_gaps.take(np.arange(0, edges.size, 2)).dictionary_encode()
 
-    by_spelling = pc.sort_indices(words.dictionary).to_numpy()
     text_ends = np.cumsum([len(text) + 1 for text in texts])
     words_per_text = np.diff(np.searchsorted(edges[:, 0], text_ends), prepend=0)
-    return Occurrences(
-        words.dictionary.take(by_spelling),
-        np.argsort(by_spelling)[words.indices.to_numpy()],
-        np.repeat(np.arange(len(texts)), words_per_text),
-    )
+    rows = np.repeat(np.arange(len(texts)), words_per_text)
+    return Occurrences(words.dictionary, words.indices.to_numpy().astype(np.int64), rows)
 
 
 def _characters(texts: list[str]) -> Occurrences:
@@ -96,7 +105,7 @@ def _dense_codes(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return ordered[is_new], codes
 
 
-def _runs(units: Occurrences, separator: str, shortest: int, longest: int) -> Iterator[Occurrences]:
+def _runs(units: Occurrences, joint: str, shortest: int, longest: int) -> Iterator[Occurrences]:
     """The runs of consecutive units of one text, length by length. Each extends a shorter one."""
     base = len(units.terms)
     terms, codes, ends = units.terms, units.codes, np.arange(len(units.codes))
@@ -107,44 +116,45 @@ def _runs(units: Occurrences, separator: str, shortest: int, longest: int) -> It
             ends = ends[extends] + 1
             keys, codes = _dense_codes(codes[extends] * base + units.codes[ends], len(terms) * base)
             heads, tails = np.divmod(keys, max(base, 1))
-            terms = pc.binary_join_element_wise(terms.take(heads), units.terms.take(tails), separator)
+            terms = pc.binary_join_element_wise(terms.take(heads), units.terms.take(tails), joint)
         if length >= shortest:
             yield Occurrences(terms, codes, units.rows[ends])
 
 
-def _padded_word_runs(texts: list[str], shortest: int, longest: int) -> Iterator[Occurrences]:
+def _runs_within(found: Occurrences, shortest: int, longest: int) -> Iterator[Occurrences]:
     """Character runs within space-padded pieces. A piece too short for any counts as a whole."""
-    pieces = [text.split() for text in texts]
-    text_of_piece = np.repeat(np.arange(len(texts)), [len(row) for row in pieces])
-    characters = _characters([f" {piece} " for row in pieces for piece in row])
+    characters = _characters([f" {piece} " for piece in _lowered(found.terms)])
     piece_lengths = np.bincount(characters.rows)
     for length, (terms, codes, piece) in enumerate(_runs(characters, "", 1, longest), start=1):
-        if length < shortest:
-            is_whole = piece_lengths[piece] == length
-            codes, piece = codes[is_whole], piece[is_whole]
-        yield Occurrences(terms, codes, text_of_piece[piece])
+        counts = (length >= shortest) | (piece_lengths[piece] == length)
+        starts = np.searchsorted(piece[counts], np.arange(len(found.terms) + 1))
+        runs = pa.ListArray.from_arrays(starts, codes[counts]).take(found.codes)
+        rows = np.repeat(found.rows, runs.value_lengths().to_numpy())
+        yield Occurrences(terms, runs.flatten().to_numpy(), rows)
 
 
 def ngrams(texts: pa.Array, analyzer: str, shortest: int, longest: int) -> Iterator[Occurrences]:
     """All n-grams of the lower-cased texts, one length at a time. Null counts as empty."""
-    lowered = [text.lower() if text else "" for text in texts.to_numpy(zero_copy_only=False)]
     if analyzer == "word":
-        return _runs(_words(lowered), " ", shortest, longest)
+        return _runs(_words(_lowered(texts)), " ", shortest, longest)
     if analyzer == "char":
-        squeezed = [re.sub(r"\s{2,}", " ", text) for text in lowered]
+        squeezed = [re.sub(r"\s{2,}", " ", text) for text in _lowered(texts)]
         return _runs(_characters(squeezed), "", shortest, longest)
-    return _padded_word_runs(lowered, shortest, longest)
+    return _runs_within(pieces(texts), shortest, longest)
 
 
-def _only_known(lengths: Iterable[Occurrences], vocabulary: pa.Array) -> Occurrences:
-    """The occurrences of all lengths whose term is in a vocabulary, coded by their place in it."""
-    lengths = list(lengths)
-    terms = pa.concat_arrays([found.terms for found in lengths])
-    places = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-    firsts = np.cumsum([0, *(len(found.terms) for found in lengths)])
-    codes = np.concatenate([places[first:][found.codes] for first, found in zip(firsts, lengths)])
-    rows = np.concatenate([found.rows for found in lengths])
-    return Occurrences(vocabulary, codes[codes >= 0], rows[codes >= 0])
+def unit_vectors(
+    texts: pa.Array, kind: tuple[str, int, int], vocabulary: pa.Array, idf: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sublinear TF-IDF vectors of length 1, as rows, places in the vocabulary and weights."""
+    terms, codes, rows = zip(*ngrams(texts, *kind))
+    place_of = pc.index_in(pa.concat_arrays(terms), vocabulary).fill_null(-1).to_numpy()
+    firsts = np.cumsum([0, *map(len, terms)])
+    places = np.concatenate([place_of[first:][group] for first, group in zip(firsts, codes)])
+    known = Occurrences(vocabulary, places[places >= 0], np.concatenate(rows)[places >= 0])
+    rows, places, counts = known.per_text()
+    weights = (1 + np.log(counts)) * idf[places]
+    return rows, places, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -152,12 +162,3 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_PER_SLICE, prepend=-1))
     return map(slice, starts, [*starts[1:], len(texts)])
-
-
-def unit_vectors(
-    texts: pa.Array, kind: tuple[str, int, int], vocabulary: pa.Array, idf: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sublinear TF-IDF vectors of length 1, as rows, places in the vocabulary and weights."""
-    rows, places, counts = _only_known(ngrams(texts, *kind), vocabulary).per_text()
-    weights = (1 + np.log(counts)) * idf[places]
-    return rows, places, weights / np.sqrt(np.bincount(rows, weights**2))[rows]

@@ -35,9 +35,9 @@ def clean_strict(text: Column) -> Column:
     # 'www.' addresses are first turned into 'http' ones and then both are removed together.
     one_url_form = F.regexp_replace(lowered, rf"www\.[^{SPACE}]+", "http:")
     without_urls = F.regexp_replace(one_url_form, rf"http[^{SPACE}]+", " ")
-    without_tags = F.regexp_replace(without_urls, r"[@#][\p{L}\p{N}_]+", " ")
-    # Every run of other characters becomes one space; a lone space needs no rewriting.
-    return F.trim(F.regexp_replace(without_tags, f"[^{_KEPT}](?:[^{_KEPT}]+|(?<! ))", " "))
+    # Every run of other characters and tags becomes one space; a lone space needs no rewriting.
+    rest_of_run = rf"(?:(?<=[@#])[\p{{L}}\p{{N}}_]++|[^{_KEPT}])++"
+    return F.trim(F.regexp_replace(without_urls, f"[^{_KEPT}](?:{rest_of_run}|(?<! ))", " "))
 
 
 def clean_light(text: Column) -> Column:

@@ -3,18 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.common import string_array
-from labelflow.operators.joins import to_local
 from labelflow.operators.ordering import with_rank
 from labelflow.operators.sentiment import SentimentScaling
 from labelflow.operators.sizing import Sized
@@ -45,14 +39,6 @@ class Classifier:
         """The labels of the classes, in order."""
         return [entry.label for entry in self.classes]
 
-    @cached_property
-    def shared_terms(self) -> Broadcast[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """The terms, their idf and each class's coefficients, sent to the executors once."""
-        table = to_local(self.terms.derived(self.terms.frame.select("term", "idf", "coefs")))
-        coefs = pc.list_flatten(table["coefs"]).to_numpy().reshape(-1, len(self.classes))
-        arrays = table["term"].combine_chunks(), table["idf"].to_numpy(), coefs.T.copy()
-        return self.terms.frame.sparkSession.sparkContext.broadcast(arrays)
-
     def coefficients(self) -> DataFrame:
         """One row per label and feature: the terms in code-point order, sentiment and intercept."""
         numbered = with_rank(self.terms, ["term"], "place").select("place", "term", "coefs")

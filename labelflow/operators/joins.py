@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.common import sum_or_zero
 from labelflow.operators.sizing import Sized, stage
 
-BROADCAST_BYTES = 192 * 2**20
 MIN_HOT_GROUP_ROWS = 100_000
 
 _LOOKUP_SALTS = 32
@@ -19,18 +17,6 @@ _HOT_GROUP_SALTS = 1024
 _MAX_HOT_GROUPS = 10_000
 
 
-def fits_broadcast(table: Sized) -> bool:
-    """Whether a table is known to be small enough to send to every executor."""
-    return table.bytes <= BROADCAST_BYTES
-
-
-def to_local(table: Sized) -> pa.Table:
-    """Fetch a table in order to broadcast it. Refuses one that is not known to be small enough."""
-    if not fits_broadcast(table):
-        raise ValueError(f"a table of up to {table.bytes} bytes is too large to broadcast")
-    return table.frame.toArrow()
-
-
 def _salt_of(rows: DataFrame, salts: int) -> Column:
     """A salt that depends on the row alone, so a task that runs again sends it the same way."""
     return F.pmod(F.hash(*rows.columns), F.lit(salts))
@@ -42,7 +28,7 @@ def lookup(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner")
     The table is broadcast if its size allows. Otherwise it is copied under several salts, so that
     a frequent key is served by many tasks, which adaptive execution can split further.
     """
-    if fits_broadcast(table):
+    if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), list(on), how)
     salts = F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1)))
     salted = rows.withColumn("_salt", _salt_of(rows, _LOOKUP_SALTS))
@@ -51,7 +37,7 @@ def lookup(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner")
 
 def join_unique(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys that few rows share. The rows are not shuffled if the table can be broadcast."""
-    small = fits_broadcast(table)
+    small = table.fits_broadcast
     return rows.join(F.broadcast(table.frame) if small else table.frame, list(on), how)
 
 
@@ -70,7 +56,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str
     least a fixed share of the rows, which bounds the list of hot keys that is broadcast.
     """
     staged = stage(groups, "groups", members=sum_or_zero(size))
-    if fits_broadcast(staged):
+    if staged.fits_broadcast:
         return join_nulls_equal(rows, F.broadcast(staged.frame), on, "left")
 
     is_hot = F.col(size) >= max(MIN_HOT_GROUP_ROWS, staged.figures["members"] / _MAX_HOT_GROUPS)

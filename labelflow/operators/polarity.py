@@ -1,6 +1,6 @@
 """Sentiment by the complete rule set of Hutto and Gilbert (2014).
 
-Beyond the main rules of :mod:`labelflow.operators.sentiment` it skips one-character tokens,
+Beyond the main rules of :mod:`labelflow.functions.sentiment` it skips one-character tokens,
 stresses boosters in capitals, negates after any "n't" and after "least", reads "never so" as an
 intensifier, knows two-word dampeners and idioms, and reports the share of each polarity.
 """
@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.functions import sentiment
 from labelflow.functions.common import safe_ratio
-from labelflow.functions.text import or_empty
-from labelflow.operators import sentiment
-from labelflow.operators.joins import lookup
+from labelflow.operators.sentiment import shifted, tokens_in_context
 from labelflow.operators.sizing import Sized
 
 # The published constants and phrases of the method.
@@ -60,17 +59,17 @@ def _negation_factor(distance: int) -> Column:
     return F.when((F.col(f"before_{distance}") == "never") & intensifies, NEVER_SO[distance]).otherwise(factor)
 
 
-def _token_values(tokens: DataFrame, lexicon: Sized) -> DataFrame:
+def _token_values(tokens: DataFrame) -> DataFrame:
     """Add each token's ``value``, which is 0 unless it is a sentiment word."""
-    valued = lookup(tokens, sentiment.valences(lexicon), ["word"], "left")
     is_hedge = _phrase(0, 1).eqNullSafe("kind of")
-    start = F.when(~is_hedge, sentiment.stressed(F.col("valence"), F.col("token")))
-    valued = sentiment.with_modifiers(valued, lexicon).withColumn("value", start)
+    start = F.when(~is_hedge, sentiment.stressed(F.col("valence"), F.col("shouted")))
+    valued = tokens.withColumn("value", start)
 
     value = F.col("value")
     for distance, decay in sentiment.BOOSTER_DECAY.items():
-        shouted = F.col("mixed_case") & sentiment.in_capitals(F.col(f"token_before_{distance}"))
-        step = F.col(f"boost_{distance}") + F.when(shouted, sentiment.CAPITALS_BOOST).otherwise(0.0)
+        boost, token = F.col(f"boost_{distance}"), F.col(f"token_before_{distance}")
+        shouted = boost.isNotNull() & F.col("mixed_case") & sentiment.in_capitals(token)
+        step = boost + F.when(shouted, sentiment.CAPITALS_BOOST).otherwise(0.0)
         boosted = value + F.coalesce(step, F.lit(0.0)) * F.signum(value) * decay
         valued = valued.withColumn("value", boosted * _negation_factor(distance))
 
@@ -80,7 +79,7 @@ def _token_values(tokens: DataFrame, lexicon: Sized) -> DataFrame:
     return (
         valued.withColumn("value", F.when(value.isNotNull(), F.coalesce(_idiom_value(), value)))
         .withColumn("value", value + F.signum(value) * F.when(dampened, DAMPENING).otherwise(0.0))
-        .withColumn("value", F.coalesce(value * after_least * sentiment.contrast(), F.lit(0.0)))
+        .withColumn("value", F.coalesce(value * after_least * sentiment.contrast(F.col("side")), F.lit(0.0)))
     )
 
 
@@ -91,21 +90,12 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
     """
     spaced = sentiment.spaced_tokens(F.col("text"))
     longer_tokens = F.rtrim(F.regexp_replace(spaced, r"(?<![^ ])[^ ](?: |\z)", ""))
-    windows = F.arrays_zip(
-        F.col("tokens").alias("token"),
-        F.col("words").alias("word"),
-        *(sentiment.shifted("words", d).alias(f"before_{d}") for d in sentiment.BOOSTER_DECAY),
-        *(sentiment.shifted("tokens", d).alias(f"token_before_{d}") for d in sentiment.BOOSTER_DECAY),
-        *(sentiment.shifted("words", -d).alias(f"after_{d}") for d in (1, 2)),
-    )
-    facts = [*keys, "emphasis", "mixed_case", "first_but"]
-    tokens = (
-        sentiment.tokenized(texts, keys, longer_tokens)
-        .select(*facts, F.posexplode_outer(windows).alias("token_place", "window"))
-        .select(*facts, "token_place", "window.*")
-    )
+    neighbours = {f"after_{distance}": shifted("words", -distance) for distance in (1, 2)}
+    for distance in sentiment.BOOSTER_DECAY:
+        neighbours[f"token_before_{distance}"] = shifted("tokens", distance)
+    tokens = tokens_in_context(texts, keys, lexicon, longer_tokens, neighbours)
     value, emphasis = F.col("value"), F.col("emphasis")
-    sums = _token_values(tokens, lexicon).groupBy(*keys).agg(
+    sums = _token_values(tokens).groupBy(*keys).agg(
         F.sum(value).alias("total"),
         F.sum(F.when(value > 0, value + 1).otherwise(0.0)).alias("praise"),
         F.sum(F.when(value < 0, 1 - value).otherwise(0.0)).alias("blame"),
@@ -118,7 +108,7 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
     whole = praise + blame + F.col("plain")
     return sums.select(
         *keys,
-        sentiment.normalized(F.col("total"), emphasis).alias("compound"),
+        sentiment.compound(F.col("total"), emphasis).alias("compound"),
         safe_ratio(praise, whole).alias("positive"),
         safe_ratio(F.col("plain"), whole).alias("neutral"),
         safe_ratio(blame, whole).alias("negative"),

@@ -1,7 +1,7 @@
 """Scoring texts with a linear classifier. ``keys`` identify a row; a null text counts as empty.
 
-A model that is small enough to broadcast is applied where the texts lie. A larger one is joined to
-their terms.
+A model that is small enough to broadcast is applied where the texts lie, in one pass and without
+a shuffle. A larger one is joined to their terms.
 """
 
 from __future__ import annotations
@@ -17,42 +17,42 @@ from labelflow.functions.common import literal, string_array
 from labelflow.functions.ngrams import unit_vectors
 from labelflow.functions.text import clean_strict
 from labelflow.operators.classifier import Classifier
-from labelflow.operators.joins import fits_broadcast
-from labelflow.operators.sentiment import add_compounds, compound_scores
+from labelflow.operators.sentiment import with_compound
 from labelflow.operators.terms import in_slices
 from labelflow.operators.tfidf import known_terms, raw_weight
 
 
-def _products_in_place(texts: DataFrame, model: Classifier) -> DataFrame:
-    shared, kind, classes = model.shared_terms, model.term_settings.kind, len(model.classes)
+def _products_in_place(model: Classifier) -> Column:
+    shared, kind, classes = model.terms.shared, model.term_settings.kind, len(model.classes)
 
     def products(batch: pa.Array) -> pa.Array:
-        terms, idf, coefs = shared.value
-        rows, places, weights = unit_vectors(batch, kind, terms, idf)
-        sums = [np.bincount(rows, weights * of_class[places], len(batch)) for of_class in coefs]
+        terms, idf, coefs = (shared.value[name].combine_chunks() for name in ("term", "idf", "coefs"))
+        rows, places, weights = unit_vectors(batch, kind, terms, idf.to_numpy())
+        by_class = coefs.flatten().to_numpy().reshape(-1, classes).T
+        sums = [np.bincount(rows, weights * of_class[places], len(batch)) for of_class in by_class]
         by_text = np.array(sums, np.float64).T.ravel()
         return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * classes, by_text)
 
-    return texts.withColumn("products", in_slices(products, "array<double>"))
+    return in_slices(products, "array<double>")
 
 
 def _products_by_join(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
     sums = (f"sum(weight * coefs[{at}]) / sqrt(sum(weight * weight))" for at in range(len(model.classes)))
-    products = (
+    return (
         known_terms(texts, keys, model.terms, model.term_settings)
         .withColumn("weight", raw_weight(F.col("idf")))
         .groupBy(*keys)
         .agg(F.array(*map(F.expr, sums)).alias("products"))
     )
-    return texts.join(products, list(keys), "left")
 
 
 def with_scores(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
     """Add ``scores``, which lists each text's score for every class in the model's order."""
-    if fits_broadcast(model.terms):
-        multiplied = _products_in_place(texts, model)
+    felt = with_compound(texts, keys, model.lexicon)
+    if model.terms.fits_broadcast:
+        multiplied = felt.withColumn("products", _products_in_place(model))
     else:
-        multiplied = _products_by_join(texts, keys, model)
+        multiplied = felt.join(_products_by_join(texts, keys, model), list(keys), "left")
     sentiment = model.scaling.apply(F.col("compound"))
 
     def score(entry: Column, place: Column) -> Column:
@@ -61,8 +61,7 @@ def with_scores(texts: DataFrame, keys: Sequence[str], model: Classifier) -> Dat
 
     entries = [entry._asdict() for entry in model.classes]
     classes = literal(entries, "array<struct<intercept: double, sentiment_coef: double>>")
-    scored = add_compounds(multiplied, compound_scores(texts, keys, model.lexicon), keys)
-    return scored.select(*texts.columns, F.transform(classes, score).alias("scores"))
+    return multiplied.select(*texts.columns, F.transform(classes, score).alias("scores"))
 
 
 def _label_at(model: Classifier, place: Column) -> Column:

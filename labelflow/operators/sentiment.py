@@ -1,67 +1,91 @@
-"""Lexicon sentiment, after the rules of Hutto and Gilbert (2014).
+"""Scoring the sentiment of texts from a lexicon, and turning it into a feature.
 
 The lexicon is a table of ``token``, ``kind`` ('valence', 'booster' or 'negation') and ``strength``.
-Each token is exploded together with its neighbours and joined to the lexicon, so that only one
-partial sum per text is shuffled.
+If it is small enough to broadcast, each text's hits are looked up where the text lies. Otherwise
+every token is joined to it together with its neighbours. The same rules then apply to the hits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import punctuation
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.functions.text import SPACE, or_empty
+from labelflow.functions import sentiment as rules
+from labelflow.functions.ngrams import pieces
 from labelflow.operators.joins import lookup
-from labelflow.operators.sizing import Sized
-
-# The published constants of the method.
-CAPITALS_BOOST = 0.733
-BOOSTER_DECAY = {1: 1.0, 2: 0.95, 3: 0.9}
-BEFORE_BUT, AFTER_BUT = 0.5, 1.5
-PER_EXCLAMATION_MARK, MAX_EXCLAMATION_MARKS = 0.292, 4
-PER_QUESTION_MARK, MANY_QUESTION_MARKS = 0.18, 0.96
-NORMALIZING_CONSTANT = 15
-
-# A sum closer to zero than this is rounding noise, and has no sign to emphasise.
-NEUTRAL_BELOW = 1e-9
-
-_MARK = "".join(f"\\{mark}" for mark in punctuation)
-_BREAK = f"[{SPACE}{_MARK}]"
-# A run of white space and ASCII punctuation that separates tokens, unless it is just one space.
-# The first character decides quickly, and no run is entered twice, so matching takes linear time.
-_UNTIDY_GAP = (
-    f"{_BREAK}(?:(?<! )|(?={_BREAK}))(?<!{_BREAK}{_BREAK})"
-    f"(?:(?<=[{SPACE}])|[{_MARK}]*+[{SPACE}]){_BREAK}*+"
-)
+from labelflow.operators.sizing import Sized, measure
+from labelflow.operators.terms import in_slices
 
+_DISTANCES = tuple(rules.BOOSTER_DECAY)
+_MODIFIERS = {"boost": "booster", "negation": "negation"}
+_HIT = "valence double, shouted boolean, side bigint, " + ", ".join(
+    f"{name}_{distance} double" for distance in _DISTANCES for name in _MODIFIERS
+)
 
-def in_capitals(token: Column) -> Column:
-    """Whether a token has upper-case letters and no others."""
-    return ~token.rlike(r"[\p{IsLowercase}\p{IsTitlecase}]") & token.rlike(r"\p{IsUppercase}")
 
+def _hits_in_place(lexicon: Sized) -> Column:
+    shared = lexicon.shared
+
+    def hits(texts: pa.Array) -> pa.Array:
+        tokens, codes, rows = pieces(texts, stripped_of=punctuation)
+        spelled = tokens.to_numpy(zero_copy_only=False)
+        words = np.array([token.lower() for token in spelled], object)
+        entries = shared.value.take(pc.index_in(pa.array(words, "string"), shared.value["token"]))
+        kinds, strengths = entries["kind"].to_numpy(), entries["strength"].to_numpy()
+
+        at, buts = (np.flatnonzero(is_it[codes]) for is_it in (kinds == "valence", words == "but"))
+        in_capitals = np.array([token.isupper() for token in spelled], bool)[codes]
+        mixed_case = np.bincount(rows[~in_capitals], minlength=len(texts)) > 0
+        first_but = np.full(len(texts), len(codes))
+        np.minimum.at(first_but, rows[buts], buts)
+        fields = {
+            "valence": strengths[codes[at]],
+            "shouted": in_capitals[at] & mixed_case[rows[at]],
+            "side": np.sign(at - first_but[rows[at]]) * (first_but[rows[at]] < len(codes)),
+        }
+        for distance in _DISTANCES:
+            earlier = codes.take(at - distance, mode="clip")
+            is_outside = at - distance < np.searchsorted(rows, rows[at])
+            for name, kind in _MODIFIERS.items():
+                is_other = is_outside | (kinds != kind)[earlier]
+                fields[f"{name}_{distance}"] = pa.array(strengths[earlier], mask=is_other)
+        starts = np.searchsorted(rows[at], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(starts, pa.record_batch(fields).to_struct_array())
 
-def spaced_tokens(text: Column) -> Column:
-    """The pieces between white space, stripped of ASCII punctuation and joined by single spaces."""
-    padded = F.concat_ws("", F.lit(" "), text, F.lit(" "))
-    return F.trim(F.regexp_replace(padded, _UNTIDY_GAP, " "))
+    return in_slices(hits, f"array<struct<{_HIT}>>")
 
 
-def _emphasis(text: Column) -> Column:
-    def marks(mark: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark), F.lit("")))
+def shifted(array: str, places: int) -> Column:
+    """An array moved so that each position holds what stood ``places`` earlier, or null."""
+    if places < 0:
+        return F.slice(array, 1 - places, F.size(array))
+    padding = F.array_repeat(F.lit(None).cast("string"), places)
+    return F.slice(F.concat(padding, array), 1, F.size(array))
 
-    questions = marks("?")
-    asking = F.when(questions > 3, MANY_QUESTION_MARKS).when(questions > 1, questions * PER_QUESTION_MARK)
-    exclaiming = F.least(marks("!"), F.lit(MAX_EXCLAMATION_MARKS)) * PER_EXCLAMATION_MARK
-    return exclaiming + asking.otherwise(0.0)
 
+def tokens_in_context(
+    texts: DataFrame,
+    keys: Sequence[str],
+    lexicon: Sized,
+    spaced: Column,
+    neighbours: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One row per token of ``spaced``, or one of nulls for a text without any.
 
-def tokenized(texts: DataFrame, keys: Sequence[str], spaced: Column) -> DataFrame:
-    """Each text's ``tokens``, the same in lower case as ``words``, and what holds for all of them."""
+    A row has the text's ``emphasis``, the token's ``word`` and ``before_1`` to ``before_3`` in
+    lower case, and the fields of a hit, whose valence is null unless it is one. ``neighbours``
+    names further arrays over ``tokens`` and ``words`` of which each token gets its element.
+    """
+    earlier = {f"before_{distance}": shifted("words", distance) for distance in _DISTANCES}
+    arrays = {"token": F.col("tokens"), "word": F.col("words"), **earlier, **(neighbours or {})}
+    windows = F.arrays_zip(*(array.alias(name) for name, array in arrays.items()))
     split = texts.withColumn("spaced", spaced).select(
         *keys,
         "text",
@@ -70,94 +94,57 @@ def tokenized(texts: DataFrame, keys: Sequence[str], spaced: Column) -> DataFram
     )
     # The lambda keeps this projection out of the generated loop over the tokens, in which these
     # columns would be computed again for every token.
-    return split.select(
-        *keys,
-        "tokens",
-        "words",
-        _emphasis(or_empty(F.col("text"))).alias("emphasis"),
-        F.exists("tokens", lambda token: ~in_capitals(token)).alias("mixed_case"),
-        (F.nullifzero(F.array_position("words", "but")) - 1).alias("first_but"),
+    whole = split.withColumns(
+        {
+            "emphasis": rules.emphasis(F.col("text")),
+            "mixed_case": F.exists("tokens", lambda token: ~rules.in_capitals(token)),
+            "first_but": F.nullifzero(F.array_position("words", "but")) - 1,
+        }
     )
-
-
-def shifted(array: str, places: int) -> Column:
-    """An array moved so that each position holds what stood ``places`` earlier, or null."""
-    if places < 0:
-        return F.slice(array, 1 - places, F.size(array))
-    padding = F.array_repeat(F.lit(None).cast("string"), places)
-    return F.slice(F.concat(padding, array), 1, F.size(array))
-
-
-def with_modifiers(tokens: DataFrame, lexicon: Sized) -> DataFrame:
-    """Add ``boost_d`` and ``negation_d``, the strengths of ``before_d`` as such, for d of 1 to 3."""
-    kind, strength = F.col("kind"), F.col("strength")
-    for distance in BOOSTER_DECAY:
-        modifiers = lexicon.frame.where(kind != "valence").select(
-            F.col("token").alias(f"before_{distance}"),
-            F.when(kind == "booster", strength).alias(f"boost_{distance}"),
-            F.when(kind == "negation", strength).alias(f"negation_{distance}"),
-        )
-        tokens = lookup(tokens, lexicon.derived(modifiers), [f"before_{distance}"], "left")
-    return tokens
-
-
-def valences(lexicon: Sized) -> Sized:
-    """The ``word`` and ``valence`` of the entries that carry sentiment themselves."""
-    entries = lexicon.frame.where(F.col("kind") == "valence")
-    return lexicon.derived(entries.select(F.col("token").alias("word"), F.col("strength").alias("valence")))
-
-
-def stressed(strength: Column, token: Column) -> Column:
-    """A strength, moved away from zero if its token stands out in capitals."""
-    boost = F.when(F.col("mixed_case") & in_capitals(token), CAPITALS_BOOST).otherwise(0.0)
-    return strength + F.signum(strength) * boost
-
-
-def contrast() -> Column:
-    """The factor for a token before or after the text's first 'but'."""
-    position, first_but = F.col("token_place"), F.col("first_but")
-    return F.when(position < first_but, BEFORE_BUT).when(position > first_but, AFTER_BUT).otherwise(1.0)
-
-
-def normalized(total: Column, emphasis: Column) -> Column:
-    """A sum of values, emphasised by punctuation and squeezed into the range -1 to 1."""
-    moved = total + F.signum(total) * emphasis
-    compound = moved / F.sqrt(moved * moved + NORMALIZING_CONSTANT)
-    return F.when(F.abs(total) >= NEUTRAL_BELOW, compound).otherwise(0.0)
-
-
-def compound_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> DataFrame:
-    """The keys and ``compound`` of the texts that have a sentiment word. All others score 0."""
-    earlier = [shifted("words", distance).alias(f"before_{distance}") for distance in BOOSTER_DECAY]
-    windows = F.arrays_zip(F.col("tokens").alias("token"), F.col("words").alias("word"), *earlier)
-    facts = [*keys, "emphasis", "mixed_case", "first_but"]
-    tokens = (
-        tokenized(texts, keys, spaced_tokens(F.col("text")))
-        .select(*facts, F.posexplode(windows).alias("token_place", "window"))
-        .select(*facts, "token_place", "window.*")
+    tokens = whole.select("*", F.posexplode_outer(windows)).select(
+        *keys, "emphasis", "mixed_case", (F.col("pos") - F.col("first_but")).alias("side"), "col.*"
     )
-    hits = with_modifiers(lookup(tokens, valences(lexicon), ["word"]), lexicon)
-    hits = hits.withColumn("value", stressed(F.col("valence"), F.col("token")))
-    value = F.col("value")
-    for distance in BOOSTER_DECAY:
-        boosted = value + F.col(f"boost_{distance}") * F.signum(value) * BOOSTER_DECAY[distance]
-        hits = hits.withColumn("value", F.coalesce(boosted, value * F.col(f"negation_{distance}"), value))
-    compound = normalized(F.sum(value * contrast()), F.max("emphasis"))
-    return hits.groupBy(*keys).agg(compound.alias("compound"))
 
+    def look_up(rows: DataFrame, word: str, kinds: Mapping[str, str]) -> DataFrame:
+        kind, strength = F.col("kind"), F.col("strength")
+        entries = lexicon.frame.where(kind.isin(*kinds.values())).select(
+            F.col("token").alias(word),
+            *(F.when(kind == wanted, strength).alias(name) for name, wanted in kinds.items()),
+        )
+        return lookup(rows, lexicon.derived(entries), [word], "left")
 
-def add_compounds(rows: DataFrame, scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every row its ``compound`` from :func:`compound_scores`.
-
-    The short scores are hashed, so that the rows, which may hold the texts, need no sorting.
-    """
-    joined = rows.join(scores.hint("shuffle_hash"), list(keys), "left")
-    return joined.fillna({"compound": 0.0})
+    tokens = look_up(tokens, "word", {"valence": "valence"})
+    for distance in _DISTANCES:
+        kinds = {f"{name}_{distance}": kind for name, kind in _MODIFIERS.items()}
+        tokens = look_up(tokens, f"before_{distance}", kinds)
+    is_hit = F.col("valence").isNotNull()
+    shouted = is_hit & F.col("mixed_case") & rules.in_capitals(F.col("token"))
+    return tokens.withColumn("shouted", shouted)
 
 
 def with_compound(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> DataFrame:
-    """Add every text's ``compound`` sentiment. The keys must identify a row."""
-    return add_compounds(texts, compound_scores(texts, keys, lexicon), keys)
+    """Add every text's ``compound`` sentiment, from -1 to 1. The keys must identify a row."""
+    if lexicon.fits_broadcast:
+        values = F.transform(_hits_in_place(lexicon), rules.hit_value)
+        summed = texts.withColumn("total", F.aggregate(values, F.lit(0.0), lambda a, b: a + b))
+    else:
+        tokens = tokens_in_context(texts, keys, lexicon, rules.spaced_tokens(F.col("text")))
+        hits = tokens.dropna(subset="valence").select(*keys, F.struct("*").alias("hit"))
+        totals = hits.groupBy(*keys).agg(F.sum(rules.hit_value(F.col("hit"))).alias("total"))
+        summed = texts.join(totals, list(keys), "left")
+    emphasized = summed.withColumn("emphasis", rules.emphasis(F.col("text")))
+    compound = rules.compound(F.col("total"), F.col("emphasis"))
+    return emphasized.select(*texts.columns, compound.alias("compound"))
+
+
+def measure_compounds(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Sized:
+    """Count the texts and take the moments of their compounds, to fit a scaling on."""
+    return measure(
+        with_compound(texts, keys, lexicon).select("compound"),
+        mean=F.avg("compound"),
+        deviation=F.stddev_pop("compound"),
+        varies=F.min("compound") < F.max("compound"),
+    )
 
 
 @dataclass(frozen=True)
@@ -172,15 +159,6 @@ class SentimentScaling:
         """The standardised feature."""
         return (compound * self.weight - self.mean) / self.scale
 
-    @staticmethod
-    def moments() -> dict[str, Column]:
-        """The aggregates of ``compound`` that :meth:`fit` needs."""
-        return {
-            "mean": F.avg("compound"),
-            "deviation": F.stddev_pop("compound"),
-            "varies": F.min("compound") < F.max("compound"),
-        }
-
     @classmethod
     def fit(cls, compounds: Sized, weight: float) -> SentimentScaling:
         """Centre on the mean and divide by the population deviation, or by 1 if that is 0."""

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Any
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
@@ -13,6 +16,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 from labelflow.functions.common import sum_or_zero
 from labelflow.sources.files import scratch_path
 
+BROADCAST_BYTES = 256 * 2**20
+
 _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 8
 _ONE_TASK_BYTES = 2**20
@@ -27,6 +32,19 @@ class Sized:
     bytes: int
     figures: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the rows are known to be few enough to send to every executor."""
+        return self.bytes <= BROADCAST_BYTES
+
+    @cached_property
+    def shared(self) -> Broadcast[pa.Table]:
+        """The rows as a broadcast Arrow table, for lookups inside tasks. They must fit."""
+        if not self.fits_broadcast:
+            raise ValueError(f"a table of up to {self.bytes} bytes is too large to broadcast")
+        table = self.frame.toArrow().combine_chunks()
+        return self.frame.sparkSession.sparkContext.broadcast(table)
+
     def derived(self, frame: DataFrame, growth: int = 1) -> Sized:
         """The bounds for a frame that has up to ``growth`` similar rows for each of these."""
         return replace(self, frame=frame, rows=self.rows * growth, bytes=self.bytes * growth)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.ngrams import unit_vectors
-from labelflow.operators.joins import fits_broadcast, lookup, to_local
+from labelflow.operators.joins import lookup
 from labelflow.operators.sizing import Sized
 from labelflow.operators.terms import in_slices, term_counts
 from labelflow.settings import TermSettings
@@ -29,11 +29,11 @@ def raw_weight(idf: Column) -> Column:
 
 
 def _vectors_in_place(rows: DataFrame, vocabulary: Sized, settings: TermSettings) -> DataFrame:
-    table = to_local(vocabulary).sort_by("term_index")
-    shared, kind = rows.sparkSession.sparkContext.broadcast(table), settings.kind
+    shared, kind = vocabulary.shared, settings.kind
 
     def vectors(texts: pa.Array) -> pa.Array:
-        terms, idf = shared.value["term"].combine_chunks(), shared.value["idf"].to_numpy()
+        table = shared.value.sort_by("term_index")
+        terms, idf = table["term"].combine_chunks(), table["idf"].to_numpy()
         owners, indices, weights = unit_vectors(texts, kind, terms, idf)
         starts = np.searchsorted(owners, np.arange(len(texts) + 1))
         lists = [pa.ListArray.from_arrays(starts, x) for x in (indices.astype(np.int32), weights)]
@@ -71,7 +71,7 @@ def term_vectors(
     vectors are made where the texts lie and nothing is shuffled; otherwise terms are joined to it.
     """
     terms = vocabulary.derived(vocabulary.frame.select("term", "term_index", "idf"))
-    if fits_broadcast(terms):
+    if terms.fits_broadcast:
         return _vectors_in_place(rows, terms, settings)
     return _vectors_by_join(rows, keys, terms, settings)
 

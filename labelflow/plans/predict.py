@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from labelflow.operators.sizing import spread
 from labelflow.settings import PREDICTION_JOB, SERVED_MODEL, SERVED_STAGE
 from labelflow.sources.run_log import Run
 from labelflow.sources.stored import SnapshotTable
+from labelflow.sources.tables import SCHEMAS, small_frame
 from labelflow.sources.workspace import ModelVersion, Workspace
 
 TEXT_KEYS = ("text_id",)
@@ -51,6 +54,13 @@ def predict_texts(
     return run
 
 
+def predict_few(spark: SparkSession, texts: Sequence[str], served: ModelVersion, clean: bool = False) -> list[str]:
+    """The predictions for a handful of texts that are given directly, in their order."""
+    records = [{"text_id": text_id, "text": text} for text_id, text in enumerate(texts)]
+    predicted = _predict(small_frame(spark, records, SCHEMAS["new_texts"]), served, clean)
+    return [row.prediction for row in sorted(predicted.collect())]
+
+
 def read_predictions(spark: SparkSession, run: Run) -> DataFrame:
     """Each text of a scoring run with the model's ``version`` and its ``prediction``."""
     return spark.read.schema(run.results["schema"]).parquet(f"{run.folder}/predictions.parquet")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labelflow.operators.classifier import Classifier
 from labelflow.operators.prepare import Prepared, prepare
 from labelflow.operators.sizing import Sized, spread
+from labelflow.session import run_together
 from labelflow.sources.files import dated_name, scratch_path
 from labelflow.sources.labelled import ROW_ID, LabelledData, read_parquet
 from labelflow.sources.models import read_lexicon
@@ -61,6 +64,11 @@ def lexicon(spark: SparkSession, data_dir: str) -> Sized:
     return read_lexicon(spark, lexicon_path(data_dir))
 
 
+def prepared_with_lexicon(spark: SparkSession, data_dir: str) -> tuple[Prepared, Sized]:
+    """The prepared rows and the sentiment lexicon, read side by side."""
+    return tuple(run_together(spark, [partial(read, spark, data_dir) for read in (prepared, lexicon)]))
+
+
 def state_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The given folder, or a new one that lasts as long as the application."""
     return out_dir or scratch_path(spark, "output")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,13 +117,19 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Labelle
     return LabelledData(spread(landed.frame), tuple(place), columns)
 
 
+INPUT_FORMATS = {
+    "parquet": read_parquet,
+    "csv": read_csv,
+    "csv-lines": partial(read_csv, multi_line=False),
+}
+
+
 def read_labelled(spark: SparkSession, path: str, file_format: str | None = None) -> LabelledData:
-    """Read labelled text. The format is CSV for a path that says so, and Parquet otherwise."""
-    readers = {"csv": read_csv, "parquet": read_parquet}
+    """Read labelled text. By default it is CSV if the path says so, and Parquet otherwise."""
     chosen = file_format or ("csv" if re.search(r"\.csv(\.\w+)?/?$", path.lower()) else "parquet")
-    if chosen not in readers:
-        raise SettingsError(f"the input format must be one of {', '.join(readers)}")
-    return readers[chosen](spark, path)
+    if chosen not in INPUT_FORMATS:
+        raise SettingsError(f"the input format must be one of {', '.join(INPUT_FORMATS)}")
+    return INPUT_FORMATS[chosen](spark, path)
 
 
 def read_delivery_folder(spark: SparkSession, path: str, allowed_labels: str = "") -> DataFrame:

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from labelflow.operators import joins, ordering, sizing
 from labelflow.session import build_session
 
 
@@ -28,3 +29,12 @@ def data_dir():
 def small_data_dir():
     """Tables with a few hundred labelled rows."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request, monkeypatch):
+    """Run a test once as it is, and once with limits under which every table counts as large."""
+    if request.param == "large":
+        monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 5)
+        monkeypatch.setattr(joins, "MIN_HOT_GROUP_ROWS", 5)

@@ -1,11 +1,66 @@
 """Building input tables and comparing results."""
 
+import csv
+import io
+import json
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from labelflow.sources.tables import SCHEMAS, small_frame
+
+STATEMENTS = "row_id bigint, statement string, status string"
+
+
+def frame(spark, rows, schema):
+    """A frame from tuples."""
+    fields = StructType.fromDDL(schema)
+    return small_frame(spark, [dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def texts_frame(spark, texts):
+    """A frame of texts, numbered from 0 as ``row_id``."""
+    return frame(spark, enumerate(texts), "row_id bigint, text string")
+
+
+def labelled_frame(spark, pairs):
+    """A frame of texts and labels, numbered from 0 as ``row_id`` and stored backwards."""
+    rows = [(row_id, *pair) for row_id, pair in enumerate(pairs)]
+    return frame(spark, rows[::-1], "row_id bigint, text string, label string")
+
+
+def add_file(data_dir, table, rows, schema=None):
+    """Add one Parquet file with these tuples to a table."""
+    fields = to_arrow_schema(StructType.fromDDL(schema or SCHEMAS.get(table, STATEMENTS)))
+    folder = Path(data_dir, f"{table}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    content = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    pq.write_table(content, folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def read_json(path):
+    """The content of a JSON file."""
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _parts(folder):
+    return [part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*"))]
+
+
+def read_json_lines(folder):
+    """The objects in the JSON lines that Spark wrote to a folder."""
+    return [json.loads(line) for part in _parts(folder) for line in part.split("\n") if line]
+
+
+def read_csv(folder):
+    """The header and the records of the CSV that Spark wrote to a folder."""
+    tables = [list(csv.reader(io.StringIO(part, newline=""))) for part in _parts(folder)]
+    return [tables[0][0], *(record for table in tables for record in table[1:])]
 
 
 def read_rows(data_dir, table):
@@ -47,16 +102,17 @@ def _exact_part(row):
     return [repr(value) for value in row if not isinstance(value, (float, list))]
 
 
-def assert_rows(frame, expected):
+def assert_rows(result, expected):
     """The frame has these rows in any order; floats may differ by rounding."""
-    actual, expected = sorted(tuples(frame.toArrow()), key=_exact_part), sorted(expected, key=_exact_part)
+    actual = sorted(tuples(result.toArrow()), key=_exact_part)
+    expected = sorted(map(tuple, expected), key=_exact_part)
     for got, wanted in zip(actual, expected):
         assert got == wanted or _is_close(got, wanted), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame, data_dir, sql):
+def assert_matches_sql(result, data_dir, sql):
     """The frame has the columns, types and rows that DuckDB computes."""
     rows, columns = run_sql(data_dir, sql)
-    assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-    assert_rows(frame, rows)
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
+    assert_rows(result, rows)

@@ -11,10 +11,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from labelflow import settings
+from labelflow.cluster.session import build_session
 from labelflow.errors import LabelflowError
 from labelflow.functions.labels import allowed_labels
 from labelflow.plans import deliveries, predict, preprocess, promote, release, train, validate
-from labelflow.session import build_session
 from labelflow.sources.labelled import INPUT_FORMATS, read_delivery_folder
 from labelflow.sources.run_log import Run
 from labelflow.sources.tables import stream_table

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.sizing import Sized, stage
 from labelflow.functions.common import sum_or_zero
-from labelflow.operators.sizing import Sized, stage
 
 MIN_HOT_GROUP_ROWS = 100_000
 

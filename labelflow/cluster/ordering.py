@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelflow.operators.joins import join_nulls_equal
-from labelflow.operators.sizing import Sized, stage
+from labelflow.cluster.joins import join_nulls_equal
+from labelflow.cluster.sizing import Sized, stage
 
 ROWS_PER_RANGE = 100_000
 

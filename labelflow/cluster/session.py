@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -40,6 +43,14 @@ def unless_set(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def small_frame(
+    spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str
+) -> DataFrame:
+    """A few records as a frame that takes no task to read. Keys outside the schema are ignored."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

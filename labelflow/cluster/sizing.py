@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from labelflow.cluster.files import scratch_path
 from labelflow.functions.common import sum_or_zero
-from labelflow.sources.files import scratch_path
 
 BROADCAST_BYTES = 256 * 2**20
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and hand it to ``body``.
 
-    An expression used inside a lambda is otherwise evaluated again for every array element.
+    An expression is otherwise evaluated again wherever it is used, and for every element inside a
+    lambda. A column of its own is no safeguard, since the optimizer may inline it.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 

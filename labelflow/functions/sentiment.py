@@ -12,7 +12,7 @@ from string import punctuation
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labelflow.functions.text import SPACE, or_empty
+from labelflow.functions.text import SPACE
 
 # The published constants of the method.
 CAPITALS_BOOST = 0.733
@@ -66,21 +66,15 @@ def hit_value(hit: Column) -> Column:
     return value * contrast(hit["side"])
 
 
-def emphasis(text: Column) -> Column:
-    """How far a text's exclamation and question marks move its sum away from zero."""
-    whole = or_empty(text)
-
-    def marks(mark: str) -> Column:
-        return F.octet_length(whole) - F.octet_length(F.replace(whole, F.lit(mark)))
-
-    questions = marks("?")
+def emphasis(exclamations: Column, questions: Column) -> Column:
+    """How far this many exclamation and question marks move a text's sum away from zero."""
     asking = F.when(questions > 3, MANY_QUESTION_MARKS)
     asking = asking.when(questions > 1, questions * PER_QUESTION_MARK).otherwise(0.0)
-    return F.least(marks("!"), F.lit(MAX_EXCLAMATION_MARKS)) * PER_EXCLAMATION_MARK + asking
+    return F.least(exclamations, F.lit(MAX_EXCLAMATION_MARKS)) * PER_EXCLAMATION_MARK + asking
 
 
 def compound(total: Column, emphasized_by: Column) -> Column:
     """A sum of values, emphasised and squeezed into the range -1 to 1; 0 for a null sum."""
-    moved = total + F.signum(total) * emphasized_by
-    squeezed = moved / F.hypot(moved, NORMALIZING_CONSTANT**0.5)
+    size = F.abs(total) + emphasized_by
+    squeezed = F.signum(total) * size / F.sqrt(size * size + NORMALIZING_CONSTANT)
     return F.when(F.abs(total) >= NEUTRAL_BELOW, squeezed).otherwise(0.0)

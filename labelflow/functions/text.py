@@ -65,6 +65,11 @@ def token_count(text: Column) -> Column:
     return F.size(F.array_remove(F.split(or_empty(text), f"[{SPACE}]"), "")).cast("long")
 
 
+def count_of(character: str, text: Column) -> Column:
+    """How often an ASCII character occurs in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def text_digest(text: Column) -> Column:
     """The SHA-256 of a text, null for null. Grouping by it keeps long texts out of shuffles."""
     return F.unhex(F.sha2(text, 256))

@@ -9,11 +9,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.session import small_frame
 from labelflow.functions.common import names_that_apply
 from labelflow.operators.duplicates import with_copies
 from labelflow.operators.profile import is_too_long, is_too_short
 from labelflow.settings import ValidationRules
-from labelflow.sources.tables import small_frame
 
 SAMPLE_ROWS = 2000
 
@@ -45,7 +45,7 @@ def first_bad_keys(described: DataFrame, order: Sequence[str], rules: Validation
     """
     earliest_repeated = (
         described.groupBy("digest")
-        .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct(*order) if order[1:] else order[0]).alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .orderBy("first")
         .limit(SAMPLE_ROWS)

@@ -8,12 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.ordering import with_rank
+from labelflow.cluster.session import small_frame
+from labelflow.cluster.sizing import Sized
 from labelflow.functions.common import string_array
-from labelflow.operators.ordering import with_rank
 from labelflow.operators.sentiment import SentimentScaling
-from labelflow.operators.sizing import Sized
 from labelflow.settings import TermSettings
-from labelflow.sources.tables import small_frame
 
 
 class ModelClass(NamedTuple):

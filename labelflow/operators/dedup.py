@@ -12,9 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.joins import join_groups, lookup
+from labelflow.cluster.sizing import stage
 from labelflow.functions.text import clean_strict, is_bad_text, text_digest
-from labelflow.operators.joins import join_groups, lookup
-from labelflow.operators.sizing import stage
 
 Cleaner = Callable[[Column], Column]
 

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.sizing import stage
 from labelflow.functions import csv_syntax
 from labelflow.functions.labels import allowed_labels
 from labelflow.operators import profile
 from labelflow.operators.columns import LABEL, TEXT
-from labelflow.operators.sizing import stage
 from labelflow.settings import ValidationRules
 
 RECORD_ORDER = ("file_id", "record_no")

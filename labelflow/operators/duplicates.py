@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.joins import join_groups, join_unique
+from labelflow.cluster.sizing import stage
 from labelflow.functions.common import sum_or_zero
 from labelflow.functions.text import text_digest
-from labelflow.operators.joins import join_groups, join_unique
-from labelflow.operators.sizing import stage
 
 
 def with_copies(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:

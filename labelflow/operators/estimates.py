@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.sizing import stage
 from labelflow.functions.common import sum_or_zero
 from labelflow.functions.text import clean_strict, token_count
 from labelflow.operators.dedup import is_usable
-from labelflow.operators.sizing import stage
 from labelflow.operators.terms import partial_term_stats, term_length
 from labelflow.settings import TermSettings
 

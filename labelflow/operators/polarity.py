@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.sizing import Sized
 from labelflow.functions import sentiment
 from labelflow.functions.common import safe_ratio
 from labelflow.operators.sentiment import shifted, tokens_in_context
-from labelflow.operators.sizing import Sized
 
 # The published constants and phrases of the method.
 NEGATION = -0.74

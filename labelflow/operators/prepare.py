@@ -8,12 +8,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.joins import lookup
+from labelflow.cluster.ordering import with_rank
+from labelflow.cluster.sizing import Sized, stage
 from labelflow.functions.common import sum_or_zero
 from labelflow.functions.text import clean_strict, is_bad_text
 from labelflow.operators.dedup import MIN_CLASS_ROWS, Cleaner, clean_rows, text_groups
-from labelflow.operators.joins import lookup
-from labelflow.operators.ordering import with_rank
-from labelflow.operators.sizing import Sized, stage
 
 
 @dataclass(frozen=True)

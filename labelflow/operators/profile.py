@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.ordering import with_rank, with_total
+from labelflow.cluster.sizing import Sized
 from labelflow.functions.common import names_that_apply, safe_ratio, string_array, sum_or_zero
 from labelflow.functions.text import text_digest, token_count
 from labelflow.operators.lengths import length_quantile, mean_length
-from labelflow.operators.ordering import with_rank, with_total
-from labelflow.operators.sizing import Sized
 from labelflow.settings import ValidationRules
 
 # A data set needs this many labels, and none of them may reach this share.

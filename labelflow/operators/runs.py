@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.ordering import with_rank
+from labelflow.cluster.sizing import stage
 from labelflow.operators.evaluation import TEST_METRICS, passes
-from labelflow.operators.ordering import with_rank
-from labelflow.operators.sizing import stage
 from labelflow.settings import FINISHED, TRAINING_JOB, QualityGate
 
 # The settings that a training run logs, by the column that shows each on the leaderboard.

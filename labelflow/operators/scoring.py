@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.functions.common import literal, string_array
+from labelflow.functions.common import let, literal, string_array
 from labelflow.functions.ngrams import unit_vectors
 from labelflow.functions.text import clean_strict
 from labelflow.operators.classifier import Classifier
@@ -53,15 +53,15 @@ def with_scores(texts: DataFrame, keys: Sequence[str], model: Classifier) -> Dat
         multiplied = felt.withColumn("products", _products_in_place(model))
     else:
         multiplied = felt.join(_products_by_join(texts, keys, model), list(keys), "left")
-    sentiment = model.scaling.apply(F.col("compound"))
-
-    def score(entry: Column, place: Column) -> Column:
-        from_terms = F.coalesce(F.get("products", place), F.lit(0.0))
-        return entry["intercept"] + entry["sentiment_coef"] * sentiment + from_terms
-
     entries = [entry._asdict() for entry in model.classes]
     classes = literal(entries, "array<struct<intercept: double, sentiment_coef: double>>")
-    return multiplied.select(*texts.columns, F.transform(classes, score).alias("scores"))
+
+    def without_terms(sentiment: Column) -> Column:
+        return F.transform(classes, lambda c: c["intercept"] + c["sentiment_coef"] * sentiment)
+
+    bases = let(model.scaling.apply(F.col("compound")), without_terms)
+    scores = F.zip_with(bases, "products", lambda base, terms: F.coalesce(base + terms, base))
+    return multiplied.select(*texts.columns, scores.alias("scores"))
 
 
 def _label_at(model: Classifier, place: Column) -> Column:
@@ -70,7 +70,7 @@ def _label_at(model: Classifier, place: Column) -> Column:
 
 def predict(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
     """Add the label that scores highest as ``prediction``; ties go to the earlier class."""
-    best = F.array_position("scores", F.array_max("scores")) - 1
+    best = let(F.col("scores"), lambda scores: F.array_position(scores, F.array_max(scores)) - 1)
     scored = with_scores(texts, keys, model)
     return scored.withColumn("prediction", _label_at(model, best)).drop("scores")
 
@@ -85,12 +85,11 @@ def predict_cleaned(texts: DataFrame, keys: Sequence[str], model: Classifier) ->
 
 def decision_scores(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
     """One row per text and class, with its ``score`` and its ``rank`` from 1."""
-    entries = F.transform("scores", lambda score, place: F.struct(-score, place.alias("place")))
-    ranked = with_scores(texts, keys, model).select("*", F.posexplode(F.sort_array(entries)))
-    place = F.col("col.place")
-    return ranked.select(
-        *keys,
-        _label_at(model, place).alias("label"),
-        F.get("scores", place).alias("score"),
-        (F.col("pos") + 1).alias("rank"),
-    )
+
+    def entry(score: Column, place: Column) -> Column:
+        return F.struct(-score, place.alias("place"), score.alias("score"))
+
+    in_order = F.sort_array(F.transform("scores", entry))
+    ranked = with_scores(texts, keys, model).select(*keys, F.posexplode_outer(in_order))
+    label = _label_at(model, F.col("col.place"))
+    return ranked.select(*keys, label.alias("label"), "col.score", (F.col("pos") + 1).alias("rank"))

@@ -17,10 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.joins import lookup
+from labelflow.cluster.sizing import Sized, measure
 from labelflow.functions import sentiment as rules
+from labelflow.functions.common import let
 from labelflow.functions.ngrams import pieces
-from labelflow.operators.joins import lookup
-from labelflow.operators.sizing import Sized, measure
+from labelflow.functions.text import count_of
 from labelflow.operators.terms import in_slices
 
 _DISTANCES = tuple(rules.BOOSTER_DECAY)
@@ -30,10 +32,10 @@ _HIT = "valence double, shouted boolean, side bigint, " + ", ".join(
 )
 
 
-def _hits_in_place(lexicon: Sized) -> Column:
+def _compound_in_place(lexicon: Sized) -> Column:
     shared = lexicon.shared
 
-    def hits(texts: pa.Array) -> pa.Array:
+    def find(texts: pa.Array) -> pa.Array:
         tokens, codes, rows = pieces(texts, stripped_of=punctuation)
         spelled = tokens.to_numpy(zero_copy_only=False)
         words = np.array([token.lower() for token in spelled], object)
@@ -57,9 +59,21 @@ def _hits_in_place(lexicon: Sized) -> Column:
                 is_other = is_outside | (kinds != kind)[earlier]
                 fields[f"{name}_{distance}"] = pa.array(strengths[earlier], mask=is_other)
         starts = np.searchsorted(rows[at], np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(starts, pa.record_batch(fields).to_struct_array())
+        hits = pa.ListArray.from_arrays(starts, pa.record_batch(fields).to_struct_array())
+        marks = [pc.count_substring(texts, mark) for mark in "!?"]
+        return pa.StructArray.from_arrays([hits, *marks], ["hits", "exclamations", "questions"])
+
+    def compound(found: Column) -> Column:
+        emphasis = rules.emphasis(found["exclamations"], found["questions"])
+        return F.aggregate(
+            found["hits"],
+            F.lit(0.0),
+            lambda total, hit: total + rules.hit_value(hit),
+            lambda total: rules.compound(total, emphasis),
+        )
 
-    return in_slices(hits, f"array<struct<{_HIT}>>")
+    schema = f"hits array<struct<{_HIT}>>, exclamations int, questions int"
+    return let(in_slices(find, schema), compound)
 
 
 def shifted(array: str, places: int) -> Column:
@@ -96,7 +110,7 @@ def tokens_in_context(
     # columns would be computed again for every token.
     whole = split.withColumns(
         {
-            "emphasis": rules.emphasis(F.col("text")),
+            "emphasis": rules.emphasis(count_of("!", F.col("text")), count_of("?", F.col("text"))),
             "mixed_case": F.exists("tokens", lambda token: ~rules.in_capitals(token)),
             "first_but": F.nullifzero(F.array_position("words", "but")) - 1,
         }
@@ -125,16 +139,12 @@ def tokens_in_context(
 def with_compound(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> DataFrame:
     """Add every text's ``compound`` sentiment, from -1 to 1. The keys must identify a row."""
     if lexicon.fits_broadcast:
-        values = F.transform(_hits_in_place(lexicon), rules.hit_value)
-        summed = texts.withColumn("total", F.aggregate(values, F.lit(0.0), lambda a, b: a + b))
-    else:
-        tokens = tokens_in_context(texts, keys, lexicon, rules.spaced_tokens(F.col("text")))
-        hits = tokens.dropna(subset="valence").select(*keys, F.struct("*").alias("hit"))
-        totals = hits.groupBy(*keys).agg(F.sum(rules.hit_value(F.col("hit"))).alias("total"))
-        summed = texts.join(totals, list(keys), "left")
-    emphasized = summed.withColumn("emphasis", rules.emphasis(F.col("text")))
-    compound = rules.compound(F.col("total"), F.col("emphasis"))
-    return emphasized.select(*texts.columns, compound.alias("compound"))
+        return texts.withColumn("compound", _compound_in_place(lexicon))
+    tokens = tokens_in_context(texts, keys, lexicon, rules.spaced_tokens(F.col("text")))
+    hits = tokens.dropna(subset="valence").withColumn("hit", F.struct("*"))
+    compound = rules.compound(F.sum(rules.hit_value(F.col("hit"))), F.max("emphasis"))
+    scores = hits.groupBy(*keys).agg(compound.alias("compound"))
+    return texts.join(scores, list(keys), "left").fillna({"compound": 0.0})
 
 
 def measure_compounds(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Sized:

@@ -13,10 +13,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelflow.cluster.joins import lookup
+from labelflow.cluster.ordering import with_rank, with_total
+from labelflow.cluster.sizing import Sized
 from labelflow.errors import SplitError
-from labelflow.operators.joins import lookup
-from labelflow.operators.ordering import with_rank, with_total
-from labelflow.operators.sizing import Sized
 from labelflow.settings import SplitSettings
 
 SPLITS = ("train", "val", "test")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labelflow.functions.ngrams import ngrams, slices
+from labelflow.functions.text import count_of
 from labelflow.settings import TermSettings
 
 Batches = Iterator[pa.RecordBatch]
@@ -70,6 +71,4 @@ def term_stats(texts: DataFrame, settings: TermSettings) -> DataFrame:
 
 def term_length(term: Column, analyzer: str = "word") -> Column:
     """The n of an n-gram: its words or its characters."""
-    if analyzer != "word":
-        return F.length(term)
-    return F.octet_length(term) - F.octet_length(F.replace(term, F.lit(" "), F.lit(""))) + 1
+    return count_of(" ", term) + 1 if analyzer == "word" else F.length(term)

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.joins import lookup
+from labelflow.cluster.sizing import Sized
 from labelflow.functions.ngrams import unit_vectors
-from labelflow.operators.joins import lookup
-from labelflow.operators.sizing import Sized
 from labelflow.operators.terms import in_slices, term_counts
 from labelflow.settings import TermSettings
 

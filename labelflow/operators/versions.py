@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.operators.ordering import with_running_totals
-from labelflow.operators.sizing import stage
+from labelflow.cluster.ordering import with_running_totals
+from labelflow.cluster.sizing import stage
 from labelflow.settings import NO_STAGE, PRODUCTION_STAGE, SERVED_STAGE
 
 

@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelflow.operators.ordering import with_running_totals
-from labelflow.operators.sizing import Sized, stage
+from labelflow.cluster.ordering import with_running_totals
+from labelflow.cluster.sizing import Sized, stage
 from labelflow.operators.terms import term_stats
 from labelflow.settings import TermSettings
 

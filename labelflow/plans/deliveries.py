@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.session import run_together
+from labelflow.cluster.sizing import stage, store
 from labelflow.functions.common import string_array
 from labelflow.functions.text import text_digest
 from labelflow.operators import deliveries
@@ -14,9 +16,7 @@ from labelflow.operators.dedup import keep_first
 from labelflow.operators.deliveries import RECORD_ORDER, Deliveries
 from labelflow.operators.fingerprints import data_version
 from labelflow.operators.profile import PROFILE_SCHEMA
-from labelflow.operators.sizing import stage, store
 from labelflow.plans.preprocess import write_splits
-from labelflow.session import run_together
 from labelflow.settings import (
     PREPROCESSING_JOB,
     VALIDATION_JOB,

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.session import small_frame
+from labelflow.cluster.sizing import spread
 from labelflow.operators import scoring
 from labelflow.operators.columns import as_text_frame
-from labelflow.operators.sizing import spread
 from labelflow.settings import PREDICTION_JOB, SERVED_MODEL, SERVED_STAGE
 from labelflow.sources.run_log import Run
 from labelflow.sources.stored import SnapshotTable
-from labelflow.sources.tables import SCHEMAS, small_frame
+from labelflow.sources.tables import SCHEMAS
 from labelflow.sources.workspace import ModelVersion, Workspace
 
 TEXT_KEYS = ("text_id",)

@@ -8,11 +8,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from labelflow.cluster.ordering import in_order
+from labelflow.cluster.session import run_together
+from labelflow.cluster.sizing import Sized, stage
 from labelflow.operators import lengths, profile
 from labelflow.operators.bad_rows import first_bad_rows
-from labelflow.operators.ordering import in_order
-from labelflow.operators.sizing import Sized, stage
-from labelflow.session import run_together
 from labelflow.settings import VALIDATION_JOB, ValidationRules
 from labelflow.sources import reports
 from labelflow.sources.labelled import LabelledData, read_labelled

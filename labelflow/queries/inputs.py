@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelflow.cluster.files import dated_name, scratch_path
+from labelflow.cluster.session import run_together
+from labelflow.cluster.sizing import Sized, spread
 from labelflow.operators.classifier import Classifier
 from labelflow.operators.prepare import Prepared, prepare
-from labelflow.operators.sizing import Sized, spread
-from labelflow.session import run_together
-from labelflow.sources.files import dated_name, scratch_path
 from labelflow.sources.labelled import ROW_ID, LabelledData, read_parquet
 from labelflow.sources.models import read_lexicon
 from labelflow.sources.tables import read_table, table_path

@@ -7,14 +7,14 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.session import small_frame
+from labelflow.cluster.sizing import Sized
 from labelflow.functions.text import clean_light, clean_strict, is_bad_text
 from labelflow.operators import dedup, split
 from labelflow.operators.fingerprints import table_version
-from labelflow.operators.sizing import Sized
 from labelflow.plans import preprocess as job
 from labelflow.queries import inputs
 from labelflow.settings import PreprocessingSettings, SplitSettings
-from labelflow.sources.tables import small_frame
 
 
 def clean_text_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.session import run_together, small_frame
 from labelflow.operators import evaluation, model_checks, scoring
 from labelflow.operators.requests import parse_requests
 from labelflow.plans.predict import TEXT_KEYS, PredictionTable, predict_texts, read_predictions
 from labelflow.plans.promote import promote
 from labelflow.queries import inputs
-from labelflow.session import run_together
 from labelflow.settings import RELEASE_ALIAS, SERVED_MODEL, SERVED_STAGE
 from labelflow.sources.models import load_model
-from labelflow.sources.tables import read_table, small_frame
+from labelflow.sources.tables import read_table
 
 
 def load_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

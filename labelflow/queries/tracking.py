@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.sizing import stage
 from labelflow.operators import evaluation, runs, versions
-from labelflow.operators.sizing import stage
 from labelflow.plans.promote import promote
 from labelflow.queries import inputs
 from labelflow.settings import RELEASE_ALIAS, QualityGate

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.session import run_together, small_frame
+from labelflow.cluster.sizing import stage, store
 from labelflow.operators import duplicates, lengths, profile
 from labelflow.operators.bad_rows import bad_rows
-from labelflow.operators.sizing import stage, store
 from labelflow.plans import validate as job
 from labelflow.queries import inputs
-from labelflow.session import run_together
 from labelflow.settings import ValidationRules
-from labelflow.sources.tables import read_table, small_frame
+from labelflow.sources.tables import read_table
 
 
 def validate_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.joins import lookup
+from labelflow.cluster.ordering import with_rank
+from labelflow.cluster.sizing import measure, spread, stage
 from labelflow.errors import SettingsError
 from labelflow.functions.csv_syntax import inferred_type, null_if_missing
 from labelflow.operators.columns import find_columns
-from labelflow.operators.joins import lookup
-from labelflow.operators.ordering import with_rank
-from labelflow.operators.sizing import measure, spread, stage
 from labelflow.sources.reports import CSV_DIALECT
 
 ROW_ID = "row_id"

@@ -11,13 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.session import run_together, small_frame
+from labelflow.cluster.sizing import Sized, measure
 from labelflow.errors import ModelNotFoundError
 from labelflow.operators.classifier import Classifier, ModelClass
 from labelflow.operators.sentiment import SentimentScaling
-from labelflow.operators.sizing import Sized, measure
-from labelflow.session import run_together
 from labelflow.settings import TermSettings
-from labelflow.sources.tables import SCHEMAS, read_table, small_frame, table_path
+from labelflow.sources.tables import SCHEMAS, read_table, table_path
 
 
 def read_lexicon(spark: SparkSession, path: str) -> Sized:

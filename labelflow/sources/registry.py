@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.session import small_frame
 from labelflow.errors import ModelNotFoundError
 from labelflow.operators import versions
 from labelflow.sources.stored import SnapshotTable
-from labelflow.sources.tables import SCHEMAS, read_table, small_frame
+from labelflow.sources.tables import SCHEMAS, read_table
 
 
 class Registry:

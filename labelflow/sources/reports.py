@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.sources import files
+from labelflow.cluster import files
 
 # RFC 4180 quoting, with padding kept and the empty string told apart from null.
 CSV_DIALECT = {

@@ -13,12 +13,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster import files
+from labelflow.cluster.session import small_frame
 from labelflow.errors import RunNotFoundError, SettingsError
 from labelflow.settings import FAILED, FINISHED, RUNNING
-from labelflow.sources import files
 from labelflow.sources.reports import read_json, write_json
 from labelflow.sources.stored import AppendTable
-from labelflow.sources.tables import SCHEMAS, small_frame
+from labelflow.sources.tables import SCHEMAS
 
 _RECORD_SCHEMA = (
     f"{SCHEMAS['runs']}, attempt string, params map<string, string>, metrics map<string, double>"

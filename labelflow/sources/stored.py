@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labelflow.sources import files
-from labelflow.sources.tables import small_frame
+from labelflow.cluster import files
+from labelflow.cluster.session import small_frame
 
 _MERGE_FAN_IN = 8
 

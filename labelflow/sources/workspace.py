@@ -8,10 +8,10 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster import files
 from labelflow.errors import ModelNotFoundError
 from labelflow.operators.classifier import Classifier
 from labelflow.settings import SERVED_MODEL, SERVED_STAGE
-from labelflow.sources import files
 from labelflow.sources.models import load_model
 from labelflow.sources.registry import Registry
 from labelflow.sources.run_log import RunLog

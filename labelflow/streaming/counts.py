@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.sizing import spread
 from labelflow.functions.common import sum_or_zero
 from labelflow.operators import evaluation
-from labelflow.operators.sizing import spread
 from labelflow.operators.terms import term_stats
 from labelflow.operators.vocabulary import smooth_idf
 from labelflow.settings import TermSettings

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelflow.cluster.sizing import spread
 from labelflow.operators import deliveries
-from labelflow.operators.sizing import spread
 from labelflow.sources.stored import AppendTable
 from labelflow.streaming.job import StreamingJob
 

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from labelflow.session import unless_set
+from labelflow.cluster.session import unless_set
 
 # State that never expires must not live on the executors' heap.
 _STATE_ON_DISK = {

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.sizing import spread
 from labelflow.functions.common import sum_or_zero
 from labelflow.operators import dedup, profile
-from labelflow.operators.sizing import spread
 from labelflow.settings import ValidationRules
 from labelflow.sources.labelled import ROW_ID, map_columns
 from labelflow.sources.stored import KeyedTable, SnapshotTable, summing

@@ -9,12 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.session import run_together
 from labelflow.functions.common import utc_date
 from labelflow.functions.requests import FORM_ENDPOINT, INVOCATIONS_ENDPOINT, PREDICT_ENDPOINT
 from labelflow.operators.classifier import Classifier
 from labelflow.operators.requests import TEXT_IN_REQUEST, parse_requests, texts_of
 from labelflow.operators.scoring import predict
-from labelflow.session import run_together
 from labelflow.sources.stored import AppendTable, KeyedTable, summing
 from labelflow.streaming.job import StatefulJob
 
@@ -90,12 +90,12 @@ class DailyPredictionCounts(StatefulJob):
         self.counts = KeyedTable(spark, f"{folder}/counts", schema, summing("day", "prediction"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        calls = parse_requests(stream).withColumn("day", utc_date(F.col("received_at")))
-        return texts_of(calls, "day")
+        day = utc_date(F.col("received_at"))
+        return parse_requests(stream).select("request_id", day.alias("day"), "texts")
 
     def store(self, batch: DataFrame, part: int) -> None:
         counts = (
-            predict(batch, TEXT_IN_REQUEST, self.model)
+            predict(texts_of(batch, "day"), TEXT_IN_REQUEST, self.model)
             .groupBy("day", "prediction")
             .agg(F.count("*").alias("text_count"), F.count_distinct("request_id").alias("request_count"))
         )

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from labelflow.operators import joins, ordering, sizing
-from labelflow.session import build_session
+from labelflow.cluster import joins, ordering, sizing
+from labelflow.cluster.session import build_session
 
 
 @pytest.fixture(scope="session")

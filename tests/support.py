@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from labelflow.sources.tables import SCHEMAS, small_frame
+from labelflow.cluster.session import small_frame
+from labelflow.sources.tables import SCHEMAS
 
 STATEMENTS = "row_id bigint, statement string, status string"
 

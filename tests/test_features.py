@@ -5,10 +5,10 @@ from collections import Counter
 
 import pytest
 
+from labelflow.cluster.sizing import stage
 from labelflow.errors import ColumnMappingError
 from labelflow.operators import scoring, tfidf
 from labelflow.operators.columns import as_text_frame
-from labelflow.operators.sizing import stage
 from labelflow.operators.vocabulary import fit_vocabulary
 from labelflow.settings import TermSettings
 from labelflow.sources.models import load_model

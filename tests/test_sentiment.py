@@ -4,9 +4,9 @@ import math
 
 import pytest
 
+from labelflow.cluster.sizing import measure
 from labelflow.operators.polarity import polarity_scores
 from labelflow.operators.sentiment import SentimentScaling, measure_compounds, with_compound
-from labelflow.operators.sizing import measure
 from labelflow.sources.tables import SCHEMAS
 from tests import plain
 from tests.samples import LEXICON, LEXICON_ROWS, messy_texts

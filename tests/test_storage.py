@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from labelflow.cluster import files, sizing
 from labelflow.errors import SettingsError
-from labelflow.operators import sizing
 from labelflow.plans.preprocess import read_label_mapping, write_label_mapping
-from labelflow.sources import files, reports
+from labelflow.sources import reports
 from labelflow.sources.stored import AppendTable, KeyedTable, summing
 from tests.support import assert_rows, frame
 

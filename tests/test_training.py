@@ -10,7 +10,13 @@ from labelflow.operators.trainer import Trainer
 from labelflow.plans.predict import read_predictions
 from labelflow.plans.release import release
 from labelflow.queries import inputs, scoring_sql, training
-from labelflow.settings import SERVED_MODEL, TRAINING_JOB, QualityGate, ReleaseSettings, TermSettings
+from labelflow.settings import (
+    SERVED_MODEL,
+    TRAINING_JOB,
+    QualityGate,
+    ReleaseSettings,
+    TermSettings,
+)
 from labelflow.sources.registry import Registry
 from labelflow.sources.workspace import Workspace
 from tests import samples, support

@@ -6,10 +6,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from labelflow.cluster.sizing import measure
 from labelflow.errors import ColumnMappingError
 from labelflow.operators import bad_rows, duplicates, lengths, profile
 from labelflow.operators.columns import find_columns
-from labelflow.operators.sizing import measure
 from labelflow.plans.validate import validate
 from labelflow.queries import validation, validation_sql
 from labelflow.settings import EXPECTED_LABELS, ValidationRules

@@ -4,10 +4,10 @@ from datetime import timedelta
 
 import pytest
 
+from labelflow.cluster.session import run_together
 from labelflow.errors import ModelNotFoundError, RunNotFoundError, SettingsError
 from labelflow.plans.promote import move_to_stage, promote
 from labelflow.queries import scoring
-from labelflow.session import run_together
 from labelflow.settings import SERVED_MODEL
 from labelflow.sources.workspace import Workspace
 from tests.samples import NOON, write_catalog

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 from uuid import uuid4
 
@@ -19,6 +21,8 @@ from labelflow.errors import SettingsError
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"labelflow-{uuid4().hex}"
 
+_scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -107,8 +111,8 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path for intermediate results, under the shared ``spark.checkpoint.dir``.
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A new path under the shared ``spark.checkpoint.dir`` that lasts as long as the application.
 
     It lies in a folder that this process makes for itself and removes when it exits.
     """
@@ -118,3 +122,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
     return f"{own_folder}/{name}-{uuid4().hex[:12]}"
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path for an intermediate result. It ends with the enclosing scratch scope, if any."""
+    path = lasting_path(spark, name)
+    _scoped_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that were made inside the block when it ends."""
+    made: list[str] = []
+    outer = _scoped_paths.set(made)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -56,5 +57,6 @@ def run_together(
 ) -> list[T]:
     """Submit independent Spark actions concurrently, so small ones fill cores that are idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]

@@ -25,7 +25,7 @@ _ONE_TASK_BYTES = 2**20
 
 @dataclass(frozen=True)
 class Sized:
-    """A frame with upper bounds on its rows and its bytes in memory, and any figures taken of it."""
+    """A frame with upper bounds on its rows and bytes in memory, and any figures taken of it."""
 
     frame: DataFrame
     rows: int
@@ -51,7 +51,8 @@ class Sized:
 
     def in_one_partition(self) -> DataFrame:
         """The rows in one partition. Unless what they come from is tiny, many tasks read it."""
-        return self.frame.coalesce(1) if self.bytes <= _ONE_TASK_BYTES else self.frame.repartition(1)
+        is_tiny = self.bytes <= _ONE_TASK_BYTES
+        return self.frame.coalesce(1) if is_tiny else self.frame.repartition(1)
 
 
 def _measures(frame: DataFrame, figures: Mapping[str, Column]) -> list[Column]:

@@ -22,5 +22,5 @@ def allowed_labels(setting: Column, default: Sequence[str] = EXPECTED_LABELS) ->
     stated = strip_space(or_empty(setting))
     json_list = as_strings(parse_whole(stated, "variant"))
     comma_list = F.array_remove(F.transform(F.split(stated, ","), strip_space), "")
-    labels = F.when(stated == "", string_array(default)).otherwise(F.coalesce(json_list, comma_list))
+    labels = F.coalesce(F.when(stated == "", string_array(default)), json_list, comma_list)
     return F.sort_array(F.array_distinct(labels))

@@ -105,7 +105,9 @@ def _dense_codes(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return ordered[is_new], codes
 
 
-def _runs(units: Occurrences, joint: str, shortest: int, longest: int) -> Iterator[Occurrences]:
+def _runs(
+    units: Occurrences, joint: str, shortest: int, longest: int, pairs: pa.Array | None = None
+) -> Iterator[Occurrences]:
     """The runs of consecutive units of one text, length by length. Each extends a shorter one."""
     base = len(units.terms)
     terms, codes, ends = units.terms, units.codes, np.arange(len(units.codes))
@@ -117,6 +119,10 @@ def _runs(units: Occurrences, joint: str, shortest: int, longest: int) -> Iterat
             keys, codes = _dense_codes(codes[extends] * base + units.codes[ends], len(terms) * base)
             heads, tails = np.divmod(keys, max(base, 1))
             terms = pc.binary_join_element_wise(terms.take(heads), units.terms.take(tails), joint)
+        if length == 2 and pairs is not None:
+            is_listed = pc.is_in(terms, pairs).to_numpy(zero_copy_only=False)[codes]
+            continues[ends - 1] = is_listed
+            codes, ends = codes[is_listed], ends[is_listed]
         if length >= shortest:
             yield Occurrences(terms, codes, units.rows[ends])
 
@@ -133,10 +139,15 @@ def _runs_within(found: Occurrences, shortest: int, longest: int) -> Iterator[Oc
         yield Occurrences(terms, runs.flatten().to_numpy(), rows)
 
 
-def ngrams(texts: pa.Array, analyzer: str, shortest: int, longest: int) -> Iterator[Occurrences]:
-    """All n-grams of the lower-cased texts, one length at a time. Null counts as empty."""
+def ngrams(
+    texts: pa.Array, analyzer: str, shortest: int, longest: int, pairs: pa.Array | None = None
+) -> Iterator[Occurrences]:
+    """All n-grams of the lower-cased texts, one length at a time. Null counts as empty.
+
+    If ``pairs`` lists word 2-grams, the word n-grams that contain any other are left out.
+    """
     if analyzer == "word":
-        return _runs(_words(_lowered(texts)), " ", shortest, longest)
+        return _runs(_words(_lowered(texts)), " ", shortest, longest, pairs)
     if analyzer == "char":
         squeezed = [re.sub(r"\s{2,}", " ", text) for text in _lowered(texts)]
         return _runs(_characters(squeezed), "", shortest, longest)
@@ -144,7 +155,7 @@ def ngrams(texts: pa.Array, analyzer: str, shortest: int, longest: int) -> Itera
 
 
 def unit_vectors(
-    texts: pa.Array, kind: tuple[str, int, int], vocabulary: pa.Array, idf: np.ndarray
+    texts: pa.Array, kind: tuple[str, int, int], vocabulary: pa.ChunkedArray, idf: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sublinear TF-IDF vectors of length 1, as rows, places in the vocabulary and weights."""
     terms, codes, rows = zip(*ngrams(texts, *kind))

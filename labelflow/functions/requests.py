@@ -62,7 +62,8 @@ def _split_layout_texts(table: Column) -> Column:
             ),
         )
 
-    return let(F.transform(F.try_variant_get(table, "$.columns", "array<variant>"), as_string), texts)
+    columns = F.try_variant_get(table, "$.columns", "array<variant>")
+    return let(F.transform(columns, as_string), texts)
 
 
 def invocation_texts(body: Column) -> Column:

@@ -43,9 +43,10 @@ def first_bad_keys(described: DataFrame, order: Sequence[str], rules: Validation
     A copy can only be among them if the first row with its text is too. So of all repeated texts
     just as many as the sample has rows are needed, and those are few enough to broadcast.
     """
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     earliest_repeated = (
         described.groupBy("digest")
-        .agg(F.min(F.struct(*order) if order[1:] else order[0]).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .orderBy("first")
         .limit(SAMPLE_ROWS)

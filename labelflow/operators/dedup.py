@@ -118,6 +118,7 @@ def row_outcomes(rows: DataFrame, key: str, cleaner: Cleaner = clean_strict) ->
         .when(F.col("tiny"), "tiny_class")
         .otherwise("kept")
     )
+    duplicate_of = F.when(is_duplicate, F.col("first_key"))
     return lookup(joined, stage(tiny, "tiny-classes"), ["label"], "left").select(
-        key, outcome.alias("outcome"), F.when(is_duplicate, F.col("first_key")).alias("duplicate_of")
+        key, outcome.alias("outcome"), duplicate_of.alias("duplicate_of")
     )

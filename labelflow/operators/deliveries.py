@@ -52,12 +52,14 @@ class Deliveries:
 def _judge(csv_files: DataFrame) -> DataFrame:
     body, header = F.col("body"), F.col("header")
     text_at, label_at, reason = F.col("text_position"), F.col("label_position"), F.col("reason")
-    syntax_fault = F.when(csv_syntax.is_well_formed(body), "record_longer_than_header")
+    too_wide = F.when(csv_syntax.is_well_formed(body), "record_longer_than_header")
+    is_unmappable = (text_at == label_at) | (F.greatest(text_at, label_at) >= F.size(header))
+    is_sound = csv_syntax.is_well_formed(body, F.size(header))
     fault = (
         F.when(body.isNull(), "invalid_utf8")
-        .when(~csv_syntax.is_well_formed(body, F.size(header)), syntax_fault.otherwise("broken_quoting"))
+        .when(~is_sound, too_wide.otherwise("broken_quoting"))
         .when(~csv_syntax.has_second_record(body), "no_data_record")
-        .when((text_at == label_at) | (F.greatest(text_at, label_at) >= F.size(header)), _UNMAPPABLE)
+        .when(is_unmappable, _UNMAPPABLE)
     )
     outcome = F.when(reason.isNull(), "mapped").when(reason == _UNMAPPABLE, "unmappable")
     return (
@@ -146,8 +148,9 @@ def schema_report(deliveries: Deliveries) -> DataFrame:
         F.coalesce(role, csv_syntax.column_name(F.col("name"), position)).alias("column_name"),
         role.isNotNull().alias("required"),
     )
+    fields = F.posexplode_outer("fields").alias("position", "value")
     types = (
-        deliveries.records.select("file_id", F.posexplode_outer("fields").alias("position", "value"))
+        deliveries.records.select("file_id", fields)
         .groupBy("file_id", "position")
         .agg(
             csv_syntax.inferred_type(value).alias("dtype"),

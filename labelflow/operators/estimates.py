@@ -55,13 +55,14 @@ def term_cardinality(texts: DataFrame, longest: int) -> DataFrame:
     """For each length of word n-gram, its exact occurrences and its estimated distinct terms."""
     seen = partial_term_stats(texts, TermSettings("word", 1, longest))
     lengths = texts.sparkSession.range(1, longest + 1, numPartitions=1)
+    term_hash = F.when(F.col("term").isNotNull(), F.xxhash64("term"))
     return (
         seen.withColumn("n_words", term_length(F.col("term")))
         .unionByName(lengths.select(F.col("id").cast("int").alias("n_words")), True)
         .groupBy("n_words")
         .agg(
             sum_or_zero("total_count").alias("total_count"),
-            _distinct(F.when(F.col("term").isNotNull(), F.xxhash64("term"))).alias("distinct_terms"),
+            _distinct(term_hash).alias("distinct_terms"),
         )
     )
 

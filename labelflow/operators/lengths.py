@@ -74,8 +74,9 @@ def length_histogram(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
         return low / 2 + position * (width / 2) / bins
 
     empty = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda bin_: entry(bin_, F.lit(0)))
+    edges = edge(F.col("bin")).alias("bin_low"), edge(F.col("bin") + 1).alias("bin_high")
     return (
         whole.select(low, width, F.inline(F.concat(empty, F.transform("lengths", binned))))
-        .groupBy("bin", edge(F.col("bin")).alias("bin_low"), edge(F.col("bin") + 1).alias("bin_high"))
+        .groupBy("bin", *edges)
         .agg(sum_or_zero("row_count").alias("row_count"))
     )

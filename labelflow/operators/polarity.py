@@ -39,7 +39,8 @@ def _phrase(first: int, last: int) -> Column:
     """The words from ``first`` to ``last``, counted from the token; null at the edge of a text."""
     centre = _NEIGHBOURS.index("word")
     words = _NEIGHBOURS[centre + first : centre + last + 1]
-    return F.when(F.col(words[0]).isNotNull() & F.col(words[-1]).isNotNull(), F.concat_ws(" ", *words))
+    is_whole = F.col(words[0]).isNotNull() & F.col(words[-1]).isNotNull()
+    return F.when(is_whole, F.concat_ws(" ", *words))
 
 
 def _idiom_value() -> Column:
@@ -56,7 +57,8 @@ def _negation_factor(distance: int) -> Column:
         return factor
     between = F.array(*(f"before_{nearer}" for nearer in range(1, distance)))
     intensifies = F.arrays_overlap(between, F.array(F.lit("so"), F.lit("this")))
-    return F.when((F.col(f"before_{distance}") == "never") & intensifies, NEVER_SO[distance]).otherwise(factor)
+    is_never = F.col(f"before_{distance}") == "never"
+    return F.when(is_never & intensifies, NEVER_SO[distance]).otherwise(factor)
 
 
 def _token_values(tokens: DataFrame) -> DataFrame:
@@ -76,10 +78,11 @@ def _token_values(tokens: DataFrame) -> DataFrame:
     dampened = _phrase(-2, -1).isin(*DAMPENING_PHRASES) | _phrase(-3, -2).isin(*DAMPENING_PHRASES)
     compares = F.coalesce(F.col("before_2").isin("at", "very"), F.lit(False))
     after_least = F.when((F.col("before_1") == "least") & ~compares, NEGATION).otherwise(1.0)
+    contrast = sentiment.contrast(F.col("side"))
     return (
         valued.withColumn("value", F.when(value.isNotNull(), F.coalesce(_idiom_value(), value)))
         .withColumn("value", value + F.signum(value) * F.when(dampened, DAMPENING).otherwise(0.0))
-        .withColumn("value", F.coalesce(value * after_least * sentiment.contrast(F.col("side")), F.lit(0.0)))
+        .withColumn("value", F.coalesce(value * after_least * contrast, F.lit(0.0)))
     )
 
 
@@ -95,7 +98,8 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
         neighbours[f"token_before_{distance}"] = shifted("tokens", distance)
     tokens = tokens_in_context(texts, keys, lexicon, longer_tokens, neighbours)
     value, emphasis = F.col("value"), F.col("emphasis")
-    sums = _token_values(tokens).groupBy(*keys).agg(
+    valued = _token_values(tokens)
+    sums = valued.groupBy(*keys).agg(
         F.sum(value).alias("total"),
         F.sum(F.when(value > 0, value + 1).otherwise(0.0)).alias("praise"),
         F.sum(F.when(value < 0, 1 - value).otherwise(0.0)).alias("blame"),

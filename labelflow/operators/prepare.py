@@ -34,8 +34,8 @@ class Prepared:
     """Cleaned, deduplicated and encoded rows.
 
     ``rows`` has the order columns, ``text``, its MD5 ``text_hash``, ``label`` and ``label_id``.
-    ``labels`` has ``label``, ``label_id``, ``row_count`` and ``dropped`` for every label that got an
-    id, and ``classes`` those that were not dropped.
+    ``labels`` has ``label``, ``label_id``, ``row_count`` and ``dropped`` for every label that got
+    an id, and ``classes`` those that were not dropped.
     """
 
     rows: DataFrame

@@ -99,7 +99,9 @@ def _rows_where(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("row_count")))
 
 
-def label_figures(tallied: DataFrame, rules: ValidationRules, scope: Sequence[str] = ()) -> DataFrame:
+def label_figures(
+    tallied: DataFrame, rules: ValidationRules, scope: Sequence[str] = ()
+) -> DataFrame:
     """The validation figures of each label; rows without a label form a group of their own."""
     rows, missing = F.sum("row_count"), F.col("is_missing")
     short, long = is_too_short(rules), is_too_long(rules)

@@ -51,7 +51,7 @@ def _duration_seconds() -> Column:
 
 
 def leaderboard(runs: DataFrame, run_params: DataFrame, run_metrics: DataFrame) -> DataFrame:
-    """Rank each model's finished, evaluated runs by macro F1, then accuracy, with their settings."""
+    """Rank each model's finished, evaluated runs by macro F1, then accuracy, with settings."""
     key = F.col("param_key")
     settings = (
         run_params.where(key.isin(*_SHOWN_PARAMS.values()))

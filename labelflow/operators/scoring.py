@@ -6,10 +6,11 @@ a shuffle. A larger one is joined to their terms.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,34 +26,40 @@ from labelflow.operators.tfidf import known_terms, raw_weight
 def _products_in_place(model: Classifier) -> Column:
     shared, kind, classes = model.terms.shared, model.term_settings.kind, len(model.classes)
 
-    def products(batch: pa.Array) -> pa.Array:
-        terms, idf, coefs = (shared.value[name].combine_chunks() for name in ("term", "idf", "coefs"))
-        rows, places, weights = unit_vectors(batch, kind, terms, idf.to_numpy())
-        by_class = coefs.flatten().to_numpy().reshape(-1, classes).T
-        sums = [np.bincount(rows, weights * of_class[places], len(batch)) for of_class in by_class]
+    def products(texts: pa.Array) -> pa.Array:
+        terms = shared.value
+        rows, places, weights = unit_vectors(texts, kind, terms["term"], terms["idf"].to_numpy())
+        by_class = pc.list_flatten(terms["coefs"]).to_numpy().reshape(-1, classes).T
+        sums = [np.bincount(rows, weights * coefs[places], len(texts)) for coefs in by_class]
         by_text = np.array(sums, np.float64).T.ravel()
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * classes, by_text)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * classes, by_text)
 
     return in_slices(products, "array<double>")
 
 
 def _products_by_join(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
-    sums = (f"sum(weight * coefs[{at}]) / sqrt(sum(weight * weight))" for at in range(len(model.classes)))
+    weight, coefs = F.col("weight"), F.col("coefs")
+    length = F.sqrt(F.sum(weight * weight))
+    products = [F.sum(weight * coefs[place]) / length for place in range(len(model.classes))]
     return (
         known_terms(texts, keys, model.terms, model.term_settings)
         .withColumn("weight", raw_weight(F.col("idf")))
         .groupBy(*keys)
-        .agg(F.array(*map(F.expr, sums)).alias("products"))
+        .agg(F.array(*products).alias("products"))
     )
 
 
-def with_scores(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
-    """Add ``scores``, which lists each text's score for every class in the model's order."""
-    felt = with_compound(texts, keys, model.lexicon)
+def _with_products(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
+    """Add the ``products`` of each text's TF-IDF vector with the coefficients of every class."""
     if model.terms.fits_broadcast:
-        multiplied = felt.withColumn("products", _products_in_place(model))
-    else:
-        multiplied = felt.join(_products_by_join(texts, keys, model), list(keys), "left")
+        return texts.withColumn("products", _products_in_place(model))
+    joined = texts.join(_products_by_join(texts, keys, model), list(keys), "left")
+    zeros = F.array_repeat(F.lit(0.0), len(model.classes))
+    return joined.withColumn("products", F.coalesce("products", zeros))
+
+
+def _scores(model: Classifier) -> Column:
+    """The score of every class in the model's order, from ``compound`` and ``products``."""
     entries = [entry._asdict() for entry in model.classes]
     classes = literal(entries, "array<struct<intercept: double, sentiment_coef: double>>")
 
@@ -60,23 +67,35 @@ def with_scores(texts: DataFrame, keys: Sequence[str], model: Classifier) -> Dat
         return F.transform(classes, lambda c: c["intercept"] + c["sentiment_coef"] * sentiment)
 
     bases = let(model.scaling.apply(F.col("compound")), without_terms)
-    scores = F.zip_with(bases, "products", lambda base, terms: F.coalesce(base + terms, base))
-    return multiplied.select(*texts.columns, scores.alias("scores"))
+    return F.zip_with(bases, "products", lambda base, terms: base + terms)
 
 
 def _label_at(model: Classifier, place: Column) -> Column:
     return F.get(string_array(model.labels), place.cast("int"))
 
 
+def predict_with_each(
+    texts: DataFrame, keys: Sequence[str], models: Mapping[str, Classifier]
+) -> DataFrame:
+    """Add each model's prediction under its name. Models share the sentiment of their lexicon."""
+    rows, lexicon = texts, None
+    for name, model in models.items():
+        if model.lexicon is not lexicon:
+            lexicon = model.lexicon
+            rows = with_compound(rows.drop("compound"), keys, lexicon)
+        best = let(_scores(model), lambda scores: F.array_position(scores, F.array_max(scores)) - 1)
+        multiplied = _with_products(rows, keys, model)
+        rows = multiplied.withColumn(name, _label_at(model, best)).drop("products")
+    return rows.select(*texts.columns, *models)
+
+
 def predict(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
     """Add the label that scores highest as ``prediction``; ties go to the earlier class."""
-    best = let(F.col("scores"), lambda scores: F.array_position(scores, F.array_max(scores)) - 1)
-    scored = with_scores(texts, keys, model)
-    return scored.withColumn("prediction", _label_at(model, best)).drop("scores")
+    return predict_with_each(texts, keys, {"prediction": model})
 
 
 def predict_cleaned(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
-    """Add each text's ``cleaned_text``, as training would see it, and the ``prediction`` for that."""
+    """Add each ``cleaned_text``, as training would see it, and the ``prediction`` for that."""
     cleaned = texts.withColumns({"raw_text": F.col("text"), "text": clean_strict(F.col("text"))})
     predicted = predict(cleaned, keys, model).withColumnRenamed("text", "cleaned_text")
     restored = predicted.withColumnRenamed("raw_text", "text")
@@ -89,7 +108,8 @@ def decision_scores(texts: DataFrame, keys: Sequence[str], model: Classifier) ->
     def entry(score: Column, place: Column) -> Column:
         return F.struct(-score, place.alias("place"), score.alias("score"))
 
-    in_order = F.sort_array(F.transform("scores", entry))
-    ranked = with_scores(texts, keys, model).select(*keys, F.posexplode_outer(in_order))
+    multiplied = _with_products(with_compound(texts, keys, model.lexicon), keys, model)
+    in_order = F.sort_array(F.transform(_scores(model), entry))
+    ranked = multiplied.select(*keys, F.posexplode_outer(in_order))
     label = _label_at(model, F.col("col.place"))
     return ranked.select(*keys, label.alias("label"), "col.score", (F.col("pos") + 1).alias("rank"))

@@ -22,6 +22,7 @@ from labelflow.settings import SplitSettings
 SPLITS = ("train", "val", "test")
 
 _SHARE_HEX_DIGITS = 13
+_SAMPLE_MARGIN = 100
 
 
 @dataclass(frozen=True)
@@ -93,10 +94,10 @@ def _draw(seed: int) -> Column:
 def _last_draws(draws: DataFrame, quotas: Sized, rows: int) -> Sized:
     """The highest draw of each class that still goes to train, and to train or validation.
 
-    Sorting a class would put it into one task. Instead its draws are counted in about sqrt(rows)
-    buckets, and only the two buckets in which a split ends are sorted.
+    Sorting a class would put it into one task. Instead its draws are counted in buckets, at least
+    the cube root of the rows in number, and only the two buckets in which a split ends are sorted.
     """
-    digits = max(1, math.ceil(rows.bit_length() / 8))
+    digits = max(1, math.ceil(rows.bit_length() / 12))
     bucketed = draws.withColumn("bucket", F.substring("draw", 1, digits))
     counted = bucketed.groupBy("label_id", "bucket").count()
     through = F.sum("count").over(Window.partitionBy("label_id").orderBy("bucket"))
@@ -132,7 +133,26 @@ def assign_splits(rows: DataFrame, quotas: Sized, sizes: SplitSizes, seed: int)
         .when(F.col("draw") <= F.col("last_val"), "val")
         .otherwise("test")
     )
-    return lookup(drawn, last_draws, ["label_id"], "left").select(*rows.columns, split.alias("split"))
+    bounded = lookup(drawn, last_draws, ["label_id"], "left")
+    return bounded.select(*rows.columns, split.alias("split"))
+
+
+def _share(draw: Column) -> Column:
+    """A draw as a number from 0 to 1."""
+    leading = F.conv(F.substring(draw, 1, _SHARE_HEX_DIGITS), 16, 10)
+    return leading.cast("long") / 16**_SHARE_HEX_DIGITS
+
+
+def train_sample(row: Column, wanted: int, sizes: SplitSizes, seed: int) -> Column:
+    """Aggregate assigned rows to a random sample of train: those with the lowest draws.
+
+    Draws are uniform, so they lie under a bound that only a few times as many rows do. Just those
+    are gathered, which makes the aggregate cheap enough to observe while the rows are written.
+    """
+    draw, bound = _draw(seed), (4 * wanted + _SAMPLE_MARGIN) / max(sizes.train_rows, 1)
+    is_early = (F.col("split") == "train") & (_share(draw) < bound)
+    earliest = F.sort_array(F.collect_list(F.when(is_early, F.struct(draw, row.alias("row")))))
+    return F.slice(earliest["row"], 1, wanted)
 
 
 def assign_stable_splits(rows: DataFrame, settings: SplitSettings) -> DataFrame:
@@ -140,15 +160,19 @@ def assign_stable_splits(rows: DataFrame, settings: SplitSettings) -> DataFrame:
 
     Class shares are only met up to sampling noise, but a text keeps its split as the data grows.
     """
-    leading = F.conv(F.substring(_draw(settings.seed), 1, _SHARE_HEX_DIGITS), 16, 10)
-    share = leading.cast("long") / 16**_SHARE_HEX_DIGITS
-    fit_share = 1 - settings.test_size
-    split = F.when(share < fit_share * (1 - settings.val_size), "train").when(share < fit_share, "val")
-    return rows.withColumn("split", split.otherwise("test"))
+    share, fit_share = _share(_draw(settings.seed)), 1 - settings.test_size
+    split = (
+        F.when(share < fit_share * (1 - settings.val_size), "train")
+        .when(share < fit_share, "val")
+        .otherwise("test")
+    )
+    return rows.withColumn("split", split)
 
 
 def balanced_weights(quotas: Sized, sizes: SplitSizes) -> DataFrame:
     """Class weights under which every class weighs the same among the rows that are fitted."""
     fit_rows = F.col("train_rows") + F.col("val_rows")
     weight = F.try_divide(F.lit(sizes.fit_rows), fit_rows.cast("double") * quotas.rows)
-    return quotas.frame.select("label", "label_id", fit_rows.alias("fit_rows"), weight.alias("weight"))
+    return quotas.frame.select(
+        "label", "label_id", fit_rows.alias("fit_rows"), weight.alias("weight")
+    )

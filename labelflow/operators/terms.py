@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labelflow.cluster.sizing import Sized
 from labelflow.functions.ngrams import ngrams, slices
 from labelflow.functions.text import count_of
 from labelflow.settings import TermSettings
 
 Batches = Iterator[pa.RecordBatch]
 
+_COUNTS = ("total_count", "doc_count")
+
 
 def in_slices(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply a function from texts to one value each, a few megabytes of ``text`` at a time."""
@@ -29,32 +32,35 @@ def in_slices(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
 
 def term_counts(texts: DataFrame, keys: Sequence[str], settings: TermSettings) -> DataFrame:
     """One row per text and distinct ``term`` in it, with its ``occurrences``. Needs no shuffle."""
-    kind = settings.kind
+    kind, names = settings.kind, [*keys, "term", "occurrences"]
 
     def count(batches: Batches) -> Batches:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
             for found in ngrams(batch["text"], *kind):
                 rows, codes, counts = found.per_text()
-                owners = {key: batch[key].take(rows) for key in keys}
-                yield pa.record_batch({**owners, "term": found.terms.take(codes), "occurrences": counts})
+                owners = batch.drop_columns("text").take(rows).columns
+                yield pa.record_batch([*owners, found.terms.take(codes), counts], names)
 
     schema = StructType([texts.schema[key] for key in keys]).add("term", "string")
     return texts.select(*keys, "text").mapInArrow(count, schema.add("occurrences", "long"))
 
 
-def partial_term_stats(texts: DataFrame, settings: TermSettings, min_share: float = 0) -> DataFrame:
+def partial_term_stats(
+    texts: DataFrame, settings: TermSettings, min_share: float = 0, pairs: Sized | None = None
+) -> DataFrame:
     """``total_count`` and ``doc_count`` of each term within each batch of texts, to be added up.
 
-    Terms with less than ``min_share`` of a batch's occurrences are pooled under a null term.
+    Terms with less than ``min_share`` of a batch's occurrences are pooled under a null term. If a
+    table of ``pairs`` is given, only terms all of whose word 2-grams are in it are counted.
     """
-    kind = settings.kind
+    kind, shared = settings.kind, pairs and pairs.shared
 
     def count(batches: Batches) -> Batches:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
-            for found in ngrams(batch["text"], *kind):
+            for found in ngrams(batch["text"], *kind, shared and shared.value["term"]):
                 total = np.bincount(found.codes, minlength=len(found.terms))
                 docs = np.bincount(found.per_text()[1], minlength=len(found.terms))
-                stats = pa.record_batch({"term": found.terms, "total_count": total, "doc_count": docs})
+                stats = pa.record_batch([found.terms, total, docs], ["term", *_COUNTS])
                 listed = total >= max(1, min_share * len(found.codes))
                 yield stats.filter(listed)
                 if rest := total[~listed].sum():
@@ -63,10 +69,10 @@ def partial_term_stats(texts: DataFrame, settings: TermSettings, min_share: floa
     return texts.select("text").mapInArrow(count, "term string, total_count long, doc_count long")
 
 
-def term_stats(texts: DataFrame, settings: TermSettings) -> DataFrame:
+def term_stats(texts: DataFrame, settings: TermSettings, pairs: Sized | None = None) -> DataFrame:
     """Every term of a corpus, with its occurrences and the number of texts that contain it."""
-    sums = [F.sum(name).alias(name) for name in ("total_count", "doc_count")]
-    return partial_term_stats(texts, settings).groupBy("term").agg(*sums)
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    return partial_term_stats(texts, settings, pairs=pairs).groupBy("term").agg(*sums)
 
 
 def term_length(term: Column, analyzer: str = "word") -> Column:

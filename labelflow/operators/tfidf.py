@@ -32,9 +32,8 @@ def _vectors_in_place(rows: DataFrame, vocabulary: Sized, settings: TermSettings
     shared, kind = vocabulary.shared, settings.kind
 
     def vectors(texts: pa.Array) -> pa.Array:
-        table = shared.value.sort_by("term_index")
-        terms, idf = table["term"].combine_chunks(), table["idf"].to_numpy()
-        owners, indices, weights = unit_vectors(texts, kind, terms, idf)
+        terms = shared.value.sort_by("term_index")
+        owners, indices, weights = unit_vectors(texts, kind, terms["term"], terms["idf"].to_numpy())
         starts = np.searchsorted(owners, np.arange(len(texts) + 1))
         lists = [pa.ListArray.from_arrays(starts, x) for x in (indices.astype(np.int32), weights)]
         return pa.StructArray.from_arrays(lists, ["indices", "weights"])

@@ -17,10 +17,11 @@ def with_new_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
     lower versions. The numbers are a running total that starts at the highest version and to which
     each run adds one, so a model with most of the runs is still numbered by many tasks.
     """
+    model_id = F.col("model_id") if "model_id" in runs.columns else F.lit(None).cast("string")
     due = runs.join(versions, "run_id", "left_anti").select(
         F.col("model_name").alias("name"),
         "run_id",
-        F.col("model_id") if "model_id" in runs.columns else F.lit(None).cast("string").alias("model_id"),
+        model_id.alias("model_id"),
         "end_time",
         F.lit(1).alias("step"),
     )
@@ -65,7 +66,7 @@ def with_stage(versions: DataFrame, name: str, version: int, new_stage: str) ->
 
 
 def alias_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Where each alias points after a change and where it did before; the highest version counts."""
+    """Where each alias points after a change and did before; the highest version counts."""
 
     def targets(versions: DataFrame, column: str) -> DataFrame:
         aliases = F.explode(F.array_compact("aliases")).alias("alias")

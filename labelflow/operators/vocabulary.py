@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelflow.cluster.ordering import with_running_totals
-from labelflow.cluster.sizing import Sized, stage
+from labelflow.cluster.sizing import Sized, measure, stage
 from labelflow.operators.terms import term_stats
 from labelflow.settings import TermSettings
 
@@ -19,9 +19,23 @@ def smooth_idf(doc_count: Column, texts: int) -> Column:
 
 
 def candidate_terms(texts: DataFrame, settings: TermSettings) -> Sized:
-    """The counts of the terms that occur in enough texts to be features."""
-    stats = term_stats(texts, settings).where(F.col("doc_count") >= settings.min_doc_count)
-    return stage(stats, "candidate-terms")
+    """The exact counts of all terms that can make this vocabulary, or a smaller one.
+
+    Long word n-grams are nearly all distinct, and would make by far the largest shuffle. But none
+    is more frequent than a pair of words in it, so they are counted in a second pass, and only
+    where each pair is itself in the running.
+    """
+    is_common = F.col("doc_count") >= settings.min_doc_count
+    if settings.analyzer != "word" or not settings.ngram_min <= 2 < settings.ngram_max:
+        return stage(term_stats(texts, settings).where(is_common), "candidate-terms")
+
+    short = candidate_terms(texts, replace(settings, ngram_max=2))
+    lowest, _, _ = _cutoff(short, settings.max_features)
+    contends = is_common & (F.col("total_count") >= lowest)
+    pairs = measure(short.frame.where(contends).select("term"))
+    usable_pairs = pairs if pairs.fits_broadcast else None
+    long = term_stats(texts, replace(settings, ngram_min=3), usable_pairs)
+    return stage(short.frame.union(long).where(contends), "candidate-terms")
 
 
 def _cutoff(candidates: Sized, limit: int) -> tuple[int, int, int]:

@@ -73,7 +73,7 @@ def validate_files(
     *,
     run_id: str | None = None,
 ) -> Run:
-    """Validate each file on its own. A file's allowed-labels setting overrides that of the rules."""
+    """Validate each file on its own. Its own allowed-labels setting overrides the rules'."""
     with workspace.log.start(VALIDATION_JOB, run_id) as run:
         run.params.update(min_tokens=rules.min_tokens, max_tokens=rules.max_tokens)
         parsed = deliveries.stage_deliveries(csv_files, all_fields=True)
@@ -139,7 +139,9 @@ class GrowingDataSet:
     Each row keeps its text's digest, so a merge reads no stored text and rewrites no stored row.
     """
 
-    _SCHEMA = "text string, label string, row_id bigint, file_id bigint, record_no bigint, digest binary"
+    _SCHEMA = (
+        "text string, label string, row_id bigint, file_id bigint, record_no bigint, digest binary"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendTable(spark, path, self._SCHEMA)

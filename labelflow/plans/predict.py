@@ -55,7 +55,9 @@ def predict_texts(
     return run
 
 
-def predict_few(spark: SparkSession, texts: Sequence[str], served: ModelVersion, clean: bool = False) -> list[str]:
+def predict_few(
+    spark: SparkSession, texts: Sequence[str], served: ModelVersion, clean: bool = False
+) -> list[str]:
     """The predictions for a handful of texts that are given directly, in their order."""
     records = [{"text_id": text_id, "text": text} for text_id, text in enumerate(texts)]
     predicted = _predict(small_frame(spark, records, SCHEMAS["new_texts"]), served, clean)

@@ -18,7 +18,7 @@ def promote(
     version: int | None = None,
     run_id: str | None = None,
 ) -> Run:
-    """Point an alias at a version of a model, by default its newest; without a name, of every model.
+    """Point an alias at a version, by default the newest, of one model or, unnamed, of all.
 
     Raises :class:`~labelflow.errors.ModelNotFoundError` if there is no such version.
     """

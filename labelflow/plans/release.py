@@ -59,10 +59,14 @@ def release(
 
     name, alias, promotion = settings.model_name, None, None
     validation = once("validate", partial(validate, workspace, labelled_path, settings.rules))
-    prepared = once("preprocess", partial(preprocess, workspace, labelled_path, settings.preprocessing))
+    prepared = once(
+        "preprocess", partial(preprocess, workspace, labelled_path, settings.preprocessing)
+    )
     training = Training(once("train", train_model))
     if training.version is not None:
         alias = settings.alias
-        promotion = once("promote", partial(promote, workspace, name, alias, version=training.version))
+        promotion = once(
+            "promote", partial(promote, workspace, name, alias, version=training.version)
+        )
     prediction = once("predict", partial(predict_texts, workspace, texts_path, name, alias=alias))
     return Release(validation, prepared, training, promotion, prediction)

@@ -78,10 +78,9 @@ def write_label_counts(counts: Sized, folder: str) -> None:
 
 def write_unknown_labels(counts: Sized, rules: ValidationRules, folder: str) -> None:
     """Write the sorted labels that the rules do not allow as JSON, if there are any."""
-    unknown = counts.frame.where(~profile.is_allowed(rules))
+    unknown = counts.derived(counts.frame.where(~profile.is_allowed(rules)))
     document = F.struct(F.sort_array(F.collect_list("label")).alias("unknown_labels"))
-    path = f"{folder}/unknown_labels.json"
-    reports.write_document(unknown, counts.rows, document, path, unless_empty=True)
+    reports.write_documents(unknown, folder, {"unknown_labels": document}, unless_empty=True)
 
 
 def write_bad_row_sample(
@@ -103,7 +102,9 @@ def _profile(tallied: DataFrame, data: LabelledData, rules: ValidationRules) ->
     return profile.profile(tallied, rules, len(data.columns)).first().asDict()
 
 
-def _profile_with_reports(data: LabelledData, rules: ValidationRules, folder: str) -> dict[str, Any]:
+def _profile_with_reports(
+    data: LabelledData, rules: ValidationRules, folder: str
+) -> dict[str, Any]:
     spark, described = data.rows.sparkSession, stage_descriptions(data)
     figures, _ = run_together(
         spark,

@@ -25,7 +25,9 @@ def csv_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The columns of each usable file with their inferred types, also written as JSON."""
     parsed = deliveries.stage_deliveries(inputs.csv_files(spark, data_dir), all_fields=True)
-    return jobs.write_schema_reports(parsed, ValidationRules(), inputs.output_folder(spark, out_dir))
+    return jobs.write_schema_reports(
+        parsed, ValidationRules(), inputs.output_folder(spark, out_dir)
+    )
 
 
 def csv_unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +47,17 @@ def validate_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return jobs.read_file_profiles(spark, run)
 
 
-def preprocess_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def preprocess_csv_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Turn all usable files into one cleaned, deduplicated and split data set, and return it."""
     run = jobs.preprocess_files(inputs.workspace(spark, out_dir), inputs.csv_files(spark, data_dir))
     return read_splits(spark, run).rows
 
 
-def merge_new_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_new_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the deduplicated data set, add the delivered texts that it lacks, and return it."""
     data_set = jobs.GrowingDataSet(spark, f"{inputs.state_folder(spark, out_dir)}/data_set")
     data_set.start_from(inputs.statements(spark, data_dir))

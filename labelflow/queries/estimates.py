@@ -33,5 +33,5 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split with nearly exact class shares, in which a text stays put as the data grows."""
-    assigned = assign_stable_splits(inputs.prepared(spark, data_dir).rows, SplitSettings())
-    return assigned.select("row_id", "label", "split")
+    rows = inputs.prepared_without_texts(spark, data_dir).rows
+    return assign_stable_splits(rows, SplitSettings()).select("row_id", "label", "split")

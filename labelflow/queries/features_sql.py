@@ -44,17 +44,20 @@ def compounds(texts: str) -> str:
         FROM {texts}
     ),
     placed AS (
-        SELECT row_id, unnest(tokens) AS written, generate_subscripts(tokens, 1) AS place FROM pieces
+        SELECT row_id, unnest(tokens) AS written, generate_subscripts(tokens, 1) AS place
+        FROM pieces
     ),
     marked AS (
         SELECT row_id, place, {lowered("written")} AS token,
-            regexp_matches(written, '\p{{Lu}}') AND NOT regexp_matches(written, '\p{{Ll}}') AS capitals,
+            regexp_matches(written, '\p{{Lu}}')
+                AND NOT regexp_matches(written, '\p{{Ll}}') AS capitals,
             min(place) FILTER (lower(written) = 'but') OVER (PARTITION BY row_id) AS first_but
         FROM placed
     ),
     valued AS (
         SELECT row_id, kind, {value}
-            * CASE WHEN place < first_but THEN 0.5 WHEN place > first_but THEN 1.5 ELSE 1 END AS value
+            * CASE WHEN place < first_but THEN 0.5 WHEN place > first_but THEN 1.5 ELSE 1 END
+            AS value
         FROM marked LEFT JOIN sentiment_lexicon USING (token)
         WINDOW in_text AS (PARTITION BY row_id ORDER BY place)
     ),
@@ -62,7 +65,8 @@ def compounds(texts: str) -> str:
     stressed AS (
         SELECT row_id, total, len(regexp_extract_all(text, '\?')) AS questions,
             total + sign(total) * (least(len(regexp_extract_all(text, '!')), 4) * 0.292
-                + CASE WHEN questions > 3 THEN 0.96 WHEN questions > 1 THEN questions * 0.18 ELSE 0 END
+                + CASE WHEN questions > 3 THEN 0.96
+                    WHEN questions > 1 THEN questions * 0.18 ELSE 0 END
             ) AS moved
         FROM {texts} LEFT JOIN sums USING (row_id)
     )
@@ -76,7 +80,8 @@ def _vocabulary(counts: str, limit: int = 60_000) -> str:
     counts AS ({counts}),
     frequent AS (
         SELECT term, sum(occurrences)::BIGINT AS total_count, count(*) AS doc_count
-        FROM counts GROUP BY term HAVING doc_count >= 2 ORDER BY total_count DESC, term LIMIT {limit}
+        FROM counts GROUP BY term HAVING doc_count >= 2
+        ORDER BY total_count DESC, term LIMIT {limit}
     ),
     vocabulary AS (
         SELECT term, (row_number() OVER (ORDER BY term) - 1)::INTEGER AS term_index, total_count,
@@ -89,12 +94,15 @@ def _weights(counts: str, key: str) -> str:
     return f"""
     SELECT row_id AS {key}, term, term_index,
         raw / sqrt(sum(raw * raw) OVER (PARTITION BY row_id)) AS weight
-    FROM (SELECT *, (1 + ln(occurrences)) * idf AS raw FROM {counts} JOIN vocabulary USING (term))"""
+    FROM (
+        SELECT *, (1 + ln(occurrences)) * idf AS raw FROM {counts} JOIN vocabulary USING (term)
+    )"""
 
 
 _WORD_VOCABULARY = _vocabulary(word_counts("prepared"))
 _WHOLE_TEXTS = "SELECT row_id, text AS units FROM prepared"
-_PADDED_WORDS = "SELECT row_id, ' ' || unnest(string_split(text, ' ')) || ' ' AS units FROM prepared"
+_PADDED_WORDS = """
+SELECT row_id, ' ' || unnest(string_split(text, ' ')) || ' ' AS units FROM prepared"""
 _SCALING = f"""
 fitted AS ({compounds("prepared")}),
 scaling AS (
@@ -137,7 +145,8 @@ WITH {_WORD_VOCABULARY}, {_SCALING},
 entries AS (
     SELECT row_id, term_index, weight FROM ({_weights("counts", "row_id")})
     UNION ALL
-    SELECT row_id, (SELECT count(*) FROM vocabulary)::INTEGER, (compound - {_FIT_MEAN}) / {_FIT_SCALE}
+    SELECT row_id, (SELECT count(*) FROM vocabulary)::INTEGER,
+        (compound - {_FIT_MEAN}) / {_FIT_SCALE}
     FROM fitted
 )
 SELECT row_id, label_id, max(term_index) + 1 AS size,

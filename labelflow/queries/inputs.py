@@ -6,9 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelflow.cluster.files import dated_name, scratch_path
+from labelflow.cluster.files import dated_name, lasting_path
 from labelflow.cluster.session import run_together
 from labelflow.cluster.sizing import Sized, spread
+from labelflow.functions.text import cleaned_stand_in
 from labelflow.operators.classifier import Classifier
 from labelflow.operators.prepare import Prepared, prepare
 from labelflow.sources.labelled import ROW_ID, LabelledData, read_parquet
@@ -49,6 +50,11 @@ def prepared(spark: SparkSession, data_dir: str) -> Prepared:
     return prepare(statements(spark, data_dir), ROW_KEYS)
 
 
+def prepared_without_texts(spark: SparkSession, data_dir: str) -> Prepared:
+    """The same rows, labels and counts, with a short digest in place of each text."""
+    return prepare(statements(spark, data_dir), ROW_KEYS, cleaned_stand_in)
+
+
 def new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled texts."""
     return spread(read_table(spark, data_dir, "new_texts"))
@@ -66,12 +72,13 @@ def lexicon(spark: SparkSession, data_dir: str) -> Sized:
 
 def prepared_with_lexicon(spark: SparkSession, data_dir: str) -> tuple[Prepared, Sized]:
     """The prepared rows and the sentiment lexicon, read side by side."""
-    return tuple(run_together(spark, [partial(read, spark, data_dir) for read in (prepared, lexicon)]))
+    reads = [partial(read, spark, data_dir) for read in (prepared, lexicon)]
+    return tuple(run_together(spark, reads))
 
 
 def state_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The given folder, or a new one that lasts as long as the application."""
-    return out_dir or scratch_path(spark, "output")
+    return out_dir or lasting_path(spark, "output")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -47,21 +47,21 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with what each stage of preprocessing drops and what each split gets."""
-    funnel = inputs.prepared(spark, data_dir).funnel
+    funnel = inputs.prepared_without_texts(spark, data_dir).funnel
     sizes = split.SplitSizes.of(funnel.rows_after_clean, SplitSettings())
     figures = {**asdict(funnel), **asdict(sizes)}
     return small_frame(spark, [figures], ", ".join(f"{name} bigint" for name in figures))
 
 
 def label_mapping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each label's id and size, and whether it is too small to split; writes the mapping as JSON."""
-    prepared = inputs.prepared(spark, data_dir)
+    """Each label's id and size, and whether it is too small to split; also written as JSON."""
+    prepared = inputs.prepared_without_texts(spark, data_dir)
     job.write_label_reports(prepared, inputs.output_folder(spark, out_dir))
     return prepared.labels.frame
 
 
 def _quotas(spark: SparkSession, data_dir: str) -> tuple[Sized, split.SplitSizes]:
-    prepared = inputs.prepared(spark, data_dir)
+    prepared = inputs.prepared_without_texts(spark, data_dir)
     sizes = split.SplitSizes.of(prepared.funnel.rows_after_clean, SplitSettings())
     return split.class_quotas(prepared.classes, sizes), sizes
 
@@ -83,18 +83,22 @@ def preprocess_dataset(spark: SparkSession, data_dir: str, out_dir: str | None =
     return job.read_splits(spark, run).rows
 
 
-def reload_processed_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the splits as CSV and read them back as training does, each row to 'fit' or to 'test'."""
+def reload_processed_splits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the splits as CSV and read them back as training does, to 'fit' or to 'test'."""
     settings = PreprocessingSettings(split_format="csv")
-    run = job.preprocess(inputs.workspace(spark, out_dir), inputs.statements_path(data_dir), settings)
+    run = job.preprocess(
+        inputs.workspace(spark, out_dir), inputs.statements_path(data_dir), settings
+    )
     role = F.when(F.col("split") == "test", "test").otherwise("fit")
     return job.read_splits(spark, run).rows.select("text", "label_id", "label", role.alias("role"))
 
 
 def train_rows_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The first 50 training rows with their label names, which preprocessing writes for inspection."""
+    """The 50 random training rows, with label names, that preprocessing writes for inspection."""
     run = job.preprocess(inputs.workspace(spark, out_dir), inputs.statements_path(data_dir))
-    return job.inspection_sample(job.read_splits(spark, run))
+    return job.read_sample(spark, run)
 
 
 def dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,9 @@ STRICTLY_CLEANED = f"WITH {PREPARATION} SELECT row_id, text FROM cleaned"
 
 LIGHTLY_CLEANED = f"""
 SELECT row_id,
-    trim(regexp_replace(replace(coalesce(statement, ''), chr(8203), ''), '[{SPACE}]+', ' ', 'g'), ' ')
-        AS text,
+    trim(
+        regexp_replace(replace(coalesce(statement, ''), chr(8203), ''), '[{SPACE}]+', ' ', 'g'), ' '
+    ) AS text,
     lower(text) IN {_PLACEHOLDERS} AS bad_text
 FROM statements"""
 

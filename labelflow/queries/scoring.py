@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.cluster.session import run_together, small_frame
+from labelflow.cluster.session import run_together
 from labelflow.operators import evaluation, model_checks, scoring
 from labelflow.operators.requests import parse_requests
 from labelflow.plans.predict import TEXT_KEYS, PredictionTable, predict_texts, read_predictions
 from labelflow.plans.promote import promote
 from labelflow.queries import inputs
 from labelflow.settings import RELEASE_ALIAS, SERVED_MODEL, SERVED_STAGE
-from labelflow.sources.models import load_model
+from labelflow.sources.models import load_models
 from labelflow.sources.tables import read_table
 
 
@@ -44,34 +44,31 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_staged_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged model's precision, recall and F1 for each label of the prepared rows."""
-    model, rows = inputs.staged_model(spark, data_dir), inputs.prepared(spark, data_dir).rows
-    outcomes = model_checks.outcomes(rows, inputs.ROW_KEYS, {SERVED_STAGE: model})
+    reads = [partial(read, spark, data_dir) for read in (inputs.staged_model, inputs.prepared)]
+    model, prepared = run_together(spark, reads)
+    outcomes = model_checks.outcomes(prepared.rows, inputs.ROW_KEYS, model)
     return evaluation.label_scores(evaluation.confusion_counts(outcomes))
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all stored versions of the served model on the prepared rows, against the staged one."""
+    """Score all stored versions of the served model on the prepared rows, against the staged."""
     served = read_table(spark, data_dir, "model_versions").where(F.col("name") == SERVED_MODEL)
-    stored = served.join(read_table(spark, data_dir, "models"), "model_id", "left_semi")
-    model_ids = sorted(stored.agg(F.collect_set("model_id")).first()[0])
-    if not model_ids:
-        schema = (
-            "version bigint, current_stage string, row_count bigint, accuracy double, "
-            "macro_f1 double, changed_rows bigint"
-        )
-        return small_frame(spark, [], schema)
-
-    staged = served.where(F.col("current_stage") == SERVED_STAGE).agg(F.max_by("model_id", "version"))
-    prepared, (baseline,), *models = run_together(
+    stored = read_table(spark, data_dir, "models").select(F.col("model_id").alias("stored_id"))
+    staged_version = F.when(F.col("current_stage") == SERVED_STAGE, F.col("version"))
+    model_ids, baseline = (
+        served.join(stored, F.col("model_id") == F.col("stored_id"), "left")
+        .agg(F.collect_set("stored_id"), F.max_by("stored_id", staged_version))
+        .first()
+    )
+    prepared, models = run_together(
         spark,
         [
             partial(inputs.prepared, spark, data_dir),
-            staged.first,
-            *(partial(load_model, spark, data_dir, model_id) for model_id in model_ids),
+            partial(load_models, spark, data_dir, model_ids),
         ],
     )
-    outcomes = model_checks.outcomes(prepared.rows, inputs.ROW_KEYS, dict(zip(model_ids, models)))
-    scores = model_checks.compare_outcomes(outcomes, inputs.ROW_KEYS, baseline)
+    by_id = dict(zip(model_ids, models))
+    scores = model_checks.compare_models(prepared.rows, inputs.ROW_KEYS, by_id, baseline)
     return served.join(scores, "model_id").select(
         "version",
         "current_stage",
@@ -82,8 +79,10 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rescore_after_promotion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the staged model's predictions, promote the newest version, and bring them up to date."""
+def rescore_after_promotion(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the staged model's predictions, promote the newest version, and update them."""
     workspace = inputs.workspace(spark, out_dir, catalog=data_dir)
     table = PredictionTable(spark, f"{workspace.root}/predictions")
     table.start_from(inputs.new_texts(spark, data_dir), workspace.load_version())

@@ -29,15 +29,18 @@ def _scores(texts: str, versions: str) -> str:
         FROM chosen
     )
     SELECT row_id, version, label,
-        intercept + sentiment_coef * (compound * sentiment_weight - sentiment_mean) / sentiment_scale
+        intercept
+            + sentiment_coef * (compound * sentiment_weight - sentiment_mean) / sentiment_scale
             + coalesce(product, 0) AS score,
-        (row_number() OVER (PARTITION BY row_id, version ORDER BY score DESC, place))::INTEGER AS rank
+        (row_number() OVER (PARTITION BY row_id, version ORDER BY score DESC, place))::INTEGER
+            AS rank
     FROM (SELECT *, unnest((SELECT list(version) FROM chosen)) AS version FROM ({compounds(texts)}))
     JOIN class_rows USING (version) LEFT JOIN products USING (row_id, version, place)"""
 
 
 def _predictions(texts: str, versions: str = _STAGED) -> str:
-    return f"(SELECT row_id, version, label AS prediction FROM ({_scores(texts, versions)}) WHERE rank = 1)"
+    scores = _scores(texts, versions)
+    return f"(SELECT row_id, version, label AS prediction FROM ({scores}) WHERE rank = 1)"
 
 
 STAGED_PREDICTIONS = f"""
@@ -49,7 +52,8 @@ WITH tidy AS (SELECT text_id AS row_id, {cleaned("text")} AS text FROM new_texts
 SELECT row_id AS text_id, text AS cleaned_text, prediction
 FROM tidy JOIN {_predictions("tidy")} USING (row_id)"""
 
-DECISION_SCORES = f"SELECT row_id AS text_id, label, score, rank FROM ({_scores(NEW_TEXTS, _STAGED)})"
+DECISION_SCORES = f"""
+SELECT row_id AS text_id, label, score, rank FROM ({_scores(NEW_TEXTS, _STAGED)})"""
 
 CLEANING_SHIFT = f"""
 WITH {PREPARATION}

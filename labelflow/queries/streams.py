@@ -23,7 +23,9 @@ def _serve(spark: SparkSession, data_dir: str, out_dir: str | None, endpoint: st
     return job.catch_up(stream_table(spark, data_dir, "score_requests"))
 
 
-def serve_predict_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def serve_predict_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Answer JSON calls that each carry a list of texts: one row per text."""
     return _serve(spark, data_dir, out_dir, PREDICT_ENDPOINT)
 
@@ -33,31 +35,41 @@ def serve_form_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _serve(spark, data_dir, out_dir, FORM_ENDPOINT)
 
 
-def serve_invocations_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def serve_invocations_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Answer calls that each carry a table of texts: one list of predictions per call."""
     return _serve(spark, data_dir, out_dir, INVOCATIONS_ENDPOINT)
 
 
-def stream_prediction_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_prediction_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the daily counts of served predictions over all endpoints."""
     model = inputs.staged_model(spark, data_dir)
     job = DailyPredictionCounts(spark, inputs.state_folder(spark, out_dir), model)
     return job.catch_up(stream_table(spark, data_dir, "score_requests"))
 
 
-def stream_validate_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_validate_statements(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the validation profile and verdict of all labelled rows that have arrived."""
     job = RunningValidation(spark, inputs.state_folder(spark, out_dir))
     return job.catch_up(stream_table(spark, data_dir, "statements"))
 
 
-def stream_dedup_keep_first(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_dedup_keep_first(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the cleaned, deduplicated data set while labelled rows arrive in any order."""
     job = RunningDeduplication(spark, inputs.state_folder(spark, out_dir))
     return job.catch_up(stream_table(spark, data_dir, "statements"))
 
 
-def stream_ingest_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ingest_csv_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Land each delivered file exactly once, and return the ledger of outcomes."""
     job = RunningIngest(spark, inputs.state_folder(spark, out_dir))
     ledger = job.catch_up(stream_table(spark, data_dir, "csv_files"))
@@ -70,7 +82,9 @@ def stream_term_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
     return job.catch_up(stream_table(spark, data_dir, "new_texts"))
 
 
-def stream_confusion_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_confusion_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each run's confusion counts and accuracy while its test outcomes arrive."""
     job = RunningConfusion(spark, inputs.state_folder(spark, out_dir))
     return job.catch_up(stream_table(spark, data_dir, "run_predictions"))

@@ -32,7 +32,9 @@ def run_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("passed", evaluation.passes(QualityGate()))
 
 
-def classification_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def classification_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Precision, recall, F1 and support per run and label, with averages; one JSON line per run."""
     scores = evaluation.label_scores(_confusion_counts(spark, data_dir), _PER_RUN)
     staged = stage(scores, "label-scores").frame
@@ -58,7 +60,9 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.leaderboard(*logged)
 
 
-def register_passing_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_passing_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Register each finished, passing run once in a copy of the registry, and return the copy."""
     registry = inputs.workspace(spark, out_dir, catalog=data_dir).registry
     known = registry.versions().select("name", "version", F.lit(False).alias("is_new"))
@@ -72,7 +76,9 @@ def resolve_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.resolve_versions(read_table(spark, data_dir, "model_versions"), RELEASE_ALIAS)
 
 
-def promote_model_alias(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def promote_model_alias(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Point 'champion' at every model's newest version, and list all aliases before and after."""
     workspace = inputs.workspace(spark, out_dir, catalog=data_dir)
     before = workspace.registry.versions()

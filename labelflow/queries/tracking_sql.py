@@ -3,7 +3,8 @@
 # Common table expressions from `outcomes` (run_id, true_label, predicted_label) to `label_scores`.
 LABEL_SCORES = """
 run_labels AS (
-    SELECT run_id, true_label AS label FROM outcomes UNION SELECT run_id, predicted_label FROM outcomes
+    SELECT run_id, true_label AS label FROM outcomes
+    UNION SELECT run_id, predicted_label FROM outcomes
 ),
 label_scores AS (
     SELECT run_id, label,
@@ -43,7 +44,8 @@ CONFUSION_COUNTS = f"""
 WITH {_SAVED}
 SELECT run_id, true_label, predicted_label, count(*) AS row_count, run_accuracy
 FROM (
-    SELECT *, avg((true_label = predicted_label)::INTEGER) OVER (PARTITION BY run_id) AS run_accuracy
+    SELECT *,
+        avg((true_label = predicted_label)::INTEGER) OVER (PARTITION BY run_id) AS run_accuracy
     FROM outcomes
 ) GROUP BY ALL"""
 

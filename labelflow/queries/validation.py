@@ -16,7 +16,7 @@ from labelflow.sources.tables import read_table
 
 
 def validate_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the validation job, and return the data set's figures, anomalies and verdict as one row."""
+    """Run the validation job, and return its figures, anomalies and verdict as one row."""
     run = job.validate(inputs.workspace(spark, out_dir), inputs.statements_path(data_dir))
     return small_frame(spark, [run.results["profile"]], profile.PROFILE_SCHEMA)
 
@@ -76,13 +76,17 @@ def duplicate_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_groups(inputs.statements(spark, data_dir), "row_id")
 
 
-def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_bad_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write every row that breaks a rule, with all its reasons, to a quarantine table."""
     bad = bad_rows(profile.describe_texts(inputs.statements(spark, data_dir)), ValidationRules())
     return store(bad, f"{inputs.output_folder(spark, out_dir)}/quarantine.parquet").frame
 
 
-def anomaly_rows_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def anomaly_rows_sample(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The first 2000 bad rows, also written as CSV for a person to inspect."""
     data, folder = inputs.labelled_data(spark, data_dir), inputs.output_folder(spark, out_dir)
     sample = job.write_bad_row_sample(data, job.stage_descriptions(data), ValidationRules(), folder)

@@ -2,7 +2,8 @@
 
 SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
-_ALLOWED = "('Anxiety', 'Bipolar', 'Depression', 'Normal', 'Personality disorder', 'Stress', 'Suicidal')"
+_ALLOWED = """
+('Anxiety', 'Bipolar', 'Depression', 'Normal', 'Personality disorder', 'Stress', 'Suicidal')"""
 
 _MEASURED = f"""
 measured AS (
@@ -62,9 +63,12 @@ ranged AS (
         min(token_count) OVER () - pad AS low, max(token_count) OVER () + pad - low AS width
     FROM measured
 ),
-tried AS (SELECT *, unnest(range(40))::INTEGER AS bin, (token_count - low) * 40 AS scaled FROM ranged)
+tried AS (
+    SELECT *, unnest(range(40))::INTEGER AS bin, (token_count - low) * 40 AS scaled FROM ranged
+)
 SELECT bin, low + bin * width / 40 AS bin_low, low + (bin + 1) * width / 40 AS bin_high,
-    count(*) FILTER (scaled >= bin * width AND (scaled < (bin + 1) * width OR bin = 39)) AS row_count
+    count(*) FILTER (scaled >= bin * width AND (scaled < (bin + 1) * width OR bin = 39))
+        AS row_count
 FROM tried GROUP BY ALL"""
 
 LABEL_DISTRIBUTION = f"""

@@ -87,7 +87,10 @@ def read_parquet(spark: SparkSession, path: str) -> LabelledData:
     scan = spark.read.parquet(path)
     if ROW_ID in scan.columns:
         return map_columns(spread(scan))
-    place = {"source_file": F.col("_metadata.file_path"), "source_row": F.col("_metadata.row_index")}
+    place = {
+        "source_file": F.col("_metadata.file_path"),
+        "source_row": F.col("_metadata.row_index"),
+    }
     data = map_columns(spread(scan.withColumns(place)), tuple(place))
     return LabelledData(data.rows, data.order, data.columns[: len(scan.columns)])
 

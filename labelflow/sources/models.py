@@ -5,10 +5,12 @@ A folder may hold one model, as training saves it, or a whole catalog of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.cluster.session import run_together, small_frame
@@ -49,28 +51,40 @@ def save_model(model: Classifier, model_id: str, folder: str) -> None:
         "model_terms": terms,
         "sentiment_lexicon": model.lexicon.frame,
     }
-    run_together(
-        spark,
-        [lambda name=name: tables[name].write.parquet(table_path(folder, name)) for name in tables],
-    )
+    writes = [
+        partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()
+    ]
+    run_together(spark, writes)
 
 
-def load_model(spark: SparkSession, folder: str, model_id: str) -> Classifier:
-    """Load a model. Its terms stay a table; one that names no analyzer is over words."""
-    is_it = F.col("model_id") == model_id
+def load_models(spark: SparkSession, folder: str, model_ids: Sequence[str]) -> list[Classifier]:
+    """Load models that share a folder, and with it a lexicon. Their terms stay tables."""
+
+    def read_headers() -> dict[str, Row]:
+        wanted = read_table(spark, folder, "models").where(F.col("model_id").isin(*model_ids))
+        return {header.model_id: header for header in wanted.collect()}
+
+    def read_terms(model_id: str) -> Sized:
+        terms = read_table(spark, folder, "model_terms").where(F.col("model_id") == model_id)
+        return measure(terms.drop("model_id"))
+
+    reads = [read_headers, partial(read_lexicon, spark, table_path(folder, "sentiment_lexicon"))]
+    reads += [partial(read_terms, model_id) for model_id in model_ids]
     try:
-        header, terms, lexicon = run_together(
-            spark,
-            [
-                lambda: read_table(spark, folder, "models").where(is_it).first(),
-                lambda: measure(read_table(spark, folder, "model_terms").where(is_it).drop("model_id")),
-                lambda: read_lexicon(spark, table_path(folder, "sentiment_lexicon")),
-            ],
-        )
+        headers, lexicon, *terms = run_together(spark, reads)
     except AnalysisException as error:
-        raise ModelNotFoundError(f"cannot load the model {model_id}: {error}") from error
-    if header is None:
-        raise ModelNotFoundError(f"the model {model_id} is not stored in {folder}")
+        raise ModelNotFoundError(f"cannot load {', '.join(model_ids)}: {error}") from error
+    if missing := [model_id for model_id in model_ids if model_id not in headers]:
+        raise ModelNotFoundError(f"the model {missing[0]} is not stored in {folder}")
+    return [_classifier(headers[each], its, lexicon) for each, its in zip(model_ids, terms)]
+
+
+def load_model(spark: SparkSession, folder: str, model_id: str) -> Classifier:
+    """Load one model."""
+    return load_models(spark, folder, [model_id])[0]
+
+
+def _classifier(header: Row, terms: Sized, lexicon: Sized) -> Classifier:
     return Classifier(
         TermSettings(header.analyzer or "word", header.ngram_min, header.ngram_max),
         terms,

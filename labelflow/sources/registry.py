@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.files import scratch_scope
 from labelflow.cluster.session import small_frame
 from labelflow.errors import ModelNotFoundError
 from labelflow.operators import versions
@@ -63,4 +64,5 @@ class Registry:
         self._change(versions.with_stage, name, version, stage)
 
     def _change(self, change: Callable[..., DataFrame], *arguments: object) -> None:
-        self._table.update(lambda present: change(present, *arguments))
+        with scratch_scope(self._table.spark):
+            self._table.update(lambda present: change(present, *arguments))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.cluster import files
+from labelflow.cluster.sizing import Sized, measure
 
 # RFC 4180 quoting, with padding kept and the empty string told apart from null.
 CSV_DIALECT = {
@@ -19,7 +21,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-ENTRIES_PER_DOCUMENT = 100_000
+BYTES_PER_DOCUMENT = 16 * 2**20
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
@@ -43,25 +45,29 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def json_object(key: Column, value: Column, *order: Column) -> Column:
-    """Aggregate rows to a JSON object for :func:`write_document`, by ascending ``order``."""
+    """Aggregate the rows that have a key to a JSON object, by ascending ``order``."""
     member = F.struct(key.cast("string"), value).alias("member")
-    return F.map_from_entries(F.sort_array(F.collect_list(F.struct(*order, member)))["member"])
+    members = F.collect_list(F.when(key.isNotNull(), F.struct(*order, member)))
+    return F.map_from_entries(F.sort_array(members)["member"])
 
 
-def write_document(
-    entries: DataFrame, at_most: int, document: Column, path: str, unless_empty: bool = False
+def write_documents(
+    entries: Sized, folder: str, documents: Mapping[str, Column], unless_empty: bool = False
 ) -> None:
-    """Aggregate up to ``at_most`` entries to a JSON document and write it on one line.
+    """Aggregate entries to JSON documents, and write each as ``<name>.json`` on one line.
 
-    Should they be too many for one document, the path becomes a folder with several documents of
-    the same shape, which ``spark.read.json`` reads just the same.
+    Should the entries be too many for one document, each path becomes a folder with several
+    documents of the same shape, which ``spark.read.json`` reads just the same.
     """
-    text = F.to_json(document).alias("document")
-    size = at_most if at_most <= ENTRIES_PER_DOCUMENT else entries.count()
-    if size > ENTRIES_PER_DOCUMENT:
-        page = F.pmod(F.xxhash64(*entries.columns), F.lit(math.ceil(size / ENTRIES_PER_DOCUMENT)))
-        entries.groupBy(page).agg(text).select("document").write.text(path)
+    texts = [F.to_json(document).alias(name) for name, document in documents.items()]
+    size = entries.bytes if entries.bytes <= BYTES_PER_DOCUMENT else measure(entries.frame).bytes
+    if size > BYTES_PER_DOCUMENT:
+        page = F.pmod(F.xxhash64(*entries.frame.columns), math.ceil(size / BYTES_PER_DOCUMENT))
+        paged = entries.frame.groupBy(page).agg(*texts)
+        for name in documents:
+            paged.select(name).write.text(f"{folder}/{name}.json")
         return
-    whole = entries.agg(text, F.count("*").alias("entries")).first()
-    if whole.entries or not unless_empty:
-        files.write_bytes(entries.sparkSession, path, whole.document.encode())
+    count, *contents = entries.frame.agg(F.count("*"), *texts).collect()[0]
+    if count or not unless_empty:
+        for name, content in zip(documents, contents):
+            files.write_bytes(entries.frame.sparkSession, f"{folder}/{name}.json", content.encode())

@@ -38,7 +38,7 @@ def _checked(run_id: str) -> str:
 
 @dataclass
 class Run:
-    """One attempt at a run. ``results`` holds what later jobs need beyond the files in ``folder``."""
+    """One attempt at a run. ``results`` holds what later jobs need besides its ``folder``."""
 
     run_id: str
     attempt: str
@@ -68,11 +68,12 @@ class RunLog:
 
     @contextmanager
     def start(self, job: str, run_id: str | None = None) -> Iterator[Run]:
-        """Open a run, and record it as finished or failed when the block ends."""
+        """Open a run. When the block ends it is recorded, and its scratch space is freed."""
         run_id, attempt = _checked(run_id or uuid4().hex), files.dated_name()
         run = Run(run_id, attempt, job, self._folder(run_id, attempt))
         try:
-            yield run
+            with files.scratch_scope(self.spark):
+                yield run
             run.status = FINISHED
         except BaseException as error:
             run.status, run.results = FAILED, {"error": f"{type(error).__name__}: {error}"}

@@ -70,7 +70,7 @@ class AppendTable:
 
 
 class SnapshotTable(AppendTable):
-    """A table of which every part is a whole new state. Before the first it reads as ``initial``."""
+    """A table of which every part is a whole new state. It starts out as ``initial``."""
 
     def __init__(
         self,

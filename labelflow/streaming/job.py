@@ -50,7 +50,8 @@ class StreamingJob(ABC):
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         writer = writer.foreachBatch(self._store_batch).trigger(**trigger)
         # Streams with state run without adaptive execution, so the default of 200 never adapts.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = {"spark.sql.shuffle.partitions": str(cores)}
         with unless_set(stream.sparkSession, _STATE_ON_DISK | partitions):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 

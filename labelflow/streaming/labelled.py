@@ -51,7 +51,9 @@ class RunningValidation(StatefulJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, rules: ValidationRules = ValidationRules()):
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: ValidationRules = ValidationRules()
+    ):
         super().__init__(spark, folder)
         self.rules = rules
         self.tally = KeyedTable(spark, f"{folder}/tally", _TALLY, summing(*_TALLY_KEYS))
@@ -61,9 +63,10 @@ class RunningValidation(StatefulJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         self._num_cols = len(stream.columns)
         rows = map_columns(stream).rows.select("text", "label")
+        both_kinds = F.explode(F.lit([False, True])).alias("is_pair")
         members = (
             profile.describe_texts(rows)
-            .select("digest", "token_count", "label", F.explode(F.lit([False, True])).alias("is_pair"))
+            .select("digest", "token_count", "label", both_kinds)
             .withColumn("label", F.when(F.col("is_pair"), F.col("label")))
         )
         totals = members.groupBy("digest", "label", "is_pair").agg(F.count("*").alias("total"))

@@ -57,7 +57,8 @@ class EndpointServer(StatefulJob):
     def __init__(self, spark: SparkSession, folder: str, model: Classifier, endpoint: str):
         super().__init__(spark, folder)
         self.model, self.endpoint, self._reply = model, endpoint, _REPLIES[endpoint]
-        self.answers = AppendTable(spark, f"{folder}/answers", f"request_id bigint, {self._reply.schema}")
+        schema = f"request_id bigint, {self._reply.schema}"
+        self.answers = AppendTable(spark, f"{folder}/answers", schema)
         self.rejected = AppendTable(
             spark, f"{folder}/rejected", "request_id bigint, received_at timestamp, body string"
         )
@@ -97,7 +98,10 @@ class DailyPredictionCounts(StatefulJob):
         counts = (
             predict(texts_of(batch, "day"), TEXT_IN_REQUEST, self.model)
             .groupBy("day", "prediction")
-            .agg(F.count("*").alias("text_count"), F.count_distinct("request_id").alias("request_count"))
+            .agg(
+                F.count("*").alias("text_count"),
+                F.count_distinct("request_id").alias("request_count"),
+            )
         )
         self.counts.write(part, counts)
 

@@ -71,7 +71,11 @@ def learnable_statements(per_label=60, seed=3):
     """Rows of (row_id, statement, status) whose wording gives their label away."""
     draw = random.Random(seed)
     shared = "the day was very long and not good at home".split()
-    topics = {"Anxiety": "worry fear panic", "Normal": "calm walk lunch", "Stress": "rush exam deadline"}
+    topics = {
+        "Anxiety": "worry fear panic",
+        "Normal": "calm walk lunch",
+        "Stress": "rush exam deadline",
+    }
     pairs = [
         (" ".join(draw.sample(draw.choices(words.split(), k=3) + draw.sample(shared, 5), 8)), label)
         for _ in range(per_label)

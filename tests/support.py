@@ -70,7 +70,7 @@ def read_rows(data_dir, table):
 
 
 def run_sql(data_dir, sql):
-    """Run DuckDB SQL over a folder of tables; return its rows and its columns with Spark's types."""
+    """Run DuckDB SQL over a folder of tables; return its rows and its Spark column types."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path

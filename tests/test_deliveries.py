@@ -173,7 +173,9 @@ def test_all_files_are_preprocessed_as_one_data_set(spark, tables, files, record
 
 def test_merging_keeps_what_came_first_and_can_be_repeated(spark, tables, records, tmp_path):
     stored = plain.first_usable(tuple(r.values()) for r in support.read_rows(tables, "statements"))
-    merged = {text: (label, None, *key) for text, (key, label) in plain.first_usable(records).items()}
+    merged = {
+        text: (label, None, *key) for text, (key, label) in plain.first_usable(records).items()
+    }
     merged |= {text: (label, key, None, None) for text, (key, label) in stored.items()}
     for _ in range(2):
         result = deliveries.merge_new_deliveries(spark, tables, str(tmp_path))

@@ -22,7 +22,9 @@ def test_scores_of_a_known_report(spark):
     missed = [k for k in range(7) for _ in range(true[k] - correct[k])]
     wrong = [k for k in range(7) for _ in range(predicted[k] - correct[k])]
     pairs = list(zip(missed, wrong[len(wrong) // 2 :] + wrong))
-    cells = [(str(k), str(k), correct[k]) for k in range(7)] + [(str(a), str(b), 1) for a, b in pairs]
+    cells = [(str(k), str(k), correct[k]) for k in range(7)] + [
+        (str(a), str(b), 1) for a, b in pairs
+    ]
     scores = evaluation.overall_scores(frame(spark, cells, COUNTS))
     assert_rows(scores, [(10199, 0.7656633003235611, 0.7122338150368354)])
 

@@ -1,6 +1,7 @@
 """Vocabularies, TF-IDF weights and scoring, with broadcast tables and with joins."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -57,13 +58,17 @@ def test_scores_ranks_and_predictions(spark, model, any_size):
         ranked = enumerate(sorted(scores, key=lambda label: -scores[label]), start=1)
         expected += [(row_id, label, scores[label], rank) for rank, label in ranked]
     assert_rows(scoring.decision_scores(rows, ["row_id"], model), expected)
-    predictions = [(row_id, TEXTS[row_id], label) for row_id, label, _, rank in expected if rank == 1]
+    predictions = [
+        (row_id, TEXTS[row_id], label) for row_id, label, _, rank in expected if rank == 1
+    ]
     assert_rows(scoring.predict(rows, ["row_id"], model), predictions)
 
 
 def test_a_tie_goes_to_the_earlier_class(spark, model):
     assert samples.sample_scores("")["Normal"] == samples.sample_scores("")["Stress"]
-    assert scoring.predict(texts_frame(spark, [""]), ["row_id"], model).first().prediction == "Normal"
+    assert scoring.predict(
+        texts_frame(spark, [""]), ["row_id"], model
+    ).first().prediction == "Normal"
 
 
 def test_a_model_that_can_be_broadcast_scores_without_a_shuffle(spark, model, capsys):
@@ -79,3 +84,18 @@ def test_the_text_to_score_is_the_column_text_or_the_only_one(spark):
     assert_rows(as_text_frame(rows.drop("text"), ["id"]), [(1, "2")])
     with pytest.raises(ColumnMappingError):
         as_text_frame(rows.withColumnRenamed("text", "body"), ["id"])
+
+
+@pytest.mark.parametrize("limit", [30, 10_000])
+def test_counting_long_ngrams_from_frequent_pairs_loses_none(spark, limit):
+    draw = random.Random(2)
+    phrases = ["aa bb cc dd", "bb cc", "cc aa", *(f"w{n}" for n in range(12))]
+    texts = [" ".join(draw.choices(phrases, k=6)) for _ in range(60)]
+    counts = [plain.terms(text, "word", 1, 4) for text in texts]
+    totals, docs = sum(counts, Counter()), Counter(term for text in counts for term in text)
+    ranked = sorted((term for term in totals if docs[term] >= 2), key=lambda t: (-totals[t], t))
+    fitted = fit_vocabulary(
+        texts_frame(spark, texts), len(texts), TermSettings("word", 1, 4, limit)
+    )
+    expected = [(term, totals[term], docs[term]) for term in ranked[:limit]]
+    assert_rows(fitted.select("term", "total_count", "doc_count"), expected)

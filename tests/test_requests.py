@@ -72,7 +72,9 @@ def decoded(request_id, endpoint, body):
 
 
 def test_odd_calls_delivered_twice(spark):
-    calls = [(endpoint, body) for endpoint, bodies in BODIES.items() for body in [None, "", *bodies]]
+    calls = [
+        (endpoint, body) for endpoint, bodies in BODIES.items() for body in [None, "", *bodies]
+    ]
     rows = [(request_id, NOON, *call) for request_id, call in enumerate(calls)]
     parsed = parse_requests(frame(spark, rows * 2, SCHEMAS["score_requests"]))
     expected = [decoded(request_id, *call) for request_id, call in enumerate(calls)]

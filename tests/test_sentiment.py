@@ -67,7 +67,9 @@ def test_full_rules_extend_the_main_rules(spark, lexicon):
 
 
 def test_polarity_shares(spark, lexicon):
-    scored = polarity_scores(texts_frame(spark, ["good and bad", "so so", None]), ["row_id"], lexicon)
+    scored = polarity_scores(
+        texts_frame(spark, ["good and bad", "so so", None]), ["row_id"], lexicon
+    )
     expected = [(0, 2.9 / 7.4, 1 / 7.4, 3.5 / 7.4), (1, 0.0, 1.0, 0.0), (2, 0.0, 0.0, 0.0)]
     assert_rows(scored.drop("compound"), expected)
 

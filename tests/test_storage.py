@@ -1,11 +1,13 @@
 """Stored tables, reports and scratch space."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from labelflow.cluster import files, sizing
+from labelflow.cluster.session import run_together
 from labelflow.errors import SettingsError
 from labelflow.plans.preprocess import read_label_mapping, write_label_mapping
 from labelflow.sources import reports
@@ -51,7 +53,7 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
 
 
 def test_a_mapping_too_large_for_one_document_is_written_in_pages(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(reports, "ENTRIES_PER_DOCUMENT", 10)
+    monkeypatch.setattr(reports, "BYTES_PER_DOCUMENT", 1000)
     labels = [(label_id, f"label {label_id}") for label_id in range(45)]
     mapping = sizing.measure(frame(spark, labels, "label_id int, label string"))
     write_label_mapping(mapping, str(tmp_path))
@@ -65,6 +67,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert (staged.rows, staged.figures) == (2, {"total": 3})
 
 
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    def staged_file():
+        (name,) = sizing.stage(frame(spark, [("a", 1)], SCHEMA), "rows").frame.inputFiles()
+        return Path(urlparse(name).path)
+
+    earlier = staged_file()
+    with files.scratch_scope(spark):
+        (inside,) = run_together(spark, [staged_file])
+        assert inside.exists()
+    assert earlier.exists() and not inside.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(files, "_SHARED_FOLDER_SETTING", "not.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -24,11 +24,20 @@ from tests.samples import NOON, sample_prediction, write_catalog
 from tests.support import add_file, assert_matches_sql, assert_rows
 
 STATEMENTS = [
-    [(7, "Same text", "Normal"), (8, None, "Normal"), (9, "twice now", "Stress"), (10, "twice now", None)],
+    [
+        (7, "Same text", "Normal"),
+        (8, None, "Normal"),
+        (9, "twice now", "Stress"),
+        (10, "twice now", None),
+    ],
     [(2, "same text", "Stress"), (11, "Same text", "Anxiety"), (12, None, "Normal")],
     [(1, "SAME text", None), (13, "Same text", "Normal"), (14, "a b", "Bipolar"), (15, " ", "odd")],
 ]
-TEXTS = [[(1, "one two one"), (2, None)], [(3, "Three")], [(4, "one two"), (5, "three"), (6, "four")]]
+TEXTS = [
+    [(1, "one two one"), (2, None)],
+    [(3, "Three")],
+    [(4, "one two"), (5, "three"), (6, "four")],
+]
 OUTCOMES = [
     [("a", 1, "x", "x"), ("a", 2, "x", "y"), ("a", 2, "x", "y")],
     [("a", 1, "x", "x"), ("b", 1, "x", "x"), ("b", 2, None, "x")],
@@ -40,7 +49,12 @@ CALLS = [
     (3, NOON, "/", urlencode({"user_text": "not good & worry"})),
     (4, NOON + timedelta(hours=12), "/", "user_text="),
     (5, NOON + timedelta(hours=12), "/predict", json.dumps({"text": ["calm"]})),
-    (6, NOON, "/invocations", json.dumps({"dataframe_records": [{"a": "deadline"}, {"a": "worry"}]})),
+    (
+        6,
+        NOON,
+        "/invocations",
+        json.dumps({"dataframe_records": [{"a": "deadline"}, {"a": "worry"}]}),
+    ),
     (7, NOON, "/invocations", None),
     (8, NOON - timedelta(days=400), "/predict", json.dumps({"text": ["very BAD day"]})),
     (9, NOON, "/elsewhere", json.dumps({"text": ["worry"]})),

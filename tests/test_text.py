@@ -70,3 +70,9 @@ def test_slices_cover_a_batch_without_cutting_a_text():
     parts = [texts[part] for part in ngrams.slices(pa.array(texts))]
     assert len(parts) > 1
     assert sum(parts, []) == texts
+
+
+def test_ngrams_can_be_confined_to_listed_pairs():
+    pairs = pa.array(["aa bb", "bb cc", "dd ee", "ee aa"])
+    counts = counted_ngrams(["aa bb cc dd ee", "aa bb"], "word", 2, 4, pairs)
+    assert counts == [Counter(["aa bb", "bb cc", "dd ee", "aa bb cc"]), Counter(["aa bb"])]

@@ -43,7 +43,7 @@ def test_the_reloaded_model_predicts_as_it_was_evaluated(spark, data_dir, tmp_pa
     workspace = Workspace(spark, str(tmp_path))
     run = workspace.log.require(TRAINING_JOB)
     assert run.metrics == pytest.approx({"test_accuracy": accuracy, "test_macro_f1": macro_f1})
-    outcomes = spark.read.parquet(f"{run.folder}/test_outcomes.parquet").drop("model_id")
+    outcomes = spark.read.parquet(f"{run.folder}/test_outcomes.parquet")
     assert_rows(outcomes, [(row.row_id, row.label, row.prediction) for row in held_out])
     report = support.read_json(f"{run.folder}/classification_report.json")
     assert report["macro avg"]["f1-score"] == pytest.approx(macro_f1)
@@ -80,7 +80,9 @@ def test_sweep_records_every_setting_and_picks_the_best(spark, small_data_dir, t
 
 
 def test_ablation_differs_only_on_the_changed_rows(spark, small_data_dir, tmp_path):
-    without, with_it = sorted(training.sentiment_ablation(spark, small_data_dir, str(tmp_path)).collect())
+    without, with_it = sorted(
+        training.sentiment_ablation(spark, small_data_dir, str(tmp_path)).collect()
+    )
     assert (without.with_sentiment, with_it.with_sentiment) == (False, True)
     gap = abs(with_it.test_accuracy - without.test_accuracy) * with_it.test_rows
     assert round(gap) <= with_it.changed_rows == without.changed_rows
@@ -92,7 +94,9 @@ def test_ablation_differs_only_on_the_changed_rows(spark, small_data_dir, tmp_pa
 
 def test_release_on_the_tables_mostly_agrees_with_the_staged_model(spark, data_dir):
     rows = training.retrain_and_release(spark, data_dir).collect()
-    staged = {row[0]: row[3] for row in support.run_sql(data_dir, scoring_sql.STAGED_PREDICTIONS)[0]}
+    staged = {
+        row[0]: row[3] for row in support.run_sql(data_dir, scoring_sql.STAGED_PREDICTIONS)[0]
+    }
     assert sorted(row.text_id for row in rows) == sorted(staged)
     assert len({(row.validation_status, row.released, row.version) for row in rows}) == 1
     assert sum(row.prediction == staged[row.text_id] for row in rows) >= len(rows) / 2
@@ -104,7 +108,8 @@ def project(spark, tmp_path):
     tables = samples.write_catalog(tmp_path / "tables")
     support.add_file(tables, "statements", samples.learnable_statements())
     support.add_file(tables, "new_texts", [(1, "Panic and FEAR"), (2, "exam rush"), (3, "lunch")])
-    paths = inputs.statements_path(tables), inputs.lexicon_path(tables), inputs.new_texts_path(tables)
+    names = "statements", "sentiment_lexicon", "new_texts"
+    paths = [f"{tables}/{name}.parquet" for name in names]
     return Workspace(spark, f"{tmp_path}/workspace", tables), "march", *paths
 
 

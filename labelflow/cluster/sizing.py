@@ -37,14 +37,19 @@ class Sized:
         """Whether the rows are known to be few enough to send to every executor."""
         return self.bytes <= BROADCAST_BYTES
 
-    @cached_property
-    def shared(self) -> Broadcast[pa.Table]:
-        """The rows as a broadcast Arrow table, for lookups inside tasks. They must fit."""
+    def broadcast(self, sorted_by: str | None = None) -> Broadcast[pa.Table]:
+        """Send the rows, which must fit, to the executors as an Arrow table for lookups."""
         if not self.fits_broadcast:
             raise ValueError(f"a table of up to {self.bytes} bytes is too large to broadcast")
-        table = self.frame.toArrow().combine_chunks()
+        table = self.frame.toArrow()
+        table = table.sort_by(sorted_by) if sorted_by else table.combine_chunks()
         return self.frame.sparkSession.sparkContext.broadcast(table)
 
+    @cached_property
+    def shared(self) -> Broadcast[pa.Table]:
+        """One :meth:`broadcast` for all uses of the table."""
+        return self.broadcast()
+
     def derived(self, frame: DataFrame, growth: int = 1) -> Sized:
         """The bounds for a frame that has up to ``growth`` similar rows for each of these."""
         return replace(self, frame=frame, rows=self.rows * growth, bytes=self.bytes * growth)

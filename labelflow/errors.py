@@ -9,7 +9,11 @@ class SettingsError(LabelflowError, ValueError):
     """A setting is missing or out of range."""
 
 
-class ColumnMappingError(LabelflowError, ValueError):
+class InputError(LabelflowError, ValueError):
+    """An input is malformed."""
+
+
+class ColumnMappingError(InputError):
     """The text or label column of an input cannot be told."""
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.common import safe_ratio
+from labelflow.operators.redeliveries import once_each
 from labelflow.settings import QualityGate
 
 TEST_METRICS = ("test_accuracy", "test_macro_f1")
@@ -24,7 +25,7 @@ _EMPTY_ROW_GUARD = 1e-9
 
 def saved_outcomes(run_predictions: DataFrame) -> DataFrame:
     """The saved test outcomes that have both labels, each once. Works on streams too."""
-    return run_predictions.select("run_id", "row_no", *OUTCOME).dropna(subset=OUTCOME).distinct()
+    return once_each(run_predictions.dropna(subset=OUTCOME), ["run_id", "row_no", *OUTCOME])
 
 
 def confusion_counts(outcomes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

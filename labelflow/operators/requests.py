@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.requests import request_texts
+from labelflow.operators.redeliveries import once_each
 
 TEXT_IN_REQUEST = ("request_id", "position")
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Each call once, with its ``texts`` and whether it is ``accepted``; a rejected one has none.
-
-    On a stream only the ids are kept as state. They never expire, because a call may be delivered
-    again however late.
-    """
+    """Each call once, with whether it is ``accepted`` and, if so, its ``texts``."""
     texts = request_texts(F.col("endpoint"), F.col("body"))
-    parsed = requests.dropDuplicates(["request_id"]).withColumn("texts", texts)
+    parsed = once_each(requests, ["request_id"]).withColumn("texts", texts)
     return parsed.withColumn("accepted", F.col("texts").isNotNull())
 
 

@@ -29,10 +29,10 @@ def raw_weight(idf: Column) -> Column:
 
 
 def _vectors_in_place(rows: DataFrame, vocabulary: Sized, settings: TermSettings) -> DataFrame:
-    shared, kind = vocabulary.shared, settings.kind
+    shared, kind = vocabulary.broadcast(sorted_by="term_index"), settings.kind
 
     def vectors(texts: pa.Array) -> pa.Array:
-        terms = shared.value.sort_by("term_index")
+        terms = shared.value
         owners, indices, weights = unit_vectors(texts, kind, terms["term"], terms["idf"].to_numpy())
         starts = np.searchsorted(owners, np.arange(len(texts) + 1))
         lists = [pa.ListArray.from_arrays(starts, x) for x in (indices.astype(np.int32), weights)]

@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.cluster.joins import lookup
+from labelflow.cluster.joins import join_unique
 from labelflow.cluster.ordering import with_rank
 from labelflow.cluster.sizing import measure, spread, stage
-from labelflow.errors import SettingsError
+from labelflow.errors import InputError, SettingsError
 from labelflow.functions.csv_syntax import inferred_type, null_if_missing
 from labelflow.operators.columns import find_columns
 from labelflow.sources.reports import CSV_DIALECT
@@ -102,22 +102,27 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Labelle
     parallel. A file with quoted line breaks cannot be split; pass ``multi_line=False`` for huge
     files that have none.
     """
-    scan = spark.read.options(**CSV_DIALECT, multiLine=multi_line).csv(path)
-    header = [re.sub(r"^_c(\d+)$", r"Unnamed: \1", name) for name in scan.columns]
+    options = {**CSV_DIALECT, "multiLine": multi_line}
+    spelled = spark.read.options(**options).csv(path, header=False).first() or ()
+    header = [name or f"Unnamed: {position}" for position, name in enumerate(spelled)]
     names = _working_names(header)
+    schema = ", ".join(f"{name} string" for name in (*names, "surplus"))
     place = {
         "source_file": F.col("_metadata.file_path"),
         "source_block": F.col("_metadata.file_block_start"),
         "source_row": F.monotonically_increasing_id(),
     }
-    placed = scan.withColumns(place).toDF(*names, *place)
+    placed = spark.read.options(**options).csv(path, schema).withColumns(place)
     values = placed.withColumns({name: null_if_missing(F.col(name)) for name in names})
-    landed = stage(values, "csv", **{name: inferred_type(F.col(name)) for name in names})
+    types = {name: inferred_type(F.col(name)) for name in names}
+    landed = stage(values, "csv", too_long=F.count("surplus"), **types)
+    if too_long := landed.figures["too_long"]:
+        raise InputError(f"{too_long} of the records in {path} have more fields than the header")
     columns = tuple(
         SourceColumn(source_name, name, landed.figures[name])
         for source_name, name in zip(header, names)
     )
-    return LabelledData(spread(landed.frame), tuple(place), columns)
+    return LabelledData(spread(landed.frame.drop("surplus")), tuple(place), columns)
 
 
 INPUT_FORMATS = {
@@ -140,7 +145,7 @@ def read_delivery_folder(spark: SparkSession, path: str, allowed_labels: str = "
     scan = spark.read.format("binaryFile").load(path)
     paths = measure(scan.select("path"))
     numbered = paths.derived(with_rank(paths, ["path"], "file_id"))
-    return lookup(scan, numbered, ["path"]).select(
+    return join_unique(scan, numbered, ["path"]).select(
         "file_id",
         F.col("path").alias("file_name"),
         F.col("modificationTime").alias("delivered_at"),

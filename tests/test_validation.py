@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from labelflow.cluster.sizing import measure
-from labelflow.errors import ColumnMappingError
+from labelflow.errors import ColumnMappingError, InputError
 from labelflow.operators import bad_rows, duplicates, lengths, profile
 from labelflow.operators.columns import find_columns
 from labelflow.plans.validate import validate
@@ -146,6 +146,15 @@ def test_csv_rows_are_ordered_by_file_name_and_position(spark, tmp_path, file_fo
     assert texts == ["one", "two", "three", "four"]
 
 
+def test_csv_headers_may_repeat_but_records_may_not_be_longer(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("text,label,TEXT\nfirst,x,last\n")
+    (tmp_path / "b.csv").write_text("text,label\nan unquoted, comma,x\n")
+    rows = read_labelled(spark, f"{tmp_path}/a.csv").rows
+    assert_rows(rows.select("text", "label"), [("last", "x")])
+    with pytest.raises(InputError, match="more fields than the header"):
+        read_labelled(spark, f"{tmp_path}/b.csv")
+
+
 def test_logging_a_run_leaves_the_earlier_records(spark, small_data_dir):
     logged = validation.log_validation_run(spark, small_data_dir).collect()
     (values,), columns = support.run_sql(small_data_dir, validation_sql.PROFILE)

@@ -10,7 +10,7 @@ from labelflow.plans.promote import move_to_stage, promote
 from labelflow.queries import scoring
 from labelflow.settings import SERVED_MODEL
 from labelflow.sources.workspace import Workspace
-from tests.samples import NOON, write_catalog
+from tests.samples import MODEL, NOON, write_catalog
 from tests.support import add_file, assert_rows, frame
 
 
@@ -103,3 +103,15 @@ def test_rescoring_again_keeps_the_previous_values(spark, workspace):
     for _ in range(2):
         stored = scoring.rescore_after_promotion(spark, workspace.catalog, workspace.root)
         assert_rows(stored, expected)
+
+
+@pytest.mark.parametrize("stored", [0, 1])
+def test_comparing_versions_without_a_staged_model(spark, tmp_path, stored):
+    add_file(tmp_path, "models", [MODEL.values()] * stored)
+    add_file(tmp_path, "model_terms", [])
+    add_file(tmp_path, "sentiment_lexicon", [])
+    add_file(tmp_path, "statements", [(1, "one", "Normal"), (2, "two", "Normal")])
+    versions = [(1, "r", "m-1", "None"), (2, "s", None, "Staging")]
+    add_file(tmp_path, "model_versions", [(SERVED_MODEL, *each, [], NOON) for each in versions])
+    compared = scoring.compare_model_versions(spark, str(tmp_path))
+    assert_rows(compared, [(1, "None", 2, 1.0, 1.0, None)] * stored)

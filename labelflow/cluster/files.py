@@ -16,6 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from labelflow.cluster.session import is_local
 from labelflow.errors import SettingsError
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -105,7 +106,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise SettingsError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="labelflow-"))
     return context.getCheckpointDir()

@@ -31,6 +31,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def unless_set(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of the settings that the user has not made."""

@@ -8,14 +8,15 @@ intensifier, knows two-word dampeners and idioms, and reports the share of each
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.cluster.sizing import Sized
 from labelflow.functions import sentiment
-from labelflow.functions.common import safe_ratio
-from labelflow.operators.sentiment import shifted, tokens_in_context
+from labelflow.functions.common import let, safe_ratio
+from labelflow.operators.sentiment import hits_by_join, shifted
 
 # The published constants and phrases of the method.
 NEGATION = -0.74
@@ -61,29 +62,27 @@ def _negation_factor(distance: int) -> Column:
     return F.when(is_never & intensifies, NEVER_SO[distance]).otherwise(factor)
 
 
-def _token_values(tokens: DataFrame) -> DataFrame:
-    """Add each token's ``value``, which is 0 unless it is a sentiment word."""
-    is_hedge = _phrase(0, 1).eqNullSafe("kind of")
-    start = F.when(~is_hedge, sentiment.stressed(F.col("valence"), F.col("shouted")))
-    valued = tokens.withColumn("value", start)
+def _modified(value: Column, distance: int) -> Column:
+    """A value after the token that many places earlier has boosted or negated it."""
+    boost, token = F.col(f"boost_{distance}"), F.col(f"token_before_{distance}")
+    shouted = F.col("mixed_case") & sentiment.in_capitals(token)
+    step = F.coalesce(boost + F.when(shouted, sentiment.CAPITALS_BOOST).otherwise(0.0), F.lit(0.0))
+    decay, factor = sentiment.BOOSTER_DECAY[distance], _negation_factor(distance)
+    return let(value, lambda so_far: (so_far + F.signum(so_far) * step * decay) * factor)
 
-    value = F.col("value")
-    for distance, decay in sentiment.BOOSTER_DECAY.items():
-        boost, token = F.col(f"boost_{distance}"), F.col(f"token_before_{distance}")
-        shouted = boost.isNotNull() & F.col("mixed_case") & sentiment.in_capitals(token)
-        step = boost + F.when(shouted, sentiment.CAPITALS_BOOST).otherwise(0.0)
-        boosted = value + F.coalesce(step, F.lit(0.0)) * F.signum(value) * decay
-        valued = valued.withColumn("value", boosted * _negation_factor(distance))
 
+def _hit_value() -> Column:
+    """What a row adds to its text's sum, which is 0 unless it is a sentiment word."""
+    value = sentiment.stressed(F.col("valence"), F.col("shouted"))
+    value = F.coalesce(_idiom_value(), reduce(_modified, sentiment.BOOSTER_DECAY, value))
     dampened = _phrase(-2, -1).isin(*DAMPENING_PHRASES) | _phrase(-3, -2).isin(*DAMPENING_PHRASES)
+    step = F.when(dampened, DAMPENING).otherwise(0.0)
+    value = let(value, lambda so_far: so_far + F.signum(so_far) * step)
+
     compares = F.coalesce(F.col("before_2").isin("at", "very"), F.lit(False))
     after_least = F.when((F.col("before_1") == "least") & ~compares, NEGATION).otherwise(1.0)
-    contrast = sentiment.contrast(F.col("side"))
-    return (
-        valued.withColumn("value", F.when(value.isNotNull(), F.coalesce(_idiom_value(), value)))
-        .withColumn("value", value + F.signum(value) * F.when(dampened, DAMPENING).otherwise(0.0))
-        .withColumn("value", F.coalesce(value * after_least * contrast, F.lit(0.0)))
-    )
+    counts = F.col("valence").isNotNull() & ~_phrase(0, 1).eqNullSafe("kind of")
+    return F.when(counts, value * after_least * sentiment.contrast(F.col("side"))).otherwise(0.0)
 
 
 def polarity_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> DataFrame:
@@ -96,14 +95,14 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
     neighbours = {f"after_{distance}": shifted("words", -distance) for distance in (1, 2)}
     for distance in sentiment.BOOSTER_DECAY:
         neighbours[f"token_before_{distance}"] = shifted("tokens", distance)
-    tokens = tokens_in_context(texts, keys, lexicon, longer_tokens, neighbours)
+    hits = hits_by_join(texts, keys, lexicon, longer_tokens, neighbours)
     value, emphasis = F.col("value"), F.col("emphasis")
-    valued = _token_values(tokens)
+    valued = hits.withColumn("value", _hit_value())
     sums = valued.groupBy(*keys).agg(
         F.sum(value).alias("total"),
         F.sum(F.when(value > 0, value + 1).otherwise(0.0)).alias("praise"),
         F.sum(F.when(value < 0, 1 - value).otherwise(0.0)).alias("blame"),
-        F.count_if(F.col("word").isNotNull() & (value == 0)).alias("plain"),
+        (F.max("token_count") - F.count_if(value != 0)).alias("plain"),
         F.max(emphasis).alias("emphasis"),
     )
     lead = F.col("praise") - F.col("blame")

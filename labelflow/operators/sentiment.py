@@ -84,18 +84,28 @@ def shifted(array: str, places: int) -> Column:
     return F.slice(F.concat(padding, array), 1, F.size(array))
 
 
-def tokens_in_context(
+def _look_up(rows: DataFrame, lexicon: Sized, word: str, kinds: Mapping[str, str]) -> DataFrame:
+    """Add, under each name in ``kinds``, the strength that a word has as that kind of entry."""
+    kind, strength = F.col("kind"), F.col("strength")
+    entries = lexicon.frame.where(kind.isin(*kinds.values())).select(
+        F.col("token").alias(word),
+        *(F.when(kind == wanted, strength).alias(name) for name, wanted in kinds.items()),
+    )
+    return lookup(rows, lexicon.derived(entries), [word], "left")
+
+
+def hits_by_join(
     texts: DataFrame,
     keys: Sequence[str],
     lexicon: Sized,
     spaced: Column,
     neighbours: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per token of ``spaced``, or one of nulls for a text without any.
+    """One row per hit among the tokens of ``spaced``, and at least one row per text.
 
-    A row has the text's ``emphasis``, the token's ``word`` and ``before_1`` to ``before_3`` in
-    lower case, and the fields of a hit, whose valence is null unless it is one. ``neighbours``
-    names further arrays over ``tokens`` and ``words`` of which each token gets its element.
+    A row has the fields of a hit, with a null valence if it is none; the token's ``word`` and
+    ``before_1`` to ``before_3`` in lower case; and the text's ``emphasis`` and ``token_count``.
+    ``neighbours`` names further arrays over ``tokens`` and ``words`` to take an element from.
     """
     earlier = {f"before_{distance}": shifted("words", distance) for distance in _DISTANCES}
     arrays = {"token": F.col("tokens"), "word": F.col("words"), **earlier, **(neighbours or {})}
@@ -108,42 +118,30 @@ def tokens_in_context(
     )
     # The lambda keeps this projection out of the generated loop over the tokens, in which these
     # columns would be computed again for every token.
-    whole = split.withColumns(
-        {
-            "emphasis": rules.emphasis(count_of("!", F.col("text")), count_of("?", F.col("text"))),
-            "mixed_case": F.exists("tokens", lambda token: ~rules.in_capitals(token)),
-            "first_but": F.nullifzero(F.array_position("words", "but")) - 1,
-        }
-    )
-    tokens = whole.select("*", F.posexplode_outer(windows)).select(
-        *keys, "emphasis", "mixed_case", (F.col("pos") - F.col("first_but")).alias("side"), "col.*"
-    )
-
-    def look_up(rows: DataFrame, word: str, kinds: Mapping[str, str]) -> DataFrame:
-        kind, strength = F.col("kind"), F.col("strength")
-        entries = lexicon.frame.where(kind.isin(*kinds.values())).select(
-            F.col("token").alias(word),
-            *(F.when(kind == wanted, strength).alias(name) for name, wanted in kinds.items()),
-        )
-        return lookup(rows, lexicon.derived(entries), [word], "left")
-
-    tokens = look_up(tokens, "word", {"valence": "valence"})
+    facts = {
+        "emphasis": rules.emphasis(count_of("!", F.col("text")), count_of("?", F.col("text"))),
+        "mixed_case": F.exists("tokens", lambda token: ~rules.in_capitals(token)),
+        "first_but": F.nullifzero(F.array_position("words", "but")) - 1,
+        "token_count": F.size("words"),
+    }
+    exploded = split.withColumns(facts).select(*keys, *facts, F.posexplode_outer(windows))
+    tokens = exploded.select(*keys, *facts, F.coalesce("pos", F.lit(0)).alias("pos"), "col.*")
+    hits = _look_up(tokens, lexicon, "word", {"valence": "valence"})
+    hits = hits.where(F.col("valence").isNotNull() | (F.col("pos") == 0))
     for distance in _DISTANCES:
         kinds = {f"{name}_{distance}": kind for name, kind in _MODIFIERS.items()}
-        tokens = look_up(tokens, f"before_{distance}", kinds)
-    is_hit = F.col("valence").isNotNull()
-    shouted = is_hit & F.col("mixed_case") & rules.in_capitals(F.col("token"))
-    return tokens.withColumn("shouted", shouted)
+        hits = _look_up(hits, lexicon, f"before_{distance}", kinds)
+    shouted = F.col("mixed_case") & rules.in_capitals(F.col("token"))
+    return hits.withColumns({"shouted": shouted, "side": F.col("pos") - F.col("first_but")})
 
 
 def with_compound(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> DataFrame:
     """Add every text's ``compound`` sentiment, from -1 to 1. The keys must identify a row."""
     if lexicon.fits_broadcast:
         return texts.withColumn("compound", _compound_in_place(lexicon))
-    tokens = tokens_in_context(texts, keys, lexicon, rules.spaced_tokens(F.col("text")))
-    hits = tokens.dropna(subset="valence").withColumn("hit", F.struct("*"))
+    hits = hits_by_join(texts, keys, lexicon, rules.spaced_tokens(F.col("text")))
     compound = rules.compound(F.sum(rules.hit_value(F.col("hit"))), F.max("emphasis"))
-    scores = hits.groupBy(*keys).agg(compound.alias("compound"))
+    scores = hits.withColumn("hit", F.struct("*")).groupBy(*keys).agg(compound.alias("compound"))
     return texts.join(scores, list(keys), "left").fillna({"compound": 0.0})
 
 

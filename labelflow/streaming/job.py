@@ -7,15 +7,21 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from labelflow.cluster.session import unless_set
+from labelflow.cluster.session import is_local, unless_set
 
-# State that never expires must not live on the executors' heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _default_settings(spark: SparkSession) -> dict[str, str]:
+    """State that never expires must not live on the heap, nor be cut into 200 on one machine."""
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 class StreamingJob(ABC):
@@ -49,10 +55,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         writer = writer.foreachBatch(self._store_batch).trigger(**trigger)
-        # Streams with state run without adaptive execution, so the default of 200 never adapts.
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = {"spark.sql.shuffle.partitions": str(cores)}
-        with unless_set(stream.sparkSession, _STATE_ON_DISK | partitions):
+        with unless_set(stream.sparkSession, _default_settings(self.spark)):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

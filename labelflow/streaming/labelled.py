@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from labelflow.cluster.sizing import spread
 from labelflow.functions.common import sum_or_zero
+from labelflow.functions.text import text_digest, token_count
 from labelflow.operators import dedup, profile
 from labelflow.settings import ValidationRules
 from labelflow.sources.labelled import ROW_ID, map_columns
 from labelflow.sources.stored import KeyedTable, SnapshotTable, summing
 from labelflow.streaming.job import StatefulJob, StreamingJob
 
+_MEMBERSHIP = "struct<is_pair: boolean, label: string, token_count: bigint>"
 _TALLY_KEYS = ("label", "token_count", "is_missing")
 _TALLY = (
     "label string, token_count bigint, is_missing boolean, "
@@ -63,19 +65,17 @@ class RunningValidation(StatefulJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         self._num_cols = len(stream.columns)
         rows = map_columns(stream).rows.select("text", "label")
-        both_kinds = F.explode(F.lit([False, True])).alias("is_pair")
-        members = (
-            profile.describe_texts(rows)
-            .select("digest", "token_count", "label", both_kinds)
-            .withColumn("label", F.when(F.col("is_pair"), F.col("label")))
-        )
+        as_text = F.struct(F.lit(False), F.lit(None), F.lit(None))
+        as_pair = F.struct(F.lit(True), "label", token_count(F.col("text")))
+        both = F.array(as_text.cast(_MEMBERSHIP), as_pair.cast(_MEMBERSHIP))
+        members = rows.select(text_digest(F.col("text")).alias("digest"), F.inline_outer(both))
         totals = members.groupBy("digest", "label", "is_pair").agg(F.count("*").alias("total"))
         return members.unionByName(totals, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, part: int) -> None:
         groups = batch.groupBy("digest", "label", "is_pair").agg(
             F.max("token_count").alias("token_count"),
-            F.count("token_count").alias("added"),
+            F.count_if(F.col("total").isNull()).alias("added"),
             F.max("total").alias("total"),
         )
         total, added, is_pair = F.col("total"), F.col("added"), F.col("is_pair")

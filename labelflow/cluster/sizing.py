@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from labelflow.cluster.files import scratch_path
 from labelflow.functions.common import sum_or_zero
@@ -60,13 +60,24 @@ class Sized:
         return self.frame.coalesce(1) if is_tiny else self.frame.repartition(1)
 
 
+def _value_bytes(value: Column, data_type: DataType) -> Column | None:
+    """What a value takes beyond its fixed size, if its type has no fixed size."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.octet_length(value)
+    if isinstance(data_type, ArrayType):
+        slots = F.array_size(value) * _BYTES_PER_VALUE
+        has_strings = isinstance(data_type.elementType, StringType)
+        return slots + F.octet_length(F.array_join(value, "")) if has_strings else slots
+    if isinstance(data_type, StructType):
+        return F.octet_length(value.cast("string"))
+    return None
+
+
 def _measures(frame: DataFrame, figures: Mapping[str, Column]) -> list[Column]:
     row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(frame.columns)).cast("long")
     for position, column in enumerate(frame.schema):
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(frame[position]), F.lit(0))
-        elif isinstance(column.dataType, ArrayType):
-            row_bytes += F.coalesce(F.array_size(frame[position]), F.lit(0)) * _BYTES_PER_VALUE
+        if (size := _value_bytes(frame[position], column.dataType)) is not None:
+            row_bytes += F.zeroifnull(size)
     measures = {"rows": F.count(F.lit(1)), "bytes": sum_or_zero(row_bytes), **figures}
     return [measure.alias(name) for name, measure in measures.items()]
 

@@ -39,7 +39,8 @@ class Occurrences(NamedTuple):
 
 def pieces(texts: pa.Array, stripped_of: str = "") -> Occurrences:
     """The pieces between white space, without the given characters at their ends; none is empty."""
-    split = pc.utf8_split_whitespace(texts)
+    # After trailing white space Arrow reads on past the text, and may then fail to split there.
+    split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
     stripped = pc.ascii_trim(split.flatten(), stripped_of)
     remains = pc.not_equal(stripped, "")
     coded, rows = stripped.filter(remains).dictionary_encode(), split.value_parent_indices()

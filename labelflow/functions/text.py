@@ -11,8 +11,6 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labelflow.functions.common import let
-
 # White space: Unicode White_Space and the four ASCII separators. U+200B is not among them.
 SPACE = r"\p{IsWhite_Space}\x1c\x1d\x1e\x1f"
 
@@ -75,15 +73,3 @@ def count_of(character: str, text: Column) -> Column:
 def text_digest(text: Column) -> Column:
     """The SHA-256 of a text, null for null. Grouping by it keeps long texts out of shuffles."""
     return F.unhex(F.sha2(text, 256))
-
-
-def cleaned_stand_in(text: Column) -> Column:
-    """A short string that is equal for two texts, or bad, just when their strict cleanings are.
-
-    Used as the cleaner, it gives all figures of preprocessing without shuffling or storing texts.
-    """
-
-    def shortened(cleaned: Column) -> Column:
-        return F.when(is_bad_text(cleaned), cleaned).otherwise(F.base64(text_digest(cleaned)))
-
-    return let(clean_strict(text), shortened)

@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.cluster.joins import join_groups, lookup
+from labelflow.cluster.joins import join_groups, join_unique, lookup
 from labelflow.cluster.sizing import stage
+from labelflow.functions.common import let
 from labelflow.functions.text import clean_strict, is_bad_text, text_digest
 
 Cleaner = Callable[[Column], Column]
@@ -22,6 +23,18 @@ Cleaner = Callable[[Column], Column]
 MIN_CLASS_ROWS = 2
 
 
+def without_texts(cleaner: Cleaner = clean_strict) -> Cleaner:
+    """A cleaner that tells texts apart as the given one does, but gives digests for usable ones.
+
+    It yields all figures of preprocessing without shuffling or storing a text.
+    """
+
+    def shortened(cleaned: Column) -> Column:
+        return F.when(is_bad_text(cleaned), cleaned).otherwise(F.base64(text_digest(cleaned)))
+
+    return lambda text: let(cleaner(text), shortened)
+
+
 def clean_rows(rows: DataFrame, order: Sequence[str], cleaner: Cleaner = clean_strict) -> DataFrame:
     """The order columns, the cleaned ``text`` and the ``label`` of every row."""
     return rows.select(*order, cleaner(F.col("text")).alias("text"), "label")
@@ -63,12 +76,14 @@ def merge_kept(kept: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def label_conflicts(rows: DataFrame, key: str, cleaner: Cleaner = clean_strict) -> DataFrame:
-    """The cleaned texts whose usable copies disagree, with the label that is kept."""
-    usable = is_usable()
+    """The cleaned texts whose usable copies disagree, with the label that is kept.
+
+    Votes are counted without the texts; only those in conflict are fetched and cleaned again.
+    """
     votes = (
-        clean_rows(rows, [key], cleaner)
+        clean_rows(rows, [key], without_texts(cleaner))
         .groupBy("text", "label")
-        .agg(F.min(key).alias("first_key"), F.count_if(usable).alias("copies"))
+        .agg(F.min(key).alias("first_key"), F.count_if(is_usable()).alias("copies"))
         .where(F.col("copies") > 0)
     )
     texts = votes.groupBy("text").agg(
@@ -76,14 +91,15 @@ def label_conflicts(rows: DataFrame, key: str, cleaner: Cleaner = clean_strict)
         F.sort_array(F.collect_list("label")).alias("labels"),
         F.sum("copies").alias("row_count"),
     )
-    return texts.where(F.size("labels") > 1).select(
-        F.col("kept.first_key").alias(f"kept_{key}"),
-        "text",
+    conflicts = texts.where(F.size("labels") > 1).select(
+        F.col("kept.first_key").alias(key),
         F.col("kept.label").alias("kept_label"),
         "labels",
         "row_count",
         (F.col("row_count") - F.col("kept.copies")).alias("overruled_rows"),
     )
+    kept = join_unique(rows.select(key, "text"), stage(conflicts, "label-conflicts"), [key])
+    return kept.withColumn("text", cleaner(F.col("text"))).withColumnRenamed(key, f"kept_{key}")
 
 
 def row_outcomes(rows: DataFrame, key: str, cleaner: Cleaner = clean_strict) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from labelflow.cluster.files import dated_name, lasting_path
 from labelflow.cluster.session import run_together
 from labelflow.cluster.sizing import Sized, spread
-from labelflow.functions.text import cleaned_stand_in
 from labelflow.operators.classifier import Classifier
+from labelflow.operators.dedup import without_texts
 from labelflow.operators.prepare import Prepared, prepare
 from labelflow.sources.labelled import ROW_ID, LabelledData, read_parquet
 from labelflow.sources.models import read_lexicon
@@ -52,7 +52,7 @@ def prepared(spark: SparkSession, data_dir: str) -> Prepared:
 
 def prepared_without_texts(spark: SparkSession, data_dir: str) -> Prepared:
     """The same rows, labels and counts, with a short digest in place of each text."""
-    return prepare(statements(spark, data_dir), ROW_KEYS, cleaned_stand_in)
+    return prepare(statements(spark, data_dir), ROW_KEYS, without_texts())
 
 
 def new_texts(spark: SparkSession, data_dir: str) -> DataFrame:

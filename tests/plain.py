@@ -9,6 +9,7 @@ from string import ascii_lowercase, digits, punctuation
 from urllib.parse import parse_qsl
 
 from labelflow.functions.csv_syntax import MISSING_MARKERS
+from labelflow.operators.polarity import IDIOMS
 from labelflow.settings import EXPECTED_LABELS
 
 
@@ -75,6 +76,16 @@ def _sign(value):
     return (value > 0) - (value < 0)
 
 
+def _emphasis(text):
+    asking = {0: 0, 1: 0, 2: 0.36, 3: 0.54}.get(text.count("?"), 0.96)
+    return min(text.count("!"), 4) * 0.292 + asking
+
+
+def _squeezed(total, text):
+    moved = total + _sign(total) * _emphasis(text)
+    return moved / math.sqrt(moved * moved + 15) if abs(total) >= 1e-9 else 0.0
+
+
 def compound(text, lexicon):
     """``lexicon`` maps a token to its kind and strength."""
     text = text or ""
@@ -95,11 +106,50 @@ def compound(text, lexicon):
         if "but" in words and at != words.index("but"):
             value *= 0.5 if at < words.index("but") else 1.5
         total += value
-    if abs(total) < 1e-9:
-        return 0.0
-    asking = {0: 0, 1: 0, 2: 0.36, 3: 0.54}.get(text.count("?"), 0.96)
-    total += _sign(total) * (min(text.count("!"), 4) * 0.292 + asking)
-    return total / math.sqrt(total * total + 15)
+    return _squeezed(total, text)
+
+
+def _full_rule_value(tokens, at, lexicon):
+    def word(offset):
+        return tokens[at + offset].lower() if 0 <= at + offset < len(tokens) else "<none>"
+
+    def phrase(first, last):
+        return " ".join(word(offset) for offset in range(first, last + 1))
+
+    def shout(offset):
+        return 0.733 * (tokens[at + offset].isupper() and not all(map(str.isupper, tokens)))
+
+    kind, value = lexicon.get(word(0), (None, 0))
+    if kind != "valence" or phrase(0, 1) == "kind of":
+        return 0
+    value += _sign(value) * shout(0)
+    for offset, decay, never_so in ((-1, 1, None), (-2, 0.95, 1.5), (-3, 0.9, 1.25)):
+        kind, strength = lexicon.get(word(offset), (None, 0))
+        if kind == "booster":
+            value += _sign(value) * (strength + shout(offset)) * decay
+        if word(offset) == "never" and {"so", "this"} & set(phrase(offset + 1, -1).split()):
+            value *= never_so
+        elif kind == "negation" or "n't" in word(offset):
+            value *= strength if kind == "negation" else -0.74
+    around = [(0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2)]
+    value = next((IDIOMS[phrase(*span)] for span in around if phrase(*span) in IDIOMS), value)
+    if {phrase(-2, -1), phrase(-3, -2)} & {"just enough", "kind of", "sort of"}:
+        value -= _sign(value) * 0.293
+    return value * (-0.74 if word(-1) == "least" and word(-2) not in ("at", "very") else 1)
+
+
+def polarity(text, lexicon):
+    """The compound and the positive, neutral and negative shares by the complete rule set."""
+    text = text or ""
+    tokens = [token for piece in text.split() if len(token := piece.strip(punctuation)) > 1]
+    values = [_full_rule_value(tokens, at, lexicon) for at in range(len(tokens))]
+    if "but" in (words := [token.lower() for token in tokens]):
+        values = [v * (0.5 if at < words.index("but") else 1.5) for at, v in enumerate(values)]
+    praise, blame = sum(v + 1 for v in values if v > 0), sum(1 - v for v in values if v < 0)
+    lead = round(praise - blame, 9)
+    praise, blame = praise + _emphasis(text) * (lead > 0), blame + _emphasis(text) * (lead < 0)
+    parts = praise, values.count(0), blame
+    return _squeezed(sum(values), text), *(part / (sum(parts) or 1) for part in parts)
 
 
 def class_scores(text, header, model_terms, lexicon):

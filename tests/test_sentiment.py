@@ -1,16 +1,18 @@
 """Lexicon sentiment. The sentences are made up for the tests."""
 
 import math
+import random
 
 import pytest
 
 from labelflow.cluster.sizing import measure
 from labelflow.operators.polarity import polarity_scores
 from labelflow.operators.sentiment import SentimentScaling, measure_compounds, with_compound
+from labelflow.queries.features import sentiment_full_rules
 from labelflow.sources.tables import SCHEMAS
 from tests import plain
 from tests.samples import LEXICON, LEXICON_ROWS, messy_texts
-from tests.support import assert_rows, frame, texts_frame
+from tests.support import add_file, assert_rows, frame, read_rows, texts_frame
 
 MAIN_RULE_SUMS = {
     "it is good": 1.9,
@@ -66,6 +68,19 @@ def test_full_rules_extend_the_main_rules(spark, lexicon):
     assert_rows(scored.select("row_id", "compound"), enumerate(map(squeezed, sums.values())))
 
 
+def test_full_rules_on_the_tables_and_on_random_phrases(spark, small_data_dir, tmp_path):
+    draw = random.Random(4)
+    phrases = [*LEXICON, *"so,this,least,at,kind of,the bomb,bad ass,VERY,but,a,don't,!".split(",")]
+    texts = [row["statement"] for row in read_rows(small_data_dir, "statements")]
+    texts += messy_texts(500) + [" ".join(draw.choices(phrases, k=6)) for _ in range(1500)]
+    entries = read_rows(small_data_dir, "sentiment_lexicon")
+    lexicon = {row["token"]: (row["kind"], row["strength"]) for row in entries} | LEXICON
+    add_file(tmp_path, "statements", [(row_id, text, None) for row_id, text in enumerate(texts)])
+    add_file(tmp_path, "sentiment_lexicon", [(token, *rest) for token, rest in lexicon.items()])
+    expected = [(row_id, *plain.polarity(text, lexicon)) for row_id, text in enumerate(texts)]
+    assert_rows(sentiment_full_rules(spark, str(tmp_path)), expected)
+
+
 def test_polarity_shares(spark, lexicon):
     scored = polarity_scores(
         texts_frame(spark, ["good and bad", "so so", None]), ["row_id"], lexicon

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from labelflow.queries import features_sql, preparation_sql, streams, tracking_sql, validation_sql
+from labelflow.settings import SERVED_MODEL
 from labelflow.sources.models import load_model
 from labelflow.sources.stored import AppendTable
 from labelflow.sources.tables import stream_table
@@ -21,7 +22,7 @@ from labelflow.streaming.labelled import RunningDeduplication, RunningValidation
 from labelflow.streaming.serving import DailyPredictionCounts, EndpointServer
 from tests import plain
 from tests.samples import NOON, sample_prediction, write_catalog
-from tests.support import add_file, assert_matches_sql, assert_rows
+from tests.support import add_file, assert_matches_sql, assert_rows, read_rows, run_sql
 
 STATEMENTS = [
     [
@@ -157,3 +158,21 @@ def test_every_endpoint_in_a_session_far_from_utc(spark, tables):
     assert_rows(streams.serve_form_stream(session, tables), form)
     assert_rows(streams.serve_invocations_stream(session, tables), table)
     assert_rows(streams.stream_prediction_counts(session, tables), daily_counts())
+
+
+def test_logged_calls_get_the_staged_models_predictions(spark, data_dir, tmp_path):
+    staged = "SELECT arg_max(model_id, version) FROM model_versions WHERE current_stage = 'Staging'"
+    [(model_id,)], _ = run_sql(data_dir, f"{staged} AND name = '{SERVED_MODEL}'")
+    (header,) = [row for row in read_rows(data_dir, "models") if row["model_id"] == model_id]
+    terms = {r["term"]: r for r in read_rows(data_dir, "model_terms") if r["model_id"] == model_id}
+    entries = read_rows(data_dir, "sentiment_lexicon")
+    lexicon = {row["token"]: (row["kind"], row["strength"]) for row in entries}
+    calls = [row for row in read_rows(data_dir, "score_requests") if row["endpoint"] == "/predict"]
+
+    expected = set()
+    for call in calls:
+        for position, text in enumerate(plain.request_texts("/predict", call["body"]) or []):
+            scores = plain.class_scores(text, header, terms, lexicon)
+            expected.add((call["request_id"], position, text, max(scores, key=scores.get)))
+    assert_rows(streams.serve_predict_stream(spark, data_dir, str(tmp_path)), expected)
+    assert any(tmp_path.glob("checkpoint/state/**/*.changelog")), "the state is kept in RocksDB"

@@ -76,3 +76,8 @@ def test_ngrams_can_be_confined_to_listed_pairs():
     pairs = pa.array(["aa bb", "bb cc", "dd ee", "ee aa"])
     counts = counted_ngrams(["aa bb cc dd ee", "aa bb"], "word", 2, 4, pairs)
     assert counts == [Counter(["aa bb", "bb cc", "dd ee", "aa bb cc"]), Counter(["aa bb"])]
+
+
+def test_pieces_do_not_depend_on_the_bytes_after_the_last_text():
+    texts = pa.array([b"so good ", b"\xff"]).view(pa.string())[:1]
+    assert ngrams.pieces(texts).terms.to_pylist() == ["so", "good"]

@@ -1,5 +1,6 @@
 """Training, comparing and releasing classifiers, judged on held-out rows."""
 
+import math
 from collections import Counter
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from labelflow.settings import (
 )
 from labelflow.sources.registry import Registry
 from labelflow.sources.workspace import Workspace
-from tests import samples, support
+from tests import plain, samples, support
 from tests.support import assert_rows
 
 
@@ -34,14 +35,38 @@ def majority_share(data_dir):
     return max(labels.values()) / labels.total()
 
 
-def test_the_reloaded_model_predicts_as_it_was_evaluated(spark, data_dir, tmp_path):
-    predicted = training.train_and_predict(spark, data_dir, str(tmp_path)).collect()
+@pytest.fixture(scope="module")
+def trained(spark, data_dir, tmp_path_factory):
+    """The workspace, the run and the predictions of the default classifier."""
+    workspace = Workspace(spark, str(tmp_path_factory.mktemp("trained")))
+    predicted = training.train_and_predict(spark, data_dir, workspace.root).collect()
+    return workspace, workspace.log.require(TRAINING_JOB), predicted
+
+
+def test_held_out_rows_influence_neither_vocabulary_nor_scaling(data_dir, trained):
+    workspace, run, predicted = trained
+    fitted = {row.row_id for row in predicted if row.split != "test"}
+    statements = support.read_rows(data_dir, "statements")
+    texts = [plain.clean_strict(row["statement"]) for row in statements if row["row_id"] in fitted]
+    folder = workspace.model_folder(run.results["model_id"])
+
+    docs = Counter(term for text in texts for term in plain.terms(text))
+    idf = {term: math.log((1 + len(texts)) / (1 + n)) + 1 for term, n in docs.items() if n >= 2}
+    saved = {row["term"]: row["idf"] for row in support.read_rows(folder, "model_terms")}
+    assert saved == pytest.approx(idf)
+    entries = support.read_rows(folder, "sentiment_lexicon")
+    lexicon = {row["token"]: (row["kind"], row["strength"]) for row in entries}
+    (model,) = support.read_rows(folder, "models")
+    mean = sum(plain.compound(text, lexicon) for text in texts) / len(texts)
+    assert model["sentiment_mean"] == pytest.approx(mean)
+
+
+def test_the_reloaded_model_predicts_as_it_was_evaluated(spark, trained):
+    workspace, run, predicted = trained
     held_out = [row for row in predicted if row.split == "test"]
     accuracy, macro_f1 = accuracy_and_macro_f1(held_out)
     assert accuracy >= 0.75 and macro_f1 >= 0.65
 
-    workspace = Workspace(spark, str(tmp_path))
-    run = workspace.log.require(TRAINING_JOB)
     assert run.metrics == pytest.approx({"test_accuracy": accuracy, "test_macro_f1": macro_f1})
     outcomes = spark.read.parquet(f"{run.folder}/test_outcomes.parquet")
     assert_rows(outcomes, [(row.row_id, row.label, row.prediction) for row in held_out])

@@ -16,10 +16,6 @@ ROWS_PER_RANGE = 100_000
 _MAX_RANGES = 20_000
 
 
-def _one_range(table: Sized) -> DataFrame:
-    return table.in_one_partition().withColumn("_range", F.spark_partition_id())
-
-
 def in_order(table: Sized, *order: Column | str) -> DataFrame:
     """Sort a table. A small one is spared the extra pass that samples range bounds."""
     if table.rows <= ROWS_PER_RANGE:
@@ -38,29 +34,30 @@ def with_running_totals(
     ``order`` must be total within a group. A large table is cut into ranges that are summed
     separately; then each range is raised by what the ranges before it hold of the same group.
     """
-    names = list(values)
-    frame = table.frame.withColumns(dict(values))
-    in_range = Window.partitionBy("_range", *by).orderBy(*order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_totals = {name: F.sum(name).over(so_far) for name in names}
-    ranges = min(math.ceil(table.rows / ROWS_PER_RANGE), _MAX_RANGES)
+
+    def totals_within(part: Column) -> dict[str, Column]:
+        in_part = Window.partitionBy(part, *by).orderBy(*order)
+        so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(value).over(so_far) for name, value in values.items()}
+
+    names, ranges = list(values), min(math.ceil(table.rows / ROWS_PER_RANGE), _MAX_RANGES)
     if ranges <= 1:
-        return _one_range(table.derived(frame)).withColumns(local_totals).drop("_range")
+        return table.in_one_partition().withColumns(totals_within(F.spark_partition_id()))
 
     # Range bounds come from a sample, so they are fixed by storing the rows before both uses.
-    ranged = frame.repartitionByRange(ranges, *by, *order)
+    ranged = table.frame.repartitionByRange(ranges, *by, *order)
     ranged = stage(ranged.withColumn("_range", F.spark_partition_id()), "ranges").frame
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in names))
     # Only the first group of a range can have begun earlier: at most one row per range remains.
     offsets = (
         ranged.groupBy("_range", *by)
-        .agg(*(F.sum(name).alias(name) for name in names))
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
         .select("_range", *by, carried.alias("_carried"))
         .where(F.col("_carried")[names[0]].isNotNull())
     )
     raised = {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in names}
-    summed = ranged.withColumns(local_totals)
+    summed = ranged.withColumns(totals_within(F.col("_range")))
     joined = join_nulls_equal(summed, F.broadcast(offsets), ["_range", *by], "left")
     return joined.withColumns(raised).drop("_range", "_carried")
 
@@ -75,7 +72,7 @@ def with_rank(
 def with_total(table: Sized, name: str, value: Column) -> DataFrame:
     """Add the sum of an integer ``value`` over the whole table to every row."""
     if table.rows <= ROWS_PER_RANGE:
-        total = F.sum(value).over(Window.partitionBy("_range"))
-        return _one_range(table).withColumn(name, total).drop("_range")
+        total = F.sum(value).over(Window.partitionBy(F.spark_partition_id()))
+        return table.in_one_partition().withColumn(name, total)
     total = table.frame.agg(F.sum(value)).first()[0]
     return table.frame.withColumn(name, F.lit(total).cast("long"))

@@ -115,4 +115,4 @@ def stage(frame: DataFrame, name: str, **figures: Column) -> Sized:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits. Larger scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 0.7 * cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

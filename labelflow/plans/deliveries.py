@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.files import scratch_scope
 from labelflow.cluster.session import run_together
 from labelflow.cluster.sizing import stage, store
 from labelflow.functions.common import string_array
@@ -37,14 +38,15 @@ def _set_rejected_aside(parsed: Deliveries, folder: str) -> None:
 
 def ingest(csv_files: DataFrame, folder: str) -> DataFrame:
     """Write the text and label of all records to one table, and return it."""
-    parsed = deliveries.stage_deliveries(csv_files)
-    records, _ = run_together(
-        csv_files.sparkSession,
-        [
-            partial(store, parsed.records, f"{folder}/records.parquet"),
-            partial(_set_rejected_aside, parsed, folder),
-        ],
-    )
+    with scratch_scope(csv_files.sparkSession):
+        parsed = deliveries.stage_deliveries(csv_files)
+        records, _ = run_together(
+            csv_files.sparkSession,
+            [
+                partial(store, parsed.records, f"{folder}/records.parquet"),
+                partial(_set_rejected_aside, parsed, folder),
+            ],
+        )
     return records.frame
 
 

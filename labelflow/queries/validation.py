@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.files import scratch_scope
 from labelflow.cluster.session import run_together, small_frame
 from labelflow.cluster.sizing import stage, store
 from labelflow.operators import duplicates, lengths, profile
@@ -80,8 +81,10 @@ def quarantine_bad_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write every row that breaks a rule, with all its reasons, to a quarantine table."""
-    bad = bad_rows(profile.describe_texts(inputs.statements(spark, data_dir)), ValidationRules())
-    return store(bad, f"{inputs.output_folder(spark, out_dir)}/quarantine.parquet").frame
+    described = profile.describe_texts(inputs.statements(spark, data_dir))
+    path = f"{inputs.output_folder(spark, out_dir)}/quarantine.parquet"
+    with scratch_scope(spark):
+        return store(bad_rows(described, ValidationRules()), path).frame
 
 
 def anomaly_rows_sample(

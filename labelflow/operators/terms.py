@@ -21,11 +21,16 @@ _COUNTS = ("total_count", "doc_count")
 
 
 def in_slices(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply a function from texts to one value each, a few megabytes of ``text`` at a time."""
+    """Apply a function from texts to one value each, a few megabytes of ``text`` at a time.
+
+    A text that is repeated within a batch is computed once.
+    """
 
     @F.arrow_udf(result_type)
     def sliced(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+        coded = texts.fill_null("").dictionary_encode()
+        values = [compute(coded.dictionary[part]) for part in slices(coded.dictionary)]
+        return pa.concat_arrays(values).take(coded.indices)
 
     return sliced("text")
 

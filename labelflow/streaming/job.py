@@ -60,7 +60,11 @@ class StreamingJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all rows that have arrived so far, and return the result."""
-        self.start(stream).awaitTermination()
+        query = self.start(stream)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,6 +13,7 @@ QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+U
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": QUICK_START_JVM,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

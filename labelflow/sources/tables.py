@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "new_texts": "text_id bigint, text string",
@@ -51,13 +52,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of its files, present and future.
+    """Read a table of a folder as a stream of its files."""
+    path = table_path(folder, name)
+    schema = SCHEMAS.get(name) or spark.read.parquet(path).schema
+    return stream_files(spark, path, schema, files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read a Parquet file or folder as a stream of its files, present and future.
 
     Unless a number of files is given, a micro-batch takes as many bytes as the cluster can work on
     at once, so a long backlog is caught up in steps that each survive a restart.
     """
-    path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS.get(name) or spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

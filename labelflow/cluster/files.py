@@ -9,9 +9,11 @@ from __future__ import annotations
 import posixpath
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
+from functools import cache
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,6 +27,13 @@ _OWN_FOLDER = f"labelflow-{uuid4().hex}"
 _scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
 
 
+class FileHead(NamedTuple):
+    """The first ``size`` bytes of a file."""
+
+    path: str
+    size: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -51,21 +60,43 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, matching))
 
 
+def holds_any(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any name directly inside a folder matches a glob."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return len(file_system.globStatus(location) or ()) > 0
+
+
 def _draft_beside(path: str) -> str:
     return posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Make a small file appear at once. It must not exist yet."""
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> list[FileHead]:
+    """The files directly inside a folder that match a glob, in order and in full."""
+    paths = (f"{folder}/{name}" for name in list_names(spark, folder, pattern))
+    return [FileHead(path, size_of(spark, path)) for path in paths]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_bytes(spark: SparkSession, path: str, *pieces: bytes | FileHead) -> None:
+    """Make a file appear at once; it must not exist yet. Other files are streamed into it."""
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
     _, draft = _locate(spark, _draft_beside(path))
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    with closing(file_system.create(draft, False)) as stream:
+        for piece in pieces:
+            if isinstance(piece, bytes):
+                stream.write(piece)
+                continue
+            source_system, source = _locate(spark, piece.path)
+            with closing(source_system.open(source)) as content:
+                copy = getattr(spark._jvm, "org.apache.commons.io.IOUtils").copyLarge
+                copy(content, stream, 0, piece.size)
     if not file_system.rename(draft, target):
         raise OSError(f"could not create {path}")
 
@@ -107,6 +138,11 @@ def dated_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:6]}"
 
 
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='labelflow-')}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -114,8 +150,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise SettingsError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="labelflow-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def lasting_path(spark: SparkSession, name: str) -> str:
@@ -148,5 +183,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_paths.reset(outer)
         for path in made:
-            file_system, location = _locate(spark, path)
-            file_system.delete(location, True)
+            remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -15,6 +15,7 @@ MIN_HOT_GROUP_ROWS = 100_000
 _LOOKUP_SALTS = 32
 _HOT_GROUP_SALTS = 1024
 _MAX_HOT_GROUPS = 10_000
+_FILTER_WORDS = 2**21
 
 
 def _salt_of(rows: DataFrame, salts: int) -> Column:
@@ -41,6 +42,22 @@ def join_unique(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "in
     return rows.join(F.broadcast(table.frame) if small else table.frame, list(on), how)
 
 
+def fetch(rows: DataFrame, table: Sized, on: Sequence[str]) -> DataFrame:
+    """The wide rows whose unique keys a narrow table lists, with that table's columns.
+
+    If the table is too large to broadcast, a Bloom filter of its keys, which has a fixed size, is
+    broadcast instead and keeps most other rows out of the shuffle.
+    """
+    if table.fits_broadcast:
+        return join_unique(rows, table, on)
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    words = table.frame.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    may_be_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), may_be_listed, "left_semi").join(table.frame, list(on))
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The keys are those of the left side."""
     renamed = {key: f"_right_{key}" for key in on}

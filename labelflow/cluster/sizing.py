@@ -9,20 +9,31 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from labelflow.cluster.files import scratch_path
 from labelflow.functions.common import sum_or_zero
 
+# Every Python worker holds its own copy of a broadcast table, so small executors may need to set
+# a lower limit. Unset, it is this many bytes or a share of the session's heap, whichever is less.
+BROADCAST_SETTING = "spark.labelflow.broadcastBytes"
 BROADCAST_BYTES = 256 * 2**20
 
+_HEAP_PER_BROADCAST = 16
 _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 8
 _ONE_TASK_BYTES = 2**20
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    if (limit := spark.conf.get(BROADCAST_SETTING, None)) is not None:
+        return int(limit)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(BROADCAST_BYTES, heap // _HEAP_PER_BROADCAST)
+
+
 @dataclass(frozen=True)
 class Sized:
     """A frame with upper bounds on its rows and bytes in memory, and any figures taken of it."""
@@ -35,7 +46,7 @@ class Sized:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the rows are known to be few enough to send to every executor."""
-        return self.bytes <= BROADCAST_BYTES
+        return self.bytes <= _broadcast_limit(self.frame.sparkSession)
 
     def broadcast(self, sorted_by: str | None = None) -> Broadcast[pa.Table]:
         """Send the rows, which must fit, to the executors as an Arrow table for lookups."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from labelflow.cluster.ordering import in_order
 from labelflow.cluster.session import run_together
 from labelflow.cluster.sizing import Sized, stage
+from labelflow.functions.common import sum_or_zero
 from labelflow.operators import lengths, profile
 from labelflow.operators.bad_rows import first_bad_rows
 from labelflow.settings import VALIDATION_JOB, ValidationRules
@@ -31,7 +32,8 @@ def validate(
 ) -> Run:
     """Validate the CSV or Parquet data at ``path``. The profile is in the run's ``results``.
 
-    Anomalies make the verdict 'Failed', but the run itself still finishes.
+    Anomalies make the verdict 'Failed', but the run itself still finishes. CSV files that cannot be
+    read are listed in ``rejected_files.parquet`` with the reason, and the others are validated.
     """
     with workspace.log.start(VALIDATION_JOB, run_id) as run:
         run.params.update(
@@ -40,7 +42,9 @@ def validate(
             max_tokens=rules.max_tokens,
             allowed_labels_used=",".join(sorted(rules.allowed_labels)),
         )
-        data = read_labelled(workspace.spark, path, file_format)
+        data = read_labelled(workspace.spark, path, file_format, skip_broken_files=True)
+        if data.files:
+            _account_for_files(data, run)
         if write_reports:
             figures = _profile_with_reports(data, rules, run.folder)
         else:
@@ -56,6 +60,16 @@ def validate(
     return run
 
 
+def _account_for_files(data: LabelledData, run: Run) -> None:
+    data.rejected_files().write.parquet(f"{run.folder}/rejected_files.parquet")
+    rejected = data.files.figures["rejected"]
+    run.metrics.update(
+        files_read=data.files.rows - rejected,
+        files_rejected=rejected,
+        text_characters=data.rows.agg(sum_or_zero(F.length("text"))).first()[0],
+    )
+
+
 def stage_descriptions(data: LabelledData) -> DataFrame:
     """Read the texts once and keep only what validation needs to know of each row."""
     described = profile.describe_texts(data.rows)
@@ -79,7 +93,7 @@ def write_label_counts(counts: Sized, folder: str) -> None:
 def write_unknown_labels(counts: Sized, rules: ValidationRules, folder: str) -> None:
     """Write the sorted labels that the rules do not allow as JSON, if there are any."""
     unknown = counts.derived(counts.frame.where(~profile.is_allowed(rules)))
-    document = F.struct(F.sort_array(F.collect_list("label")).alias("unknown_labels"))
+    document = {"unknown_labels": reports.json_list(F.col("label"))}
     reports.write_documents(unknown, folder, {"unknown_labels": document}, unless_empty=True)
 
 

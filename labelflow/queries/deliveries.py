@@ -32,7 +32,7 @@ def csv_schema_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def csv_unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels in each file that its own allowed-labels setting does not permit."""
-    parsed = deliveries.parse_deliveries(inputs.csv_files(spark, data_dir))
+    parsed = deliveries.stage_deliveries(inputs.csv_files(spark, data_dir))
     return deliveries.unknown_labels(parsed, ValidationRules())
 
 

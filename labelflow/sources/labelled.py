@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.cluster.files import holds_any
 from labelflow.cluster.joins import join_unique
 from labelflow.cluster.ordering import with_rank
-from labelflow.cluster.sizing import measure, spread, stage
+from labelflow.cluster.sizing import Sized, measure, spread, stage
 from labelflow.errors import InputError, SettingsError
+from labelflow.functions.common import string_array
 from labelflow.functions.csv_syntax import inferred_type, null_if_missing
 from labelflow.operators.columns import find_columns
-from labelflow.sources.reports import CSV_DIALECT
+from labelflow.sources.csv_paths import RECORD_ORDER, read_csv_files
 
 ROW_ID = "row_id"
 
@@ -30,6 +33,14 @@ _REPORTED_TYPES = {
     "boolean": "bool",
 }
 
+_FAULTS = {
+    "invalid_utf8": "bytes that are not UTF-8",
+    "broken_quoting": "broken quoting",
+    "record_longer_than_header": "a record with more fields than the header",
+    "no_data_record": "no data record",
+    "no_text_and_label_columns": "no text and label columns",
+}
+
 
 @dataclass(frozen=True)
 class SourceColumn:
@@ -49,12 +60,19 @@ class SourceColumn:
 class LabelledData:
     """Rows with string columns ``text`` and ``label``.
 
-    The ``order`` columns identify a row and say which of two comes first in the input.
+    The ``order`` columns identify a row and say which of two comes first in the input. CSV data
+    also lists its ``files``.
     """
 
     rows: DataFrame
     order: tuple[str, ...]
     columns: tuple[SourceColumn, ...]
+    files: Sized | None = None
+
+    def rejected_files(self) -> DataFrame:
+        """The CSV files that gave no rows, each with the ``reason``."""
+        rejected = self.files.frame.dropna(subset="reason")
+        return rejected.select("file_no", "path", "sha256", "reason")
 
     def source_name(self, name: str) -> str:
         """The input's own name for a column."""
@@ -95,49 +113,73 @@ def read_parquet(spark: SparkSession, path: str) -> LabelledData:
     return LabelledData(data.rows, data.order, data.columns[: len(scan.columns)])
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> LabelledData:
-    """Read CSV files that share one header, with missing-value markers as nulls.
+def read_csv(spark: SparkSession, path: str) -> LabelledData:
+    """Read the sound CSV files at a path, with missing-value markers as nulls.
 
-    The rows are landed once as Parquet, which fixes their order and lets all later steps run in
-    parallel. A file with quoted line breaks cannot be split; pass ``multi_line=False`` for huge
-    files that have none.
+    Each file's text and label are found by its own header. The other columns are those of the first
+    file, and are found in the rest by name.
     """
-    options = {**CSV_DIALECT, "multiLine": multi_line}
-    spelled = spark.read.options(**options).csv(path, header=False).first() or ()
-    header = [name or f"Unnamed: {position}" for position, name in enumerate(spelled)]
-    names = _working_names(header)
-    schema = ", ".join(f"{name} string" for name in (*names, "surplus"))
-    place = {
-        "source_file": F.col("_metadata.file_path"),
-        "source_block": F.col("_metadata.file_block_start"),
-        "source_row": F.monotonically_increasing_id(),
-    }
-    placed = spark.read.options(**options).csv(path, schema).withColumns(place)
-    values = placed.withColumns({name: null_if_missing(F.col(name)) for name in names})
-    types = {name: inferred_type(F.col(name)) for name in names}
-    landed = stage(values, "csv", too_long=F.count("surplus"), **types)
-    if too_long := landed.figures["too_long"]:
-        raise InputError(f"{too_long} of the records in {path} have more fields than the header")
+    files, records = read_csv_files(spark, path)
+    first = files.frame.where(F.col("reason").isNull()).agg(F.min_by("header", "file_no")).first()
+    header = first[0] or ["text", "label"]
+    names, is_alike = _working_names(header), F.col("header") == string_array(header)
+
+    def other(position: int) -> Column:
+        by_name = F.array_position("header", header[position]).cast("int") - 1
+        return null_if_missing(F.get("fields", F.when(is_alike, position).otherwise(by_name)))
+
+    others = {name: other(at) for at, name in enumerate(names) if name not in ("text", "label")}
+    rows = records.withColumns(others).select(*names, *RECORD_ORDER)
+    landed = stage(rows, "csv", **{name: inferred_type(F.col(name)) for name in names})
     columns = tuple(
-        SourceColumn(source_name, name, landed.figures[name])
-        for source_name, name in zip(header, names)
+        SourceColumn(source_name or f"Unnamed: {position}", name, landed.figures[name])
+        for position, (source_name, name) in enumerate(zip(header, names))
     )
-    return LabelledData(spread(landed.frame.drop("surplus")), tuple(place), columns)
+    return LabelledData(spread(landed.frame), RECORD_ORDER, columns, files)
 
 
-INPUT_FORMATS = {
-    "parquet": read_parquet,
-    "csv": read_csv,
-    "csv-lines": partial(read_csv, multi_line=False),
-}
+# Every CSV file is split over tasks, so 'csv-lines' is just another name for 'csv'.
+INPUT_FORMATS = {"parquet": read_parquet, "csv": read_csv, "csv-lines": read_csv}
+
+
+def _format_of(spark: SparkSession, path: str) -> str:
+    is_named = re.search(r"\.csv(\.\w+)?/?$", path.lower())
+    return "csv" if is_named or holds_any(spark, path, "*.{csv,CSV}*") else "parquet"
 
 
-def read_labelled(spark: SparkSession, path: str, file_format: str | None = None) -> LabelledData:
-    """Read labelled text. By default it is CSV if the path says so, and Parquet otherwise."""
-    chosen = file_format or ("csv" if re.search(r"\.csv(\.\w+)?/?$", path.lower()) else "parquet")
+def read_labelled(
+    spark: SparkSession, path: str, file_format: str | None = None, skip_broken_files: bool = False
+) -> LabelledData:
+    """Read labelled text. By default it is CSV if its names say so, and Parquet otherwise.
+
+    A CSV file that cannot be read as it is meant is an error, unless such files are to be skipped.
+    """
+    chosen = file_format or _format_of(spark, path)
     if chosen not in INPUT_FORMATS:
         raise SettingsError(f"the input format must be one of {', '.join(INPUT_FORMATS)}")
-    return INPUT_FORMATS[chosen](spark, path)
+    data = INPUT_FORMATS[chosen](spark, path)
+    if data.files and (rejected := data.files.figures["rejected"]) and not skip_broken_files:
+        first = data.rejected_files().orderBy("file_no").first()
+        raise InputError(f"{first.path} has {_FAULTS[first.reason]} ({rejected} broken in all)")
+    return data
+
+
+def combine(sources: Sequence[LabelledData]) -> LabelledData:
+    """The texts and labels of several inputs, one after the other, with their ``source_no``."""
+    first, *others = sources
+    if not others:
+        return first
+    if any(other.order != first.order for other in others):
+        raise InputError("inputs that are read together must have the same format and keys")
+
+    def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+        numbered = (frame.withColumn("source_no", F.lit(n)) for n, frame in enumerate(frames))
+        return reduce(DataFrame.union, numbered)
+
+    order = ("source_no", *first.order)
+    rows = stacked(source.rows.select(*first.order, "text", "label") for source in sources)
+    files = first.files and measure(stacked(source.files.frame for source in sources))
+    return replace(map_columns(rows, order), files=files)
 
 
 def read_delivery_folder(spark: SparkSession, path: str, allowed_labels: str = "") -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Mapping
-from typing import Any
+from itertools import chain
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-BYTES_PER_DOCUMENT = 16 * 2**20
+BYTES_IN_ONE_ROW = 16 * 2**20
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
@@ -44,30 +44,72 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_DIALECT).csv(path)
 
 
-def json_object(key: Column, value: Column, *order: Column) -> Column:
-    """Aggregate the rows that have a key to a JSON object, by ascending ``order``."""
-    member = F.struct(key.cast("string"), value).alias("member")
-    members = F.collect_list(F.when(key.isNotNull(), F.struct(*order, member)))
-    return F.map_from_entries(F.sort_array(members)["member"])
+class Members(NamedTuple):
+    """A JSON object or list with one member for each row whose ``text`` is not null."""
+
+    brackets: str
+    text: Column
+    order: Column
+
+
+Document = Members | Mapping[str, Members]
+
+
+def _inside(brackets: Column) -> Column:
+    text = F.to_json(brackets)
+    return F.substr(text, F.lit(2), F.length(text) - 2)
+
+
+def json_object(key: Column, value: Column, *order: Column) -> Members:
+    """An object of the rows that have a key, by ascending ``order`` and key."""
+    name = key.cast("string")
+    member = F.when(key.isNotNull(), _inside(F.create_map(name, value)))
+    return Members("{}", member, F.struct(*order, name.alias("name")))
+
+
+def json_list(value: Column) -> Members:
+    """A list of the values, in ascending order."""
+    return Members("[]", F.when(value.isNotNull(), _inside(F.array(value))), value)
+
+
+def _layout(document: Document) -> list[str | Members]:
+    """A document's fixed text, and in between the members that fill it."""
+    if isinstance(document, Members):
+        return [document.brackets[0], document, document.brackets[1]]
+    named = ([",", f"{json.dumps(name)}:", *_layout(own)] for name, own in document.items())
+    return ["{", *list(chain.from_iterable(named))[1:], "}"]
+
+
+def _sorted_parts(entries: DataFrame, members: Members) -> list[files.FileHead]:
+    """Files that hold the members in order, each but the last followed by a comma."""
+    spark = entries.sparkSession
+    rows = entries.select(members.order.alias("order"), members.text.alias("text"))
+    path = files.scratch_path(spark, "members")
+    rows.dropna(subset="text").orderBy("order").select("text").write.text(path, lineSep=",")
+    parts = [part for part in files.file_sizes(spark, path, "part-*") if part.size]
+    return parts[:-1] + [last._replace(size=last.size - 1) for last in parts[-1:]]
 
 
 def write_documents(
-    entries: Sized, folder: str, documents: Mapping[str, Column], unless_empty: bool = False
+    entries: Sized, folder: str, documents: Mapping[str, Document], unless_empty: bool = False
 ) -> None:
-    """Aggregate entries to JSON documents, and write each as ``<name>.json`` on one line.
+    """Write each document of the entries as the single file ``<name>.json``, on one line.
 
-    Should the entries be too many for one document, each path becomes a folder with several
-    documents of the same shape, which ``spark.read.json`` reads just the same.
+    Few entries are joined in one row. Many are sorted by ranges, and the ordered parts are streamed
+    into the file. The bytes are the same either way.
     """
-    texts = [F.to_json(document).alias(name) for name, document in documents.items()]
-    size = entries.bytes if entries.bytes <= BYTES_PER_DOCUMENT else measure(entries.frame).bytes
-    if size > BYTES_PER_DOCUMENT:
-        page = F.pmod(F.xxhash64(*entries.frame.columns), math.ceil(size / BYTES_PER_DOCUMENT))
-        paged = entries.frame.groupBy(page).agg(*texts)
-        for name in documents:
-            paged.select(name).write.text(f"{folder}/{name}.json")
-        return
-    count, *contents = entries.frame.agg(F.count("*"), *texts).collect()[0]
-    if count or not unless_empty:
-        for name, content in zip(documents, contents):
-            files.write_bytes(entries.frame.sparkSession, f"{folder}/{name}.json", content.encode())
+    spark, layouts = entries.frame.sparkSession, list(map(_layout, documents.values()))
+    gaps = [piece for layout in layouts for piece in layout if isinstance(piece, Members)]
+    if entries.bytes > BYTES_IN_ONE_ROW:
+        entries = measure(entries.frame)
+    with files.scratch_scope(spark):
+        if entries.bytes > BYTES_IN_ONE_ROW:
+            count, fillings = entries.rows, (_sorted_parts(entries.frame, own) for own in gaps)
+        else:
+            pairs = (F.struct(own.order.alias("order"), own.text.alias("text")) for own in gaps)
+            joined = (F.array_join(F.sort_array(F.collect_list(p))["text"], ",") for p in pairs)
+            count, *texts = entries.frame.agg(F.count("*"), *joined).collect()[0]
+            fillings = ([text.encode()] for text in texts)
+        for name, layout in zip(documents, layouts if count or not unless_empty else []):
+            pieces = ([own.encode()] if isinstance(own, str) else next(fillings) for own in layout)
+            files.write_bytes(spark, f"{folder}/{name}.json", *chain.from_iterable(pieces))

@@ -1,8 +1,11 @@
 """Tables that change over time, kept as numbered Parquet folders that are each written once.
 
-Writing a number that exists does nothing. A stream that uses its batch number thus stores every
-batch exactly once, and a job that read the table at one number and writes the next finds out if
-someone else was faster.
+Writing a number that has been written does nothing. A stream that uses its batch number thus stores
+every batch exactly once, and a job that read the table at one number and writes the next finds out
+if someone else was faster.
+
+Small parts do not pile up: every 8th absorbs the seven before it, every 64th the 63 before it, and
+so on. A writer removes the parts that it wrote itself once they have long been superseded.
 """
 
 from __future__ import annotations
@@ -16,33 +19,48 @@ from pyspark.sql.types import StructType
 from labelflow.cluster import files
 from labelflow.cluster.session import small_frame
 
+# A part of this size is worth a path of its own, and is not copied again.
+FULL_PART_BYTES = 2**30
+# Readers can go on with a superseded part for so many further writes.
+GRACE_WRITES = 64
+
 _MERGE_FAN_IN = 8
+_FOLLOWS = "_follows"
 
 
 class AppendTable:
-    """A table whose rows are those of all its parts."""
+    """A table whose rows are those of all its writes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._own_parts: set[int] = set()
 
     def last_part(self) -> int:
         """The number of the newest part; 0 while the table is empty."""
-        return max((int(name) for name in self._names() if name.isdigit()), default=0)
+        names = files.list_names(self.spark, self.path)
+        return max((int(name) for name in names if name.isdigit()), default=0)
 
     def read(self, up_to: int | None = None) -> DataFrame:
-        """The rows as of a part, by default the newest. Later writes do not affect the result."""
+        """The rows as of a part, by default the newest, for the next ``GRACE_WRITES`` writes."""
         return self._rows_at(self.last_part() if up_to is None else up_to)
 
-    def read_part(self, part: int) -> DataFrame:
-        """The rows that one part holds."""
-        return self._scan([part])
-
     def write(self, part: int, rows: DataFrame) -> bool:
-        """Store rows as the given part, counted from 1. Returns False if the part exists."""
-        content = self._content(part, rows.to(self.schema))
-        return files.publish(self.spark, self._folder(part), content.write.parquet)
+        """Store rows as the given part, counted from 1. Returns False if that has been done."""
+        if part <= self.last_part():
+            return False
+        content, follows = self._content(part, rows.to(self.schema))
+
+        def store(folder: str) -> None:
+            content.write.parquet(folder)
+            if follows != part - 1:
+                files.write_bytes(self.spark, f"{folder}/{_FOLLOWS}", str(follows).encode())
+
+        if is_new := files.publish(self.spark, self._folder(part), store):
+            self._own_parts.add(part)
+            self._remove_superseded(part - GRACE_WRITES)
+        return is_new
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Write the next part from the present rows, starting over if another writer was faster."""
@@ -51,9 +69,6 @@ class AppendTable:
             if self.write(last + 1, change(self.read(last))):
                 return
 
-    def _names(self) -> list[str]:
-        return files.list_names(self.spark, self.path)
-
     def _folder(self, part: int) -> str:
         return f"{self.path}/{part:010d}"
 
@@ -62,11 +77,38 @@ class AppendTable:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
 
+    def _parts_at(self, part: int) -> list[int]:
+        """The parts that together hold the table as of one, newest first."""
+        parts = []
+        while part > 0:
+            parts.append(part)
+            marker = f"{self._folder(part)}/{_FOLLOWS}"
+            has_absorbed = files.exists(self.spark, marker)
+            part = int(files.read_bytes(self.spark, marker)) if has_absorbed else part - 1
+        return parts
+
     def _rows_at(self, part: int) -> DataFrame:
-        return self._scan(range(1, part + 1))
+        return self._scan(self._parts_at(part))
+
+    def _content(self, part: int, rows: DataFrame) -> tuple[DataFrame, int]:
+        """A new part's rows with those that it absorbs, and the newest part that it leaves."""
+        earlier, absorbed = self._parts_at(part - 1) if _span(part) > 1 else [part - 1], []
+        while earlier and earlier[0] > part - _span(part) and self._can_absorb(earlier[0]):
+            absorbed.append(earlier.pop(0))
+        content = self._compact(rows.unionByName(self._scan(absorbed))) if absorbed else rows
+        return content, max(earlier, default=0)
 
-    def _content(self, part: int, rows: DataFrame) -> DataFrame:
-        return rows
+    def _can_absorb(self, part: int) -> bool:
+        return files.size_of(self.spark, self._folder(part)) < FULL_PART_BYTES
+
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _remove_superseded(self, by: int) -> None:
+        if by > 0 and _span(by) > 1:
+            for part in {own for own in self._own_parts if own < by} - set(self._parts_at(by)):
+                files.remove_own(self.spark, self._folder(part))
+                self._own_parts.remove(part)
 
 
 class SnapshotTable(AppendTable):
@@ -82,18 +124,22 @@ class SnapshotTable(AppendTable):
         super().__init__(spark, path, schema)
         self.initial = initial
 
+    def _parts_at(self, part: int) -> list[int]:
+        return [part] if part else []
+
     def _rows_at(self, part: int) -> DataFrame:
-        if part == 0 and self.initial is not None:
-            return self.initial
-        return self._scan([part] if part else [])
+        return self.initial if part == 0 and self.initial is not None else super()._rows_at(part)
+
+    def _content(self, part: int, rows: DataFrame) -> tuple[DataFrame, int]:
+        return rows, part - 1
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, into which every write is an upsert.
 
     ``merge`` reduces rows to one per key and must be associative; written rows must already be one
-    per key. An upsert costs as much as its own rows, not as the table: every 8th part absorbs the
-    seven before it, every 64th the 63 before it, and so on, and a read merges the few that remain.
+    per key. An upsert costs as much as its own rows, not as the table: parts are merged when they
+    are absorbed, whatever their size, and a read merges the few that remain.
     """
 
     def __init__(
@@ -106,15 +152,18 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema)
         self.merge = merge
 
+    def _parts_at(self, part: int) -> list[int]:
+        return [part, *self._parts_at(part - _span(part))] if part else []
+
     def _rows_at(self, part: int) -> DataFrame:
-        parts = _covering_parts(part)
-        return self.merge(self._scan(parts)).to(self.schema) if parts[1:] else self._scan(parts)
+        parts = self._parts_at(part)
+        return self._compact(self._scan(parts)) if parts[1:] else self._scan(parts)
+
+    def _can_absorb(self, part: int) -> bool:
+        return True
 
-    def _content(self, part: int, rows: DataFrame) -> DataFrame:
-        absorbed = [older for older in _covering_parts(part - 1) if older > part - _span(part)]
-        if not absorbed:
-            return rows
-        return self.merge(rows.unionByName(self._scan(absorbed))).to(self.schema)
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows).to(self.schema)
 
 
 def summing(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -130,7 +179,3 @@ def summing(*keys: str) -> Callable[[DataFrame], DataFrame]:
 def _span(part: int) -> int:
     """How many writes a part holds: the largest power of the fan-in that divides its number."""
     return 1 if part % _MERGE_FAN_IN else _MERGE_FAN_IN * _span(part // _MERGE_FAN_IN)
-
-
-def _covering_parts(part: int) -> list[int]:
-    return [part, *_covering_parts(part - _span(part))] if part else []

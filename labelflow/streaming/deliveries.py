@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelflow.cluster.files import scratch_scope
 from labelflow.cluster.sizing import spread
 from labelflow.operators import deliveries
 from labelflow.sources.stored import AppendTable
@@ -19,7 +20,7 @@ _LEDGER = (
 class RunningIngest(StreamingJob):
     """Appends the records of each usable file to ``records``, and lists every file in a ledger.
 
-    The ledger is written last and counts the records that have really landed.
+    The ledger is written last, so the records that it counts have landed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,9 +29,10 @@ class RunningIngest(StreamingJob):
         self.ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER)
 
     def store(self, batch: DataFrame, part: int) -> None:
-        parsed = deliveries.parse_deliveries(spread(batch))
-        self.records.write(part, parsed.records)
-        self.ledger.write(part, deliveries.ledger(parsed.files, self.records.read_part(part)))
+        with scratch_scope(self.spark):
+            parsed = deliveries.stage_deliveries(spread(batch))
+            self.records.write(part, parsed.records)
+            self.ledger.write(part, deliveries.ledger(parsed.files, parsed.records))
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -46,6 +46,20 @@ MODEL_TERMS = {
     "calm": {"idf": 1.0, "coefs": [-1.0, 1.0, -1.0]},
 }
 
+# Made up for the tests; several are corrupt on purpose.
+ODD_FILES = [
+    b"",
+    b"text,label\n\n",
+    b'text,label\n"cut inside',
+    b"text,label\ncaf\xe9,x\n",
+    b"text,label\na,b,c\n",
+    b'text,label\n"a"b,c\n',
+    b"label,foo\na,b\n",
+    b"only\na\n",
+    b'\xef\xbb\xbf\r\n"Text",LABEL,text\r\n\r\nx,Normal,"one\r\n\r\n""two"""\r\ny\r\n',
+    b',,score,none\n"N/A",1,+1.5e3,\n"",-2,.5,NA\n n/a ,1234567890123456789,7,',
+]
+
 _SPACES = [*"     \t\n\r\x0b\x0c\x1c\x1f\x85\xa0    　​", "", ""]
 _FRAGMENTS = [
     *LEXICON,
@@ -67,6 +81,17 @@ def messy_texts(count, seed=7):
     return [None, "", " ", " good", *(text() for _ in range(count))]
 
 
+def random_files(count):
+    draw = random.Random(11)
+    fields = ["a", "b", "", "NA", " 1", "2", '"a,b"', '"a""\n"', '""', "a\rb", "é", '"']
+    ends = [",", ",", "\n", "\r\n", "\n\n"]
+
+    def body():
+        return "".join(draw.choice(fields) + draw.choice(ends) for _ in range(draw.randrange(7)))
+
+    return [f"text,label,more\n{body()}{draw.choice(fields)}".encode() for _ in range(count)]
+
+
 def learnable_statements(per_label=60, seed=3):
     """Rows of (row_id, statement, status) whose wording gives their label away."""
     draw = random.Random(seed)

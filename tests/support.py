@@ -117,3 +117,12 @@ def assert_matches_sql(result, data_dir, sql):
     rows, columns = run_sql(data_dir, sql)
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_rows(result, rows)
+
+
+def shuffles(result):
+    """The columns and the plan of every shuffle by key in a frame's initial physical plan."""
+    pending = [result._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in pending:
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+        if node.toString().startswith("Exchange hashpartitioning"):
+            yield list(node.schema().fieldNames()), node.toString()

@@ -1,7 +1,6 @@
 """Delivered CSV files are read as a plain parser reads them, one character at a time."""
 
 import hashlib
-import random
 import re
 from collections import Counter
 from pathlib import Path
@@ -12,36 +11,12 @@ from labelflow.queries import deliveries, streams
 from labelflow.settings import PREPROCESSING_JOB
 from labelflow.sources.workspace import Workspace
 from tests import plain, support
-from tests.samples import NOON
+from tests.samples import NOON, ODD_FILES, random_files
 from tests.support import assert_rows
 
-# Made up for the tests; several are corrupt on purpose.
-ODD_FILES = [
-    b"",
-    b"text,label\n\n",
-    b'text,label\n"cut inside',
-    b"text,label\ncaf\xe9,x\n",
-    b"text,label\na,b,c\n",
-    b'text,label\n"a"b,c\n',
-    b"label,foo\na,b\n",
-    b"only\na\n",
-    b'\xef\xbb\xbf\r\n"Text",LABEL,text\r\n\r\nx,Normal,"one\r\n\r\n""two"""\r\ny\r\n',
-    b',,score,none\n"N/A",1,+1.5e3,\n"",-2,.5,NA\n n/a ,1234567890123456789,7,',
-]
 ODD_SETTINGS = [None, " \t", "[]", '["a", " b"]', "a, b,,", '["a", 1]', '["a"', '["a"] b', "['a']"]
 
 
-def random_files(count):
-    draw = random.Random(11)
-    fields = ["a", "b", "", "NA", " 1", "2", '"a,b"', '"a""\n"', '""', "a\rb", "é", '"']
-    ends = [",", ",", "\n", "\r\n", "\n\n"]
-
-    def body():
-        return "".join(draw.choice(fields) + draw.choice(ends) for _ in range(draw.randrange(7)))
-
-    return [f"text,label,more\n{body()}{draw.choice(fields)}".encode() for _ in range(count)]
-
-
 @pytest.fixture(scope="module")
 def tables(spark, data_dir, tmp_path_factory):
     """The supplied files together with odd and random ones."""

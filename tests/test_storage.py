@@ -1,5 +1,6 @@
 """Stored tables, reports and scratch space."""
 
+import json
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelflow.cluster import files, sizing
-from labelflow.cluster.session import run_together
+from labelflow.cluster.session import run_together, unless_set
 from labelflow.errors import SettingsError
 from labelflow.plans.preprocess import read_label_mapping, write_label_mapping
-from labelflow.sources import reports
+from labelflow.plans.validate import write_unknown_labels
+from labelflow.settings import ValidationRules
+from labelflow.sources import reports, stored
 from labelflow.sources.stored import AppendTable, KeyedTable, summing
 from tests.support import assert_rows, frame
 
@@ -35,6 +38,28 @@ def test_upserts_are_merged_into_ever_fewer_parts(spark, tmp_path):
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
 
 
+def test_two_hundred_batches_are_read_from_few_paths(spark, tmp_path):
+    table, rows = AppendTable(spark, str(tmp_path), SCHEMA), frame(spark, [("a", 0)], SCHEMA)
+    for part in range(1, 201):
+        table.write(part, rows.withColumn("n", F.lit(part)))
+    assert not table.write(1, rows)
+    assert_rows(table.read(), [("a", part) for part in range(1, 201)])
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 4
+    assert table.read(up_to=200 - stored.GRACE_WRITES).count() == 200 - stored.GRACE_WRITES
+    assert len(list(tmp_path.iterdir())) < stored.GRACE_WRITES + 8
+
+
+def test_full_parts_are_not_copied_and_only_own_parts_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FULL_PART_BYTES", 10_000)
+    monkeypatch.setattr(stored, "GRACE_WRITES", 0)
+    earlier, table = (AppendTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    for part in range(1, 9):
+        (earlier if part <= 4 else table).write(part, spark.range(9000 if part == 2 else 1))
+    assert [int(name) for name in files.list_names(spark, str(tmp_path))] == [1, 2, 3, 4, 8]
+    assert {int(Path(path).parent.name) for path in table.read().inputFiles()} == {1, 2, 8}
+    assert table.read().count() == 9007
+
+
 def test_the_slower_of_two_writers_leaves_no_trace(spark, tmp_path):
     def overtaken(draft):
         files.write_bytes(spark, f"{draft}/slow", b"")
@@ -52,13 +77,22 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
     assert reports.read_json(spark, f"{tmp_path}/report.json") == {"é": 1}
 
 
-def test_a_mapping_too_large_for_one_document_is_written_in_pages(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(reports, "BYTES_PER_DOCUMENT", 1000)
-    labels = [(label_id, f"label {label_id}") for label_id in range(45)]
-    mapping = sizing.measure(frame(spark, labels, "label_id int, label string"))
-    write_label_mapping(mapping, str(tmp_path))
-    assert (tmp_path / "label_mapping.json").is_dir()
-    assert_rows(read_label_mapping(spark, str(tmp_path)), labels)
+def test_reports_are_the_same_single_documents_at_every_size(spark, tmp_path, monkeypatch):
+    labels = [(f'é "{label_id}",\n', label_id) for label_id in range(45)]
+    mapping = sizing.measure(frame(spark, labels[::-1], "label string, label_id int"))
+    written = []
+    for limit in (reports.BYTES_IN_ONE_ROW, 0):
+        monkeypatch.setattr(reports, "BYTES_IN_ONE_ROW", limit)
+        with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            write_label_mapping(mapping, f"{tmp_path}/{limit}")
+            write_unknown_labels(mapping, ValidationRules(), f"{tmp_path}/{limit}")
+        written.append([path.read_bytes() for path in sorted(tmp_path.glob(f"{limit}/*.json"))])
+
+    assert written[0] == written[1]
+    document, unknown = map(json.loads, written[1])
+    assert list(document["label2id"].items()) == labels
+    assert unknown == {"unknown_labels": sorted(label for label, _ in labels)}
+    assert_rows(read_label_mapping(spark, f"{tmp_path}/0"), [pair[::-1] for pair in labels])
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -92,3 +126,10 @@ def test_a_table_over_the_limit_is_never_broadcast(spark, monkeypatch):
     assert sizing.measure(frame(spark, [("a", 1)], SCHEMA)).shared.value.num_rows == 1
     with pytest.raises(ValueError, match="too large to broadcast"):
         assert sizing.measure(frame(spark, [("a" * 1000, 1)], SCHEMA)).shared
+
+
+def test_the_broadcast_limit_is_a_setting(spark):
+    table = sizing.measure(frame(spark, [("a", 1)], SCHEMA))
+    with unless_set(spark, {sizing.BROADCAST_SETTING: "10"}):
+        assert not table.fits_broadcast
+    assert table.fits_broadcast

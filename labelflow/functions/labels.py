@@ -8,10 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from labelflow.functions.common import string_array
-from labelflow.functions.json_values import as_strings, parse_whole
 from labelflow.functions.text import or_empty, strip_space
 from labelflow.settings import EXPECTED_LABELS
 
+# Exactly one JSON list of strings. Spark's parser alone would salvage the start of a broken one.
+_GAP = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_JSON_LIST = rf"\A\[{_GAP}(?:{_STRING}{_GAP}(?:,{_GAP}{_STRING}{_GAP})*+)?\]\z"
+
 
 def allowed_labels(setting: Column, default: Sequence[str] = EXPECTED_LABELS) -> Column:
     """The sorted labels that a setting allows.
@@ -20,7 +24,7 @@ def allowed_labels(setting: Column, default: Sequence[str] = EXPECTED_LABELS) ->
     is a comma list whose items are trimmed, with empty ones left out.
     """
     stated = strip_space(or_empty(setting))
-    json_list = as_strings(parse_whole(stated, "variant"))
+    json_list = F.from_json(F.when(stated.rlike(_JSON_LIST), stated), "array<string>")
     comma_list = F.array_remove(F.transform(F.split(stated, ","), strip_space), "")
     labels = F.coalesce(F.when(stated == "", string_array(default)), json_list, comma_list)
     return F.sort_array(F.array_distinct(labels))

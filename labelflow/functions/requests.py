@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
+import json
+import sys
+from typing import Any, NoReturn
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from labelflow.functions.common import let
-from labelflow.functions.json_values import (
-    as_list,
-    as_object,
-    as_string,
-    as_strings,
-    parse_whole,
-    without_gaps,
-)
+
+# Tasks get this module's code with their closure, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PREDICT_ENDPOINT = "/predict"
 FORM_ENDPOINT = "/"
 INVOCATIONS_ENDPOINT = "/invocations"
 
-_TABLE_LAYOUTS = "struct<dataframe_records: variant, dataframe_split: variant>"
-
-
-def predict_texts(body: Column) -> Column:
-    """The texts of ``{"text": [...]}``; null unless the list holds strings only."""
-    return as_strings(parse_whole(body, "struct<text: variant>")["text"])
-
 
 def form_decode(value: Column) -> Column:
     """Undo form encoding. A stray '%' stays, and bytes that are not UTF-8 become U+FFFD."""
@@ -42,50 +36,45 @@ def form_texts(body: Column) -> Column:
     return let(form_decode(value), lambda text: F.when(text != "", F.array(text)))
 
 
-def _record_text(members: Column) -> Column:
-    only_value = F.when(F.size(members) == 1, F.get(F.map_values(members), 0))
-    return as_string(F.coalesce(F.try_element_at(members, F.lit("text")), only_value))
-
-
-def _record_layout_texts(records: Column) -> Column:
-    return F.transform(F.transform(as_list(records), as_object), _record_text)
-
-
-def _split_layout_texts(table: Column) -> Column:
-    def texts(names: Column) -> Column:
-        place = F.when(F.size(names) == 1, 0).otherwise(F.array_position(names, "text") - 1)
-        rows = F.transform(F.try_variant_get(table, "$.data", "array<variant>"), as_list)
-        return F.transform(
-            rows,
-            lambda row: F.when(
-                F.size(row) == F.size(names), as_string(F.get(row, place.cast("int")))
-            ),
-        )
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
 
-    columns = F.try_variant_get(table, "$.columns", "array<variant>")
-    return let(F.transform(columns, as_string), texts)
 
+def _table_texts(call: Any) -> list | None:
+    """A row's text is its column ``text``, else its only column."""
+    match call:
+        case {"dataframe_records": records}:
+            if isinstance(records, list) and all(isinstance(row, dict) for row in records):
+                return [row.popitem()[1] if len(row) == 1 else row.get("text") for row in records]
+        case {"dataframe_split": {"columns": list(names), "data": list(rows)}}:
+            places = [at for at, name in enumerate(names) if name == "text" or len(names) == 1]
+            if places and all(isinstance(row, list) and len(row) == len(names) for row in rows):
+                return [row[places[-1]] for row in rows]
+    return None
 
-def invocation_texts(body: Column) -> Column:
-    """The texts of a table sent as records, or else as column names and rows.
 
-    A row's text is its column ``text``, else its only column. Null if any row has no such string.
-    """
+def _json_call_texts(endpoint: str | None, body: str | None) -> list[str] | None:
+    try:
+        call = json.loads(body or "", parse_constant=_refuse, parse_int=float)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(call, dict):
+        return None
+    texts = call.get("text") if endpoint == PREDICT_ENDPOINT else _table_texts(call)
+    if not (texts and isinstance(texts, list) and all(isinstance(text, str) for text in texts)):
+        return None
+    # An escape may spell half a surrogate pair, which UTF-8 cannot hold.
+    return [text.encode("utf-16", "surrogatepass").decode("utf-16", "replace") for text in texts]
 
-    def texts(call: Column) -> Column:
-        records = call["dataframe_records"]
-        return F.when(records.isNotNull(), _record_layout_texts(records)).otherwise(
-            _split_layout_texts(call["dataframe_split"])
-        )
 
-    return without_gaps(let(parse_whole(body, _TABLE_LAYOUTS), texts))
+def _json_texts(endpoints: pa.Array, bodies: pa.Array) -> pa.Array:
+    """Spark's JSON parser salvages broken documents and refuses long strings, so Python's reads."""
+    calls = zip(endpoints.to_pylist(), bodies.to_pylist())
+    return pa.array([_json_call_texts(*call) for call in calls], pa.list_(pa.string()))
 
 
 def request_texts(endpoint: Column, body: Column) -> Column:
     """The texts of a call to any endpoint; null if the call is malformed or has none."""
-    texts = (
-        F.when(endpoint == PREDICT_ENDPOINT, predict_texts(body))
-        .when(endpoint == FORM_ENDPOINT, form_texts(body))
-        .when(endpoint == INVOCATIONS_ENDPOINT, invocation_texts(body))
-    )
-    return let(texts, lambda found: F.when(F.size(found) > 0, found))
+    json_body = F.when(endpoint.isin(PREDICT_ENDPOINT, INVOCATIONS_ENDPOINT), body)
+    from_json = F.arrow_udf(_json_texts, "array<string>")(endpoint, json_body)
+    return F.when(endpoint == FORM_ENDPOINT, form_texts(body)).otherwise(from_json)

@@ -19,5 +19,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def texts_of(parsed: DataFrame, *carried: str) -> DataFrame:
-    """One row per text of the accepted calls, with its ``position`` in the call."""
-    return parsed.select("request_id", *carried, F.posexplode("texts").alias("position", "text"))
+    """One row per text of the accepted calls, with its ``position`` in the call.
+
+    The texts are dealt out anew, so that many tasks share the work of one large call.
+    """
+    texts = F.posexplode_outer("texts").alias("position", "text")
+    rows = parsed.select("request_id", *carried, texts).dropna(subset="position")
+    return rows.repartition(parsed.sparkSession.sparkContext.defaultParallelism, *TEXT_IN_REQUEST)

@@ -1,11 +1,17 @@
 """Scoring calls are decoded as Python's JSON and form parsers decode them."""
 
-from labelflow.operators.requests import parse_requests
+import json
+import random
+
+from pyspark.sql import functions as F
+
+from labelflow.functions.labels import allowed_labels
+from labelflow.operators.requests import parse_requests, texts_of
 from labelflow.queries import scoring
 from labelflow.sources.tables import SCHEMAS
 from tests import plain
 from tests.samples import NOON
-from tests.support import assert_rows, frame, read_rows
+from tests.support import assert_rows, frame, read_rows, texts_frame
 
 # Made up for the tests; most are malformed on purpose.
 BODIES = {
@@ -30,6 +36,7 @@ BODIES = {
         '{"text": ["raw\nbreak"]}',
         "{'text': ['a']}",
         "null",
+        '{"text":["a"]}],"x":[',
     ],
     "/": [
         "user_text=a+b%20c%C3%A9",
@@ -61,6 +68,7 @@ BODIES = {
         '{"dataframe_split": {"columns": [], "data": [[]]}}',
         '{"dataframe_split": {"data": [["a"]]}}',
         '{"inputs": ["a"]}',
+        '{"dataframe_records": [{"text": "a", "other": {"k": 1, "k": 2}}]}',
     ],
     "/predict/": ['{"text": ["a"]}'],
 }
@@ -85,3 +93,37 @@ def test_logged_calls(spark, data_dir):
     logged = read_rows(data_dir, "score_requests")
     calls = {(row["request_id"], row["endpoint"], row["body"]) for row in logged}
     assert_rows(scoring.parse_score_requests(spark, data_dir), [decoded(*call) for call in calls])
+
+
+def spliced(documents, count):
+    """Documents with brackets, keys and tails put in at random places."""
+    draw = random.Random(9)
+    pieces = [*'[]{}",: \\', '],"x":[', ']},{"value":[', '"text":', ',"k":1,"k":2', "NaN", '"b",']
+    for document in draw.choices(documents, k=count):
+        for _ in range(draw.randrange(3)):
+            at = draw.choice([len(document), draw.randrange(len(document))])
+            document = document[:at] + draw.choice(pieces) + document[at:]
+        yield document
+
+
+def test_spliced_calls(spark):
+    calls = [(to, body) for to in ("/predict", "/invocations") for body in spliced(BODIES[to], 3000)]
+    rows = [(request_id, NOON, *call) for request_id, call in enumerate(calls)]
+    parsed = parse_requests(frame(spark, rows, SCHEMAS["score_requests"]))
+    expected = [decoded(request_id, *call) for request_id, call in enumerate(calls)]
+    assert_rows(parsed.select("request_id", "endpoint", "accepted", "texts"), expected)
+
+
+def test_spliced_label_settings(spark):
+    settings = ['["a"]],"x":[', *spliced(['["a"]', '[ "a\\n" , "\\u00e9"]', "[]"], 3000)]
+    parsed = texts_frame(spark, settings).select("row_id", allowed_labels(F.col("text")))
+    assert_rows(parsed, enumerate(sorted(plain.allowed_labels(own)) for own in settings))
+
+
+def test_size_never_decides_and_a_large_call_is_spread(spark):
+    bodies = [["a" * 21_000_000], ["b"] * 1000, ["half a pair: \ud800"]]
+    rows = [(n, NOON, "/predict", json.dumps({"text": own})) for n, own in enumerate(bodies)]
+    texts = texts_of(parse_requests(frame(spark, rows, SCHEMAS["score_requests"])))
+    placed = texts.withColumn("task", F.spark_partition_id()).groupBy("request_id")
+    sizes = placed.agg(F.sum(F.length("text")), F.count_distinct("task") > 1)
+    assert_rows(sizes, [(0, 21_000_000, False), (1, 1000, True), (2, 14, False)])

@@ -126,11 +126,25 @@ def answers_to_lists():
     ]
 
 
-def test_each_call_is_answered_or_set_aside_once(spark, run_with_a_crash, tables):
+FORM_ANSWERS = [(3, True, "not good & worry", "Anxiety"), (4, False, None, None)]
+TABLE_ANSWERS = [(6, True, ["Stress", "Anxiety"]), (7, False, None)]
+
+
+@pytest.mark.parametrize(
+    ("endpoint", "answers", "rejected"),
+    [
+        ("/predict", answers_to_lists(), (2, '{"text": ["cut')),
+        ("/", FORM_ANSWERS, (4, "user_text=")),
+        ("/invocations", TABLE_ANSWERS, (7, None)),
+    ],
+)
+def test_each_call_is_answered_or_set_aside_once(
+    spark, run_with_a_crash, tables, endpoint, answers, rejected
+):
     model = load_model(spark, tables, "m-1")
-    job = run_with_a_crash(EndpointServer, "score_requests", DELIVERED_CALLS, model, "/predict")
-    assert_rows(job.result(), answers_to_lists())
-    assert_rows(job.rejected.read().select("request_id", "body"), [(2, '{"text": ["cut')])
+    job = run_with_a_crash(EndpointServer, "score_requests", DELIVERED_CALLS, model, endpoint)
+    assert_rows(job.result(), answers)
+    assert_rows(job.rejected.read().select("request_id", "body"), [rejected])
 
 
 def daily_counts():
@@ -152,11 +166,9 @@ def test_every_endpoint_in_a_session_far_from_utc(spark, tables):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
     add_file(tables, "score_requests", CALLS * 2)
-    form = [(3, True, "not good & worry", "Anxiety"), (4, False, None, None)]
-    table = [(6, True, ["Stress", "Anxiety"]), (7, False, None)]
     assert_rows(streams.serve_predict_stream(session, tables), answers_to_lists())
-    assert_rows(streams.serve_form_stream(session, tables), form)
-    assert_rows(streams.serve_invocations_stream(session, tables), table)
+    assert_rows(streams.serve_form_stream(session, tables), FORM_ANSWERS)
+    assert_rows(streams.serve_invocations_stream(session, tables), TABLE_ANSWERS)
     assert_rows(streams.stream_prediction_counts(session, tables), daily_counts())
 
 

@@ -9,7 +9,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.cluster.joins import fetch
 from labelflow.cluster.session import small_frame
+from labelflow.cluster.sizing import stage
 from labelflow.functions.common import names_that_apply
 from labelflow.operators.duplicates import with_copies
 from labelflow.operators.profile import is_too_long, is_too_short
@@ -30,11 +32,17 @@ def _own_faults(rules: ValidationRules) -> dict[str, Column]:
     }
 
 
-def bad_rows(described: DataFrame, rules: ValidationRules) -> DataFrame:
-    """The described rows that have at least one fault, with all their ``reasons``."""
+def bad_rows(
+    rows: DataFrame, described: DataFrame, order: Sequence[str], rules: ValidationRules
+) -> DataFrame:
+    """The rows that have at least one fault, with their ``token_count`` and all ``reasons``.
+
+    They are judged in ``described``, which needs no text, and only their own texts are fetched.
+    """
     reasons = names_that_apply({**_own_faults(rules), "duplicate_text": F.col("text_copies") > 1})
     judged = with_copies(described, ["digest"], "text_copies").withColumn("reasons", reasons)
-    return judged.where(F.size("reasons") > 0).drop("digest", "text_copies")
+    bad = judged.where(F.size("reasons") > 0).select(*order, "token_count", "reasons")
+    return fetch(rows.select(*order, "text", "label"), stage(bad, "bad-rows"), order)
 
 
 def first_bad_keys(described: DataFrame, order: Sequence[str], rules: ValidationRules) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,21 @@ def validate_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return small_frame(spark, [run.results["profile"]], profile.PROFILE_SCHEMA)
 
 
-def log_validation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def log_validation_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Append a validation run's metrics to a copy of the run log, and read them back from it.
 
-    ``earlier_rows`` counts the log's other records, which shows that none was lost or doubled.
+    ``earlier_rows`` counts the log's other records, which shows that none was lost or doubled. The
+    run id is by default derived from the input's path, so calling again retries the same run.
     """
-    workspace = inputs.workspace(spark, out_dir)
+    workspace, path = inputs.workspace(spark, out_dir), inputs.statements_path(data_dir)
+    run_id = run_id or sha256(f"validate {path}".encode()).hexdigest()[:32]
     history = read_table(spark, data_dir, "run_metrics")
     run, _ = run_together(
         spark,
         [
-            lambda: job.validate(workspace, inputs.statements_path(data_dir), write_reports=False),
+            lambda: job.validate(workspace, path, run_id=run_id, write_reports=False),
             lambda: workspace.log.import_history("run_metrics", history),
         ],
     )
@@ -81,10 +87,11 @@ def quarantine_bad_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write every row that breaks a rule, with all its reasons, to a quarantine table."""
-    described = profile.describe_texts(inputs.statements(spark, data_dir))
+    data = inputs.labelled_data(spark, data_dir)
     path = f"{inputs.output_folder(spark, out_dir)}/quarantine.parquet"
     with scratch_scope(spark):
-        return store(bad_rows(described, ValidationRules()), path).frame
+        bad = bad_rows(data.rows, job.stage_descriptions(data), data.order, ValidationRules())
+        return store(bad, path).frame
 
 
 def anomaly_rows_sample(

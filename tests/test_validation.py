@@ -155,8 +155,9 @@ def test_csv_headers_may_repeat_but_records_may_not_be_longer(spark, tmp_path):
         read_labelled(spark, f"{tmp_path}/b.csv")
 
 
-def test_logging_a_run_leaves_the_earlier_records(spark, small_data_dir):
-    logged = validation.log_validation_run(spark, small_data_dir).collect()
+def test_logging_a_run_twice_leaves_the_earlier_records(spark, small_data_dir, tmp_path):
+    logged = validation.log_validation_run(spark, small_data_dir, str(tmp_path)).collect()
+    assert_rows(validation.log_validation_run(spark, small_data_dir, str(tmp_path)), logged)
     (values,), columns = support.run_sql(small_data_dir, validation_sql.PROFILE)
     figures = {name: value for (name, _), value in zip(columns, values)}
     history = support.read_rows(small_data_dir, "run_metrics")

@@ -14,6 +14,7 @@ from labelflow import settings
 from labelflow.cluster.session import build_session
 from labelflow.errors import LabelflowError
 from labelflow.functions.labels import allowed_labels
+from labelflow.operators.classifier import Classifier
 from labelflow.plans import deliveries, predict, preprocess, promote, release, train, validate
 from labelflow.sources.labelled import INPUT_FORMATS, read_delivery_folder
 from labelflow.sources.run_log import Run
@@ -29,7 +30,7 @@ _OPTIONS = {
     "catalog": {"help": "folder of tables with models and versions made elsewhere"},
     "input": {"required": True, "help": "file or folder to read"},
     "format": {"choices": INPUT_FORMATS, "help": "format of the input, if its name does not tell"},
-    "run-id": {"help": "id under which the run is logged; running it again replaces its output"},
+    "run-id": {"help": "id of the run; a rerun replaces its output, but not a registered model"},
     "min-tokens": {"default": _DEFAULTS.rules.min_tokens, "help": "fewest tokens of a sound text"},
     "max-tokens": {"default": _DEFAULTS.rules.max_tokens, "help": "most tokens of a sound text"},
     "allowed-labels": {"default": "", "help": "JSON or comma list; blank for the expected labels"},
@@ -46,6 +47,9 @@ _OPTIONS = {
     "ngram-max": {"default": _TERMS.ngram_max, "help": "longest term"},
     "max-features": {"default": _TERMS.max_features, "help": "most terms in the vocabulary"},
     "sentiment-weight": {"default": _DEFAULTS.training.sentiment_weight, "help": "0 turns it off"},
+    "sentiment-rules": {"default": "main", "choices": settings.SENTIMENT_RULES, "help": "rule set"},
+    "phrases": {"help": "Parquet table of phrase, kind and strength for the full rules"},
+    "saved-model": {"help": "id or folder of a saved model, to use instead of the registry"},
     "model": {"default": settings.SERVED_MODEL, "help": "name in the registry"},
     "version": {"type": int, "help": "version of the model, if not the newest"},
     "alias": {"default": settings.RELEASE_ALIAS, "help": "alias to move"},
@@ -61,8 +65,10 @@ _OPTIONS = {
 }
 _RULES = "min-tokens max-tokens allowed-labels"
 _PREPROCESSING = "test-size val-size seed cleaner split-format"
-_TRAINING = "lexicon c analyzer ngram-min ngram-max max-features sentiment-weight model"
-_LOADING = "model stage by-alias"
+_TRAINING = (
+    "lexicon c analyzer ngram-min ngram-max max-features sentiment-weight sentiment-rules model"
+)
+_LOADING = "model stage by-alias saved-model"
 
 
 def _rules(spark: SparkSession, args: Namespace) -> settings.ValidationRules:
@@ -77,7 +83,13 @@ def _preprocessing(args: Namespace) -> settings.PreprocessingSettings:
 
 def _training(args: Namespace) -> settings.TrainingSettings:
     terms = settings.TermSettings(args.analyzer, args.ngram_min, args.ngram_max, args.max_features)
-    return settings.TrainingSettings(args.c, terms, args.sentiment_weight)
+    return settings.TrainingSettings(args.c, terms, args.sentiment_weight, args.sentiment_rules)
+
+
+def _model(workspace: Workspace, args: Namespace) -> Classifier:
+    if args.saved_model:
+        return workspace.load_saved(args.saved_model)[1]
+    return workspace.load_version(args.model, args.stage, args.by_alias).model
 
 
 def _validate(workspace: Workspace, args: Namespace) -> Run:
@@ -106,7 +118,8 @@ def _preprocess_files(workspace: Workspace, args: Namespace) -> Run:
 
 def _train(workspace: Workspace, args: Namespace) -> Run:
     """Train and evaluate a classifier, and register it if it passes the gate."""
-    source, options = args.preprocessing_run, {"model_name": args.model, "run_id": args.run_id}
+    source = args.preprocessing_run
+    options = {"model_name": args.model, "phrases_path": args.phrases, "run_id": args.run_id}
     return train.train(workspace, args.lexicon, source, _training(args), **options).run
 
 
@@ -121,15 +134,17 @@ def _stage(workspace: Workspace, args: Namespace) -> Run:
 
 
 def _predict(workspace: Workspace, args: Namespace) -> Run:
-    """Score a table of texts with a registered model."""
-    options = {"alias": args.by_alias, "clean": args.clean, "run_id": args.run_id}
+    """Score a table of texts with a registered or a saved model."""
+    options = {"clean": args.clean, "run_id": args.run_id}
+    if args.saved_model:
+        return predict.predict_with_saved(workspace, args.texts, [args.saved_model], **options)
+    options["alias"] = args.by_alias
     return predict.predict_texts(workspace, args.texts, args.model, args.stage, **options)
 
 
 def _classify(workspace: Workspace, args: Namespace) -> list[dict[str, str]]:
-    """Try a registered model on texts given on the command line."""
-    served = workspace.load_version(args.model, args.stage, args.by_alias)
-    labels = predict.predict_few(workspace.spark, args.text, served, args.clean)
+    """Try a model on texts given on the command line."""
+    labels = predict.predict_few(workspace.spark, args.text, _model(workspace, args), args.clean)
     return [{"text": text, "prediction": label} for text, label in zip(args.text, labels)]
 
 
@@ -142,9 +157,9 @@ def _release(workspace: Workspace, args: Namespace) -> release.Release:
 
 def _serve(workspace: Workspace, args: Namespace) -> dict[str, str]:
     """Answer the logged calls to one endpoint as a stream."""
-    spark, model = workspace.spark, workspace.load_version(args.model, args.stage, args.by_alias)
+    spark, model = workspace.spark, _model(workspace, args)
     folder = f"{workspace.root}/serving/{args.endpoint.strip('/') or 'form'}"
-    server = EndpointServer(spark, folder, model.model, args.endpoint)
+    server = EndpointServer(spark, folder, model, args.endpoint)
     server.start(stream_table(spark, args.tables, "score_requests"), args.every).awaitTermination()
     return {"answers": server.answers.path, "rejected": server.rejected.path}
 
@@ -154,7 +169,7 @@ _COMMANDS = {
     "validate-files": (_validate_files, f"input {_RULES} run-id"),
     "preprocess": (_preprocess, f"input format {_PREPROCESSING} run-id"),
     "preprocess-files": (_preprocess_files, f"input {_PREPROCESSING} run-id"),
-    "train": (_train, f"preprocessing-run {_TRAINING} run-id"),
+    "train": (_train, f"preprocessing-run {_TRAINING} phrases run-id"),
     "promote": (_promote, "model alias version"),
     "stage": (_stage, "model stage version"),
     "predict": (_predict, f"texts {_LOADING} clean run-id"),

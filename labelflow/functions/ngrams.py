@@ -13,14 +13,16 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 # Tasks get this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BYTES_PER_SLICE = 4 * 2**20
+_HASH_SEEDS = 4
 
 
 class Occurrences(NamedTuple):
@@ -37,6 +39,52 @@ class Occurrences(NamedTuple):
         return pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
 
 
+def _hashes(terms: pa.Array, seed: int) -> np.ndarray:
+    """A 64-bit hash of each string: the sum of its pieces of eight bytes, each one scrambled."""
+    _, offsets, data = terms.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(terms) + 1, 4 * terms.offset)
+    padded = np.append(np.frombuffer(data, np.uint8), np.zeros(8, np.uint8))
+    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    starts, left = offsets[:-1], np.diff(offsets)
+    hashes, open_terms = left.astype(np.uint64), np.arange(len(terms))
+    while len(open_terms):
+        seed += 1
+        piece = words[starts] << (8 * np.clip(8 - left, 0, 8)).astype(np.uint8)
+        for _ in range(2):
+            piece = (piece ^ piece >> 32) * np.uint64(0x9E3779B97F4A7C15 + 2 * seed)
+        hashes[open_terms] += piece
+        goes_on = np.flatnonzero(left > 8)
+        open_terms, starts, left = open_terms[goes_on], starts[goes_on] + 8, left[goes_on] - 8
+    return hashes
+
+
+class TermIndex:
+    """Finds terms in a list of distinct ones by their hashes, and confirms them by their bytes."""
+
+    def __init__(self, terms: pa.Array):
+        self.terms = terms
+        for self.seed in range(_HASH_SEEDS):
+            self.by_hash = pd.Index(_hashes(terms, self.seed))
+            if self.by_hash.is_unique:
+                return
+        raise ValueError("a vocabulary lists a term twice")
+
+    @classmethod
+    def of(cls, shared: Broadcast[pa.Table]) -> TermIndex:
+        """The index of a table's ``term``. It stays with the broadcast, which a worker keeps."""
+        if not hasattr(shared, "term_index"):
+            shared.term_index = cls(shared.value["term"].combine_chunks())
+        return shared.term_index
+
+    def places(self, terms: pa.Array) -> np.ndarray:
+        """Where each term stands in the list, or -1."""
+        places = self.by_hash.get_indexer(_hashes(terms, self.seed))
+        found = np.flatnonzero(places >= 0)
+        differs = pc.not_equal(terms.take(found), self.terms.take(places[found]))
+        places[found[differs.to_numpy(zero_copy_only=False)]] = -1
+        return places
+
+
 def pieces(texts: pa.Array, stripped_of: str = "") -> Occurrences:
     """The pieces between white space, without the given characters at their ends; none is empty."""
     # After trailing white space Arrow reads on past the text, and may then fail to split there.
@@ -107,7 +155,7 @@ def _dense_codes(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(
-    units: Occurrences, joint: str, shortest: int, longest: int, pairs: pa.Array | None = None
+    units: Occurrences, joint: str, shortest: int, longest: int, pairs: TermIndex | None = None
 ) -> Iterator[Occurrences]:
     """The runs of consecutive units of one text, length by length. Each extends a shorter one."""
     base = len(units.terms)
@@ -121,7 +169,7 @@ def _runs(
             heads, tails = np.divmod(keys, max(base, 1))
             terms = pc.binary_join_element_wise(terms.take(heads), units.terms.take(tails), joint)
         if length == 2 and pairs is not None:
-            is_listed = pc.is_in(terms, pairs).to_numpy(zero_copy_only=False)[codes]
+            is_listed = (pairs.places(terms) >= 0)[codes]
             continues[ends - 1] = is_listed
             codes, ends = codes[is_listed], ends[is_listed]
         if length >= shortest:
@@ -141,7 +189,7 @@ def _runs_within(found: Occurrences, shortest: int, longest: int) -> Iterator[Oc
 
 
 def ngrams(
-    texts: pa.Array, analyzer: str, shortest: int, longest: int, pairs: pa.Array | None = None
+    texts: pa.Array, analyzer: str, shortest: int, longest: int, pairs: TermIndex | None = None
 ) -> Iterator[Occurrences]:
     """All n-grams of the lower-cased texts, one length at a time. Null counts as empty.
 
@@ -156,14 +204,14 @@ def ngrams(
 
 
 def unit_vectors(
-    texts: pa.Array, kind: tuple[str, int, int], vocabulary: pa.ChunkedArray, idf: np.ndarray
+    texts: pa.Array, kind: tuple[str, int, int], vocabulary: TermIndex, idf: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sublinear TF-IDF vectors of length 1, as rows, places in the vocabulary and weights."""
     terms, codes, rows = zip(*ngrams(texts, *kind))
-    place_of = pc.index_in(pa.concat_arrays(terms), vocabulary).fill_null(-1).to_numpy()
+    place_of = vocabulary.places(pa.concat_arrays(terms))
     firsts = np.cumsum([0, *map(len, terms)])
     places = np.concatenate([place_of[first:][group] for first, group in zip(firsts, codes)])
-    known = Occurrences(vocabulary, places[places >= 0], np.concatenate(rows)[places >= 0])
+    known = Occurrences(vocabulary.terms, places[places >= 0], np.concatenate(rows)[places >= 0])
     rows, places, counts = known.per_text()
     weights = (1 + np.log(counts)) * idf[places]
     return rows, places, weights / np.sqrt(np.bincount(rows, weights**2))[rows]

@@ -13,7 +13,7 @@ from labelflow.cluster.session import small_frame
 from labelflow.cluster.sizing import Sized
 from labelflow.functions.common import string_array
 from labelflow.operators.sentiment import SentimentScaling
-from labelflow.settings import TermSettings
+from labelflow.settings import MAIN_RULES, TermSettings
 
 
 class ModelClass(NamedTuple):
@@ -33,6 +33,7 @@ class Classifier:
     lexicon: Sized
     scaling: SentimentScaling
     classes: tuple[ModelClass, ...]
+    sentiment_rules: str = MAIN_RULES
 
     @property
     def labels(self) -> list[str]:

@@ -2,7 +2,8 @@
 
 Beyond the main rules of :mod:`labelflow.functions.sentiment` it skips one-character tokens,
 stresses boosters in capitals, negates after any "n't" and after "least", reads "never so" as an
-intensifier, knows two-word dampeners and idioms, and reports the share of each polarity.
+intensifier, knows dampeners and idioms of two or three words, and reports the share of each
+polarity. Such phrases are entries of the lexicon with the kind 'booster' or 'idiom'.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.cluster.sizing import Sized
+from labelflow.cluster.joins import lookup
+from labelflow.cluster.session import small_frame
+from labelflow.cluster.sizing import Sized, stage
 from labelflow.functions import sentiment
 from labelflow.functions.common import let, safe_ratio
-from labelflow.operators.sentiment import hits_by_join, shifted
+from labelflow.operators.sentiment import hits_by_join, shifted, with_compound
+from labelflow.settings import MAIN_RULES
 
 # The published constants and phrases of the method.
 NEGATION = -0.74
@@ -34,6 +38,9 @@ IDIOMS = {
 }
 
 _NEIGHBOURS = ("before_3", "before_2", "before_1", "word", "after_1", "after_2")
+# Where a phrase may stand, counted from a sentiment word. The first that is listed counts.
+_IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
+_BOOSTER_SPANS = ((-2, -1), (-3, -1), (-3, -2))
 
 
 def _phrase(first: int, last: int) -> Column:
@@ -44,11 +51,25 @@ def _phrase(first: int, last: int) -> Column:
     return F.when(is_whole, F.concat_ws(" ", *words))
 
 
-def _idiom_value() -> Column:
-    """The value of an idiom around the token: one that starts at it, else the nearest before."""
-    idioms = F.create_map(*(F.lit(item) for entry in IDIOMS.items() for item in entry))
-    spans = [(0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2)]
-    return F.coalesce(*(F.try_element_at(idioms, _phrase(*span)) for span in spans))
+def _phrases(lexicon: Sized) -> Sized:
+    """The lexicon's entries of several words, and the published ones that it does not replace."""
+    published = [{"token": phrase, "kind": "idiom", "strength": v} for phrase, v in IDIOMS.items()]
+    published += [{"token": p, "kind": "booster", "strength": DAMPENING} for p in DAMPENING_PHRASES]
+    own = lexicon.frame.where(F.col("token").contains(" "))
+    others = small_frame(own.sparkSession, published, own.schema).join(own, "token", "left_anti")
+    return stage(own.union(others), "phrases")
+
+
+def _with_phrases(hits: DataFrame, phrases: Sized) -> DataFrame:
+    """Add the value of an ``idiom`` around each token, and the step of a ``booster`` before it."""
+    for kind, spans in (("idiom", _IDIOM_SPANS), ("booster", _BOOSTER_SPANS)):
+        entries = phrases.frame.where(F.col("kind") == kind).drop("kind").toDF("phrase", "strength")
+        hits = hits.withColumn(kind, F.lit(None).cast("double"))
+        for span in spans:
+            spelled = hits.withColumn("phrase", _phrase(*span))
+            found = lookup(spelled, phrases.derived(entries), ["phrase"], "left")
+            hits = found.withColumn(kind, F.coalesce(kind, "strength")).drop("phrase", "strength")
+    return hits
 
 
 def _negation_factor(distance: int) -> Column:
@@ -74,10 +95,8 @@ def _modified(value: Column, distance: int) -> Column:
 def _hit_value() -> Column:
     """What a row adds to its text's sum, which is 0 unless it is a sentiment word."""
     value = sentiment.stressed(F.col("valence"), F.col("shouted"))
-    value = F.coalesce(_idiom_value(), reduce(_modified, sentiment.BOOSTER_DECAY, value))
-    dampened = _phrase(-2, -1).isin(*DAMPENING_PHRASES) | _phrase(-3, -2).isin(*DAMPENING_PHRASES)
-    step = F.when(dampened, DAMPENING).otherwise(0.0)
-    value = let(value, lambda so_far: so_far + F.signum(so_far) * step)
+    value = F.coalesce("idiom", reduce(_modified, sentiment.BOOSTER_DECAY, value))
+    value = let(value, lambda so_far: so_far + F.signum(so_far) * F.zeroifnull("booster"))
 
     compares = F.coalesce(F.col("before_2").isin("at", "very"), F.lit(False))
     after_least = F.when((F.col("before_1") == "least") & ~compares, NEGATION).otherwise(1.0)
@@ -97,7 +116,7 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
         neighbours[f"token_before_{distance}"] = shifted("tokens", distance)
     hits = hits_by_join(texts, keys, lexicon, longer_tokens, neighbours)
     value, emphasis = F.col("value"), F.col("emphasis")
-    valued = hits.withColumn("value", _hit_value())
+    valued = _with_phrases(hits, _phrases(lexicon)).withColumn("value", _hit_value())
     sums = valued.groupBy(*keys).agg(
         F.sum(value).alias("total"),
         F.sum(F.when(value > 0, value + 1).otherwise(0.0)).alias("praise"),
@@ -116,3 +135,10 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Da
         safe_ratio(F.col("plain"), whole).alias("neutral"),
         safe_ratio(blame, whole).alias("negative"),
     )
+
+
+def with_sentiment(texts: DataFrame, keys: Sequence[str], lexicon: Sized, rules: str) -> DataFrame:
+    """Add every text's ``compound`` by the 'main' or the 'full' rules."""
+    if rules == MAIN_RULES:
+        return with_compound(texts, keys, lexicon)
+    return texts.join(polarity_scores(texts, keys, lexicon).select(*keys, "compound"), list(keys))

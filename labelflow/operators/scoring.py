@@ -6,20 +6,21 @@ a shuffle. A larger one is joined to their terms.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelflow.cluster.joins import lookup
 from labelflow.functions.common import let, literal, string_array
-from labelflow.functions.ngrams import unit_vectors
+from labelflow.functions.ngrams import TermIndex, unit_vectors
 from labelflow.functions.text import clean_strict
 from labelflow.operators.classifier import Classifier
-from labelflow.operators.sentiment import with_compound
-from labelflow.operators.terms import in_slices
+from labelflow.operators.polarity import with_sentiment
+from labelflow.operators.terms import BLANK_TERM, in_slices, term_counts
 from labelflow.operators.tfidf import known_terms, raw_weight
 
 
@@ -27,8 +28,8 @@ def _products_in_place(model: Classifier) -> Column:
     shared, kind, classes = model.terms.shared, model.term_settings.kind, len(model.classes)
 
     def products(texts: pa.Array) -> pa.Array:
-        terms = shared.value
-        rows, places, weights = unit_vectors(texts, kind, terms["term"], terms["idf"].to_numpy())
+        terms, index = shared.value, TermIndex.of(shared)
+        rows, places, weights = unit_vectors(texts, kind, index, terms["idf"].to_numpy())
         by_class = pc.list_flatten(terms["coefs"]).to_numpy().reshape(-1, classes).T
         sums = [np.bincount(rows, weights * coefs[places], len(texts)) for coefs in by_class]
         by_text = np.array(sums, np.float64).T.ravel()
@@ -50,10 +51,11 @@ def _products_by_join(texts: DataFrame, keys: Sequence[str], model: Classifier)
 
 
 def _with_products(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
-    """Add the ``products`` of each text's TF-IDF vector with the coefficients of every class."""
+    """Add each text's ``compound``, and the ``products`` of its TF-IDF vector with every class."""
+    scored = with_sentiment(texts, keys, model.lexicon, model.sentiment_rules)
     if model.terms.fits_broadcast:
-        return texts.withColumn("products", _products_in_place(model))
-    joined = texts.join(_products_by_join(texts, keys, model), list(keys), "left")
+        return scored.withColumn("products", _products_in_place(model))
+    joined = scored.join(_products_by_join(texts, keys, model), list(keys), "left")
     zeros = F.array_repeat(F.lit(0.0), len(model.classes))
     return joined.withColumn("products", F.coalesce("products", zeros))
 
@@ -74,24 +76,18 @@ def _label_at(model: Classifier, place: Column) -> Column:
     return F.get(string_array(model.labels), place.cast("int"))
 
 
-def predict_with_each(
-    texts: DataFrame, keys: Sequence[str], models: Mapping[str, Classifier]
-) -> DataFrame:
-    """Add each model's prediction under its name. Models share the sentiment of their lexicon."""
-    rows, lexicon = texts, None
-    for name, model in models.items():
-        if model.lexicon is not lexicon:
-            lexicon = model.lexicon
-            rows = with_compound(rows.drop("compound"), keys, lexicon)
-        best = let(_scores(model), lambda scores: F.array_position(scores, F.array_max(scores)) - 1)
-        multiplied = _with_products(rows, keys, model)
-        rows = multiplied.withColumn(name, _label_at(model, best)).drop("products")
-    return rows.select(*texts.columns, *models)
+def _best_place(model: Classifier) -> Column:
+    best = let(_scores(model), lambda scores: F.array_position(scores, F.array_max(scores)) - 1)
+    return best.cast("int")
 
 
-def predict(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
-    """Add the label that scores highest as ``prediction``; ties go to the earlier class."""
-    return predict_with_each(texts, keys, {"prediction": model})
+def predict(texts: DataFrame, keys: Sequence[str], model: Classifier, *shown: str) -> DataFrame:
+    """Add the label that scores highest as ``prediction``; ties go to the earlier class.
+
+    ``shown`` may name ``compound`` and ``products``, from which the scores are made, to add them.
+    """
+    prediction = _label_at(model, _best_place(model)).alias("prediction")
+    return _with_products(texts, keys, model).select(*texts.columns, *shown, prediction)
 
 
 def predict_cleaned(texts: DataFrame, keys: Sequence[str], model: Classifier) -> DataFrame:
@@ -108,8 +104,36 @@ def decision_scores(texts: DataFrame, keys: Sequence[str], model: Classifier) ->
     def entry(score: Column, place: Column) -> Column:
         return F.struct(-score, place.alias("place"), score.alias("score"))
 
-    multiplied = _with_products(with_compound(texts, keys, model.lexicon), keys, model)
+    multiplied = _with_products(texts, keys, model)
     in_order = F.sort_array(F.transform(_scores(model), entry))
     ranked = multiplied.select(*keys, F.posexplode_outer(in_order))
     label = _label_at(model, F.col("col.place"))
     return ranked.select(*keys, label.alias("label"), "col.score", (F.col("pos") + 1).alias("rank"))
+
+
+def explain(texts: DataFrame, keys: Sequence[str], model: Classifier, top: int = 5) -> DataFrame:
+    """For each text, the features that add most to the score of its ``prediction``.
+
+    A ``feature`` is a known term or '<sentiment>', which every text has. ``rank`` goes by
+    descending ``contribution``, ties to the earlier feature.
+    """
+    place, is_term = F.col("place"), F.col("term") != BLANK_TERM
+    sentiment_coefs = literal([entry.sentiment_coef for entry in model.classes], "array<double>")
+    predicted = _with_products(texts, keys, model).withColumn("place", _best_place(model))
+    counts = term_counts(predicted, [*keys, "place", "compound"], model.term_settings, True)
+    known = lookup(counts, model.terms, ["term"], "left").where(F.col("idf").isNotNull() | ~is_term)
+
+    # Summing in a fixed order gives equal texts equal contributions, to the last bit.
+    of_text, weight = Window.partitionBy(*keys), raw_weight(F.col("idf"))
+    whole = of_text.orderBy("term").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_term = weight / F.sqrt(F.sum(weight * weight).over(whole)) * F.get("coefs", place)
+    by_sentiment = model.scaling.apply(F.col("compound")) * F.get(sentiment_coefs, place)
+    features = known.select(
+        *keys,
+        _label_at(model, place).alias("prediction"),
+        F.when(is_term, F.col("term")).otherwise("<sentiment>").alias("feature"),
+        F.when(is_term, by_term).otherwise(by_sentiment).alias("contribution"),
+    )
+    rank = F.row_number().over(of_text.orderBy(F.desc("contribution"), "feature")).alias("rank")
+    ranked = features.select(*keys, "prediction", rank, "feature", "contribution")
+    return ranked.where(F.col("rank") <= top)

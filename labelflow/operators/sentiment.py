@@ -145,14 +145,18 @@ def with_compound(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Data
     return texts.join(scores, list(keys), "left").fillna({"compound": 0.0})
 
 
+def compound_moments() -> dict[str, Column]:
+    """The figures of the column ``compound`` that a scaling is fitted on."""
+    return {
+        "mean": F.avg("compound"),
+        "deviation": F.stddev_pop("compound"),
+        "varies": F.min("compound") < F.max("compound"),
+    }
+
+
 def measure_compounds(texts: DataFrame, keys: Sequence[str], lexicon: Sized) -> Sized:
-    """Count the texts and take the moments of their compounds, to fit a scaling on."""
-    return measure(
-        with_compound(texts, keys, lexicon).select("compound"),
-        mean=F.avg("compound"),
-        deviation=F.stddev_pop("compound"),
-        varies=F.min("compound") < F.max("compound"),
-    )
+    """Count the texts and take the moments of their compounds."""
+    return measure(with_compound(texts, keys, lexicon).select("compound"), **compound_moments())
 
 
 @dataclass(frozen=True)

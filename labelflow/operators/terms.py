@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labelflow.cluster.sizing import Sized
-from labelflow.functions.ngrams import ngrams, slices
+from labelflow.functions.ngrams import TermIndex, ngrams, slices
 from labelflow.functions.text import count_of
 from labelflow.settings import TermSettings
 
 Batches = Iterator[pa.RecordBatch]
 
+BLANK_TERM = ""
+
 _COUNTS = ("total_count", "doc_count")
 
 
@@ -35,12 +37,20 @@ def in_slices(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
     return sliced("text")
 
 
-def term_counts(texts: DataFrame, keys: Sequence[str], settings: TermSettings) -> DataFrame:
-    """One row per text and distinct ``term`` in it, with its ``occurrences``. Needs no shuffle."""
+def term_counts(
+    texts: DataFrame, keys: Sequence[str], settings: TermSettings, with_blank: bool = False
+) -> DataFrame:
+    """One row per text and distinct ``term`` in it, with its ``occurrences``. Needs no shuffle.
+
+    ``with_blank`` gives every text the ``BLANK_TERM`` too, so that none is lost in a join.
+    """
     kind, names = settings.kind, [*keys, "term", "occurrences"]
 
     def count(batches: Batches) -> Batches:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
+            if with_blank:
+                blank = pa.repeat(BLANK_TERM, len(batch)), np.ones(len(batch), np.int64)
+                yield pa.record_batch([*batch.drop_columns("text").columns, *blank], names)
             for found in ngrams(batch["text"], *kind):
                 rows, codes, counts = found.per_text()
                 owners = batch.drop_columns("text").take(rows).columns
@@ -62,7 +72,7 @@ def partial_term_stats(
 
     def count(batches: Batches) -> Batches:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
-            for found in ngrams(batch["text"], *kind, shared and shared.value["term"]):
+            for found in ngrams(batch["text"], *kind, shared and TermIndex.of(shared)):
                 total = np.bincount(found.codes, minlength=len(found.terms))
                 docs = np.bincount(found.per_text()[1], minlength=len(found.terms))
                 stats = pa.record_batch([found.terms, total, docs], ["term", *_COUNTS])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labelflow.cluster.joins import lookup
 from labelflow.cluster.sizing import Sized
-from labelflow.functions.ngrams import unit_vectors
+from labelflow.functions.ngrams import TermIndex, unit_vectors
 from labelflow.operators.terms import in_slices, term_counts
 from labelflow.settings import TermSettings
 
@@ -32,8 +32,8 @@ def _vectors_in_place(rows: DataFrame, vocabulary: Sized, settings: TermSettings
     shared, kind = vocabulary.broadcast(sorted_by="term_index"), settings.kind
 
     def vectors(texts: pa.Array) -> pa.Array:
-        terms = shared.value
-        owners, indices, weights = unit_vectors(texts, kind, terms["term"], terms["idf"].to_numpy())
+        idf = shared.value["idf"].to_numpy()
+        owners, indices, weights = unit_vectors(texts, kind, TermIndex.of(shared), idf)
         starts = np.searchsorted(owners, np.arange(len(texts) + 1))
         lists = [pa.ListArray.from_arrays(starts, x) for x in (indices.astype(np.int32), weights)]
         return pa.StructArray.from_arrays(lists, ["indices", "weights"])

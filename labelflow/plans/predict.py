@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labelflow.cluster.session import small_frame
 from labelflow.cluster.sizing import spread
 from labelflow.operators import scoring
+from labelflow.operators.classifier import Classifier
 from labelflow.operators.columns import as_text_frame
 from labelflow.settings import PREDICTION_JOB, SERVED_MODEL, SERVED_STAGE
 from labelflow.sources.run_log import Run
@@ -20,13 +22,16 @@ from labelflow.sources.workspace import ModelVersion, Workspace
 TEXT_KEYS = ("text_id",)
 
 _PREDICTIONS = "text_id bigint, text string, version bigint, prediction string"
+_BY_MODEL = "model_id string, text_id bigint, prediction string"
+
+
+def _score(texts: DataFrame, model: Classifier, clean: bool) -> DataFrame:
+    return (scoring.predict_cleaned if clean else scoring.predict)(texts, TEXT_KEYS, model)
 
 
 def _predict(texts: DataFrame, served: ModelVersion, clean: bool = False) -> DataFrame:
     versioned = texts.withColumn("version", F.lit(served.version).cast("long"))
-    if clean:
-        return scoring.predict_cleaned(versioned, TEXT_KEYS, served.model)
-    return scoring.predict(versioned, TEXT_KEYS, served.model)
+    return _score(versioned, served.model, clean)
 
 
 def predict_texts(
@@ -55,17 +60,42 @@ def predict_texts(
     return run
 
 
+def predict_with_saved(
+    workspace: Workspace,
+    path: str,
+    models: Iterable[str],
+    *,
+    clean: bool = False,
+    run_id: str | None = None,
+) -> Run:
+    """Score the texts at ``path`` with each model, given by id or folder, without the registry.
+
+    The predictions have ``model_id``, ``text_id`` and ``prediction``. Models are loaded and applied
+    one after the other, each with the lexicon that was saved with it.
+    """
+    spark, schema = workspace.spark, StructType.fromDDL(_BY_MODEL)
+    with workspace.log.start(PREDICTION_JOB, run_id) as run:
+        run.params.update(input_path=path, clean=clean)
+        run.results["schema"], folder = _BY_MODEL, f"{run.folder}/predictions.parquet"
+        texts = as_text_frame(spread(spark.read.parquet(path)), TEXT_KEYS)
+        small_frame(spark, [], schema).write.parquet(folder)
+        for model_id, model in map(workspace.load_saved, models):
+            predicted = _score(texts, model, clean).withColumn("model_id", F.lit(model_id))
+            predicted.to(schema).write.parquet(folder, mode="append")
+    return run
+
+
 def predict_few(
-    spark: SparkSession, texts: Sequence[str], served: ModelVersion, clean: bool = False
+    spark: SparkSession, texts: Sequence[str], model: Classifier, clean: bool = False
 ) -> list[str]:
     """The predictions for a handful of texts that are given directly, in their order."""
     records = [{"text_id": text_id, "text": text} for text_id, text in enumerate(texts)]
-    predicted = _predict(small_frame(spark, records, SCHEMAS["new_texts"]), served, clean)
+    predicted = _score(small_frame(spark, records, SCHEMAS["new_texts"]), model, clean)
     return [row.prediction for row in sorted(predicted.collect())]
 
 
 def read_predictions(spark: SparkSession, run: Run) -> DataFrame:
-    """Each text of a scoring run with the model's ``version`` and its ``prediction``."""
+    """Each text of a scoring run with the model's version or id, and its ``prediction``."""
     return spark.read.schema(run.results["schema"]).parquet(f"{run.folder}/predictions.parquet")
 
 
@@ -81,8 +111,12 @@ class PredictionTable:
         self._table.write(1, _predict(texts, served))
 
     def rescore(self, served: ModelVersion) -> None:
-        """Replace the row of each text that another version scored: all of them, or none."""
+        """Replace the row of each text that another version scored: all of them, or none.
+
+        A row that this version scored from the start gets its own values as the previous ones.
+        """
         is_current = F.col("version") == served.version
+        own = {f"previous_{n}": F.coalesce(f"previous_{n}", n) for n in ("version", "prediction")}
 
         def upserted(stored: DataFrame) -> DataFrame:
             stale = stored.where(~is_current).select(
@@ -91,7 +125,7 @@ class PredictionTable:
                 F.col("version").alias("previous_version"),
                 F.col("prediction").alias("previous_prediction"),
             )
-            return stored.where(is_current).unionByName(_predict(stale, served))
+            return stored.where(is_current).withColumns(own).unionByName(_predict(stale, served))
 
         self._table.update(upserted)
 

@@ -35,6 +35,11 @@ def lexicon_path(data_dir: str) -> str:
     return table_path(data_dir, "sentiment_lexicon")
 
 
+def phrases_path(data_dir: str) -> str:
+    """Where the idioms and dampeners of the full sentiment rules lie."""
+    return table_path(data_dir, "sentiment_phrases")
+
+
 def labelled_data(spark: SparkSession, data_dir: str) -> LabelledData:
     """The labelled data set with its column mapping."""
     return read_parquet(spark, statements_path(data_dir))

@@ -8,15 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.cluster.session import run_together
+from labelflow.cluster.sizing import stage
+from labelflow.functions.common import utc_date
 from labelflow.operators import evaluation, model_checks, scoring
-from labelflow.operators.requests import parse_requests
-from labelflow.plans.predict import TEXT_KEYS, PredictionTable, predict_texts, read_predictions
+from labelflow.operators.catalog import Catalog
+from labelflow.operators.drift import input_drift
+from labelflow.operators.requests import TEXT_IN_REQUEST, parse_requests, texts_of
+from labelflow.plans.predict import (
+    TEXT_KEYS,
+    PredictionTable,
+    predict_texts,
+    predict_with_saved,
+    read_predictions,
+)
 from labelflow.plans.promote import promote
 from labelflow.queries import inputs
-from labelflow.settings import RELEASE_ALIAS, SERVED_MODEL, SERVED_STAGE
-from labelflow.sources.models import load_models
+from labelflow.settings import RELEASE_ALIAS, SERVED_MODEL, SERVED_STAGE, ValidationRules
+from labelflow.sources.models import load_model, save_model
 from labelflow.sources.tables import read_table
 
+TRAINING_PERIOD = "training"
+
 
 def load_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the batch scoring job with the staged model, and return each text with its prediction."""
@@ -53,22 +65,12 @@ def evaluate_staged_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all stored versions of the served model on the prepared rows, against the staged."""
     served = read_table(spark, data_dir, "model_versions").where(F.col("name") == SERVED_MODEL)
-    stored = read_table(spark, data_dir, "models").select(F.col("model_id").alias("stored_id"))
     staged_version = F.when(F.col("current_stage") == SERVED_STAGE, F.col("version"))
-    model_ids, baseline = (
-        served.join(stored, F.col("model_id") == F.col("stored_id"), "left")
-        .agg(F.collect_set("stored_id"), F.max_by("stored_id", staged_version))
-        .first()
-    )
-    prepared, models = run_together(
-        spark,
-        [
-            partial(inputs.prepared, spark, data_dir),
-            partial(load_models, spark, data_dir, model_ids),
-        ],
-    )
-    by_id = dict(zip(model_ids, models))
-    scores = model_checks.compare_models(prepared.rows, inputs.ROW_KEYS, by_id, baseline)
+    baseline = served.agg(F.max_by("model_id", staged_version)).first()[0]
+    prepared, lexicon = inputs.prepared_with_lexicon(spark, data_dir)
+    models = read_table(spark, data_dir, "models").join(served, "model_id", "left_semi")
+    catalog = Catalog(models, read_table(spark, data_dir, "model_terms"), lexicon)
+    scores = model_checks.compare_models(prepared.rows, inputs.ROW_KEYS, catalog, baseline)
     return served.join(scores, "model_id").select(
         "version",
         "current_stage",
@@ -95,3 +97,38 @@ def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct scoring call with its decoded texts, or marked as rejected."""
     parsed = parse_requests(read_table(spark, data_dir, "score_requests"))
     return parsed.select("request_id", "endpoint", "accepted", "texts")
+
+
+def predict_from_model_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save each stored model to a folder of its own, and score the new texts with every copy."""
+    workspace, exports = inputs.workspace(spark, out_dir), inputs.output_folder(spark, out_dir)
+    model_ids = read_table(spark, data_dir, "models").select("model_id").toLocalIterator()
+
+    def export(number: int, model_id: str) -> str:
+        save_model(load_model(spark, data_dir, model_id), model_id, f"{exports}/{number}")
+        return f"{exports}/{number}"
+
+    folders = (export(number, model_id) for number, (model_id,) in enumerate(model_ids))
+    run = predict_with_saved(workspace, inputs.new_texts_path(data_dir), folders)
+    return read_predictions(spark, run)
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each new text, the five features that speak most for the staged model's prediction."""
+    model = inputs.staged_model(spark, data_dir)
+    return scoring.explain(inputs.new_texts(spark, data_dir), TEXT_KEYS, model)
+
+
+def serving_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each UTC day's served texts with the prepared rows, through the staged model."""
+    calls = parse_requests(read_table(spark, data_dir, "score_requests"))
+    calls = calls.withColumn("period", utc_date(F.col("received_at")).cast("string"))
+    reads = [partial(read, spark, data_dir) for read in (inputs.staged_model, inputs.prepared)]
+    model, prepared, served = run_together(
+        spark, [*reads, partial(stage, texts_of(calls, "period"), "served")]
+    )
+    trained_on = prepared.rows.select("row_id", F.lit(TRAINING_PERIOD), F.lit(0), "text")
+    texts = served.frame.union(trained_on)
+    return input_drift(texts, TEXT_IN_REQUEST, model, TRAINING_PERIOD, ValidationRules())

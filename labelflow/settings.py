@@ -35,6 +35,7 @@ PROMOTION_JOB = "model_promotion"
 PREDICTION_JOB = "batch_prediction"
 
 ANALYZERS = ("word", "char", "char_wb")
+MAIN_RULES, FULL_RULES = SENTIMENT_RULES = ("main", "full")
 CLEANER_NAMES = ("strict", "light")
 FILE_FORMATS = ("parquet", "csv")
 
@@ -118,9 +119,11 @@ class TrainingSettings:
     c: float = 1.0
     terms: TermSettings = TermSettings()
     sentiment_weight: float = 1.0
+    sentiment_rules: str = MAIN_RULES
 
     def __post_init__(self) -> None:
         _require(self.c > 0, "c must be positive")
+        _require_one_of(self.sentiment_rules, SENTIMENT_RULES, "sentiment_rules")
 
 
 @dataclass(frozen=True)

@@ -5,12 +5,11 @@ A folder may hold one model, as training saves it, or a whole catalog of them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.cluster.session import run_together, small_frame
@@ -18,13 +17,17 @@ from labelflow.cluster.sizing import Sized, measure
 from labelflow.errors import ModelNotFoundError
 from labelflow.operators.classifier import Classifier, ModelClass
 from labelflow.operators.sentiment import SentimentScaling
-from labelflow.settings import TermSettings
+from labelflow.settings import MAIN_RULES, TermSettings
 from labelflow.sources.tables import SCHEMAS, read_table, table_path
 
 
-def read_lexicon(spark: SparkSession, path: str) -> Sized:
-    """Read a sentiment lexicon from Parquet."""
-    return measure(spark.read.schema(SCHEMAS["sentiment_lexicon"]).parquet(path))
+def read_lexicon(spark: SparkSession, path: str, phrases_path: str | None = None) -> Sized:
+    """Read a sentiment lexicon from Parquet, and with it any phrases for the full rules."""
+    entries = spark.read.schema(SCHEMAS["sentiment_lexicon"]).parquet(path)
+    if phrases_path:
+        phrases = spark.read.schema(SCHEMAS["sentiment_phrases"]).parquet(phrases_path)
+        entries = entries.union(phrases)
+    return measure(entries)
 
 
 def new_model_id() -> str:
@@ -44,6 +47,7 @@ def save_model(model: Classifier, model_id: str, folder: str) -> None:
         "sentiment_mean": model.scaling.mean,
         "sentiment_scale": model.scaling.scale,
         "classes": [entry._asdict() for entry in model.classes],
+        "sentiment_rules": model.sentiment_rules,
     }
     terms = model.terms.frame.select(F.lit(model_id).alias("model_id"), "term", "idf", "coefs")
     tables = {
@@ -57,38 +61,39 @@ def save_model(model: Classifier, model_id: str, folder: str) -> None:
     run_together(spark, writes)
 
 
-def load_models(spark: SparkSession, folder: str, model_ids: Sequence[str]) -> list[Classifier]:
-    """Load models that share a folder, and with it a lexicon. Their terms stay tables."""
-
-    def read_headers() -> dict[str, Row]:
-        wanted = read_table(spark, folder, "models").where(F.col("model_id").isin(*model_ids))
-        return {header.model_id: header for header in wanted.collect()}
+def load_model(spark: SparkSession, folder: str, model_id: str) -> Classifier:
+    """Load a model from a folder. Its terms stay a table."""
 
-    def read_terms(model_id: str) -> Sized:
-        terms = read_table(spark, folder, "model_terms").where(F.col("model_id") == model_id)
-        return measure(terms.drop("model_id"))
+    def own_rows(table: str) -> DataFrame:
+        return read_table(spark, folder, table).where(F.col("model_id") == model_id)
 
-    reads = [read_headers, partial(read_lexicon, spark, table_path(folder, "sentiment_lexicon"))]
-    reads += [partial(read_terms, model_id) for model_id in model_ids]
+    reads = [
+        lambda: own_rows("models").first(),
+        lambda: measure(own_rows("model_terms").drop("model_id")),
+        partial(read_lexicon, spark, table_path(folder, "sentiment_lexicon")),
+    ]
     try:
-        headers, lexicon, *terms = run_together(spark, reads)
+        header, terms, lexicon = run_together(spark, reads)
     except AnalysisException as error:
-        raise ModelNotFoundError(f"cannot load {', '.join(model_ids)}: {error}") from error
-    if missing := [model_id for model_id in model_ids if model_id not in headers]:
-        raise ModelNotFoundError(f"the model {missing[0]} is not stored in {folder}")
-    return [_classifier(headers[each], its, lexicon) for each, its in zip(model_ids, terms)]
-
-
-def load_model(spark: SparkSession, folder: str, model_id: str) -> Classifier:
-    """Load one model."""
-    return load_models(spark, folder, [model_id])[0]
-
-
-def _classifier(header: Row, terms: Sized, lexicon: Sized) -> Classifier:
+        raise ModelNotFoundError(f"cannot load {model_id}: {error}") from error
+    if header is None:
+        raise ModelNotFoundError(f"the model {model_id} is not stored in {folder}")
     return Classifier(
         TermSettings(header.analyzer or "word", header.ngram_min, header.ngram_max),
         terms,
         lexicon,
         SentimentScaling(header.sentiment_weight, header.sentiment_mean, header.sentiment_scale),
         tuple(ModelClass(**entry.asDict()) for entry in header.classes),
+        header.sentiment_rules or MAIN_RULES,
     )
+
+
+def only_model_id(spark: SparkSession, folder: str) -> str:
+    """The id of the one model that a folder holds."""
+    try:
+        headers = read_table(spark, folder, "models").select("model_id").take(2)
+    except AnalysisException as error:
+        raise ModelNotFoundError(f"cannot load a model from {folder}: {error}") from error
+    if len(headers) != 1:
+        raise ModelNotFoundError(f"{folder} does not hold exactly one model")
+    return headers[0].model_id

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from labelflow.cluster.files import scratch_scope
 from labelflow.cluster.session import small_frame
-from labelflow.errors import ModelNotFoundError
+from labelflow.errors import ModelNotFoundError, SettingsError
 from labelflow.operators import versions
 from labelflow.sources.stored import SnapshotTable
 from labelflow.sources.tables import SCHEMAS, read_table
@@ -45,11 +45,18 @@ class Registry:
         self._change(versions.with_new_versions, runs)
 
     def register(self, name: str, run_id: str, model_id: str) -> int:
-        """Register one run's model, unless the run has a version already; return its version."""
+        """Register one run's model and return its version. A run never gets a second model."""
         run = {"model_name": name, "run_id": run_id, "model_id": model_id}
         schema = "model_name string, run_id string, model_id string, end_time timestamp"
         self.register_runs(small_frame(self._table.spark, [run], schema))
-        return self.highest(name, F.col("run_id") == run_id, f"from the run {run_id}").version
+        registered = self.version_of(run_id)
+        if (registered.name, registered.model_id) != (name, model_id):
+            raise SettingsError(f"the run {run_id} is registered with {registered.model_id}")
+        return registered.version
+
+    def version_of(self, run_id: str) -> Row | None:
+        """The version that a run is registered as, if any."""
+        return self.versions().where(F.col("run_id") == run_id).orderBy(F.desc("version")).first()
 
     def point_alias_at_newest(self, alias: str) -> None:
         """Move or add an alias for every model."""

@@ -30,10 +30,12 @@ SCHEMAS = {
     "models": (
         "model_id string, analyzer string, ngram_min int, ngram_max int, sentiment_weight double, "
         "sentiment_mean double, sentiment_scale double, "
-        "classes array<struct<label: string, intercept: double, sentiment_coef: double>>"
+        "classes array<struct<label: string, intercept: double, sentiment_coef: double>>, "
+        "sentiment_rules string"
     ),
     "model_terms": "model_id string, term string, idf double, coefs array<double>",
     "sentiment_lexicon": "token string, kind string, strength double",
+    "sentiment_phrases": "phrase string, kind string, strength double",
 }
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20

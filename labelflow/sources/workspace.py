@@ -12,7 +12,7 @@ from labelflow.cluster import files
 from labelflow.errors import ModelNotFoundError
 from labelflow.operators.classifier import Classifier
 from labelflow.settings import SERVED_MODEL, SERVED_STAGE
-from labelflow.sources.models import load_model
+from labelflow.sources.models import load_model, only_model_id
 from labelflow.sources.registry import Registry
 from labelflow.sources.run_log import RunLog
 
@@ -56,6 +56,13 @@ class Workspace:
             folder = self.catalog
         return load_model(self.spark, folder, model_id)
 
+    def load_saved(self, id_or_folder: str) -> tuple[str, Classifier]:
+        """A model with its id, found without the registry. A name with a '/' is a folder."""
+        if "/" not in id_or_folder:
+            return id_or_folder, self.load_model(id_or_folder)
+        model_id = only_model_id(self.spark, id_or_folder)
+        return model_id, load_model(self.spark, id_or_folder, model_id)
+
     def load_version(
         self, name: str = SERVED_MODEL, stage: str = SERVED_STAGE, alias: str | None = None
     ) -> ModelVersion:

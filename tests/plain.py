@@ -12,6 +12,9 @@ from labelflow.functions.csv_syntax import MISSING_MARKERS
 from labelflow.operators.polarity import IDIOMS
 from labelflow.settings import EXPECTED_LABELS
 
+_PHRASES = {phrase: ("idiom", value) for phrase, value in IDIOMS.items()}
+_PHRASES |= dict.fromkeys(("just enough", "kind of", "sort of"), ("booster", -0.293))
+
 
 def _is_word_character(character):
     return character.isalnum() or character == "_"
@@ -116,6 +119,10 @@ def _full_rule_value(tokens, at, lexicon):
     def phrase(first, last):
         return " ".join(word(offset) for offset in range(first, last + 1))
 
+    def listed(wanted, spans):
+        entries = (lexicon.get(phrase(*span)) or _PHRASES.get(phrase(*span)) for span in spans)
+        return (entry[1] for entry in entries if entry and entry[0] == wanted)
+
     def shout(offset):
         return 0.733 * (tokens[at + offset].isupper() and not all(map(str.isupper, tokens)))
 
@@ -131,10 +138,9 @@ def _full_rule_value(tokens, at, lexicon):
             value *= never_so
         elif kind == "negation" or "n't" in word(offset):
             value *= strength if kind == "negation" else -0.74
-    around = [(0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2)]
-    value = next((IDIOMS[phrase(*span)] for span in around if phrase(*span) in IDIOMS), value)
-    if {phrase(-2, -1), phrase(-3, -2)} & {"just enough", "kind of", "sort of"}:
-        value -= _sign(value) * 0.293
+    before = [(-2, -1), (-3, -1), (-3, -2)]
+    value = next(listed("idiom", [(0, 2), (0, 1), (-1, 0), (-2, 0), *before]), value)
+    value += _sign(value) * next(listed("booster", before), 0)
     return value * (-0.74 if word(-1) == "least" and word(-2) not in ("at", "very") else 1)
 
 

@@ -62,7 +62,7 @@ def test_without_tokens_or_lexicon_entries_the_compound_is_zero(spark):
     assert_rows(scored.select("compound"), [(0.0,)] * 3)
 
 
-def test_full_rules_extend_the_main_rules(spark, lexicon):
+def test_full_rules_extend_the_main_rules(spark, lexicon, any_size):
     sums = MAIN_RULE_SUMS | FURTHER_RULE_SUMS
     scored = polarity_scores(texts_frame(spark, sums), ["row_id"], lexicon)
     assert_rows(scored.select("row_id", "compound"), enumerate(map(squeezed, sums.values())))

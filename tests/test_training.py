@@ -3,20 +3,25 @@
 import math
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from labelflow.errors import TrainingError
+from labelflow.errors import SettingsError, TrainingError
+from labelflow.operators import svm, trainer
+from labelflow.operators.scoring import predict
 from labelflow.operators.trainer import Trainer
 from labelflow.plans.predict import read_predictions
+from labelflow.plans.preprocess import preprocess
 from labelflow.plans.release import release
+from labelflow.plans.train import train
 from labelflow.queries import inputs, scoring_sql, training
 from labelflow.settings import (
     SERVED_MODEL,
     TRAINING_JOB,
     QualityGate,
     ReleaseSettings,
-    TermSettings,
+    TrainingSettings,
 )
 from labelflow.sources.registry import Registry
 from labelflow.sources.workspace import Workspace
@@ -92,11 +97,14 @@ def test_a_model_is_registered_exactly_if_it_passes(spark, small_data_dir):
     assert row.test_rows == -(-(row.fit_rows + row.test_rows) // 5)
 
 
-def test_sweep_records_every_setting_and_picks_the_best(spark, small_data_dir, tmp_path):
-    rows = sorted(training.hyperparameter_sweep(spark, small_data_dir, str(tmp_path)).collect())
+def test_sweep_shares_its_work_and_picks_the_best(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(trainer, "with_sentiment", Mock(wraps=trainer.with_sentiment))
+    monkeypatch.setattr(svm, "solver", Mock(wraps=svm.solver))
+    rows = sorted(training.hyperparameter_sweep(spark, data_dir, str(tmp_path)).collect())
+    assert (trainer.with_sentiment.call_count, svm.solver.call_count) == (1, len(rows) - 1)
     assert [row[1:5] for row in rows] == list(training.SWEEP)
     assert [row for row in rows if row.best] == [max(rows, key=lambda row: row.test_macro_f1)]
-    assert min(row.test_accuracy for row in rows) > majority_share(small_data_dir)
+    assert all(row.test_accuracy >= 0.75 and row.test_macro_f1 >= 0.65 for row in rows)
     params = Workspace(spark, str(tmp_path)).log.read("run_params").where("param_key = 'C'")
     assert_rows(params.select("param_value"), [(str(row.c),) for row in rows])
     saved = [support.read_rows(folder, "model_terms") for folder in (tmp_path / "models").iterdir()]
@@ -104,10 +112,9 @@ def test_sweep_records_every_setting_and_picks_the_best(spark, small_data_dir, t
     assert sorted(longest)[:2] == [2, 3] and len(longest) == len(rows)
 
 
-def test_ablation_differs_only_on_the_changed_rows(spark, small_data_dir, tmp_path):
-    without, with_it = sorted(
-        training.sentiment_ablation(spark, small_data_dir, str(tmp_path)).collect()
-    )
+def test_ablation_differs_only_on_the_changed_rows(spark, data_dir, tmp_path):
+    without, with_it = sorted(training.sentiment_ablation(spark, data_dir, str(tmp_path)).collect())
+    assert all(row.test_accuracy >= 0.75 and row.test_macro_f1 >= 0.65 for row in (without, with_it))
     assert (without.with_sentiment, with_it.with_sentiment) == (False, True)
     gap = abs(with_it.test_accuracy - without.test_accuracy) * with_it.test_rows
     assert round(gap) <= with_it.changed_rows == without.changed_rows
@@ -155,10 +162,27 @@ def test_a_stopped_release_continues_and_registers_once(spark, project, monkeypa
     assert sorted(attempts) == [1, 1, 1, 2]
     versions = workspace.registry.versions().select("name", "version", "aliases")
     assert_rows(versions, [(SERVED_MODEL, 9, []), (SERVED_MODEL, 10, ["champion"])])
+    assert workspace.load_version(alias="champion").model_id == outcome.training.model_id
+    assert Path(outcome.training.run.folder, "classification_report.json").exists()
     predictions = read_predictions(spark, outcome.prediction).drop("text")
     assert_rows(predictions, [(1, 10, "Anxiety"), (2, 10, "Stress"), (3, 10, "Normal")])
 
 
+def test_a_registered_run_keeps_its_model_and_refuses_other_settings(project):
+    workspace, _, statements, lexicon, _ = project
+    preprocess(workspace, statements)
+    first, second = (train(workspace, lexicon, run_id="daily") for _ in range(2))
+    assert first.summary() == second.summary() and second.version == 10
+    with pytest.raises(SettingsError, match="other settings or input"):
+        train(workspace, lexicon, settings=TrainingSettings(c=2), run_id="daily")
+    support.add_file(workspace.catalog, "statements", [(999, "one more", "Normal")])
+    preprocess(workspace, statements)
+    with pytest.raises(SettingsError, match="other settings or input"):
+        train(workspace, lexicon, run_id="daily")
+    registered = workspace.registry.version_of("daily").model_id
+    assert workspace.log.find("daily").results["model_id"] == registered == first.model_id
+
+
 def test_a_model_that_fails_the_gate_is_saved_but_not_released(spark, project):
     workspace = project[0]
     outcome = release(*project, ReleaseSettings(gate=QualityGate(min_accuracy=1.1)))
@@ -173,4 +197,43 @@ def test_one_label_is_not_enough(spark, small_data_dir):
     schema = "row_id int, text string, label string, label_id int"
     rows = support.frame(spark, [(1, "aa", "x", 0), (2, "aa bb", "x", 0)], schema)
     with pytest.raises(TrainingError, match="at least two labels"):
-        Trainer(rows, ["row_id"], inputs.lexicon(spark, small_data_dir), [TermSettings()])
+        Trainer(rows, ["row_id"], inputs.lexicon(spark, small_data_dir), [TrainingSettings()])
+
+
+def test_the_number_of_classes_has_no_limit(spark):
+    rows = spark.range(10_001).selectExpr("int(id) AS label_id", "string(id) AS label")
+    assert len(trainer._count_classes(rows)) == 10_001
+
+
+def test_fitting_and_scoring_under_both_strategies(spark, tmp_path, any_size):
+    statements = [(*row, row[0] % 3) for row in samples.learnable_statements(per_label=10)]
+    rows = support.frame(spark, statements, "row_id int, text string, label string, label_id int")
+    lexicon, settings = inputs.lexicon(spark, samples.write_catalog(tmp_path)), TrainingSettings()
+    model = Trainer(rows, ["row_id"], lexicon, [settings]).fit(settings)
+    assert_rows(predict(rows, ["row_id"], model), [(*row, row[2]) for row in statements])
+
+
+def test_a_model_is_saved_and_reloaded_with_the_full_sentiment_rules(spark, data_dir, tmp_path):
+    rows = training.train_full_sentiment(spark, data_dir, str(tmp_path)).collect()
+    sources, tables = ("statements", "followups"), ("sentiment_lexicon", "sentiment_phrases")
+    kept = plain.first_usable(
+        ((number, row["row_id"]), row["statement"], row["status"])
+        for number, name in enumerate(sources)
+        for row in support.read_rows(data_dir, name)
+    )
+    entries = (row.values() for name in tables for row in support.read_rows(data_dir, name))
+    lexicon = {token: (kind, strength) for token, kind, strength in entries}
+    sizes = Counter(label for _, label in kept.values())
+    expected = {
+        (sources[number], row_id, label): plain.polarity(text, lexicon)[0]
+        for text, ((number, row_id), label) in kept.items()
+        if sizes[label] > 1
+    }
+    assert {row[:3]: row.compound for row in rows} == pytest.approx(expected)
+
+    run = Workspace(spark, str(tmp_path)).log.require(TRAINING_JOB)
+    accuracy, _ = accuracy_and_macro_f1([row for row in rows if row.split == "test"])
+    assert run.params["sentiment_rules"] == "full"
+    assert run.metrics["test_accuracy"] == pytest.approx(accuracy) and accuracy >= 0.75
+    rare = [row for row in rows if sizes[row.label] <= 10 and row.split != "test"]
+    assert accuracy_and_macro_f1(rare)[0] > 0.5

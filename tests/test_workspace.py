@@ -105,6 +105,13 @@ def test_rescoring_again_keeps_the_previous_values(spark, workspace):
         assert_rows(stored, expected)
 
 
+def test_rescoring_when_the_staged_version_is_already_the_newest(spark, workspace):
+    add_file(workspace.catalog, "new_texts", [(1, "worry")])
+    move_to_stage(workspace)
+    stored = scoring.rescore_after_promotion(spark, workspace.catalog, workspace.root)
+    assert_rows(stored, [(1, 10, "Anxiety", 10, "Anxiety", False)])
+
+
 @pytest.mark.parametrize("stored", [0, 1])
 def test_comparing_versions_without_a_staged_model(spark, tmp_path, stored):
     add_file(tmp_path, "models", [MODEL.values()] * stored)

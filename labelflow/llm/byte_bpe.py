@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by a table of merge ranks.
 
 Texts are split by a pattern and each distinct piece of a slice is merged once. Pieces of similar
-length share a padded matrix, in which every row merges its leftmost pair of lowest rank per round.
+length share a padded matrix, in which every row merges its leftmost pair of lowest rank per step.
 """
 
 from __future__ import annotations

@@ -26,8 +26,8 @@ def connected_components(edges: Sized) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``root``; roots have no row.
 
     ``edges`` joins each ``node`` to a ``root`` that is not larger, of any type that can be ordered.
-    In a round every node adopts its smallest neighbour and all edges move up by one such step (Liu
-    and Tarjan, 2019). So edges never multiply and the rounds are polylogarithmic in number. Both
+    In a pass every node adopts its smallest neighbour and all edges move up by one such step (Liu
+    and Tarjan, 2019). So edges never multiply and the passes are polylogarithmic in number. Both
     sides of each join are stored tables, whose hot keys adaptive execution splits.
     """
     node, root = F.col("node"), F.col("root")

@@ -37,7 +37,7 @@ def _quicksort(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each suffix's group's first rank, and the members and sizes of the groups left to tries.
 
-    In a round every group splits around the next eight bytes of a random member. The part that
+    In a step every group splits around the next eight bytes of a random member. The part that
     equals this pivot goes on eight bytes deeper.
     """
     words, random = ragged.eight_bytes_at(data), np.random.default_rng(0)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from labelflow.cluster import files
 from labelflow.cluster.joins import join_groups
-from labelflow.cluster.sizing import Sized, stage, store
+from labelflow.cluster.sizing import Sized, stage
 from labelflow.llm import corpus
 from labelflow.sources.stored import AppendTable
 from labelflow.sources.tables import stream_files
@@ -133,7 +133,7 @@ class ExactDedup(StatefulJob):
         """The normalised text at each locator. Only the files that hold any are read."""
         scan = locators.frame.sparkSession.read.schema(self.schema).parquet(self.table)
         # These are some of the files that the scan has just listed.
-        paths = locators.frame.select("locator.file").distinct().toArrow()["file"].to_pylist()
+        paths = [row.file for row in locators.frame.select("locator.file").distinct().collect()]
         in_paths = scan.metadataColumn("_metadata")["file_path"].isin(paths)
         rows = scan.where(in_paths).select(_locator(scan).alias("locator"), corpus.text())
         wanted = rows.join(corpus.broadcast_if_few(locators), "locator", "left_semi")
@@ -143,7 +143,7 @@ class ExactDedup(StatefulJob):
         return texts.frame
 
     def result(self) -> DataFrame:
-        """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``locator``."""
+        """Each ``doc_id`` with ``keep_id``, ``group_size``, ``kept``, ``digest``, ``locator``."""
         members, group = self.members.read(), ["first_locator", "variant"]
         own = _seniority("doc_id", "locator")
         first = F.when(F.col("variant").isNull(), _seniority("first_id", "first_locator"))
@@ -170,14 +170,26 @@ def group_exact_copies(spark: SparkSession, table: str, folder: str | None = Non
     return job.catch_up(job.stream())
 
 
+def _scanned_table(docs: DataFrame) -> str | None:
+    """The path of the Parquet table that a frame is nothing but a scan of."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    path = plan.relation().location().rootPaths().head().toString()
+    whole = docs.sparkSession.read.parquet(path)
+    return path if set(whole.inputFiles()) == set(docs.inputFiles()) else None
+
+
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that :class:`ExactDedup` keeps, with all their columns.
 
-    A stream needs files and a locator needs a place, so the frame is stored first.
+    A stream needs files, so any frame but a plain scan of a Parquet table is stored first.
     """
     spark = docs.sparkSession
-    table = files.scratch_path(spark, "documents")
-    stored = spark.read.schema(store(docs, table).frame.schema).parquet(table)
+    if not (table := _scanned_table(docs)):
+        table = files.scratch_path(spark, "documents")
+        docs.write.parquet(table)
+    stored = spark.read.schema(docs.schema).parquet(table)
     dropped = stage(group_exact_copies(spark, table).where("NOT kept").select("locator"), "copies")
     dropped = corpus.broadcast_if_few(dropped)
     return stored.join(dropped, _locator(stored) == dropped["locator"], "left_anti")

@@ -17,17 +17,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 from itertools import chain
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.cluster import files
+from labelflow.cluster import files, task_files
 from labelflow.cluster.ordering import with_running_totals
 from labelflow.cluster.sizing import stage
 from labelflow.llm import corpus, ragged, tasks
@@ -41,23 +39,8 @@ _PARTS = ("tokens", "offsets", "doc_ids")
 _SHARD = "shard int, token_type string, n_docs long, n_tokens long"
 
 
-def _shard_files(folder: str, shard: int) -> tuple[fs.FileSystem, list[str]]:
-    if folder.startswith("file:") or "://" not in folder:
-        file_system, path = fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    else:
-        file_system, path = fs.FileSystem.from_uri(folder)
-    return file_system, [f"{path}/shard-{shard:06d}.{part}" for part in _PARTS]
-
-
-@contextmanager
-def _appearing_at_once(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """A task that runs again writes the same bytes, so it does not matter which attempt wins."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/_draft-{uuid4().hex}-{name}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    file_system.move(draft, path)
+def _shard_files(folder: str, shard: int) -> list[str]:
+    return [f"{folder}/shard-{shard:06d}.{part}" for part in _PARTS]
 
 
 def _write_shard(
@@ -69,11 +52,9 @@ def _write_shard(
         return []
     shard, n_docs, n_tokens = first["shard"][0].as_py(), 0, 0
     token_type = "<u2" if max(encoder.highest_id, end_id) < 2**16 else "<u4"
-    file_system, paths = _shard_files(folder, shard)
     with ExitStack() as stack:
-        tokens, offsets, doc_ids = (
-            stack.enter_context(_appearing_at_once(file_system, path)) for path in paths
-        )
+        created = map(task_files.create_file, _shard_files(folder, shard))
+        tokens, offsets, doc_ids = map(stack.enter_context, created)
         offsets.write(bytes(8))
         for batch in chain([first], batches):
             for part in tasks.sliced(batch, "text", _ENCODE_BYTES):
@@ -97,8 +78,8 @@ def write_token_files(
 
     ``tokenizer_path`` is a local file of the ``tokenizers`` library. ``folder`` must be new, and
     reachable from all executors as a mounted path or a store that Arrow can open. A null or empty
-    text is just the end id. Equal ids are ordered by text and null ids come last. An empty table
-    gives a manifest without shards.
+    text is just the end id. Null ids come last, and equal ids are ordered by their texts' CRC-32,
+    so that they can span shards. An empty table gives a manifest without shards.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest.parquet"):
@@ -112,11 +93,11 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist(entries, schema)
 
     by_size = math.ceil(corpus.text_bytes(docs) / shard_text_bytes)
-    in_order = F.col("doc_id").asc_nulls_last()
+    in_order = F.col("doc_id").asc_nulls_last(), F.crc32("text")
     ranged = (
         corpus.texts_of(docs)
-        .repartitionByRange(max(by_size, corpus.shuffle_partitions(spark)), in_order)
-        .sortWithinPartitions(in_order, "text")
+        .repartitionByRange(max(by_size, corpus.shuffle_partitions(spark)), *in_order)
+        .sortWithinPartitions(*in_order, "text")
         .withColumn("shard", F.spark_partition_id())
     )
     with files.scratch_scope(spark):
@@ -128,12 +109,10 @@ def write_token_files(
 
 
 def _read_shard(entry: dict, folder: str, packed: bool) -> Iterator[tasks.Columns]:
-    file_system, paths = _shard_files(folder, entry["shard"])
-    is_mounted = isinstance(file_system, fs.LocalFileSystem)
-    open_file = pa.memory_map if is_mounted else file_system.open_input_file
     token_type = np.dtype(entry["token_type"])
     with ExitStack() as stack:
-        tokens, offsets, doc_ids = (stack.enter_context(open_file(path)) for path in paths)
+        opened = map(task_files.open_file, _shard_files(folder, entry["shard"]))
+        tokens, offsets, doc_ids = map(stack.enter_context, opened)
         bounds = np.frombuffer(offsets.read_buffer(), "<u8").astype(np.int64)
         known = pa.array(np.frombuffer(doc_ids.read_buffer(), "<i8"))
         names = pa.concat_arrays([known, pa.nulls(entry["n_docs"] - len(known), pa.int64())])

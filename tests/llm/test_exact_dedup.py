@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from labelflow.llm import exact_dedup, queries, queries_sql
-from labelflow.llm.exact_dedup import ExactDedup, group_exact_copies
+from labelflow.llm.exact_dedup import ExactDedup, drop_exact_copies, group_exact_copies
 from tests.llm import plain
 from tests.llm.samples import DOCUMENTS, ODD_IDS, ODD_ROWS
 from tests.support import add_file, assert_matches_sql, assert_rows
@@ -57,6 +57,15 @@ def test_state_survives_a_crash_and_a_late_smaller_id_takes_over(spark, tmp_path
     assert "RocksDB" in settings["spark.sql.streaming.stateStore.providerClass"]
 
 
+def test_a_plain_scan_is_filtered_in_place_but_a_part_of_it_on_its_own(spark, tmp_path):
+    add_file(tmp_path, "documents", [(1, "a"), (2, "a"), (3, "a")], DOCUMENTS)
+    scan = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    kept = drop_exact_copies(scan)
+    assert_rows(kept, [(1, "a")])
+    assert set(scan.inputFiles()) <= set(kept.inputFiles())
+    assert_rows(drop_exact_copies(scan.where("doc_id > 1")), [(2, "a")])
+
+
 def test_an_empty_table(spark, tmp_path):
     add_file(tmp_path, "documents", [], DOCUMENTS)
     assert queries.exact_copies(spark, str(tmp_path)).count() == 0

@@ -87,7 +87,8 @@ def test_encoding_by_remembered_words_equals_encoding_whole_texts(encoder, texts
 
 def in_file_order(rows, tokenizer_name, end_id):
     tokenizer, start = Tokenizer.from_file(queries.tokenizer_file(tokenizer_name)), 0
-    for doc_id, text in sorted(rows, key=lambda row: (id_order(row[0]), row[1] or "")):
+    rows = sorted(rows, key=lambda row: (id_order(row[0]), zlib.crc32((row[1] or "").encode())))
+    for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
         yield doc_id, start, len(ids), ids
         start += len(ids)

@@ -183,9 +183,10 @@ def _choose_insults(shortlist: pa.Table, toxic_share: float) -> dict[str, float]
     """Greedily take the term with most evidence from the toxic texts that are still unexplained.
 
     So the ordinary words of a toxic text with many copies are not blamed. A term needs enough
-    evidence to stand out among all the candidates that were tried.
+    evidence to stand out among all the candidates that were tried. Of stems that tie, the longest
+    is taken, which matches the fewest other words.
     """
-    shortlist = shortlist.sort_by("term")
+    shortlist = shortlist.sort_by([("term", "descending")])
     coded = tasks.column(shortlist, "term").dictionary_encode()
     term, hits = coded.indices.to_numpy(), shortlist["hits"].to_numpy()
     clean_hits = shortlist["clean_hits"].to_numpy()[ragged.run_offsets(term)[:-1]]

@@ -129,7 +129,7 @@ def test_stems_are_learned_and_the_other_words_of_copied_texts_are_not(spark):
     texts = [*toxic, *map(prose, range(100, 300))]
     labels = labels_frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
     model = toxicity.fit_toxicity(documents(spark, enumerate(texts)), labels)
-    assert list(model.insults) == ["gru*"]
+    assert list(model.insults) == ["grux*"]
     unseen = documents(spark, [(1, insulting("new")), (2, f"{prose('new')} quite unusual words")])
     scores = toxicity.score_toxicity(unseen, model)
     assert_rows(scores.selectExpr("doc_id", "score >= 0.5"), [(1, True), (2, False)])

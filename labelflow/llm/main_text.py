@@ -16,7 +16,7 @@ from html.parser import HTMLParser
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.llm import corpus, tasks
+from labelflow.llm import tasks
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | set("p pre li dt dd blockquote figcaption caption address".split())

@@ -34,6 +34,7 @@ _ACCOUNT = re.compile(_CUE_GAP + r"([A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,19})(?!\w)",
 _SOCIAL_SECURITY = re.compile(_CUE_GAP + r"([0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w)", re.IGNORECASE)
 _USER_INFO = re.compile(r"([^\s/@:]{1,256}:[^\s/@]{1,256})@")
 _HOUSE_AND_STREET = re.compile(r"(?<![\w.])[0-9]{1,5}[A-Za-z]?(?: [A-Z0-9][\w'.-]*){1,4} $")
+_STREET_WORDS = "Street Avenue Road Lane Drive Boulevard Ave Rd Blvd".split()
 _LONGEST_STREET_NAME = 80
 
 # A parser takes the text, the anchor's range and the end of the last value of its kind. It returns
@@ -126,7 +127,7 @@ _KINDS = (
     _Kind("account", _spellings("account,acct,passport,konto"), _after_cue(_ACCOUNT, bool)),
     _Kind("ssn", _spellings("ssn,social security"), _after_cue(_SOCIAL_SECURITY, _can_be_issued)),
     _Kind("login", _spellings("http://,https://,ftp://,ssh://"), _after_cue(_USER_INFO, bool)),
-    _Kind("address", "Street Avenue Road Lane Drive Boulevard Ave Rd Blvd".split(), _street_address),
+    _Kind("address", _STREET_WORDS, _street_address),
 )
 
 KINDS = tuple(kind.name for kind in _KINDS)

@@ -33,6 +33,7 @@ _CHARACTER_CLASSES = (
     b"#$%&*+/<=>@\\^_`{|}~[]",
     b"\n",
 )
+_IN_CLASS = np.array([[byte in own for own in _CHARACTER_CLASSES] for byte in range(256)], int)
 _STATISTICS = len(_CHARACTER_CLASSES) + 7
 _ROWS_PER_STEP = 2048
 _SCORE_BINS = 200
@@ -48,9 +49,8 @@ def statistics(texts: pa.Array) -> np.ndarray:
     """One row per text: the shares of character classes and of repeats, and some lengths."""
     words = Words.between_spaces(texts)
     data, offsets = ragged.flat_bytes(texts)
-    in_class = np.array([[byte in members for members in _CHARACTER_CLASSES] for byte in range(256)])
     by_byte = (np.bincount(own, minlength=256) for own in np.split(data, offsets[1:-1]))
-    characters = np.array([own @ in_class for own in by_byte])
+    characters = np.array([own @ _IN_CLASS for own in by_byte])
 
     hashes, counts = ragged.scramble(words.hashes()), np.diff(words.offsets)
     stutters = np.ones(len(hashes), bool)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from labelflow.errors import SettingsError
-from labelflow.llm import corpus, ragged, tasks
+from labelflow.llm import ragged, tasks
 from labelflow.llm.deep_shallow import suffix_ranks
 from labelflow.llm.shards import Frequency, Shards, bucket_of
 from labelflow.llm.words import place_factors

@@ -12,8 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from labelflow.llm import ragged
-
 FAN_OUT = 4
 
 _WORDS_PER_STEP = 2**18

@@ -114,7 +114,8 @@ def test_clauses_decide_rather_than_words(spark):
         "I will kill the process that you started.": False,
         f"{prose(1, 50_000)} You worthless fool": True,
     }
-    scores = toxicity.score_toxicity(documents(spark, enumerate(is_toxic)), toxicity.ToxicityModel())
+    docs = documents(spark, enumerate(is_toxic))
+    scores = toxicity.score_toxicity(docs, toxicity.ToxicityModel())
     assert_rows(scores.selectExpr("doc_id", "score >= 0.5"), enumerate(is_toxic.values()))
 
 

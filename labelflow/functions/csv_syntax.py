@@ -1,7 +1,7 @@
 """RFC 4180 CSV held in a string column, where every value has a header of its own.
 
 Spark's CSV reader needs one schema for all files and repairs bad quoting silently, so it cannot
-judge files one by one. All quantifiers here are possessive: matching takes linear time and no
+check files one by one. All quantifiers here are possessive: matching takes linear time and no
 stack, however long a file is.
 """
 

@@ -1,7 +1,7 @@
 """Scoring texts with a whole catalog of models, which stays a pair of tables.
 
-Texts are tokenised once and their terms are joined to those of all models, so the plan does not grow
-with the number of models, and no model is collected.
+Texts are tokenised once and their terms are joined to those of all models, so the plan does not
+grow with the number of models, and no model is collected.
 """
 
 from __future__ import annotations

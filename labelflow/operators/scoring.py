@@ -125,7 +125,8 @@ def explain(texts: DataFrame, keys: Sequence[str], model: Classifier, top: int =
 
     # Summing in a fixed order gives equal texts equal contributions, to the last bit.
     of_text, weight = Window.partitionBy(*keys), raw_weight(F.col("idf"))
-    whole = of_text.orderBy("term").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = of_text.orderBy("term")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     by_term = weight / F.sqrt(F.sum(weight * weight).over(whole)) * F.get("coefs", place)
     by_sentiment = model.scaling.apply(F.col("compound")) * F.get(sentiment_coefs, place)
     features = known.select(

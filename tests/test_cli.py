@@ -41,7 +41,8 @@ def test_from_a_csv_file_to_predictions(spark, run, tmp_path):
 
     with pytest.raises(SystemExit, match="has no version in 'Staging'"):
         run("classify", "--text", "calm walk")
-    unregistered = run("classify", "--text", "panic", "--saved-model", training["results"]["model_id"])
+    model_id = training["results"]["model_id"]
+    unregistered = run("classify", "--text", "panic", "--saved-model", model_id)
     assert unregistered == [{"text": "panic", "prediction": "Anxiety"}]
     run("stage")
     answers = run("classify", "--text", "calm walk", "panic")

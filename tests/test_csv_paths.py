@@ -53,7 +53,8 @@ def test_a_large_file_is_split_even_inside_quotes(spark, tmp_path, monkeypatch):
 
 
 def test_each_file_has_its_own_header_and_may_be_compressed(spark, tmp_path):
-    path = write_files(tmp_path / "in", [b'text,label,note\n"a\r\nb",x,1\n', b"note,label,text\n2,y,c"])
+    contents = [b'text,label,note\n"a\r\nb",x,1\n', b"note,label,text\n2,y,c"]
+    path = write_files(tmp_path / "in", contents)
     (tmp_path / "in/z.csv.gz").write_bytes(gzip.compress(b"status,statement\nz,d\n"))
     expected = [("a\r\nb", "x", "1", 0, 1), ("c", "y", "2", 1, 1), ("d", "z", None, 2, 1)]
     assert_rows(read_labelled(spark, path).rows, expected)
@@ -79,7 +80,8 @@ def test_validation_sets_broken_files_aside(spark, tmp_path, sound):
     names = "files_read", "files_rejected", "text_characters", "duplicate_text_rows"
     assert [run.metrics[name] for name in names] == [sound, 2, 4 * sound, sound]
     rejected = spark.read.parquet(f"{run.folder}/rejected_files.parquet")
-    assert_rows(rejected.select("file_no", "reason"), enumerate(["no_data_record", "broken_quoting"]))
+    expected = [(0, "no_data_record"), (1, "broken_quoting")]
+    assert_rows(rejected.select("file_no", "reason"), expected)
 
 
 def test_the_data_version_of_a_file_is_its_hash(spark, tmp_path):

@@ -107,7 +107,8 @@ def spliced(documents, count):
 
 
 def test_spliced_calls(spark):
-    calls = [(to, body) for to in ("/predict", "/invocations") for body in spliced(BODIES[to], 3000)]
+    endpoints = "/predict", "/invocations"
+    calls = [(to, body) for to in endpoints for body in spliced(BODIES[to], 3000)]
     rows = [(request_id, NOON, *call) for request_id, call in enumerate(calls)]
     parsed = parse_requests(frame(spark, rows, SCHEMAS["score_requests"]))
     expected = [decoded(request_id, *call) for request_id, call in enumerate(calls)]

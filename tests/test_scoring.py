@@ -32,7 +32,7 @@ def random_catalog(folder, count):
     known = sorted({term for text in TEXTS for term in plain.terms(text, "word", 1, 3)})
     for number in range(count):
         classes = MODEL["classes"][: 2 + number % 2]
-        header = MODEL | {"model_id": f"m/{number}", "ngram_max": 1 + number % 3, "classes": classes}
+        header = dict(MODEL, model_id=f"m/{number}", ngram_max=1 + number % 3, classes=classes)
         terms = {
             term: {"idf": 1 + draw.random(), "coefs": [draw.gauss() for _ in classes]}
             for term in draw.sample(known, 100 * bool(number))

@@ -114,7 +114,7 @@ def test_sweep_shares_its_work_and_picks_the_best(spark, data_dir, tmp_path, mon
 
 def test_ablation_differs_only_on_the_changed_rows(spark, data_dir, tmp_path):
     without, with_it = sorted(training.sentiment_ablation(spark, data_dir, str(tmp_path)).collect())
-    assert all(row.test_accuracy >= 0.75 and row.test_macro_f1 >= 0.65 for row in (without, with_it))
+    assert all(r.test_accuracy >= 0.75 and r.test_macro_f1 >= 0.65 for r in (without, with_it))
     assert (without.with_sentiment, with_it.with_sentiment) == (False, True)
     gap = abs(with_it.test_accuracy - without.test_accuracy) * with_it.test_rows
     assert round(gap) <= with_it.changed_rows == without.changed_rows

@@ -45,6 +45,7 @@ _SURROUNDING_NAMES = frozenset(
 _CONTENT_NAMES = frozenset("article content main post entry story body text".split())
 _STATE_NAME = re.compile(r"\b(?:has|is|no|with|without|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HUGE_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CUT_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -99,14 +100,18 @@ class _Page(HTMLParser):
         self._innermost = self.elements[0]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        # Browsers read a marked section as a comment, where the standard parser may raise.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
+        # The standard parser raises on marked sections and huge numbers, which browsers take.
+        html = _HUGE_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-["))
+        self.feed(html.removeprefix("\ufeff"))
         if not _CUT_MARKUP.match(self.rawdata):
             self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._innermost.tag in _UNSEEN and tag not in _UNSEEN and tag != "body":
+            return
         if tag in _BLOCKS:
+            self.handle_endtag("title")
             self._end_block()
             while (last := self._open_blocks[-1].tag) == "p" or last in _ENDS.get(tag, ()):
                 self.handle_endtag(last)
@@ -138,6 +143,8 @@ class _Page(HTMLParser):
         )
 
     def handle_endtag(self, tag: str) -> None:
+        if self._innermost.tag in _UNSEEN and tag in ("p", "div", "span", "a"):
+            return
         while self._open_tags[tag]:
             closed, self._innermost = self._innermost, self._innermost.parent
             self._open_tags[closed.tag] -= 1

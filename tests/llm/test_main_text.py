@@ -46,6 +46,9 @@ def test_the_article_is_told_from_its_surroundings(layout):
     [
         ("<p> a&amp;b &#233;&nbsp;\n c<b>d</b><br>e &lt;p&gt;</p>", "a&b é cd e <p>"),
         ("just text", "just text"),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
+        ("<p>a<noscript><div><p>No</p></div></noscript>b</p>", "ab"),
+        ("<title>never closed<body><p>text", "text"),
         ("<nav>only a menu</nav>", ""),
         ("<article><p><b>open<p>cut <a href=", "open cut"),
         ("<article>x</article></div></p><![if x]><![bad", "x"),

@@ -45,7 +45,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, and the SHA-256 of what they decode to: that of its text."""
     vocabulary = byte_bpe.ByteBpe.from_file(tokenizer_file(BYTE_RANKS))
-    return byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).select(
+    return byte_bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

@@ -25,6 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_RANKS = 2**21
 
+_DECODED = "ids array<int>, decoded binary"
 _NONE = np.iinfo(np.int32).max
 _BUCKET_WIDTHS = (0, 4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 
@@ -189,9 +190,16 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     A null list decodes to no bytes. An id outside the vocabulary fails the job.
     """
     shared = tasks.share(encoded.sparkSession, vocabulary)
-    return tasks.derive(
-        encoded.select("doc_id", "ids"),
-        "ids",
-        lambda ids: [ids, shared.value.decode(ids)],
-        "ids array<int>, decoded binary",
-    )
+    rows = encoded.select("doc_id", "ids")
+    return tasks.derive(rows, "ids", lambda ids: [ids, shared.value.decode(ids)], _DECODED)
+
+
+def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one pass, in which the ids stay in the worker."""
+    shared = tasks.share(docs.sparkSession, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> tasks.Columns:
+        ids = shared.value.encode(texts)
+        return ids, shared.value.decode(ids)
+
+    return tasks.derive(corpus.texts_of(docs), "text", there_and_back, _DECODED)

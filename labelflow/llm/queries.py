@@ -85,7 +85,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode those again."""
     vocabulary = byte_bpe.ByteBpe.from_file(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return byte_bpe.decode(byte_bpe.encode(table(spark, data_dir), vocabulary), vocabulary).select(
+    return byte_bpe.round_trip(table(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -18,6 +18,8 @@ def _default_settings(spark: SparkSession) -> dict[str, str]:
     settings = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # RocksDB would reserve megabytes of disk for every partition, however little it holds.
+        f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
     }
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -21,7 +21,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from labelflow.errors import SettingsError
 from labelflow.llm import ragged, tasks
@@ -34,7 +36,7 @@ HOT_ANCHOR_COUNT = 4096
 _WINDOWS_PER_SCAN = 2**15
 _PLACE_BITS = np.uint64(20)
 _BYTES_PER_SORT = 8 * 2**20
-_STRETCH = (
+_ROW = (
     "bucket int, key long, lead int, doc_id long, shard int, start long, end long, content binary"
 )
 _SPAN = "shard int, start long, end long"
@@ -171,15 +173,32 @@ def _deal(
     )
 
 
-def _sort_bucket(rows: pa.Table, length: int) -> tasks.Columns:
-    """The repeats among a bucket's stretches, as ranges of their shards."""
-    found = rows.filter(rows["content"].is_null())
+def _sort_stretches(
+    rows: pa.Table, length: int
+) -> tuple[pa.Table, np.ndarray, _Stretches, np.ndarray]:
+    """The rows with content, by anchor and age; their bytes, their ranges and which are repeats."""
     by_age = [(name, "ascending") for name in ("key", "doc_id", "shard", "start")]
     rows = rows.filter(rows["content"].is_valid()).combine_chunks().sort_by(by_age)
     data, offsets = ragged.flat_bytes(tasks.column(rows, "content"))
     data, key = _padded(data, length), rows["key"].to_numpy().view(np.uint64)
     stretches = _Stretches(offsets[:-1], offsets[1:], key, rows["lead"].to_numpy())
-    is_repeat = _repeats(data, *stretches[:3])
+    return rows, data, stretches, _repeats(data, *stretches[:3])
+
+
+def _thin_out(rows: pa.Table, length: int) -> tasks.Columns:
+    """Pass on only the first of equal stretches with its content, as a shard does."""
+    found = rows.filter(rows["content"].is_null())
+    rows, *_, is_repeat = _sort_stretches(rows, length)
+    for name, value in (("bucket", rows["shard"]), ("content", None)):
+        place = rows.column_names.index(name)
+        rows = rows.set_column(place, name, pc.if_else(is_repeat, value, rows[name]))
+    return pa.concat_tables([found, rows]).drop_columns("relay").columns
+
+
+def _sort_bucket(rows: pa.Table, length: int) -> tasks.Columns:
+    """The repeats among a bucket's stretches, as ranges of their shards."""
+    found = rows.filter(rows["content"].is_null())
+    rows, data, stretches, is_repeat = _sort_stretches(rows, length)
     spans = [stretches.pick(is_repeat)[:2]]
 
     distinct = stretches.pick(~is_repeat)
@@ -195,8 +214,8 @@ def _sort_bucket(rows: pa.Table, length: int) -> tasks.Columns:
         spans.append(_merged(start, start + length))
 
     start, end = map(np.concatenate, zip(*spans))
-    row = np.searchsorted(offsets, start, "right") - 1
-    shift = rows["start"].to_numpy()[row] - offsets[row]
+    row = np.searchsorted(stretches.start, start, "right") - 1
+    shift = rows["start"].to_numpy()[row] - stretches.start[row]
     own = {"shard": rows["shard"].to_numpy()[row], "start": start + shift, "end": end + shift}
     return [np.concatenate([values, found[name].to_numpy()]) for name, values in own.items()]
 
@@ -233,6 +252,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
         raise SettingsError("min_bytes must lie between 8 and 65,536")
     shards = Shards.of(docs)
     deal = partial(_deal, length=min_bytes, hot_count=HOT_ANCHOR_COUNT, buckets=shards.count)
-    stretches = shards.map_with_frequencies(partial(_anchor_keys, length=min_bytes), deal, _STRETCH)
+    stretches = shards.map_with_frequencies(partial(_anchor_keys, length=min_bytes), deal, _ROW)
+    if width := shards.relay_width:
+        relay = F.col("shard") - F.col("shard") % width + F.col("bucket") % width
+        relayed = stretches.withColumn("relay", relay)
+        stretches = shards.map_groups(relayed, "relay", partial(_thin_out, length=min_bytes), _ROW)
     spans = shards.map_groups(stretches, "bucket", partial(_sort_bucket, length=min_bytes), _SPAN)
     return shards.map_with(spans, _cut, _RESULT)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from labelflow.llm import corpus, ragged, tasks
 
 SHARD_BYTES = 4 * 2**20
+# No bucket hears from more shards. Beyond that, relays first combine what each so many send.
+MAX_SENDERS = 2**15
 
 _BYTES_PER_ROW = 32
 _PARCEL = "bucket int, shard int, keys binary, counts binary"
@@ -31,60 +33,81 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int32)
 
 
-def _shortened(buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """A key travels as its bucket, which a whole parcel shares, and its lower half."""
-    return buckets.astype(np.uint64) << _HALF | keys.astype(np.uint32)
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(keys)
+    runs = ragged.run_offsets(keys)
+    return keys[runs[:-1]], np.diff(runs)
 
 
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, offsets = ragged.flat_bytes(tasks.column(parcels, "keys"))
-    counts, _ = ragged.flat_bytes(tasks.column(parcels, "counts"))
-    return keys.view(np.uint32), counts.view(np.uint32), offsets // 4
-
-
-def _pack(keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-    counts = np.minimum(counts, np.iinfo(np.uint32).max)
-    return [ragged.binaries(values.astype(np.uint32), offsets) for values in (keys, counts)]
-
-
-def _count_locally(shard: int, keys: np.ndarray, buckets: int) -> tasks.Columns:
-    short = np.sort(_shortened(bucket_of(keys, buckets), keys))
-    runs = ragged.run_offsets(short)
-    distinct = short[runs[:-1]]
-    bucket = (distinct >> _HALF).astype(np.int32)
-    parcels = ragged.run_offsets(bucket)
-    sender = np.full(len(parcels) - 1, shard, np.int32)
-    return bucket[parcels[:-1]], sender, *_pack(distinct, np.diff(runs), parcels)
-
-
-def _answer(parcels: pa.Table) -> tasks.Columns:
-    """Send each parcel back with the totals of those of its keys that occur more than once."""
-    keys, counts, offsets = _unpack(parcels)
-    _, key_numbers = np.unique(keys, return_inverse=True)
-    totals = np.bincount(key_numbers, counts)[key_numbers]
-    repeats = totals > 1
-    packed = _pack(keys[repeats], totals[repeats], ragged.offsets_of(repeats)[offsets])
-    return parcels["bucket"], parcels["shard"], *packed
-
-
-def _frequency(answers: pa.Table, buckets: int) -> Frequency:
-    answers = answers.sort_by("bucket")
-    lower_halves, totals, offsets = _unpack(answers)
-    known = _shortened(np.repeat(answers["bucket"].to_numpy(), np.diff(offsets)), lower_halves)
-    known, totals = np.append(known, ~np.uint64(0)), np.append(totals, 1)
+@dataclass(frozen=True)
+class _Hop:
+    """One exchange of counts, in parcels, among every so many senders and as many buckets.
 
-    def frequency(keys: np.ndarray) -> np.ndarray:
-        short = _shortened(bucket_of(keys, buckets), keys)
-        at = np.searchsorted(known, short)
-        return np.where(known[at] == short, totals[at], 1)
+    With a ``key_type`` of 32 bits a key travels as its lower half, and its bucket tells the rest.
+    """
 
-    return frequency
+    buckets: int
+    key_type: type
+
+    def send(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> tasks.Columns:
+        """One parcel for each bucket that any of the sorted keys belong to."""
+        bucket = sender - sender % self.buckets + bucket_of(keys, self.buckets)
+        runs = ragged.run_offsets(bucket)
+        return bucket[runs[:-1]], np.full(len(runs) - 1, sender), *self._pack(keys, counts, runs)
+
+    def add_up(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A bucket's sorted distinct keys, their totals, and which of them each entry has."""
+        keys, counts, _ = self._unpack(parcels)
+        distinct, numbers = np.unique(keys, return_inverse=True)
+        return distinct, np.bincount(numbers, counts), numbers
+
+    def answer(self, parcels: pa.Table, frequency: Frequency | None = None) -> tasks.Columns:
+        """Send each parcel back with the totals of those of its keys that occur more than once."""
+        keys, _, offsets = self._unpack(parcels)
+        totals = frequency(keys) if frequency else np.take(*self.add_up(parcels)[1:])
+        repeats = totals > 1
+        packed = self._pack(keys[repeats], totals[repeats], ragged.offsets_of(repeats)[offsets])
+        return parcels["bucket"], parcels["shard"], *packed
+
+    def frequency(self, answers: pa.Table) -> Frequency:
+        """What a sender learns from its answers."""
+        keys, totals, offsets = self._unpack(answers)
+        known = self._name(np.repeat(answers["bucket"].to_numpy(), np.diff(offsets)), keys)
+        order = np.argsort(known)
+        known, totals = np.append(known[order], ~np.uint64(0)), np.append(totals[order], 1)
+
+        def frequency(keys: np.ndarray) -> np.ndarray:
+            asked = self._name(bucket_of(keys, self.buckets), keys)
+            at = np.searchsorted(known, asked)
+            return np.where(known[at] == asked, totals[at], 1)
+
+        return frequency
+
+    def _name(self, buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        is_whole = self.key_type is np.uint64
+        return keys if is_whole else buckets.astype(np.uint64) << _HALF | keys.astype(np.uint32)
+
+    def _pack(self, keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        counts = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+        return [ragged.binaries(values, offsets) for values in (keys.astype(self.key_type), counts)]
+
+    def _unpack(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, _ = ragged.flat_bytes(tasks.column(parcels, "keys"))
+        counts, offsets = ragged.flat_bytes(tasks.column(parcels, "counts"))
+        return keys.view(self.key_type), counts.view(np.uint32), offsets // 4
 
 
 def _in_order(docs: pa.Table) -> pa.Table:
     return docs.sort_by([(name, "ascending") for name in ("doc_id", "row_hash", "text")])
 
 
+def _map_pairs(left: GroupedData, right: GroupedData, work: Callable, ddl: str) -> DataFrame:
+    schema = tasks.arrow_schema(ddl)
+    return left.cogroup(right).applyInArrow(
+        lambda ours, theirs: tasks.table_of(work(ours, theirs), schema), ddl
+    )
+
+
 @dataclass(frozen=True)
 class Shards:
     """Rows of ``shard``, ``row_hash``, ``doc_id`` and ``text``.
@@ -105,6 +128,11 @@ class Shards:
         rows = docs.select(corpus.row_hash(), corpus.doc_id(), corpus.text())
         return cls(rows.withColumn("shard", shard), count)
 
+    @property
+    def relay_width(self) -> int | None:
+        """How many shards share their relays, if the corpus is large enough to need any."""
+        return MAX_SENDERS if self.count > MAX_SENDERS else None
+
     def grouped(self, rows: DataFrame, number: str) -> GroupedData:
         """Group rows by a shard's or bucket's number, with equally many groups for each task."""
         return rows.repartitionById(min(self.count, corpus.MAX_PARTITIONS), number).groupBy(number)
@@ -122,11 +150,8 @@ class Shards:
         self, mail: DataFrame, work: Callable[[pa.Table, pa.Table], tasks.Columns], ddl: str
     ) -> DataFrame:
         """Apply ``work`` to each shard and the rows of ``mail`` that name it in ``shard``."""
-        schema = tasks.arrow_schema(ddl)
-        together = self.grouped(self.frame, "shard").cogroup(self.grouped(mail, "shard"))
-        return together.applyInArrow(
-            lambda docs, rows: tasks.table_of(work(_in_order(docs), rows), schema), ddl
-        )
+        sides = self.grouped(self.frame, "shard"), self.grouped(mail, "shard")
+        return _map_pairs(*sides, lambda docs, rows: work(_in_order(docs), rows), ddl)
 
     def map_with_frequencies(
         self,
@@ -136,15 +161,27 @@ class Shards:
     ) -> DataFrame:
         """Count the 64-bit keys of all texts, then apply ``work`` to each shard with the counts.
 
-        A shard sends each of its keys once, so no key is hot. Keys are shortened on the way: a
-        frequency may rarely be too high, but it is never too low and the same in every shard.
+        Shards and relays send each of their keys once, so no key is hot. Keys are shortened on the
+        way: a frequency may rarely be too high, but it is never too low and the same everywhere.
         """
-        buckets = self.count
+        width = self.relay_width
+        last = _Hop(math.ceil(self.count / width) * width if width else self.count, np.uint32)
+        first = _Hop(width, np.uint64) if width else last
 
         def count(docs: pa.Table) -> tasks.Columns:
             keys = keys_of(tasks.column(docs, "text"))
-            return _count_locally(docs["shard"][0].as_py(), keys, buckets)
+            return first.send(docs["shard"][0].as_py(), *_distinct(keys))
+
+        def pass_on(own: pa.Table) -> tasks.Columns:
+            return last.send(own["bucket"][0].as_py(), *first.add_up(own)[:2])
+
+        def pass_back(own: pa.Table, totals: pa.Table) -> tasks.Columns:
+            return first.answer(own, last.frequency(totals))
 
         parcels = self.map_groups(self.frame, "shard", count, _PARCEL)
-        answers = self.map_groups(parcels, "bucket", _answer, _PARCEL)
-        return self.map_with(answers, lambda docs, own: work(docs, _frequency(own, buckets)), ddl)
+        combined = self.map_groups(parcels, "bucket", pass_on, _PARCEL) if width else parcels
+        answers = self.map_groups(combined, "bucket", last.answer, _PARCEL)
+        if width:
+            at_relays = self.grouped(parcels, "bucket"), self.grouped(answers, "shard")
+            answers = _map_pairs(*at_relays, pass_back, _PARCEL)
+        return self.map_with(answers, lambda docs, own: work(docs, first.frequency(own)), ddl)

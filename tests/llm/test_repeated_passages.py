@@ -49,8 +49,13 @@ def test_a_repeat_needs_the_full_length_within_one_document(spark):
     assert_rows(remove_repeated_passages(documents(spark, rows)), expected)
 
 
-@pytest.mark.parametrize(("length", "hot_count"), [(100, 4096), (100, 3), (8, 20), (67, 6)])
-def test_agrees_with_brute_force_however_hot_the_anchors(spark, monkeypatch, length, hot_count):
+@pytest.mark.parametrize(
+    ("length", "hot_count", "senders"), [(100, 4096, 99), (100, 3, 99), (8, 20, 99), (67, 6, 4)]
+)
+def test_agrees_with_brute_force_with_hot_anchors_and_relays(
+    spark, monkeypatch, length, hot_count, senders
+):
+    monkeypatch.setattr(shards, "MAX_SENDERS", senders)
     monkeypatch.setattr(repeated_passages, "HOT_ANCHOR_COUNT", hot_count)
     monkeypatch.setattr(shards, "SHARD_BYTES", 30_000)
     pick = random.Random(length)

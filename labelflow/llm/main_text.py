@@ -23,6 +23,7 @@ _PARAGRAPHS = _HEADINGS | set("p pre li dt dd blockquote figcaption caption addr
 _LISTS = frozenset("ul ol dl table figure".split())
 _SURROUNDINGS = frozenset("nav header footer aside form dialog menu".split())
 _CONTAINERS = frozenset("html body main article section div center details summary hgroup".split())
+_WRAPPERS = frozenset("div section form center".split())
 _BLOCKS = _PARAGRAPHS | _LISTS | _SURROUNDINGS | _CONTAINERS | set("hr tr td th fieldset".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset(
@@ -34,13 +35,13 @@ _ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}}
 _ENDS |= dict.fromkeys(("dt", "dd"), {"dt", "dd"}) | dict.fromkeys(("td", "th"), {"td", "th"})
 
 # Words in class names, ids and roles that mark what surrounds an article, and the article itself.
-_SURROUNDING_NAMES = frozenset(
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar search "
-    "header masthead banner topbar footer contentinfo copyright sidebar aside complementary widget "
-    "related recommended share sharing social notice cookie cookies consent gdpr alert dialog "
-    "modal popup newsletter subscribe signup login ad ads adsbygoogle advert adverts advertisement "
-    "advertising sponsor sponsored promo comment comments reply replies responses discussion "
-    "disqus".split()
+_COMMENT_NAME = re.compile(r".*comment(?!ary).*|reply|replies|responses|discussion|disqus")
+_SURROUNDING_NAME = re.compile(
+    rf"{_COMMENT_NAME.pattern}|nav(bar|igation)?|.*nav|.*menu(bar)?|ads?(box|slot|unit|bygoogle)?"
+    r"|.*(header|footer|sidebar|banner|breadcrumb|cookie|newsletter|advert|sponsor|widget).*"
+    r"|pagination|pager|toolbar|search|masthead|topbar|foot|contentinfo|copyright|side|aside"
+    r"|complementary|related|recommended|share|sharing|social|notices?|consent|gdpr|alert|dialog"
+    r"|modal|popup|subscribe|signup|login|promo"
 )
 _CONTENT_NAMES = frozenset("article content main post entry story body text".split())
 _STATE_NAME = re.compile(r"\b(?:has|is|no|with|without|tag|category)[-_]\S+")
@@ -51,9 +52,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_POINTS = 15
-_CONTENT_NAME_POINTS = 5
+_CONTENT_POINTS = 5
 _TITLED_FACTOR = 4
 _MENU_LINK_DENSITY = 0.8
+_MENU_PLAIN_CHARS = 100
 
 
 @dataclass(eq=False)
@@ -64,6 +66,8 @@ class _Element:
     is_unseen: bool = False
     is_dropped: bool = False
     holds_title: bool = False
+    holds_content: bool = False
+    blocks_under_title: int = 0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -75,18 +79,30 @@ class _Element:
             yield element
             element = element.parent
 
+    def is_named(self, name: re.Pattern) -> bool:
+        return any(map(name.fullmatch, self.names))
+
+    @property
+    def is_content(self) -> bool:
+        is_named = bool(self.names & _CONTENT_NAMES) and not self.is_named(_SURROUNDING_NAME)
+        return is_named or self.tag in ("article", "main")
+
+    @property
+    def is_titled(self) -> bool:
+        """A container in which several paragraphs follow a title is most likely the article."""
+        return self.holds_title if self.tag == "article" else self.blocks_under_title > 1
+
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
     @property
     def score(self) -> float:
-        points = self.points
-        if points and self.tag == "article":
-            points = (points + _ARTICLE_POINTS) * (_TITLED_FACTOR if self.holds_title else 1)
-        elif points and (self.tag == "main" or self.names & _CONTENT_NAMES):
-            points += _CONTENT_NAME_POINTS
-        return points * (1 - self.link_density)
+        if not self.points:
+            return 0.0
+        bonus = _ARTICLE_POINTS if self.tag == "article" else _CONTENT_POINTS * self.is_content
+        factor = _TITLED_FACTOR if self.is_titled else 1
+        return (self.points + bonus) * factor * (1 - self.link_density)
 
 
 class _Page(HTMLParser):
@@ -139,7 +155,7 @@ class _Page(HTMLParser):
             "hidden" in attrs
             or attrs.get("aria-hidden") == "true"
             or _HIDING_STYLE.search(attrs.get("style", ""))
-            or (is_inline and element.names & _SURROUNDING_NAMES)
+            or (is_inline and element.is_named(_SURROUNDING_NAME))
         )
 
     def handle_endtag(self, tag: str) -> None:
@@ -177,20 +193,23 @@ def _add_up(elements: list[_Element]) -> None:
         parent.link_chars += element.link_chars
         parent.links += element.links
         parent.holds_title |= element.holds_title
+        parent.holds_content |= element.holds_content or element.is_content
 
 
 def _surrounds_article(element: _Element, page: _Element) -> bool:
     """Whether tag, name or links mark an element, unless it wraps the page or heads an article."""
     if element.tag in ("html", "body", "main") or element.tag not in _BLOCKS:
         return False
-    if element.holds_title:
-        wraps_page = element.tag in _CONTAINERS | {"form"} and 2 * element.chars > page.chars
-        if wraps_page or element.parent.tag == "article":
+    if element.holds_title and "article" in (element.tag, element.parent.tag):
+        return False
+    if element.tag in _WRAPPERS and 2 * element.chars > page.chars:
+        if element.holds_title or (element.holds_content and not element.is_named(_COMMENT_NAME)):
             return False
-    if element.tag in _SURROUNDINGS or element.names & _SURROUNDING_NAMES:
+    if element.tag in _SURROUNDINGS or element.is_named(_SURROUNDING_NAME):
         return True
     is_all_links = element.links > 1 and element.link_density > _MENU_LINK_DENSITY
-    return is_all_links and element.tag not in _PARAGRAPHS and not element.holds_title
+    has_prose = element.tag in _PARAGRAPHS or element.chars - element.link_chars > _MENU_PLAIN_CHARS
+    return is_all_links and not has_prose and not element.holds_title
 
 
 def _drop_surroundings(elements: list[_Element]) -> None:
@@ -206,11 +225,15 @@ def _drop_surroundings(elements: list[_Element]) -> None:
         lost_links[element.parent] += link_chars
 
 
+def _is_whole(element: _Element) -> bool:
+    return element.tag in ("article", "main") or element.is_titled
+
+
 def _continues(sibling: _Element, best: _Element) -> bool:
+    if _is_whole(best):
+        return sibling.is_content and sibling.points >= 0.5 * best.points
     is_alike = (sibling.tag, sibling.names) == (best.tag, best.names)
-    if best.tag == "article":
-        return is_alike and sibling.points >= 0.5 * best.points
-    if sibling.tag in _PARAGRAPHS | _LISTS:
+    if sibling.tag in _PARAGRAPHS | _LISTS or (is_alike and (best.names or best.tag == "section")):
         return sibling.link_density < 0.25
     return sibling.score >= (0.2 if is_alike else 0.5) * best.score
 
@@ -221,9 +244,12 @@ def main_text(html: str) -> str:
     _add_up(page.elements)
     _drop_surroundings(page.elements)
     blocks = [(owner, text) for owner, text in page.blocks if not owner.is_dropped]
+    titled = None
     for owner, text in blocks:
         points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, ",،，、"))
         container = owner.parent if owner.tag in _PARAGRAPHS else owner
+        container.blocks_under_title += container is titled and container.tag not in ("html", "body")
+        titled = container if owner.tag == "h1" else titled
         for ancestor, share in zip(container.lineage(), _ANCESTOR_SHARES):
             ancestor.points += share * points
 
@@ -231,7 +257,7 @@ def main_text(html: str) -> str:
     if not best.score:
         return ""
     best = next((outer for outer in best.lineage() if outer.tag == "article"), best)
-    while best.tag != "article" and best.parent and best.parent.chars == best.chars:
+    while not _is_whole(best) and best.parent and best.parent.chars == best.chars:
         best = best.parent
     kept = {best}
     for element in page.elements:

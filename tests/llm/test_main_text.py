@@ -30,6 +30,11 @@ LAYOUTS = {
     f"<!-- <p>No</p> --><p>{TWO}</article><section><p>{NOISE}</p></section>",
     "in siblings": f'<div><h1>Title</h1><div class="x"><p>{ONE}</p><p>Short.</p></div>'
     f'<ol><li>a</li><li>b</li></ol><div class="x"><p>{TWO}</p></div><div>Tags</div></div>',
+    "beside unnamed comments": f"<p>We use cookies.</p><div>{STORY}</div>"
+    f"<div><p>{prose(5, 90)}</p><p>{prose(6, 90)}</p><p>{prose(7, 90)}</p></div>",
+    "in a misnamed wrapper": f'<div class="sidebar-left"><div class="post"><h2>Title</h2>'
+    f"<section><p>{ONE}</p></section><section>Short. a b</section><section>{TWO}</section></div>"
+    f'<div class="commentlist"><p>{NOISE}</p></div></div>',
     "in a form": f"<form><div><ul>{LINKS[:200]}</ul></div><main>{STORY}</main></form>",
     "in a table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}</table>",
 }

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": QUICK_START_JVM,
+        # As on a cluster, tasks cannot import the library from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -22,9 +22,9 @@ from labelflow.llm.supervision import training_labels
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier rejects, which is fitted on the folder's ``labels``."""
+    """Drop what a classifier rejects that is fitted on the folder's labelled ``documents``."""
     labels = training_labels(table(spark, sf_dir, "labels"), "quality")
-    return drop_low_quality(docs, fit_quality(docs, labels))
+    return drop_low_quality(docs, fit_quality(table(spark, sf_dir), labels))
 
 
 def keep_first_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

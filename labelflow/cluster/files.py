@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
 from functools import cache
@@ -24,7 +24,7 @@ from labelflow.errors import SettingsError
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"labelflow-{uuid4().hex}"
 
-_scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
 class FileHead(NamedTuple):
@@ -169,21 +169,21 @@ def lasting_path(spark: SparkSession, name: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path for an intermediate result. It ends with the enclosing scratch scope, if any."""
     path = lasting_path(spark, name)
-    _scoped_paths.get([]).append(path)
+    at_scope_end(remove_own, spark, path)
     return path
 
 
+def at_scope_end(release: Callable[..., object], *arguments: object) -> None:
+    """Call ``release`` when the enclosing scratch scope ends, if there is one."""
+    _scope.get(ExitStack()).callback(release, *arguments)
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate results that were made inside the block when it ends."""
-    made: list[str] = []
-    outer = _scoped_paths.set(made)
-    try:
+def scratch_scope() -> Iterator[None]:
+    """Free the intermediate results and broadcasts that were made inside the block when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scoped_paths.reset(outer)
-        for path in made:
-            remove_own(spark, path)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

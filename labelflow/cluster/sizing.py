@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from labelflow.cluster.files import scratch_path
+from labelflow.cluster.files import at_scope_end, scratch_path
 from labelflow.functions.common import sum_or_zero
 
 # Every Python worker holds its own copy of a broadcast table, so small executors may need to set
@@ -54,7 +54,9 @@ class Sized:
             raise ValueError(f"a table of up to {self.bytes} bytes is too large to broadcast")
         table = self.frame.toArrow()
         table = table.sort_by(sorted_by) if sorted_by else table.combine_chunks()
-        return self.frame.sparkSession.sparkContext.broadcast(table)
+        shared = self.frame.sparkSession.sparkContext.broadcast(table)
+        at_scope_end(shared.unpersist)
+        return shared
 
     @cached_property
     def shared(self) -> Broadcast[pa.Table]:

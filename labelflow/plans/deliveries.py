@@ -38,7 +38,7 @@ def _set_rejected_aside(parsed: Deliveries, folder: str) -> None:
 
 def ingest(csv_files: DataFrame, folder: str) -> DataFrame:
     """Write the text and label of all records to one table, and return it."""
-    with scratch_scope(csv_files.sparkSession):
+    with scratch_scope():
         parsed = deliveries.stage_deliveries(csv_files)
         records, _ = run_together(
             csv_files.sparkSession,

@@ -89,7 +89,7 @@ def quarantine_bad_rows(
     """Write every row that breaks a rule, with all its reasons, to a quarantine table."""
     data = inputs.labelled_data(spark, data_dir)
     path = f"{inputs.output_folder(spark, out_dir)}/quarantine.parquet"
-    with scratch_scope(spark):
+    with scratch_scope():
         bad = bad_rows(data.rows, job.stage_descriptions(data), data.order, ValidationRules())
         return store(bad, path).frame
 

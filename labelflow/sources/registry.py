@@ -71,5 +71,5 @@ class Registry:
         self._change(versions.with_stage, name, version, stage)
 
     def _change(self, change: Callable[..., DataFrame], *arguments: object) -> None:
-        with scratch_scope(self._table.spark):
+        with scratch_scope():
             self._table.update(lambda present: change(present, *arguments))

@@ -102,7 +102,7 @@ def write_documents(
     gaps = [piece for layout in layouts for piece in layout if isinstance(piece, Members)]
     if entries.bytes > BYTES_IN_ONE_ROW:
         entries = measure(entries.frame)
-    with files.scratch_scope(spark):
+    with files.scratch_scope():
         if entries.bytes > BYTES_IN_ONE_ROW:
             count, fillings = entries.rows, (_sorted_parts(entries.frame, own) for own in gaps)
         else:

@@ -72,7 +72,7 @@ class RunLog:
         run_id, attempt = _checked(run_id or uuid4().hex), files.dated_name()
         run = Run(run_id, attempt, job, self._folder(run_id, attempt))
         try:
-            with files.scratch_scope(self.spark):
+            with files.scratch_scope():
                 yield run
             run.status = FINISHED
         except BaseException as error:

@@ -29,7 +29,7 @@ class RunningIngest(StreamingJob):
         self.ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER)
 
     def store(self, batch: DataFrame, part: int) -> None:
-        with scratch_scope(self.spark):
+        with scratch_scope():
             parsed = deliveries.stage_deliveries(spread(batch))
             self.records.write(part, parsed.records)
             self.ledger.write(part, deliveries.ledger(parsed.files, parsed.records))

@@ -107,7 +107,7 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
         return Path(urlparse(name).path)
 
     earlier = staged_file()
-    with files.scratch_scope(spark):
+    with files.scratch_scope():
         (inside,) = run_together(spark, [staged_file])
         assert inside.exists()
     assert earlier.exists() and not inside.exists()

@@ -23,6 +23,7 @@ _PARAGRAPHS = _HEADINGS | set("p pre li dt dd blockquote figcaption caption addr
 _LISTS = frozenset("ul ol dl table figure".split())
 _SURROUNDINGS = frozenset("nav header footer aside form dialog menu".split())
 _CONTAINERS = frozenset("html body main article section div center details summary hgroup".split())
+_ROOTS = ("html", "body")
 _WRAPPERS = frozenset("div section form center".split())
 _BLOCKS = _PARAGRAPHS | _LISTS | _SURROUNDINGS | _CONTAINERS | set("hr tr td th fieldset".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -198,7 +199,7 @@ def _add_up(elements: list[_Element]) -> None:
 
 def _surrounds_article(element: _Element, page: _Element) -> bool:
     """Whether tag, name or links mark an element, unless it wraps the page or heads an article."""
-    if element.tag in ("html", "body", "main") or element.tag not in _BLOCKS:
+    if element.tag in (*_ROOTS, "main") or element.tag not in _BLOCKS:
         return False
     if element.holds_title and "article" in (element.tag, element.parent.tag):
         return False
@@ -248,7 +249,7 @@ def main_text(html: str) -> str:
     for owner, text in blocks:
         points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, ",،，、"))
         container = owner.parent if owner.tag in _PARAGRAPHS else owner
-        container.blocks_under_title += container is titled and container.tag not in ("html", "body")
+        container.blocks_under_title += container is titled and container.tag not in _ROOTS
         titled = container if owner.tag == "h1" else titled
         for ancestor, share in zip(container.lineage(), _ANCESTOR_SHARES):
             ancestor.points += share * points

@@ -74,7 +74,7 @@ def test_slices_cover_a_batch_without_cutting_a_text():
 
 def test_ngrams_can_be_confined_to_listed_pairs():
     pairs = pa.array(["aa bb", "bb cc", "dd ee", "ee aa"])
-    counts = counted_ngrams(["aa bb cc dd ee", "aa bb"], "word", 2, 4, pairs)
+    counts = counted_ngrams(["aa bb cc dd ee", "aa bb"], "word", 2, 4, ngrams.TermIndex(pairs))
     assert counts == [Counter(["aa bb", "bb cc", "dd ee", "aa bb cc"]), Counter(["aa bb"])]
 
 

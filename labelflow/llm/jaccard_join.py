@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from labelflow.cluster import files
 from labelflow.cluster.joins import lookup
+from labelflow.cluster.session import unless_set
 from labelflow.cluster.sizing import Sized, stage, store
 from labelflow.errors import SettingsError
 from labelflow.llm import corpus, ragged, tasks
@@ -39,6 +40,7 @@ TREE_SETS = 512
 # A larger set takes the room of several in its tree.
 _TOKENS_PER_SET = 512
 _UNSETTLED = 0
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PROFILE = (
     "doc_id long, row_hash long, n_shingles long, "
     "digest binary, home long, prefix array<long>, tokens binary"
@@ -241,8 +243,10 @@ def jaccard_join(
         _PROFILE,
     )
     with files.scratch_scope():
-        profiles = stage(profiled, "profiles")
-        distinct = _distinct_sets(profiles.frame)
+        # Once these are stored, nothing reads the large shuffles behind them again.
+        with unless_set(spark, {_FREE_SHUFFLES: "true"}):
+            profiles = stage(profiled, "profiles")
+            distinct = _distinct_sets(profiles.frame)
         sets = distinct.frame.withColumn("camp", F.lit(_UNSETTLED).cast("long"))
         crowded = _crowded_homes(sets, distinct.rows)
         if is_settled := crowded.rows and not count_links:

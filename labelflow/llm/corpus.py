@@ -51,10 +51,14 @@ def compact(frame: DataFrame, rows: int) -> DataFrame:
     return frame.coalesce(max(cores, math.ceil(rows / _NARROW_ROWS_PER_TASK)))
 
 
+def are_few(ids: Sized) -> bool:
+    """Whether a measured list of documents is short enough to send to every executor."""
+    return ids.fits_broadcast and ids.bytes <= ID_BROADCAST_BYTES
+
+
 def broadcast_if_few(ids: Sized) -> DataFrame:
     """A measured list of documents as a join side: broadcast if it is short, else shuffled."""
-    is_short = ids.fits_broadcast and ids.bytes <= ID_BROADCAST_BYTES
-    return F.broadcast(ids.frame) if is_short else ids.frame
+    return F.broadcast(ids.frame) if are_few(ids) else ids.frame
 
 
 def match_rows(docs: DataFrame, listed: Sized, how: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.cluster import files
-from labelflow.cluster.sizing import stage
+from labelflow.cluster.sizing import Sized, stage
 from labelflow.llm import corpus, ragged, tasks
 from labelflow.llm.words import Words, window_hashes
 
@@ -117,6 +117,18 @@ def _steps(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
     return [batch.slice(first, _ROWS_PER_STEP) for first in range(0, len(batch), _ROWS_PER_STEP)]
 
 
+def _labelled_statistics(docs: DataFrame, labels: Sized) -> DataFrame:
+    """Few labels pick their texts in place. With many, statistics are shuffled but no texts."""
+
+    def measure(texts: pa.Array) -> tasks.Columns:
+        return [ragged.lists(statistics(texts).ravel(), _STATISTICS * np.arange(len(texts) + 1))]
+
+    texts, ddl = corpus.texts_of(docs), "statistics array<double>"
+    if corpus.are_few(labels):
+        return tasks.derive(texts.join(F.broadcast(labels.frame), "doc_id"), "text", measure, ddl)
+    return tasks.derive(texts, "text", measure, ddl).join(labels.frame, "doc_id")
+
+
 def _examples(batches: Iterator[pa.RecordBatch], features: FourierFeatures) -> Iterator[tuple]:
     for part in (part for batch in batches for part in _steps(batch)):
         rows = part["statistics"].flatten().to_numpy().reshape(-1, _STATISTICS)
@@ -184,14 +196,9 @@ def fit_quality(
     ``labels`` has one row per ``doc_id``. ``kernel_width`` is in standard deviations of the
     statistics. Without any labelled document every text scores 0.5; with one class, that class.
     """
-
-    def measure(texts: pa.Array) -> tasks.Columns:
-        return [ragged.lists(statistics(texts).ravel(), _STATISTICS * np.arange(len(texts) + 1))]
-
     with files.scratch_scope():
-        measured = tasks.derive(corpus.texts_of(docs), "text", measure, "statistics array<double>")
         spreads = {f"spread_{n}": F.stddev_pop(F.col("statistics")[n]) for n in range(_STATISTICS)}
-        labelled = measured.join(labels, "doc_id").select("statistics", "label")
+        labelled = _labelled_statistics(docs, stage(labels, "labels")).select("statistics", "label")
         staged = stage(labelled, "examples", **spreads)
         examples = corpus.compact(staged.frame, staged.rows)
 

@@ -75,7 +75,7 @@ def test_isotonic_calibration_pools_bins_that_fall():
     assert raw == pytest.approx([0.1, 0.5, 0.9]) and probability == pytest.approx([0, 0.5, 1])
 
 
-def test_summed_normal_equations_give_the_ridge_optimum(spark):
+def test_summed_normal_equations_give_the_ridge_optimum(spark, any_size):
     texts = [prose(n) if n % 3 else prose(n).replace(" ", " ### ") for n in range(60)]
     labels = np.array([n % 3 > 0 for n in range(60)], int)
     docs = documents(spark, enumerate(texts)).repartition(5)

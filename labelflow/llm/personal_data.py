@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from string import ascii_letters, digits
+from ipaddress import IPv6Address
+from string import ascii_letters, digits, hexdigits
 from typing import NamedTuple
 
 import ahocorasick
@@ -21,21 +22,26 @@ from labelflow.llm import corpus, tasks
 
 _LOCAL_PART = frozenset(ascii_letters + digits + "._%+-")
 _DIGITS = frozenset(digits)
+_HEX_OR_COLON = frozenset(hexdigits + ":")
 
 # What follows, or for an address precedes, the anchor of each kind.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_SPELLED_DOMAIN = re.compile(r"(?ai) ?[a-z0-9-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[a-z0-9-]++)++")
+_HEX_GROUPS = re.compile(r"[0-9A-Fa-f]*+(?:(?:::|:(?=[0-9A-Fa-f]))[0-9A-Fa-f]*+)*+")
 _THREE_PARTS = re.compile(r"(?:\.[0-9]++){3}")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_CUE_GAP = r"\b(?: (?:number|no|nr|id)\b)?\.?(?: is\b)?[ :#=]{0,4}"
+_CUE_GAP = r"""(?i:[ _-]?(?:number|num|no|nr|id))?\b["'.]?(?: is\b)?[\s:#=]{0,4}["']?"""
 _NATIONAL_NUMBER = re.compile(_CUE_GAP + r"(\(?[0-9][ ()./0-9-]{5,18}[0-9])(?!\w)", re.IGNORECASE)
-_IBAN = re.compile(_CUE_GAP + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+_IBAN = re.compile(_CUE_GAP + r"([A-Za-z]{2}[0-9]{2}(?:[a-z0-9]{11,30}\b|(?: ?[A-Z0-9]){11,30}))")
 _ACCOUNT = re.compile(_CUE_GAP + r"([A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,19})(?!\w)", re.IGNORECASE)
 _SOCIAL_SECURITY = re.compile(_CUE_GAP + r"([0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w)", re.IGNORECASE)
 _USER_INFO = re.compile(r"([^\s/@:]{1,256}:[^\s/@]{1,256})@")
-_HOUSE_AND_STREET = re.compile(r"(?<![\w.])[0-9]{1,5}[A-Za-z]?(?: [A-Z0-9][\w'.-]*){1,4} $")
-_STREET_WORDS = "Street Avenue Road Lane Drive Boulevard Ave Rd Blvd".split()
+_ASSIGNED = re.compile(r"""(?:["']? {0,2}[:=] {0,2}["']?|(?<=(?i:bearer)) )([^\s"',;&]{8,4096})""")
+_HOUSE_AND_STREET = re.compile(r"(?<![\w.-])[0-9]{1,5}[A-Za-z]?(?: [A-Z0-9][\w'.-]*){1,4} $")
+_STREET_WORDS = "Street Avenue Road Lane Drive Boulevard St Ave Rd Blvd".split()
 _LONGEST_STREET_NAME = 80
+_SHORTEST_IBAN = 15
 
 # A parser takes the text, the anchor's range and the end of the last value of its kind. It returns
 # the range of the value around the anchor and whether that is valid, or None if there is none.
@@ -57,6 +63,12 @@ def _email(text: str, at: int, _: int, floor: int) -> _Parsed:
     return (start, domain.end(), True) if domain and start < at else None
 
 
+def _spelled_email(text: str, at: int, after: int, floor: int) -> _Parsed:
+    end = at - (text[at - 1 : at] == " ")
+    start, domain = _run_start(text, end, floor, _LOCAL_PART), _SPELLED_DOMAIN.match(text, after)
+    return (start, domain.end(), True) if domain and start < end else None
+
+
 def _ip(text: str, digit: int, _: int, floor: int) -> _Parsed:
     if not (rest := _THREE_PARTS.match(text, digit + 1)):
         return None
@@ -65,6 +77,20 @@ def _ip(text: str, digit: int, _: int, floor: int) -> _Parsed:
     return start, rest.end(), all(len(part) == 3 and part <= "255" for part in parts)
 
 
+def _ipv6(text: str, anchor: int, _: int, floor: int) -> _Parsed:
+    """A full first group and a digit tell an address from slices and scoped names in code."""
+    start = _run_start(text, anchor, floor, _HEX_OR_COLON)
+    end = _HEX_GROUPS.match(text, anchor).end()
+    value, around = text[start:end], text[start - 1 : start] + text[end : end + 1]
+    if value.find(":") != 4 or _DIGITS.isdisjoint(value) or any(map(str.isalnum, around)):
+        return start, end, False
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return start, end, False
+    return start, end, True
+
+
 def _card(text: str, start: int, *_: int) -> _Parsed:
     if not (number := _GROUPED_DIGITS.match(text, start)):
         return None
@@ -93,9 +119,28 @@ def _after_cue(value: re.Pattern, is_valid: Callable[[str], bool]) -> Callable[.
     return parse
 
 
-def _passes_mod_97(iban: str) -> bool:
-    moved = (iban[4:] + iban[:4]).replace(" ", "")
-    return int("".join(str(int(char, 36)) for char in moved)) % 97 == 1
+def _is_iban(value: str) -> bool:
+    moved = (value[4:] + value[:4]).replace(" ", "")
+    number = int("".join(str(int(char, 36)) for char in moved))
+    return len(moved) >= _SHORTEST_IBAN and number % 97 == 1
+
+
+def _iban(text: str, start: int, end: int, floor: int) -> _Parsed:
+    """A word in capitals after it looks like one more group, so the check digits find its end."""
+    if not (found := _after_cue(_IBAN, bool)(text, start, end, floor)):
+        return None
+    first, longest, _ = found
+    for last in range(longest, first, -1):
+        ends_group = text[last - 1] != " " and not text[last : last + 1].isalnum()
+        if ends_group and _is_iban(text[first:last]):
+            return first, last, True
+    return None
+
+
+def _looks_secret(value: str) -> bool:
+    """Letters and digits, but no call, index or placeholder that only stands for a secret."""
+    is_mixed = any(map(str.isalpha, value)) and not _DIGITS.isdisjoint(value)
+    return is_mixed and set(value).isdisjoint("([{<")
 
 
 def _can_be_issued(number: str) -> bool:
@@ -104,7 +149,8 @@ def _can_be_issued(number: str) -> bool:
 
 
 def _spellings(cues: str) -> set[str]:
-    return {form(cue) for cue in cues.split(",") for form in (str, str.title, str.upper)}
+    forms = str, str.lower, str.capitalize, str.title, str.upper
+    return {form(cue) for cue in cues.split(",") for form in forms}
 
 
 class _Kind(NamedTuple):
@@ -123,11 +169,18 @@ _KINDS = (
         _spellings("tel,telephone,phone,mobile,fax"),
         _after_cue(_NATIONAL_NUMBER, lambda number: 7 <= len(_digits_of(number)) <= 15),
     ),
-    _Kind("iban", _spellings("iban"), _after_cue(_IBAN, _passes_mod_97)),
+    _Kind("iban", _spellings("iban"), _iban),
     _Kind("account", _spellings("account,acct,passport,konto"), _after_cue(_ACCOUNT, bool)),
     _Kind("ssn", _spellings("ssn,social security"), _after_cue(_SOCIAL_SECURITY, _can_be_issued)),
     _Kind("login", _spellings("http://,https://,ftp://,ssh://"), _after_cue(_USER_INFO, bool)),
     _Kind("address", _STREET_WORDS, _street_address),
+    _Kind("spelled_email", _spellings("[at],(at),{at}"), _spelled_email),
+    _Kind("ipv6", [f"{left}:{right}" for left in hexdigits for right in hexdigits + ":"], _ipv6),
+    _Kind(
+        "secret",
+        _spellings("token,secret,password,passwd,bearer,apiKey,api_key,access_key,secret_key"),
+        _after_cue(_ASSIGNED, _looks_secret),
+    ),
 )
 
 KINDS = tuple(kind.name for kind in _KINDS)

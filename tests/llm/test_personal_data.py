@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -24,6 +25,19 @@ REDACTIONS = {
     "SSN 123-45-6789, ssn 000-45-6789": "SSN <ssn>, ssn 000-45-6789",
     "ftp://ann:pw@host/ and https://host:80/": "ftp://<login>@host/ and https://host:80/",
     "at 12b Old Mill Road, on the Road": "at <address>, on the Road",
+    "at 12 Old Mill St. in town, 3 Stars": "at <address>. in town, 3 Stars",
+    "IBAN GB82 WEST 1234 5698 7654 32 Thanks": "IBAN <iban> Thanks",
+    "IBAN GB82WEST12345698765432 BIC WESTGB22": "IBAN <iban> BIC WESTGB22",
+    "iban gb82west12345698765432 ok": "iban <iban> ok",
+    "Social security number 123-45-6789": "Social security number <ssn>",
+    '{"phone_number": "020 7946 0000"}': '{"phone_number": "<national_phone>"}',
+    "Tel:\n020 7946 0000": "Tel:\n<national_phone>",
+    "jo [at] example [dot] com, see (at) noon": "<spelled_email>, see (at) noon",
+    "[2001:db8::ff00:42:8329]:80 and fe80::1: up": "[<ipv6>]:80 and <ipv6>: up",
+    "x[1::2] std::bad cafe::bad 12:30:45 2024:01": "x[1::2] std::bad cafe::bad 12:30:45 2024:01",
+    'ACCESS_TOKEN = "made0up0for0tests"': 'ACCESS_TOKEN = "<secret>"',
+    "Bearer made0up.0for0tests ok": "Bearer <secret> ok",
+    "password: required, token = tokens[10]": "password: required, token = tokens[10]",
 }
 
 PIECES = [
@@ -49,6 +63,7 @@ def test_anchor_expansion_agrees_with_the_plain_patterns(spark):
     pick = random.Random(5)
     texts = ["".join(pick.choices(PIECES, k=pick.randint(1, 25))) for _ in range(20_000)]
     texts += ["0" * 5000 + ".1.1.1", "1." * 5000, "+1" + " " * 5000, "a" * 5000 + "@" * 5000]
+    texts += ["a:" * 50_000, "a:::" * 50_000, "token=" * 50_000, "x(at)" * 50_000]
     for row in find_personal_data(documents(spark, enumerate(texts))).toArrow().to_pylist():
         base = [tuple(s.values()) for s in row["spans"] if s["kind"] in plain.PERSONAL_DATA]
         assert base == plain.personal_data(texts[row["doc_id"]]), texts[row["doc_id"]]
@@ -60,11 +75,15 @@ def test_clean_rows_are_left_alone(spark, rows):
 
 
 def test_the_query(spark, data_dir):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in spans)
+
     def expected(doc_id, text, **_):
         spans = plain.personal_data(text)
+        secrets = [("secret", *found.span(1)) for found in re.finditer('(?i)token = "(.*?)"', text)]
         counts = (sum(span[0] == kind for span in spans) for kind in plain.PERSONAL_DATA)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        return doc_id, *counts, digest, listed(spans + secrets)
 
     rows = [expected(**row) for row in read_rows(data_dir, "documents")]
     assert_rows(queries.personal_data_spans(spark, data_dir), rows)

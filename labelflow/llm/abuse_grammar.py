@@ -1,26 +1,32 @@
 """A weighted finite-state grammar of abusive clauses.
 
-Five small transducers each read a clause's symbols and write one symbol and one weight per symbol.
-The first two recognise insults and threats and write ``ABUSE``; the others weigh it by whom it is
-aimed at, whether it is negated and whether it is only reported. Their composition is one automaton,
-in which weights multiply along the cascade and a clause scores the sum over its ``ABUSE`` arcs.
+Five transducers each read a clause's symbols and write one symbol and one weight per symbol. The
+first two recognise insults and threats and write ``ABUSE``; the others weigh it by whom it is aimed
+at, whether it is negated and whether it is only reported. Their composition is one automaton, in
+which weights multiply along the cascade and a clause scores the sum over its ``ABUSE`` arcs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Hashable, Iterable
+from dataclasses import dataclass, replace
 from functools import reduce
 
-SYMBOLS = range(13)
+SYMBOLS = range(19)
 (
     OTHER,
     INSULT,
     INTENSIFIER,
+    CURSE,
     INTENT,
     VIOLENCE,
+    WISH,
+    DEATH,
     TARGET,
+    REFLEXIVE,
+    COPULA,
     NEGATION,
+    SPEAKER,
     REPORT,
     PAUSE,
     OPEN_QUOTE,
@@ -29,22 +35,36 @@ SYMBOLS = range(13)
     ABUSE,
 ) = SYMBOLS
 
+# A clause without any of these scores nothing.
+TRIGGERS = INSULT, CURSE, VIOLENCE, WISH
+
 # How many words a cue reaches. Longer runs of other words all have the same effect.
 REACH = 4
 
 # The words of each symbol. Further insults, in any language, are learned from labels.
 WORDS = {
     INSULT: "idiot idiots moron morons stupid dumb fool fools imbecile loser losers jerk bastard "
-    "scum trash pathetic worthless disgusting clown",
+    "scum trash pathetic worthless disgusting clown asshole assholes bitch bitches cretin "
+    "dickhead dumbass halfwit lowlife scumbag twat wanker",
     INTENSIFIER: "absolute bloody complete damn fucking such total utter",
+    CURSE: "fuck",
     INTENT: "will ll gonna going shall should must",
     VIOLENCE: "kill murder stab shoot strangle hurt beat punch burn destroy",
-    TARGET: "you your yourself he she him her they them",
-    NEGATION: "not never no nobody neither nor t",
+    WISH: "hope wish",
+    DEATH: "die dies dead rot rots",
+    TARGET: "you your he she him her they them",
+    REFLEXIVE: "yourself yourselves",
+    COPULA: "are re is s were was be being look looks sound sounds",
+    NEGATION: "not never no nobody nothing neither nor t",
+    SPEAKER: "i we",
     REPORT: "said says wrote writes called calls claimed claims quoted reported shouted",
     PAUSE: "but however",
 }
 
+_PERSONS = TARGET, REFLEXIVE
+_BREAKS = PAUSE, OPEN_QUOTE, CLAUSE_END
+_ADDRESS_REACH = 2
+
 _Arc = tuple[Hashable, int, float]
 
 
@@ -65,70 +85,104 @@ class Transducer:
 
         return Transducer((self.start, other.start), step)
 
-
-def _insult(is_heated: bool, symbol: int) -> _Arc:
-    """An insult, and the worse right after an intensifier or another insult."""
-    if symbol == INSULT:
-        return True, ABUSE, 1.5 if is_heated else 1.0
-    return symbol == INTENSIFIER, symbol, 1.0
+    def after(self, symbol: int) -> Transducer:
+        """The same transducer, started as if it had just read the symbol."""
+        return replace(self, start=self.step(self.start, symbol)[0])
 
 
-def _threat(state: tuple[int, int], symbol: int) -> _Arc:
-    """Intent, violence and a target in this order, each within two words of the one before."""
-    awaited, words_left = state
-    if symbol == awaited == TARGET:
-        return (INTENT, 0), ABUSE, 4.0
-    if symbol == INTENT or symbol == awaited:
-        return (VIOLENCE if symbol == INTENT else TARGET, 2), symbol, 1.0
-    return (awaited, words_left - 1) if words_left else (INTENT, 0), symbol, 1.0
+def _phrase(*parts: Collection[int], gaps: tuple[int, ...], weight: float) -> Transducer:
+    """A symbol of each part in this order, at most ``gaps`` words apart. The last becomes abuse."""
 
+    def step(state: tuple[int, int], symbol: int) -> _Arc:
+        matched, words_left = state
+        if symbol in parts[matched]:
+            if matched == len(gaps):
+                return (0, 0), ABUSE, weight
+            return (matched + 1, gaps[matched]), symbol, 1.0
+        if symbol in parts[0]:
+            return (1, gaps[0]), symbol, 1.0
+        goes_on = words_left and symbol not in (*_BREAKS, *_PERSONS)
+        return (matched, words_left - 1) if goes_on else (0, 0), symbol, 1.0
 
-def _within_reach_of(cue: int, factor: float) -> Transducer:
-    """Weigh the abuse that follows a cue closely and without a pause."""
+    return Transducer((0, 0), step)
 
-    def step(words_left: int, symbol: int) -> _Arc:
-        weight = factor if words_left and symbol == ABUSE else 1.0
-        if symbol == cue:
-            return REACH, symbol, weight
-        return 0 if symbol == PAUSE else max(words_left - 1, 0), symbol, weight
 
-    return Transducer(0, step)
+def _name_calling(is_heated: bool, symbol: int) -> _Arc:
+    """An insult, and the worse right after an intensifier or another insult."""
+    if symbol == INSULT:
+        return True, ABUSE, 1.5 if is_heated else 1.0
+    return symbol == INTENSIFIER, symbol, 1.0
 
 
-def _reported_speech(is_reported: bool, symbol: int) -> _Arc:
-    """Abuse counts less inside quotes, and after a verb of saying."""
+def _target(state: tuple[int, bool], symbol: int) -> _Arc:
+    """Abuse counts more as a form of address, or as what someone is, also after "nothing but"."""
+    words_left, follows_negation = state
+    weight = 3.0 if words_left and symbol == ABUSE else 1.0
+    if symbol in _PERSONS:
+        words_left = _ADDRESS_REACH
+    elif symbol == COPULA and words_left:
+        words_left = REACH
+    elif symbol == PAUSE and not follows_negation:
+        words_left = 0
+    elif symbol not in (INTENSIFIER, ABUSE):
+        words_left = max(words_left - 1, 0)
+    return (words_left, symbol == NEGATION), symbol, weight
+
+
+def _negation(state: tuple[int, bool], symbol: int) -> _Arc:
+    """Abuse counts less soon after a negation, unless a pause or a form of address starts anew."""
+    words_left, is_address = state
+    weight = 0.1 if words_left and symbol == ABUSE and not is_address else 1.0
+    if symbol in (NEGATION, PAUSE):
+        words_left = REACH if symbol == NEGATION else 0
+    elif symbol not in (TARGET, COPULA):
+        words_left = max(words_left - 1, 0)
+    return (words_left, symbol == TARGET or (is_address and symbol == INTENSIFIER)), symbol, weight
+
+
+def _reported_speech(state: tuple[bool, bool], symbol: int) -> _Arc:
+    """Abuse counts less inside quotes, and after a verb of saying that is not the writer's own."""
+    is_reported, follows_speaker = state
     weight = 0.15 if is_reported and symbol == ABUSE else 1.0
-    return symbol in (REPORT, OPEN_QUOTE) or (is_reported and symbol != CLOSE_QUOTE), symbol, weight
+    begins = symbol == OPEN_QUOTE or (symbol == REPORT and not follows_speaker)
+    return (begins or (is_reported and symbol != CLOSE_QUOTE), symbol == SPEAKER), symbol, weight
+
 
+_CURSING = _phrase([CURSE], _PERSONS, gaps=(0,), weight=3.0)
+_PROMISED_HARM = _phrase([INTENT], [VIOLENCE], _PERSONS, gaps=(2, 2), weight=4.0)
+_URGED_HARM = _phrase(_BREAKS, [VIOLENCE], [REFLEXIVE], gaps=(1, 0), weight=4.0).after(CLAUSE_END)
+_WISHED_HARM = _phrase([WISH], [TARGET], [DEATH], gaps=(1, 2), weight=4.0)
 
 CASCADE = (
-    Transducer(False, _insult),
-    Transducer((INTENT, 0), _threat),
-    _within_reach_of(TARGET, 3.0),
-    _within_reach_of(NEGATION, 0.1),
-    Transducer(False, _reported_speech),
+    Transducer(False, _name_calling).then(_CURSING),
+    _PROMISED_HARM.then(_URGED_HARM).then(_WISHED_HARM),
+    Transducer((0, False), _target),
+    Transducer((0, False), _negation),
+    Transducer((False, False), _reported_speech),
 )
 
 
 class Automaton:
-    """The composed cascade as a table: per reachable state and symbol, the next state and score."""
+    """The composed cascade. Of its finitely many arcs, each is worked out when first taken."""
 
     def __init__(self, cascade: Iterable[Transducer] = CASCADE):
-        composed = reduce(Transducer.then, cascade)
-        states, numbers = [composed.start], {composed.start: 0}
-        self.arcs: list[list[tuple[int, float]]] = []
-        for state in states:
-            self.arcs.append([])
-            for following, output, weight in (composed.step(state, symbol) for symbol in SYMBOLS):
-                if following not in numbers:
-                    numbers[following] = len(states)
-                    states.append(following)
-                self.arcs[-1].append((numbers[following], weight if output == ABUSE else 0.0))
+        self._composed = reduce(Transducer.then, cascade)
+        self._states = [self._composed.start]
+        self._numbers = {self._composed.start: 0}
+        self._arcs: dict[tuple[int, int], tuple[int, float]] = {}
 
     def score(self, symbols: Iterable[int], weights: Iterable[float]) -> float:
         """The score of one clause whose symbols come with their weights in the lexicon."""
         state, total = 0, 0.0
         for symbol, weight in zip(symbols, weights):
-            state, score = self.arcs[state][symbol]
+            state, score = self._arcs.get((state, symbol)) or self._add_arc(state, symbol)
             total += score * weight
         return total
+
+    def _add_arc(self, state: int, symbol: int) -> tuple[int, float]:
+        following, output, weight = self._composed.step(self._states[state], symbol)
+        if following not in self._numbers:
+            self._numbers[following] = len(self._states)
+            self._states.append(following)
+        self._arcs[state, symbol] = self._numbers[following], weight if output == ABUSE else 0.0
+        return self._arcs[state, symbol]

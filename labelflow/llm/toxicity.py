@@ -53,6 +53,23 @@ def _terms_of(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate(matched), pa.concat_arrays(terms)
 
 
+def _punctuation(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The position and symbol of each mark. A quotation that closes in its line is one clause."""
+    marks = np.frombuffer(words.data.tobytes().translate(_MARK_SYMBOLS), np.uint8)
+    position = np.flatnonzero(marks != 0)
+    marks = marks[position]
+    closes = (marks == grammar.OPEN_QUOTE) & ~np.isin(words.data[position - 1], list(b" \t\n(:"))
+    marks[closes] = grammar.CLOSE_QUOTE
+
+    line = np.cumsum(words.data[position] == ord("\n"))
+    line += np.searchsorted(words.text_starts, position, "right")
+    quotes = np.flatnonzero(closes | (marks == grammar.OPEN_QUOTE))
+    first, last = quotes[:-1], quotes[1:]
+    is_pair = ~closes[first] & closes[last] & (line[first] == line[last])
+    marks[ragged.ranges(first[is_pair] + 1, (last - first - 1)[is_pair])] = grammar.PAUSE
+    return position, marks
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The grammar with learned ``insults`` by weight, and the curve from clauses to a score.
@@ -86,7 +103,7 @@ class ToxicityModel:
         position, symbol, weight = self._symbols(words)
         text = np.searchsorted(words.text_starts, position, "right") - 1
         clauses = ragged.run_offsets(text, np.cumsum(symbol == grammar.CLAUSE_END))
-        can_match = ragged.sums(np.isin(symbol, (grammar.INSULT, grammar.VIOLENCE)), clauses) > 0
+        can_match = ragged.sums(np.isin(symbol, grammar.TRIGGERS), clauses) > 0
         begins, ends = clauses[:-1][can_match], clauses[1:][can_match]
         scores = [
             self.automaton.score(symbol[begin:end].tolist(), weight[begin:end].tolist())
@@ -99,20 +116,14 @@ class ToxicityModel:
         return inputs, np.bincount(text[begins][np.greater(scores, 0)], minlength=len(texts))
 
     def _symbols(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Words and punctuation in order, without the other words that no cue reaches."""
+        """Words and punctuation in order, without the other words that are far from all cues."""
         coded = words.strings().dictionary_encode()
         symbols, weights = self.look_up(coded.dictionary)
         entry = coded.indices.to_numpy()
-        is_reached = np.zeros(len(entry) + grammar.REACH, bool)
-        is_reached[np.flatnonzero(symbols[entry])[:, None] + np.arange(grammar.REACH + 1)] = True
-        word = np.flatnonzero(is_reached[: len(entry)])
-
-        marks = np.frombuffer(words.data.tobytes().translate(_MARK_SYMBOLS), np.uint8)
-        mark_at = np.flatnonzero(marks != 0)
-        marks = marks[mark_at]
-        closes = (marks == grammar.OPEN_QUOTE) & ~np.isin(words.data[mark_at - 1], list(b" \t\n(:"))
-        marks[closes] = grammar.CLOSE_QUOTE
+        cues_before = np.pad(ragged.offsets_of(symbols[entry] > 0), grammar.REACH, "edge")
+        word = np.flatnonzero(cues_before[2 * grammar.REACH + 1 :] > cues_before[: len(entry)])
 
+        mark_at, marks = _punctuation(words)
         position = np.concatenate([words.starts[word], mark_at])
         symbol = np.concatenate([symbols[entry[word]], marks])
         weight = np.concatenate([weights[entry[word]], np.ones(len(marks))])

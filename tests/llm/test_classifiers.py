@@ -15,6 +15,7 @@ from tests.llm.samples import ODD_IDS, ODD_ROWS, documents, edited, prose
 from tests.support import assert_rows, frame, read_rows
 
 AUTOMATON = abuse_grammar.Automaton()
+CUES = {listed.split()[0]: symbol for symbol, listed in abuse_grammar.WORDS.items()}
 CLASSIFIERS = {
     "quality": (quality.fit_quality, quality.score_quality),
     "toxicity": (toxicity.fit_toxicity, toxicity.score_toxicity),
@@ -97,6 +98,14 @@ def test_the_composed_automaton_equals_the_cascade(symbols):
     assert AUTOMATON.score(symbols, [1] * len(symbols)) == pytest.approx(expected)
 
 
+@given(st.lists(st.sampled_from([*CUES, *["plain"] * 20]), max_size=30))
+def test_skipping_far_words_changes_no_score(words):
+    symbols = [CUES.get(word, abuse_grammar.OTHER) for word in words]
+    model = toxicity.ToxicityModel(automaton=AUTOMATON)
+    inputs, _ = model.clause_figures(pa.array([" ".join(words)]))
+    assert np.expm1(inputs[0, 1]) == pytest.approx(AUTOMATON.score(symbols, [1] * len(words)))
+
+
 def test_clauses_decide_rather_than_words(spark):
     is_toxic = {
         "You are an idiot.": True,
@@ -112,6 +121,22 @@ def test_clauses_decide_rather_than_words(spark):
         "I'll really hurt your family": True,
         "I will never hurt you.": False,
         "I will kill the process that you started.": False,
+        "Kill yourself.": True,
+        "Nice try. Go kill yourself": True,
+        "Don't kill yourself.": False,
+        "You hurt yourself?": False,
+        "Ten easy ways to hurt yourself on a ladder": False,
+        "I hope you die.": True,
+        "I hope you don't die.": False,
+        "Fuck you.": True,
+        "You're such a complete and utter scumbag": True,
+        "You are nothing but trash": True,
+        "Can you take out the trash?": False,
+        "You have no brain you idiot": True,
+        "I don't think you are an idiot.": False,
+        "I said you are an idiot.": True,
+        'The note read "You are wrong. You are an idiot."': False,
+        'An open "quote. You are an idiot.\nA 5" nail': True,
         f"{prose(1, 50_000)} You worthless fool": True,
     }
     docs = documents(spark, enumerate(is_toxic))

@@ -37,12 +37,14 @@ _ENDS |= dict.fromkeys(("dt", "dd"), {"dt", "dd"}) | dict.fromkeys(("td", "th"),
 
 # Words in class names, ids and roles that mark what surrounds an article, and the article itself.
 _COMMENT_NAME = re.compile(r".*comment(?!ary).*|reply|replies|responses|discussion|disqus")
+_INSERT_NAME = re.compile(r"ads?(box|slot|unit|bygoogle)?|.*(advert|sponsor).*|promo|share|sharing")
+_HEADER_NAME = re.compile(r".*header.*")
 _SURROUNDING_NAME = re.compile(
-    rf"{_COMMENT_NAME.pattern}|nav(bar|igation)?|.*nav|.*menu(bar)?|ads?(box|slot|unit|bygoogle)?"
-    r"|.*(header|footer|sidebar|banner|breadcrumb|cookie|newsletter|advert|sponsor|widget).*"
+    rf"{_COMMENT_NAME.pattern}|{_INSERT_NAME.pattern}|{_HEADER_NAME.pattern}|nav(bar|igation)?"
+    r"|.*nav|.*menu(bar)?|.*(footer|sidebar|banner|breadcrumb|cookie|newsletter|widget).*"
     r"|pagination|pager|toolbar|search|masthead|topbar|foot|contentinfo|copyright|side|aside"
-    r"|complementary|related|recommended|share|sharing|social|notices?|consent|gdpr|alert|dialog"
-    r"|modal|popup|subscribe|signup|login|promo"
+    r"|complementary|related|recommended|social|notices?|consent|gdpr|alert|dialog"
+    r"|modal|popup|subscribe|signup|login"
 )
 _CONTENT_NAMES = frozenset("article content main post entry story body text".split())
 _STATE_NAME = re.compile(r"\b(?:has|is|no|with|without|tag|category)[-_]\S+")
@@ -51,6 +53,13 @@ _HUGE_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CUT_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Whole blocks of text that announce reader comments or an advert, where no name does.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)((readers?'? |user )?comments|kommentare|commentaires|comentarios)( ?\(\d+\))?:?"
+    r"|\d+ (comments?|responses?|repl(y|ies))( (on|to) [“\"].*)?:?|leave a (comment|reply)"
+)
+_ADVERT_LABEL = re.compile(r"(?i)advertisement|sponsored( content)?|anzeige|publicité|publicidad")
+
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_POINTS = 15
 _CONTENT_POINTS = 5
@@ -64,9 +73,12 @@ class _Element:
     tag: str
     parent: _Element | None = None
     names: frozenset[str] = frozenset()
+    id_words: tuple[str, ...] = ()
+    in_article: bool = False
     is_unseen: bool = False
     is_dropped: bool = False
     holds_title: bool = False
+    holds_heading: bool = False
     holds_content: bool = False
     blocks_under_title: int = 0
     chars: int = 0
@@ -106,13 +118,20 @@ class _Element:
         return (self.points + bonus) * factor * (1 - self.link_density)
 
 
+_Block = tuple[_Element, str]
+
+
+def _name_words(names: str) -> tuple[str, ...]:
+    return tuple(map(str.lower, _NAME_WORD.findall(names)))
+
+
 class _Page(HTMLParser):
     """A page as its elements and its runs of visible text, both in page order."""
 
     def __init__(self, html: str):
         super().__init__()
         self.elements = [_Element("html")]
-        self.blocks: list[tuple[_Element, str]] = []
+        self.blocks: list[_Block] = []
         self._open_blocks = self.elements[:1]
         self._innermost = self.elements[0]
         self._open_tags: Counter[str] = Counter()
@@ -138,6 +157,8 @@ class _Page(HTMLParser):
             self._pieces.append(" " if tag == "br" else "")
             return
         element = _Element(tag, self._innermost, holds_title=tag in ("h1", "main"))
+        element.holds_heading = tag in _HEADINGS
+        element.in_article = tag == "article" or self._innermost.in_article
         element.is_unseen = tag in _UNSEEN or self._innermost.is_unseen
         if attrs:
             self._describe(element, {name: value or "" for name, value in attrs})
@@ -149,14 +170,17 @@ class _Page(HTMLParser):
 
     def _describe(self, element: _Element, attrs: dict[str, str]) -> None:
         names = " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        element.names = frozenset(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names))))
+        element.names = frozenset(_name_words(_STATE_NAME.sub("", names)))
+        element.id_words = _name_words(attrs.get("id", ""))
         element.links = int(element.tag == "a" and "href" in attrs)
         is_inline = element.tag not in _BLOCKS and not self._open_tags["code"]
+        is_in_sentence = self._open_blocks[-1].tag == "p" and self._open_blocks[-1].chars
+        hiding_name = _INSERT_NAME if is_in_sentence else _SURROUNDING_NAME
         element.is_unseen |= bool(
             "hidden" in attrs
             or attrs.get("aria-hidden") == "true"
             or _HIDING_STYLE.search(attrs.get("style", ""))
-            or (is_inline and element.is_named(_SURROUNDING_NAME))
+            or (is_inline and element.is_named(hiding_name))
         )
 
     def handle_endtag(self, tag: str) -> None:
@@ -184,6 +208,16 @@ class _Page(HTMLParser):
         self._pieces.clear()
 
 
+def _forget_anchors(blocks: list[_Block]) -> None:
+    """An id that repeats a heading's words tells what a section is about, not what it is."""
+    for heading, text in blocks:
+        if heading.tag in _HEADINGS and len(words := _name_words(text)) > 1:
+            is_chapter = heading.parent.tag == "section" and heading.in_article
+            for element in (heading, heading.parent) if is_chapter else (heading,):
+                if element.id_words == words:
+                    element.names -= set(words)
+
+
 def _add_up(elements: list[_Element]) -> None:
     """Give each element the figures of all that it holds."""
     for element in reversed(elements[1:]):
@@ -194,12 +228,21 @@ def _add_up(elements: list[_Element]) -> None:
         parent.link_chars += element.link_chars
         parent.links += element.links
         parent.holds_title |= element.holds_title
+        parent.holds_heading |= element.holds_heading
         parent.holds_content |= element.holds_content or element.is_content
 
 
+def _heads_a_part(element: _Element) -> bool:
+    """Whether an element holds a heading of the article, and is marked as no more than a header."""
+    marks = filter(_SURROUNDING_NAME.fullmatch, element.names)
+    if not (element.in_article and element.holds_heading) or element.links > 1:
+        return False
+    return element.tag not in _SURROUNDINGS - {"header"} and all(map(_HEADER_NAME.fullmatch, marks))
+
+
 def _surrounds_article(element: _Element, page: _Element) -> bool:
     """Whether tag, name or links mark an element, unless it wraps the page or heads an article."""
-    if element.tag in (*_ROOTS, "main") or element.tag not in _BLOCKS:
+    if element.tag in (*_ROOTS, "main") or element.tag not in _BLOCKS or _heads_a_part(element):
         return False
     if element.holds_title and "article" in (element.tag, element.parent.tag):
         return False
@@ -226,6 +269,31 @@ def _drop_surroundings(elements: list[_Element]) -> None:
         lost_links[element.parent] += link_chars
 
 
+def _without_announced(blocks: list[_Block], elements: list[_Element]) -> list[_Block]:
+    """Leave out advert labels, and a heading such as "3 Comments" with the rest of its container.
+
+    If another heading of its rank or above follows, it is a chapter on comments, and stays.
+    """
+    comments_from: dict[_Element, int] = {}
+    later_ranks: set[str] = set()
+    for place, (owner, text) in reversed(list(enumerate(blocks))):
+        if owner.tag not in _HEADINGS:
+            continue
+        if owner.tag == "h1" or not _COMMENTS_HEADING.fullmatch(text):
+            later_ranks.add(owner.tag)
+        elif all(rank > owner.tag for rank in later_ranks):
+            comments_from[owner.parent] = place
+    for element in elements if comments_from else ():
+        if (outer := comments_from.get(element.parent)) is not None:
+            comments_from[element] = min(outer, comments_from.get(element, outer))
+    return [
+        (owner, text)
+        for place, (owner, text) in enumerate(blocks)
+        if place < comments_from.get(owner, len(blocks))
+        and not (owner.tag in ("div", "p") and _ADVERT_LABEL.fullmatch(text))
+    ]
+
+
 def _is_whole(element: _Element) -> bool:
     return element.tag in ("article", "main") or element.is_titled
 
@@ -242,9 +310,11 @@ def _continues(sibling: _Element, best: _Element) -> bool:
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, joined by one space."""
     page = _Page(html)
+    _forget_anchors(page.blocks)
     _add_up(page.elements)
     _drop_surroundings(page.elements)
     blocks = [(owner, text) for owner, text in page.blocks if not owner.is_dropped]
+    blocks = _without_announced(blocks, page.elements)
     titled = None
     for owner, text in blocks:
         points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, ",،，、"))

@@ -35,6 +35,11 @@ LAYOUTS = {
     "in a misnamed wrapper": f'<div class="sidebar-left"><div class="post"><h2>Title</h2>'
     f"<section><p>{ONE}</p></section><section>Short. a b</section><section>{TWO}</section></div>"
     f'<div class="commentlist"><p>{NOISE}</p></div></div>',
+    "above announced comments": f"<div>{STORY}<h3>3 Comments</h3><div><h4>Jo</h4><p>{NOISE}</p>"
+    "</div><h3>Leave a reply</h3><p>Be kind.</p></div>",
+    "with a section of comments": f"<main>{STORY}<section><h2>Comments (1)</h2><p>{NOISE}</p>"
+    "</section></main>",
+    "with an advert label": f"<article>{STORY}<div>Advertisement</div></article>",
     "in a form": f"<form><div><ul>{LINKS[:200]}</ul></div><main>{STORY}</main></form>",
     "in a table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}</table>",
 }
@@ -64,6 +69,23 @@ def test_references_white_space_and_broken_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<h2 class="section-header">Part</h2>', "Part"),
+        ("<section><header><h2>Part</h2></header><p>Text</p></section>", "Part Text"),
+        ('<h2 id="search-trees">Search trees</h2>', "Search trees"),
+        ('<section id="related-work"><h2>Related work</h2><p>Text</section>', "Related work Text"),
+        ('<p>A <mark class="search-hit">found</mark> word</p>', "A found word"),
+        ("<h2>Comments</h2><p>Start with #.</p><h2>Loops</h2>", "Comments Start with #. Loops"),
+        ('<div class="ad-header"><h2>Buy</h2></div><aside><h2>More</h2></aside><p>Text', "Text"),
+    ],
+)
+def test_parts_of_the_article_that_look_like_surroundings_stay(part, text):
+    page = f"<article><h1>Title</h1><p>{ONE}</p>{part}<p>{TWO}</p></article>"
+    assert main_text(page) == f"Title {ONE} {text} {TWO}"
+
+
 @given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", "".join(LAYOUTS.values())) + [*"<&x; "])))
 def test_any_tag_soup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))

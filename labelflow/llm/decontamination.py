@@ -131,6 +131,17 @@ def _verified(hits: DataFrame) -> DataFrame:
     )
 
 
+def _item_seeds(items: DataFrame) -> DataFrame:
+    seeds = _seed_rows(items, lambda seeds: np.arange(len(seeds)))
+    return seeds.withColumnsRenamed({own: f"item_{own}" for own in ("place", "n_words", "context")})
+
+
+def _matches(docs: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    tests = stage(item_seeds, "seeds")
+    rows = docs.select(corpus.doc_id(), corpus.row_hash(), corpus.text())
+    return _verified(lookup(_seed_rows(rows, _bloom_filter(tests)), tests, ["seed"]))
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where documents overlap the ``text`` of benchmark items, one row for each alignment.
 
@@ -142,16 +153,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The columns are ``doc_id``, ``row_hash``, ``item_id``, the ``start`` and exclusive ``end`` of
     the matching words in the document, and ``item_start``. Repeated rows give their overlaps once.
     """
-    items = benchmark.select("item_id", corpus.text())
-    tests = stage(_seed_rows(items, lambda seeds: np.arange(len(seeds))), "seeds")
-    rows = docs.select(corpus.doc_id(), corpus.row_hash(), corpus.text())
-    renamed = tests.frame.withColumnsRenamed(
-        {name: f"item_{name}" for name in ("place", "n_words", "context")}
-    )
-    hits = lookup(_seed_rows(rows, _bloom_filter(tests)), tests.derived(renamed), ["seed"])
     shift = (F.col("item_place") - F.col("place")).alias("shift")
     return (
-        _verified(hits)
+        _matches(docs, _item_seeds(benchmark.select("item_id", corpus.text())))
         .groupBy("doc_id", "row_hash", "item_id", shift)
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .withColumn("item_start", F.col("start") + F.col("shift"))
@@ -185,5 +189,12 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any overlap of :func:`find_overlaps`, with all their columns."""
-    return corpus.match_rows(docs, _contaminated(docs, benchmark), "left_anti")
+    """The documents without any overlap of :func:`find_overlaps`, with all their columns.
+
+    It does not matter here which item is hit. So copies of an item, and the inside of a passage
+    that many items share, such as a prompt, are joined and verified only once.
+    """
+    n_words = F.least("item_n_words", F.lit(WINDOW_WORDS + 1)).alias("item_n_words")
+    contexts = _item_seeds(benchmark.select(corpus.text())).select("seed", n_words, "item_context")
+    hit = _matches(docs, contexts.distinct()).select("doc_id", "row_hash").distinct()
+    return corpus.match_rows(docs, stage(hit, "contaminated"), "left_anti")

@@ -1,8 +1,8 @@
 import random
 from itertools import combinations
 
-from labelflow.llm import queries
-from labelflow.llm.decontamination import find_overlaps, flag_contamination
+from labelflow.llm import decontamination, queries
+from labelflow.llm.decontamination import drop_contaminated, find_overlaps, flag_contamination
 from tests.llm import plain
 from tests.llm.samples import ODD_IDS, ODD_ROWS, documents, edited, prose
 from tests.support import assert_rows, frame, read_rows
@@ -46,6 +46,24 @@ def test_agrees_with_brute_force(spark, any_size):
         expected.append((doc_id, bool(ids), [own for own in ids if own is not None]))
     flags = flag_contamination(documents(spark, rows), benchmark(spark, items))
     assert_rows(flags.drop("overlap_words"), expected)
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, items))
+    clean = [row for row, (_, is_hit, _) in zip(rows, expected) if not is_hit]
+    assert_rows(kept.select("doc_id", "text"), clean)
+
+
+def test_copies_of_an_item_do_not_multiply_the_hits_of_the_filter(spark, monkeypatch):
+    counts = []
+
+    def counted(hits, verified=decontamination._verified):
+        counts.append(hits.count())
+        return verified(hits)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    docs = documents(spark, [(1, ITEM), (2, prose(2))])
+    for copies in (1, 300):
+        kept = drop_contaminated(docs, benchmark(spark, [(n, ITEM) for n in range(copies)]))
+        assert_rows(kept.select("doc_id"), [(2,)])
+    assert counts[0] == counts[1] > 0
 
 
 def test_the_end_of_a_very_long_text_and_empty_tables(spark):

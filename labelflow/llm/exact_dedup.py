@@ -23,6 +23,8 @@ from labelflow.sources.tables import stream_files
 from labelflow.streaming.job import StatefulJob
 
 HITS_PER_SALT = 1000
+# Texts in up to so many files are fetched from those alone; for more, the whole table is scanned.
+MAX_NAMED_FILES = 1000
 
 _LOCATOR = "struct<file: string, row: long>"
 _MEMBER = (
@@ -130,12 +132,13 @@ class ExactDedup(StatefulJob):
         )
 
     def _fetch(self, locators: Sized) -> DataFrame:
-        """The normalised text at each locator. Only the files that hold any are read."""
+        """The normalised text at each locator."""
         scan = locators.frame.sparkSession.read.schema(self.schema).parquet(self.table)
-        # These are some of the files that the scan has just listed.
-        paths = [row.file for row in locators.frame.select("locator.file").distinct().collect()]
-        in_paths = scan.metadataColumn("_metadata")["file_path"].isin(paths)
-        rows = scan.where(in_paths).select(_locator(scan).alias("locator"), corpus.text())
+        holders = locators.frame.select("locator.file").distinct().take(MAX_NAMED_FILES + 1)
+        if len(holders) <= MAX_NAMED_FILES:
+            path = scan.metadataColumn("_metadata")["file_path"]
+            scan = scan.where(path.isin([row.file for row in holders]))
+        rows = scan.select(_locator(scan).alias("locator"), corpus.text())
         wanted = rows.join(corpus.broadcast_if_few(locators), "locator", "left_semi")
         texts = stage(wanted.withColumn("text", normalised(F.col("text"))), "texts")
         if texts.rows != locators.rows:

@@ -66,6 +66,14 @@ def test_a_plain_scan_is_filtered_in_place_but_a_part_of_it_on_its_own(spark, tm
     assert_rows(drop_exact_copies(scan.where("doc_id > 1")), [(2, "a")])
 
 
+def test_copies_in_too_many_files_to_name_are_found_by_a_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_NAMED_FILES", 1)
+    for first in range(3):
+        add_file(tmp_path, "documents", ROWS[first::3], DOCUMENTS)
+    result = group_exact_copies(spark, str(tmp_path / "documents.parquet"))
+    assert_rows(groups(result), plain.exact_groups(ROWS))
+
+
 def test_an_empty_table(spark, tmp_path):
     add_file(tmp_path, "documents", [], DOCUMENTS)
     assert queries.exact_copies(spark, str(tmp_path)).count() == 0

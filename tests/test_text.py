@@ -65,6 +65,13 @@ def test_ngrams_of_any_texts(texts, analyzer, longest):
     assert counted_ngrams(texts, analyzer, 1, longest) == expected
 
 
+def test_slices_hold_a_bounded_number_of_character_ngrams():
+    texts, kind = pa.array(["some words of a text " * 50] * 2000), ("char_wb", 2, 5)
+    parts = [texts[part] for part in ngrams.slices(texts, kind)]
+    held = [sum(len(found.codes) for found in ngrams.ngrams(part, *kind)) for part in parts]
+    assert sum(map(len, parts)) == len(texts) and max(held) < 2_000_000 < sum(held)
+
+
 def test_slices_cover_a_batch_without_cutting_a_text():
     texts = ["a" * 3_000_000, None, "b" * 9_000_000, "c", "d" * 3_000_000]
     parts = [texts[part] for part in ngrams.slices(pa.array(texts))]

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from labelflow.cluster.sizing import measure
-from labelflow.operators.polarity import polarity_scores
+from labelflow.operators.polarity import polarity_scores, with_sentiment
 from labelflow.operators.sentiment import SentimentScaling, measure_compounds, with_compound
 from labelflow.queries.features import sentiment_full_rules
 from labelflow.sources.tables import SCHEMAS
@@ -81,6 +81,22 @@ def test_full_rules_on_the_tables_and_on_random_phrases(spark, small_data_dir, t
     assert_rows(sentiment_full_rules(spark, str(tmp_path)), expected)
 
 
+def test_full_rules_with_a_small_lexicon_need_no_join_and_no_shuffle(spark, lexicon, capsys):
+    with_sentiment(texts_frame(spark, ["good"]), ["row_id"], lexicon, "full").explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_the_full_compound_is_added_to_every_row(spark, lexicon, any_size):
+    draw = random.Random(6)
+    phrases = [*LEXICON, *"so,this,least,at,kind of,the bomb,bad ass,VERY,but,a,don't,!".split(",")]
+    texts = [None, "", *messy_texts(200)]
+    texts += [" ".join(draw.choices(phrases, k=6)) for _ in range(1500)]
+    scored = with_sentiment(texts_frame(spark, texts), ["row_id"], lexicon, "full")
+    expected = [(at, text, plain.polarity(text, LEXICON)[0]) for at, text in enumerate(texts)]
+    assert_rows(scored, expected)
+
+
 def test_polarity_shares(spark, lexicon):
     scored = polarity_scores(
         texts_frame(spark, ["good and bad", "so so", None]), ["row_id"], lexicon

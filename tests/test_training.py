@@ -205,6 +205,24 @@ def test_the_number_of_classes_has_no_limit(spark):
     assert len(trainer._count_classes(rows)) == 10_001
 
 
+def test_models_with_and_without_sentiment_share_vectors_and_passes(spark, tmp_path, monkeypatch):
+    moods = ("good", "bad", "calm", "good")
+    statements = [
+        (row_id, f"{text} {moods[row_id % 4]}", label, row_id % 3)
+        for row_id, text, label in samples.learnable_statements(per_label=10)
+    ]
+    rows = support.frame(spark, statements, "row_id int, text string, label string, label_id int")
+    candidates = [TrainingSettings(), TrainingSettings(sentiment_weight=0.0)]
+    lexicon = inputs.lexicon(spark, samples.write_catalog(tmp_path))
+    monkeypatch.setattr(svm, "_fit_group", Mock(wraps=svm._fit_group))
+    with_it, without = Trainer(rows, ["row_id"], lexicon, candidates).fit_alike(candidates)
+    assert svm._fit_group.call_count == 1
+    assert all(entry.sentiment_coef for entry in with_it.classes)
+    assert not any(entry.sentiment_coef for entry in without.classes)
+    assert (with_it.scaling.weight, without.scaling.weight) == (1, 0)
+    assert_rows(predict(rows, ["row_id"], without), [(*row, row[2]) for row in statements])
+
+
 def test_fitting_and_scoring_under_both_strategies(spark, tmp_path, any_size):
     statements = [(*row, row[0] % 3) for row in samples.learnable_statements(per_label=10)]
     rows = support.frame(spark, statements, "row_id int, text string, label string, label_id int")

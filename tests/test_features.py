@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
-from labelflow.cluster.sizing import stage
+from labelflow.cluster.sizing import measure, stage
 from labelflow.errors import ColumnMappingError
-from labelflow.operators import scoring, tfidf
+from labelflow.operators import scoring, terms, tfidf
 from labelflow.operators.columns import as_text_frame
 from labelflow.operators.vocabulary import fit_vocabulary
 from labelflow.settings import TermSettings
@@ -99,3 +99,17 @@ def test_counting_long_ngrams_from_frequent_pairs_loses_none(spark, limit):
     )
     expected = [(term, totals[term], docs[term]) for term in ranked[:limit]]
     assert_rows(fitted.select("term", "total_count", "doc_count"), expected)
+
+
+def test_a_long_ngram_is_counted_only_if_both_its_shorter_runs_are_listed(spark):
+    listed = measure(frame(spark, [("aa bb cc",), ("bb cc dd",)], "term string"))
+    texts = texts_frame(spark, ["aa bb cc dd", "aa bb cc aa", "dd bb cc dd", "aa bb cc", "dd"])
+    counted = terms.term_stats(texts.coalesce(1), TermSettings("word", 4, 4), listed)
+    assert_rows(counted, [("aa bb cc dd", 1, 1)])
+
+
+def test_the_tasks_that_add_up_counts_grow_with_the_corpus(spark):
+    texts = texts_frame(spark, ["aa bb", "aa aa", None])
+    stats = [terms.term_stats(texts, TermSettings(), text_bytes=n * 72 * 2**20) for n in (1, 4)]
+    assert [each.rdd.getNumPartitions() for each in stats] == [6, 24]
+    assert_rows(stats[1], [("aa", 3, 2), ("bb", 1, 1), ("aa aa", 1, 1), ("aa bb", 1, 1)])

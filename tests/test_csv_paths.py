@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from unittest.mock import Mock
 
 import pytest
 
@@ -89,3 +90,14 @@ def test_the_data_version_of_a_file_is_its_hash(spark, tmp_path):
     run = preprocess(Workspace(spark, str(tmp_path)), write_files(tmp_path / "in", [content]))
     assert run.params["data_version_sha256"] == hashlib.sha256(content).hexdigest()
     assert read_input_files(spark, run).first().sha256 == run.params["data_version_sha256"]
+
+
+def test_lines_are_counted_across_batches_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    session, stage = spark.newSession(), Mock(wraps=csv_paths.stage)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    monkeypatch.setattr(csv_paths, "stage", stage)
+    contents = [b"text,label\n" + b'"a\n\n""b""\nc",x\n\nd,y\n' * n for n in (1, 4, 2)]
+    _, records = csv_paths.read_csv_files(session, write_files(tmp_path / "in", contents))
+    assert_rows(records.select("file_no", "record_no", "text", "label"), plain_records(contents))
+    next(call.args[0] for call in stage.call_args_list if call.args[1] == "csv-lines").explain()
+    assert "Exchange" not in capsys.readouterr().out

@@ -107,18 +107,30 @@ def _code_points(text: str) -> tuple[np.ndarray, np.ndarray]:
     return points, np.flatnonzero(present)
 
 
+def _is_word_character(point: int) -> bool:
+    return chr(point).isalnum() or chr(point) == "_"
+
+
+def _in_words(text: str) -> np.ndarray:
+    """Which characters are letters, numbers or underscores. ASCII is judged by its bytes."""
+    if text.isascii():
+        table = bytes(map(_is_word_character, range(256)))
+        return np.frombuffer(text.encode().translate(table), bool)
+    points, alphabet = _code_points(text)
+    is_word = np.zeros(sys.maxunicode + 1, bool)
+    is_word[alphabet] = list(map(_is_word_character, alphabet))
+    return is_word[points]
+
+
 def _words(texts: list[str]) -> Occurrences:
     """The runs of two or more letters, numbers and underscores."""
     joined = "\n".join(texts) + "\n"
-    points, alphabet = _code_points(joined)
-    is_word = np.zeros(sys.maxunicode + 1, bool)
-    is_word[alphabet] = [chr(point).isalnum() or chr(point) == "_" for point in alphabet]
-    edges = np.flatnonzero(np.diff(is_word[points], prepend=False)).reshape(-1, 2)
+    utf8 = np.frombuffer(joined.encode(), np.uint8)
+    edges = np.flatnonzero(np.diff(_in_words(joined), prepend=False)).reshape(-1, 2)
     edges = edges.compress(edges[:, 1] - edges[:, 0] >= 2, axis=0)
 
-    utf8 = np.frombuffer(joined.encode(), np.uint8)
-    character_starts = np.flatnonzero(utf8 & 0xC0 != 0x80)
-    offsets = np.append(character_starts[edges.ravel()], len(utf8)).astype(np.int32)
+    byte_edges = edges if joined.isascii() else np.flatnonzero(utf8 & 0xC0 != 0x80)[edges]
+    offsets = np.append(byte_edges, len(utf8)).astype(np.int32)
     with_gaps = pa.StringArray.from_buffers(edges.size, pa.py_buffer(offsets), pa.py_buffer(utf8))
     words = with_gaps.take(np.arange(0, edges.size, 2)).dictionary_encode()
 

@@ -23,6 +23,8 @@ from labelflow.operators.polarity import with_sentiment
 from labelflow.operators.terms import BLANK_TERM, in_slices, term_counts
 from labelflow.operators.tfidf import known_terms, raw_weight
 
+_SCORES_IN_CACHE = 1024
+
 
 def _products_in_place(model: Classifier) -> Column:
     shared, kind, classes = model.terms.shared, model.term_settings.kind, len(model.classes)
@@ -30,10 +32,15 @@ def _products_in_place(model: Classifier) -> Column:
     def products(texts: pa.Array) -> pa.Array:
         terms, index = shared.value, TermIndex.of(shared)
         rows, places, weights = unit_vectors(texts, kind, index, terms["idf"].to_numpy())
-        by_class = pc.list_flatten(terms["coefs"]).to_numpy().reshape(-1, classes).T
-        sums = [np.bincount(rows, weights * coefs[places], len(texts)) for coefs in by_class]
-        by_text = np.array(sums, np.float64).T.ravel()
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * classes, by_text)
+        by_term = pc.list_flatten(terms["coefs"]).to_numpy().reshape(-1, classes)
+        sums, firsts = np.zeros((len(texts), classes)), np.flatnonzero(np.diff(rows, prepend=-1))
+        edges, step = np.append(firsts, len(rows)), max(1, _SCORES_IN_CACHE // classes)
+        # A term's coefficients lie side by side, so they are fetched for all classes at once.
+        for own in (edges[at : at + step + 1] for at in range(0, len(firsts), step)):
+            shares = by_term.take(places[own[0] : own[-1]], axis=0)
+            shares *= weights[own[0] : own[-1], None]
+            sums[rows[own[:-1]]] = np.add.reduceat(shares, own[:-1] - own[0])
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * classes, sums.ravel())
 
     return in_slices(products, "array<double>", kind)
 

@@ -72,6 +72,14 @@ def test_slices_hold_a_bounded_number_of_character_ngrams():
     assert sum(map(len, parts)) == len(texts) and max(held) < 2_000_000 < sum(held)
 
 
+def test_ascii_texts_are_split_into_words_without_decoding(monkeypatch):
+    monkeypatch.delattr(ngrams, "_code_points")
+    texts = [f"ab{chr(point)}cd e" for point in range(128)]
+    (found,) = ngrams.ngrams(pa.array(texts), "word", 1, 1)
+    expected = [word for text in texts for word in plain.terms(text, "word", 1, 1)]
+    assert found.terms.take(found.codes).to_pylist() == expected
+
+
 def test_slices_cover_a_batch_without_cutting_a_text():
     texts = ["a" * 3_000_000, None, "b" * 9_000_000, "c", "d" * 3_000_000]
     parts = [texts[part] for part in ngrams.slices(pa.array(texts))]
